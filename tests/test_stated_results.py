@@ -1,0 +1,14 @@
+"""Every query that has a SQL statement beside it returns what the statement says."""
+
+import pytest
+
+from forecourt.plans.catalog import all_plans, all_sql
+from tests.support import assert_same, stated
+
+
+@pytest.mark.parametrize("name", all_sql())
+def test_on_the_sample_tables(spark, data_dir, name):
+    folder = str(data_dir / "sf0.01")
+    expected = stated(name, folder)
+    assert expected
+    assert_same(all_plans()[name](spark, folder), expected)
