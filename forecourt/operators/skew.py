@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.sizing import is_small
@@ -57,13 +57,14 @@ class HotKeys:
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add CHUNK, which rises with the order columns within a hot key and is null for other keys."""
-        rows = self._attach(rows).withColumn(CHUNK, F.col("_chunks") * 0)
-        # A binary search among the cuts, unrolled so that it stays in generated code.
-        for bit in reversed(range(self.most_chunks.bit_length())):
-            ahead = F.col(CHUNK) + (1 << bit)
-            passed = F.try_element_at("_cuts", ahead) <= F.struct(*self.order)
-            rows = rows.withColumn(CHUNK, F.when(passed, ahead).otherwise(F.col(CHUNK)))
-        return rows.drop(*self.table.columns)
+        strides = F.lit([1 << bit for bit in reversed(range(self.most_chunks.bit_length()))])
+
+        def binary_search(passed: Column, stride: Column) -> Column:
+            is_past = F.try_element_at("_cuts", passed + stride) <= F.struct(*self.order)
+            return F.when(is_past, passed + stride).otherwise(passed)
+
+        chunk = F.when(F.col("_cuts").isNotNull(), F.aggregate(strides, F.lit(0), binary_search))
+        return self._attach(rows).withColumn(CHUNK, chunk).drop(*self.table.columns)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Add CHUNK, which deals a hot key's rows out in no order and is 0 for other keys.

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import at_scale
+from tests.odd_tables import OddTables
+from tests.support import at_scale, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,12 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory) -> str:
+    """A folder of small hostile input tables."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **OddTables(seed=1).all())
+
+
 @pytest.fixture(params=["as_small", "as_large"])
 def either_size(request, spark):
     """Runs a test on the plain plans, and again on those that split hot keys."""
