@@ -20,13 +20,6 @@ def state_updates(raw_listings: DataFrame) -> DataFrame:
     return last_per_key(writes, ["link"], ["batch_date", "row_id"]).select("link", "price_raw")
 
 
-def update_outcomes(saved: DataFrame, before: DataFrame, updates: DataFrame) -> DataFrame:
-    """The `saved` state with the `outcome` of the updates for each link: kept, added or replaced."""
-    known = before.select("link", F.lit("replaced").alias("outcome"))
-    updated = updates.select("link").join(known, "link", "left").fillna({"outcome": "added"})
-    return saved.join(updated, "link", "left").fillna({"outcome": "kept"})
-
-
 def drift(state: DataFrame, cars: DataFrame) -> DataFrame:
     """The links on which the state and the clean table disagree: lost updates and listings never merged."""
     saved = state.select("link", price_amount("price_raw").alias("state_price"), F.lit(True).alias("in_state"))

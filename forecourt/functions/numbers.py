@@ -9,18 +9,14 @@ from forecourt.functions.text import BLANK
 THOUSANDS_SEPARATOR = "."
 CURRENCY_SUFFIX = " đ"
 
-_WHOLE_PART = r"\A\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*\z"
+_NUMBER = r"\A\s*+[+-]?[0-9]++(?:\.[0-9]*+)?\s*+\z"
 _GROUPED_DIGITS = r"[0-9]+|[0-9]{1,3}(?:\.[0-9]{3})++|[0-9]{1,3}(?:,[0-9]{3})++"
 
 
-def _cast_digits(digits: Column, kind: str) -> Column:
-    # A failing try_cast throws and catches inside the JVM, so empty text becomes null first.
-    return F.nullif(digits, F.lit("")).try_cast(kind)
-
-
 def whole_number(text: Column | str, kind: str = "bigint") -> Column:
     """Digits with an optional sign. A fraction is cut off, so "45.000" reads as 45."""
-    return _cast_digits(F.regexp_extract(text, _WHOLE_PART, 1), kind)
+    # A failing try_cast throws and catches inside the JVM, so only text of the right form gets that far.
+    return F.when(F.regexp_like(text, F.lit(_NUMBER)), F.substring_index(text, ".", 1).try_cast(kind))
 
 
 def price_amount(text: Column | str, currency_suffix: str = CURRENCY_SUFFIX) -> Column:
@@ -31,7 +27,8 @@ def price_amount(text: Column | str, currency_suffix: str = CURRENCY_SUFFIX) ->
 def tolerant_number(text: Column | str, unit: str) -> Column:
     """An unsigned number as people write it: grouped by dots or by commas, perhaps followed by `unit`."""
     pattern = rf"\A{BLANK}*+({_GROUPED_DIGITS}){BLANK}*+(?:\Q{unit}\E)?{BLANK}*+\z"
-    return _cast_digits(F.translate(F.regexp_extract(text, pattern, 1), ".,", ""), "bigint")
+    digits = F.translate(F.regexp_extract(text, pattern, 1), ".,", "")
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
 def digits_of(text: Column | str) -> Column:

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 # ASCII white space and the no-break space.
 BLANK = r"[\s\u00a0]"
 
+_SYMBOL = r"[^\p{L}\p{N}\s]"
+# Any run of white space but a single plain space, which is by far the commonest and needs no replacing.
+_IRREGULAR_SPACING = r"\s(?:\s+|(?<! ))"
+
 
 def plain_words(text: Column | str) -> Column:
     """Keep only letters and numbers, with single spaces between words.
 
     Combining marks and no-break spaces are deleted too, so decomposed text loses its accents.
     """
-    without_symbols = F.regexp_replace(text, r"[^\p{L}\p{N}\s]", "")
-    return F.array_join(F.regexp_extract_all(without_symbols, F.lit(r"\S+"), 0), " ")
+    return F.trim(F.regexp_replace(F.regexp_replace(text, _SYMBOL, ""), _IRREGULAR_SPACING, " "))
 
 
 def province(address: Column | str) -> Column:

@@ -1,8 +1,12 @@
-"""Asking prices over time, in the order of crawling. `listings` are valid typed rows and may repeat."""
+"""Asking prices over time, in the order of crawling.
+
+Of the `raw` listings the valid ones count, repeated rows once.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.cleaning.listings import valid_listings
 from forecourt.functions.dates import week_start
 from forecourt.functions.numbers import price_amount
 from forecourt.operators.as_of import as_of_join
@@ -17,15 +21,15 @@ ROLLING_DAYS = 28
 _SKETCH_SIZE = 2_048
 
 
-def _crawls(listings: DataFrame, *columns: str) -> OrderedGroups:
-    rows = listings.select("link", *CRAWL_ORDER, "price", *columns)
-    return OrderedGroups(rows, ["link"], CRAWL_ORDER, distinct=True)
+def _crawls(raw: DataFrame, *columns: str) -> OrderedGroups:
+    rows = valid_listings(raw).select("link", *CRAWL_ORDER, "price", *columns)
+    return OrderedGroups(rows, ["link"], CRAWL_ORDER, distinct=True, sample_from=raw.where("link IS NOT NULL"))
 
 
-def price_versions(listings: DataFrame) -> DataFrame:
+def price_versions(raw: DataFrame) -> DataFrame:
     """Each link's runs of equal price, as numbered versions whose periods of validity join up."""
     return (
-        _crawls(listings)
+        _crawls(raw)
         .measure(old_price=previous(F.col("price")), crawl_no=row_number(), all_crawls=group_sum(F.lit(1)))
         .where(F.expr("old_price IS DISTINCT FROM price"))
         .measure(version_no=row_number(), next=following(F.struct("crawled_at", "crawl_no")))
@@ -40,10 +44,10 @@ def price_versions(listings: DataFrame) -> DataFrame:
     )
 
 
-def price_cuts_by_model(listings: DataFrame) -> DataFrame:
+def price_cuts_by_model(raw: DataFrame) -> DataFrame:
     """How often and how deeply each model's prices are cut. A link counts for the model it first named."""
     per_link = (
-        _crawls(listings, *MODEL)
+        _crawls(raw, *MODEL)
         .measure(old_price=previous(F.col("price")))
         .rows.where("old_price IS DISTINCT FROM price")
         .groupBy("link")
@@ -63,9 +67,9 @@ def price_cuts_by_model(listings: DataFrame) -> DataFrame:
     )
 
 
-def known_prices(ads: DataFrame, listings: DataFrame, cars: DataFrame) -> DataFrame:
+def known_prices(ads: DataFrame, raw: DataFrame, cars: DataFrame) -> DataFrame:
     """Each linked ad's price beside the price that had been crawled, or else stored, when it was seen."""
-    crawled = listings.select("link", *CRAWL_ORDER, "price")
+    crawled = valid_listings(raw).select("link", *CRAWL_ORDER, "price")
     facts = crawled.unionByName(cars.select("link", "price"), allowMissingColumns=True)
     seen = ads.where("link IS NOT NULL").select(
         "link", "scan_id", "pos", "seen_at", price_amount("price_raw").alias("ad_price")
@@ -75,18 +79,19 @@ def known_prices(ads: DataFrame, listings: DataFrame, cars: DataFrame) -> DataFr
     )
 
 
-def weekly_prices(listings: DataFrame, *attributes: str) -> DataFrame:
+def weekly_prices(raw: DataFrame, *attributes: str) -> DataFrame:
     """Each link's latest price and `attributes` in every week in which it was crawled."""
-    rows = listings.select("link", week_start("crawled_at").alias("week_start"), *CRAWL_ORDER, "price", *attributes)
+    week = week_start("crawled_at").alias("week_start")
+    rows = valid_listings(raw).select("link", week, *CRAWL_ORDER, "price", *attributes)
     return last_per_key(rows, ["week_start", "link"], CRAWL_ORDER).drop(*CRAWL_ORDER)
 
 
-def weekly_trend(listings: DataFrame, smallest: int = SMALLEST_WEEKLY_GROUP) -> DataFrame:
+def weekly_trend(raw: DataFrame, smallest: int = SMALLEST_WEEKLY_GROUP) -> DataFrame:
     """The exact weekly median price of each model and year, and its ratio to the previous one."""
     series = [*MODEL, "year"]
     earlier = F.lag(F.struct("week_start", "median")).over(Window.partitionBy(*series).orderBy("week_start"))
     return (
-        medians(weekly_prices(listings, *series), [*series, "week_start"], "price")
+        medians(weekly_prices(raw, *series), [*series, "week_start"], "price")
         .where(F.col("size") >= smallest)
         .withColumn("earlier", earlier)
         .selectExpr(
@@ -100,13 +105,14 @@ def weekly_trend(listings: DataFrame, smallest: int = SMALLEST_WEEKLY_GROUP) ->
     )
 
 
-def rolling_medians(listings: DataFrame, window_days: int = ROLLING_DAYS) -> DataFrame:
+def rolling_medians(raw: DataFrame, window_days: int = ROLLING_DAYS) -> DataFrame:
     """Each model's approximate median price over the days up to every day on which it was crawled.
 
     Prices are sketched once per day. It is the small sketches that are shared among the windows.
     """
     daily = (
-        listings.select("row_id", *MODEL, F.to_date("crawled_at").alias("day"), "price")
+        valid_listings(raw)
+        .select("row_id", *MODEL, F.to_date("crawled_at").alias("day"), "price")
         .distinct()
         .groupBy(*MODEL, "day")
         .agg(F.count("*").alias("crawls"), F.kll_sketch_agg_bigint("price", _SKETCH_SIZE).alias("sketch"))

@@ -6,6 +6,7 @@ from forecourt.crawl.state import load_state
 from forecourt.jobs import cli
 from forecourt.jobs.lake import Lake
 from forecourt.operators.merge import require_unique
+from forecourt.schemas import CAR_COLUMNS
 from forecourt.sources.csv_batches import read_state_file
 from forecourt.sources.inputs import Inputs
 
@@ -20,15 +21,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     state.add_argument("--state-table", metavar="INPUTS", help="the table listing_state of this folder")
     options = parser.parse_args(arguments)
     spark = cli.start_session("adopt")
-    lake = Lake(spark, options.lake)
+    cars = lines = None
     if options.cars:
-        cars = spark.read.format(options.format).load(options.cars)
-        require_unique(cars, lake.cars.keys)
-        lake.cars.replace(cars)
+        cars = spark.read.format(options.format).load(options.cars).select(*CAR_COLUMNS)
+        require_unique(cars, ["link"])
     if options.state_csv:
-        lake.state.replace(load_state(read_state_file(spark, options.state_csv)))
+        lines = read_state_file(spark, options.state_csv)
     if options.state_table:
-        lake.state.replace(load_state(Inputs(spark, options.state_table).read("listing_state")))
+        lines = Inputs(spark, options.state_table).read("listing_state")
+    lake = Lake(spark, options.lake, cars=cars, state=None if lines is None else load_state(lines))
+    tables = [table for table, given in ((lake.cars, cars), (lake.state, lines)) if given is not None]
+    if any(table.exists() for table in tables):
+        raise SystemExit(f"{options.lake} has such a table already; nothing was adopted.")
+    for table in tables:
+        table.replace(table.read())
 
 
 if __name__ == "__main__":

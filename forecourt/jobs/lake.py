@@ -2,26 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.schemas import CAR, CRAWL_STATE, DATE, TEXT, schema_of
+from forecourt.schemas import CAR, CRAWL_STATE, DATE, RAW_LISTING, TEXT, extended, schema_of
 from forecourt.sources.commits import CommitFolder
 from forecourt.sources.tables import KeyedTable, LogTable
 
+# The run that crawled a listing, and whether the link was new to it.
+_PROVENANCE = {"run": TEXT, "change_type": TEXT}
+_SAVED_PRICE = extended(CRAWL_STATE, **_PROVENANCE)
+_INGESTED = extended(RAW_LISTING, **_PROVENANCE, old_price_raw=TEXT)
+
 
 class Lake:
-    """The tables under `root`, which every executor must be able to reach. Each appears when first written."""
+    """The tables under `root`, which every executor must be able to reach. Each appears when first written.
+
+    A new lake may start from an existing clean table, `cars`, and crawl `state`. Neither is ever changed.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self, spark: SparkSession, root: str, *, cars: DataFrame | None = None, state: DataFrame | None = None
+    ):
         self.spark, self.root = spark, root.rstrip("/")
+        self.ingest_log = LogTable(spark, f"{self.root}/ingest_log", _INGESTED)
         self.landing = CommitFolder(spark, f"{self.root}/landing")
-        self.state = KeyedTable(spark, f"{self.root}/crawl_state", CRAWL_STATE, ["link"])
-        self.cars = KeyedTable(spark, f"{self.root}/cars", CAR, ["link"])
+        self.state = KeyedTable(spark, f"{self.root}/crawl_state", _SAVED_PRICE, ["link"], state)
+        self.cars = KeyedTable(spark, f"{self.root}/cars", CAR, ["link"], cars)
         self.consumed_files = LogTable(spark, f"{self.root}/consumed_files", schema_of(file_id=TEXT))
         self.merged_batches = LogTable(spark, f"{self.root}/merged_batches", schema_of(batch_date=DATE))
-        self.ingest_log = LogTable(
-            spark,
-            f"{self.root}/ingest_log",
-            schema_of(run_date=DATE, link=TEXT, change_type=TEXT, old_price_raw=TEXT, price_raw=TEXT),
-        )
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as the new version of the table `name`, and return them as stored."""

@@ -11,7 +11,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job from the command line."""
     parser = cli.parser_with(__doc__, "--lake", "--inputs")
     parser.add_argument("name", choices=FEEDS)
-    parser.add_argument("--every", help='keep running at this interval, such as "5 minutes" (default: catch up, then stop)')
+    parser.add_argument("--every", help='keep running at an interval such as "5 minutes" (default: catch up and stop)')
     parser.add_argument("--files-per-slice", type=int, help="most input files to take in at once")
     options = parser.parse_args(arguments)
     inputs = Inputs(cli.start_session(options.name), options.inputs, options.files_per_slice)

@@ -1,14 +1,17 @@
 """Jobs that maintain the side tables of a lake. Each returns what it has stored."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forecourt.cleaning.audits import rejected_rows
 from forecourt.cleaning.listings import valid_listings
+from forecourt.crawl.changes import NEW, UPDATE
 from forecourt.crawl.fetches import unusable_fetches
-from forecourt.crawl.state import state_updates, update_outcomes
+from forecourt.crawl.state import state_updates
 from forecourt.history.merges import market_refreshes
 from forecourt.history.sightings import with_availability
 from forecourt.jobs.lake import Lake
+from forecourt.operators.merge import take_offered
 from forecourt.operators.picks import last_per_key
 from forecourt.schemas import MARKET
 
@@ -25,10 +28,16 @@ def quarantine_rejects(lake: Lake, raw: DataFrame) -> DataFrame:
 
 
 def catch_up_state(lake: Lake, raw: DataFrame, run: str) -> DataFrame:
-    """Save the prices of crawled batches in the crawl state. Returns the state with each link's `outcome`."""
+    """Save the prices of crawled batches in the crawl state; without crawled rows nothing is written.
+
+    Returns the state with the `outcome` of this run for each link: kept, added or replaced.
+    """
     if not raw.where("link IS NOT NULL").isEmpty():
-        lake.state.upsert(state_updates(raw), run)
-    return update_outcomes(lake.state.read(), lake.state.read(before=run), lake.state.written(run))
+        updates = state_updates(raw).withColumns({"run": F.lit(run), "change_type": F.lit(NEW)})
+        lake.state.merge(updates, {**take_offered("price_raw", "run"), "change_type": f"'{UPDATE}'"}, run)
+    written = F.when(F.col("change_type") == NEW, "added").otherwise("replaced")
+    outcome = F.when(F.col("run") == run, written).otherwise("kept")
+    return lake.state.read().select("link", "price_raw", outcome.alias("outcome"))
 
 
 def record_availability(lake: Lake, cars: DataFrame, ads: DataFrame) -> DataFrame:

@@ -1,62 +1,64 @@
-"""A regression in which every feature multiplies the prediction by a factor of its own."""
+"""A regression in which every trait of a car multiplies the prediction by a factor of its own."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.workspace import materialize
 
-# Names are hashed, so the model's size is fixed however many there are, and unseen ones need no care.
-_HASH_SLOTS = 1 << 15
+# The size of the model. Few enough factors are fitted in a single pass. A name that is too rare to get
+# one is treated like an unseen name: its cars are judged by their other traits.
+_MOST_FACTORS = 2_000
 # Every factor is pulled towards 1 as if by this many neutral examples, which tames rare names.
 _PRIOR_EXAMPLES = 1.0
-_TARGET_STEP = 0.02
 
 
 @dataclass(frozen=True)
 class LogLinearModel:
-    """A fitted model. Text features act as categories, numeric ones as slopes."""
+    """A fitted model. Each value of each of the `traits` is a category."""
 
-    features: Mapping[str, Column]
-    regression: LinearRegressionModel | None
+    traits: Mapping[str, Column]
+    pipeline: PipelineModel | None
     default: float
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Mapping[str, Column], target: str, default: float) -> "LogLinearModel":
+    def fit(cls, rows: DataFrame, traits: Mapping[str, Column], target: str, default: float) -> "LogLinearModel":
         """Fit the positive column `target`. With no rows to learn from, the model predicts `default`.
 
-        Alike examples are first merged into one with a weight, so the solver's passes read far less than `rows`.
+        Rows with equal traits are first merged into one weighted example, which leaves the fit unchanged.
         """
-        label = F.rint(F.log(target) / _TARGET_STEP) * _TARGET_STEP
-        named = (feature.alias(f"_{name}") for name, feature in features.items())
-        examples = materialize(rows.groupBy(*named, label.alias("label")).count())
-        total = examples.agg(F.sum("count")).first()[0]
+        examples = materialize(
+            rows.groupBy(*(trait.alias(name) for name, trait in traits.items())).agg(
+                F.avg(F.log(target)).alias("label"), F.count("*").alias("weight")
+            )
+        )
+        total = examples.agg(F.sum("weight")).first()[0]
         if not total:
-            return cls(features, None, default)
-        solver = LinearRegression(
+            return cls(traits, None, default)
+        encoder = CountVectorizer(inputCol="_terms", outputCol="_features", vocabSize=_MOST_FACTORS)
+        regression = LinearRegression(
             featuresCol="_features",
             predictionCol="_logarithm",
-            weightCol="count",
+            weightCol="weight",
             regParam=_PRIOR_EXAMPLES / total,
             standardization=False,
-            solver="l-bfgs",
-            maxIter=40,
-            tol=1e-4,
+            solver="normal",
         )
-        return cls(features, solver.fit(_hasher(features).transform(examples)), default)
+        described = examples.withColumn("_terms", _terms({name: F.col(name) for name in traits}))
+        return cls(traits, Pipeline(stages=[encoder, regression]).fit(described), default)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as the column `name`, without a shuffle."""
-        if self.regression is None:
+        if self.pipeline is None:
             return rows.withColumn(name, F.lit(float(self.default)))
-        described = rows.withColumns({f"_{key}": feature for key, feature in self.features.items()})
-        predicted = self.regression.transform(_hasher(self.features).transform(described))
+        predicted = self.pipeline.transform(rows.withColumn("_terms", _terms(self.traits)))
         return predicted.select(*rows.columns, F.exp("_logarithm").alias(name))
 
 
-def _hasher(features: Mapping[str, Column]) -> FeatureHasher:
-    return FeatureHasher(numFeatures=_HASH_SLOTS, inputCols=[f"_{name}" for name in features], outputCol="_features")
+def _terms(traits: Mapping[str, Column]) -> Column:
+    return F.array(*(F.concat_ws("=", F.lit(name), trait.cast("string")) for name, trait in traits.items()))

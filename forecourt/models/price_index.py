@@ -10,7 +10,7 @@ from forecourt.sources.literals import few_rows
 BASE_LEVEL = 100
 
 
-def repeat_listing_index(listings: DataFrame) -> DataFrame:
+def repeat_listing_index(raw: DataFrame) -> DataFrame:
     """The least-squares `price_index` of each week, and the `pairs` of prices that start or end in it.
 
     A week that no chain of pairs joins to the first has no index. Spark reduces the listings to one row
@@ -18,7 +18,7 @@ def repeat_listing_index(listings: DataFrame) -> DataFrame:
     """
     earlier = F.lag(F.struct("week_start", "price")).over(Window.partitionBy("link").orderBy("week_start"))
     moves = (
-        weekly_prices(listings)
+        weekly_prices(raw)
         .withColumn("earlier", earlier)
         .groupBy(F.col("earlier.week_start").alias("start"), F.col("week_start").alias("end"))
         .agg(F.count("*").alias("pairs"), F.expr("sum(ln(price / earlier.price)) AS growth"))
@@ -36,7 +36,7 @@ def repeat_listing_index(listings: DataFrame) -> DataFrame:
         (week, pairs[index].sum(), BASE_LEVEL * np.exp(levels[index]) if index in levels else None)
         for week, index in weeks.items()
     )
-    return few_rows(listings.sparkSession, rows, "week_start date, pairs bigint, price_index double")
+    return few_rows(raw.sparkSession, rows, "week_start date, pairs bigint, price_index double")
 
 
 def _log_levels(pairs: np.ndarray, growth: np.ndarray) -> dict[int, float]:

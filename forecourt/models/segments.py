@@ -49,7 +49,8 @@ def _centres(points: DataFrame, count: int) -> list[Centre]:
         F.array(*map(F.avg, _AXES)).alias("point"), F.count("*").alias("cars")
     )
     weighted = materialize(cells.select("point", "cars")).select(array_to_vector("point").alias("features"), "cars")
-    model = KMeans(k=count, weightCol="cars", seed=1, tol=0.01, maxIter=100).fit(weighted)
+    # The block solver fails when there are fewer points than centres.
+    model = KMeans(k=count, weightCol="cars", seed=1, tol=0.01, maxIter=100, solver="row").fit(weighted)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import plain_words
+from forecourt.operators.sizing import on_all_cores
 from forecourt.operators.skew import lookup
 from forecourt.schemas import MODEL
 from forecourt.workspace import materialize
@@ -19,7 +20,7 @@ _LEAST_CONFIDENCE = 0.25
 
 def _phrases(rows: DataFrame, title: Column, *keep: str) -> DataFrame:
     """The hash of each word and each pair of neighbouring words, with the word's `place` in the title."""
-    words = rows.select(*keep, F.split(F.lower(title), " ").alias("words"))
+    words = on_all_cores(rows.select(*keep, "title")).select(*keep, F.split(F.lower(title), " ").alias("words"))
     return (
         words.select(*keep, "words", F.posexplode("words").alias("place", "word"))
         .where("word != ''")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.cleaning.listings import valid_listings
 from forecourt.marts.budgets import CURRENT_YEAR
 from forecourt.models.log_linear import LogLinearModel
-from forecourt.models.plausible import FEWEST_KM, MOST_KM, OLDEST_YEAR, has_plausible_km, has_plausible_year
+from forecourt.models.plausible import OLDEST_YEAR, has_plausible_km, has_plausible_year
 from forecourt.operators.picks import first_per_key
 from forecourt.schemas import CRAWL_ORDER, MARKET
 
@@ -16,6 +16,11 @@ _DEFAULT_KM = 60_000
 # Stand in for an implausible year or mileage.
 _TYPICAL_AGE = 5
 _TYPICAL_KM_PER_YEAR = 12_000
+# Older cars are too few to tell apart.
+_HIGHEST_AGE = 22
+# Use beyond the typical is told in steps of this many km, up to this many steps either way.
+_USE_STEP_KM = 15_000
+_USE_STEPS = 10
 
 
 def _name(*columns: str) -> Column:
@@ -23,37 +28,30 @@ def _name(*columns: str) -> Column:
 
 
 def _age() -> Column:
-    return F.expr(f"IF(year < {OLDEST_YEAR}, {_TYPICAL_AGE}, greatest({CURRENT_YEAR} - year, 0))")
+    age = F.lit(CURRENT_YEAR) - F.least("year", F.lit(CURRENT_YEAR))
+    return F.when(F.col("year") >= OLDEST_YEAR, F.least(age, F.lit(_HIGHEST_AGE))).otherwise(_TYPICAL_AGE)
 
 
-def _shared_features() -> dict[str, Column]:
-    return {
-        "brand": _name("brand"),
-        "model": _name("brand", "model"),
-        "location": _name("location"),
-        "transmission": _name("transmission"),
-        "fuel_type": _name("fuel_type"),
-        "model_year": _age().cast("string"),
-    }
+def _extra_use() -> Column:
+    steps = F.rint((F.col("km_driven") - (_age() + 1) * _TYPICAL_KM_PER_YEAR) / _USE_STEP_KM).cast("int")
+    return F.when(has_plausible_km(), F.greatest(F.least(steps, F.lit(_USE_STEPS)), F.lit(-_USE_STEPS))).otherwise(0)
+
+
+def _shared_traits() -> dict[str, Column]:
+    as_stated = {column: F.col(column) for column in ("location", "transmission", "fuel_type")}
+    return {"brand": _name("brand"), "model": _name("brand", "model"), "age": _age(), **as_stated}
 
 
 def fit_prices(cars: DataFrame) -> LogLinearModel:
     """A model of the price from everything else but the title."""
-    typical_km = (_age() + 1) * _TYPICAL_KM_PER_YEAR
-    km = F.when(F.col("km_driven").between(FEWEST_KM, MOST_KM), F.col("km_driven")).otherwise(typical_km)
-    features = {
-        **_shared_features(),
-        "age": _age() - _TYPICAL_AGE,
-        "extra_use": F.rint((km - typical_km) / 10_000),
-    }
-    return LogLinearModel.fit(cars.where(has_plausible_year()), features, "price", _DEFAULT_PRICE)
+    traits = {**_shared_traits(), "extra_use": _extra_use()}
+    return LogLinearModel.fit(cars.where(has_plausible_year()), traits, "price", _DEFAULT_PRICE)
 
 
 def fit_mileages(cars: DataFrame) -> LogLinearModel:
     """A model of the mileage from the car's age, kind and province."""
-    features = {**_shared_features(), "age": F.log((_age() + 1) / (_TYPICAL_AGE + 1))}
     examples = cars.where(has_plausible_year() & has_plausible_km())
-    return LogLinearModel.fit(examples, features, "km_driven", _DEFAULT_KM)
+    return LogLinearModel.fit(examples, _shared_traits(), "km_driven", _DEFAULT_KM)
 
 
 def newly_listed(listings: DataFrame, cars: DataFrame) -> DataFrame:

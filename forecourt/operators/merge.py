@@ -1,10 +1,16 @@
-"""Merging keyed rows into a table: update some columns of known keys, insert the rest, delete nothing."""
+"""Merging keyed rows into a table: update some columns of known keys, insert the rest, delete nothing.
 
-from collections.abc import Sequence
+Both sides have one row per key. `when_matched` is the SET clause of SQL's MERGE: for each column that a
+known key changes, an SQL expression over its `stored` row and the `offered` one, such as "offered.price".
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.sizing import is_small
+
 
 class DuplicateKeyError(ValueError):
     """The source of a merge holds a key more than once, so the outcome would be arbitrary."""
@@ -17,15 +23,32 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
         raise DuplicateKeyError(f"A merge takes one row per key, but got {repeated.asDict()}.")
 
 
-def merge_changes(target: DataFrame, source: DataFrame, keys: Sequence[str], update: Sequence[str]) -> DataFrame:
-    """The rows of `target` that merging `source` inserts or alters, as they are afterwards.
+def take_offered(*columns: str, condition: str = "true") -> dict[str, str]:
+    """A `when_matched` that copies `columns` from the offered row, nulls included, where `condition` holds."""
+    return {column: f"IF({condition}, offered.{column}, stored.{column})" for column in columns}
+
+
+def merged(target: DataFrame, source: DataFrame, keys: Sequence[str], when_matched: Mapping[str, str]) -> DataFrame:
+    """The whole of `target` after merging `source`."""
+    return _with_outcome(target, source, keys, when_matched, "full").select(*keys, "outcome.*").select(target.columns)
+
+
+def merge_changes(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], when_matched: Mapping[str, str]
+) -> DataFrame:
+    """Only the rows that merging `source` inserts or alters. For a small source, `target` is not shuffled."""
+    if is_small(source) and not is_small(target):
+        target = target.join(F.broadcast(source.select(*keys)), list(keys), "left_semi")
+    changed = _with_outcome(target, source, keys, when_matched, "left").where("outcome IS DISTINCT FROM stored")
+    return changed.select(*keys, "outcome.*").select(target.columns)
+
 
-    A known key takes the `update` columns from the source, nulls included, and keeps its other columns.
-    Both sides have one row per key. Rows that stay as they are don't appear, so they needn't be written.
-    """
+def _with_outcome(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], when_matched: Mapping[str, str], how: str
+) -> DataFrame:
     columns = [column for column in target.columns if column not in keys]
-    stored = target.select(*keys, F.struct(*columns).alias("_stored"))
-    is_new = F.col("_stored").isNull()
-    differs = F.struct(*update) != F.struct(*(f"_stored.{column}" for column in update))
-    kept = {c: F.when(is_new, F.col(c)).otherwise(F.col(f"_stored.{c}")) for c in columns if c not in update}
-    return source.join(stored, list(keys), "left").where(is_new | differs).withColumns(kept).select(target.columns)
+    row = F.struct(*columns)
+    updated = F.struct(*(F.expr(when_matched.get(column, f"stored.{column}")).alias(column) for column in columns))
+    outcome = F.when(F.expr("stored IS NULL OR offered IS NULL"), F.coalesce("stored", "offered")).otherwise(updated)
+    pairs = source.select(*keys, row.alias("offered")).join(target.select(*keys, row.alias("stored")), list(keys), how)
+    return pairs.withColumn("outcome", outcome)

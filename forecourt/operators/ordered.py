@@ -119,16 +119,15 @@ class OrderedGroups:
         sample_from: DataFrame | None = None,
     ):
         self._keys, self._order = keys, order
-        hot = HotKeys.find(rows if sample_from is None else sample_from, keys, order)
-        self._is_split = hot is not None
-        if hot:
-            rows = hot.cut(rows.distinct() if distinct else rows)
-        chunk = [*keys, CHUNK] if hot else keys
+        self._hot = hot = HotKeys.find(rows if sample_from is None else sample_from, keys, order)
+        if distinct and hot and hot.has_hot_copies:
+            rows, distinct = rows.distinct(), False
+        rows, chunk = (hot.cut(rows), [*keys, CHUNK]) if hot else (rows, keys)
         # Links share a long prefix. With their hash in front, the sort compares numbers instead.
         self._rows = rows.withColumn(_SLOT, F.xxhash64(*chunk))
         self._window = Window.partitionBy(_SLOT, *chunk).orderBy(*order)
-        if distinct and not hot:
-            # No group is large, so copies can meet in the window's own shuffle.
+        if distinct:
+            # No row has very many copies, so they can meet in the window's own shuffle.
             is_copy = F.lag(F.struct(*order)).over(self._window).eqNullSafe(F.struct(*order))
             self._rows = self._rows.withColumn("_copy", is_copy).where("NOT _copy").drop("_copy")
 
@@ -144,7 +143,7 @@ class OrderedGroups:
     def measure(self, **measures: Measure) -> "OrderedGroups":
         """Add one column for each measure."""
         rows = self._rows.withColumns({name: m.within_chunk(self._window) for name, m in measures.items()})
-        if not self._is_split:
+        if not self._hot:
             return self._holding(rows)
         combined = {name: m.combine(F.col(name), F.col(f"_other.{name}")) for name, m in measures.items()}
         others = F.broadcast(self._from_other_chunks(measures))
@@ -157,12 +156,12 @@ class OrderedGroups:
             return F.array(*(F.lag(value, step).over(window) for step in range(-reach, reach + 1) if step))
 
         rows = self._rows.withColumn(name, around(self._window))
-        if self._is_split:
+        if self._hot:
             # Rows near a cut meet again in a second window, which holds only the rims of the chunks.
             place, size = F.row_number().over(self._window), F.count("*").over(_whole(self._window))
             depth = F.when(F.col(CHUNK).isNotNull(), F.least(place, size - place + 1))
             rows = rows.withColumn("_depth", depth)
-            rims = rows.where(f"_depth <= {2 * reach}")
+            rims = rows.where(self._hot.is_hot()).where(f"_depth <= {2 * reach}")
             rims = rims.withColumn(name, around(Window.partitionBy(*self._keys).orderBy(*self._order)))
             inner = rows.where(f"_depth IS NULL OR _depth > {reach}")
             rows = inner.unionByName(rims.where(f"_depth <= {reach}")).drop("_depth")
@@ -171,7 +170,7 @@ class OrderedGroups:
     def _from_other_chunks(self, measures: dict[str, Measure]) -> DataFrame:
         """One row per chunk of a hot group, so no more rows than the sample of hot keys allows."""
         summaries = (
-            self._rows.where(F.col(CHUNK).isNotNull())
+            self._rows.where(self._hot.is_hot())
             .groupBy(_SLOT, *self._keys, CHUNK)
             .agg(*(m.summary(F.struct(*self._order)).alias(name) for name, m in measures.items()))
         )

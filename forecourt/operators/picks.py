@@ -1,6 +1,7 @@
 """Choosing rows within groups. Each task first reduces its own rows, so a hot key stays spread out."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick(rows, keys, order, F.max_by)
 
 
+def distinct_dates(rows: DataFrame, column: str) -> list[date]:
+    """The dates that occur in a column, ascending. The calendar bounds what is collected."""
+    return sorted(row[0] for row in rows.select(column).distinct().collect())
+
+
 def top_with_ties(rows: DataFrame, keys: Sequence[str], score: str, places: int, rank: str) -> DataFrame:
     """The rows ranked `places` or better by a coarse, descending `score`. Ties share a rank and leave gaps.
 

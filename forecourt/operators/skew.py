@@ -1,7 +1,7 @@
 """Finding keys that are too large for one task, and splitting their rows.
 
-A thin sample decides only how rows are spread over tasks. Every row is always processed, and results
-are the same whatever the sample holds.
+A thin sample decides only how rows are spread over tasks, as it does for Spark's own range partitioning.
+Every row is always processed, and results are the same whatever the sample holds.
 """
 
 from collections.abc import Sequence
@@ -25,12 +25,17 @@ _LARGEST_SAMPLE = 100_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The oversized keys of a table, each with a number of chunks and the values at which to cut it."""
+    """The oversized keys of a table, each with a number of chunks and the values at which to cut it.
+
+    `has_hot_copies` tells that the copies of a single row are too many for a task, which no cut can mend.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     table: DataFrame
+    hashes: Sequence[int]
     most_chunks: int
+    has_hot_copies: bool
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> "HotKeys | None":
@@ -39,21 +44,39 @@ class HotKeys:
             return None
         spark = rows.sparkSession
         chunk_rows = int(spark.conf.get(CHUNK_ROWS_SETTING, str(_DEFAULT_CHUNK_ROWS)))
-        cuts = [F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts")] if order else []
+        cuts = [F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts")] if order else []
         hot = (
             rows.select(*keys, *order)
             .sample(1 / chunk_rows, seed=1)
             .orderBy(F.rand(seed=1_000_003))
             .limit(_LARGEST_SAMPLE)
-            .groupBy(F.xxhash64(*keys).alias("_key"))
-            .agg(F.count("*").cast("int").alias("_chunks"), *cuts)
+            .groupBy(F.xxhash64(*keys).alias("_key"), *order)
+            .agg(F.count("*").alias("_copies"))
+            .groupBy("_key")
+            .agg(F.sum("_copies").cast("int").alias("_chunks"), F.max("_copies").alias("_copies"), *cuts)
             .where(F.col("_chunks") >= _SAMPLED_ROWS_OF_A_HOT_KEY)
         )
         # Collected once, so that every stage and every retry splits rows the same way.
         found = hot.toArrow()
         if not found.num_rows:
             return None
-        return cls(keys, order, spark.createDataFrame(found), pc.max(found["_chunks"]).as_py())
+        return cls(
+            keys,
+            order,
+            table=spark.createDataFrame(found.drop_columns("_copies")),
+            hashes=found["_key"].to_pylist(),
+            most_chunks=pc.max(found["_chunks"]).as_py(),
+            has_hot_copies=pc.max(found["_copies"]).as_py() >= _SAMPLED_ROWS_OF_A_HOT_KEY,
+        )
+
+    def is_hot(self) -> Column:
+        """True for the rows of hot keys. As a filter, Spark moves it down to where the keys are read."""
+        hashes = ", ".join(f"{key_hash}L" for key_hash in self.hashes)
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({hashes})")
+
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of hot keys, and the others."""
+        return rows.where(self.is_hot()), rows.where(~self.is_hot())
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add CHUNK, which rises with the order columns within a hot key and is null for other keys."""
@@ -64,40 +87,44 @@ class HotKeys:
             return F.when(is_past, passed + stride).otherwise(passed)
 
         chunk = F.when(F.col("_cuts").isNotNull(), F.aggregate(strides, F.lit(0), binary_search))
-        return self._attach(rows).withColumn(CHUNK, chunk).drop(*self.table.columns)
+        return self._with_chunk(rows, chunk)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Add CHUNK, which deals a hot key's rows out in no order and is 0 for other keys.
+        """Add CHUNK, a salt that deals a hot key's rows out in no order and is constant for any other key.
 
-        The chunk follows the partition that holds the row. That spreads exact copies too, and unlike a
+        The salt follows the partition that holds the row. That spreads exact copies too, and unlike a
         random salt it comes out the same when a lost task is run again.
         """
-        chunk = F.coalesce(F.spark_partition_id() % F.col("_chunks"), F.lit(0))
-        return self._attach(rows).withColumn(CHUNK, chunk).drop(*self.table.columns)
+        offset = F.coalesce(F.spark_partition_id() % F.col("_chunks"), F.lit(0))
+        return self._with_chunk(rows, _first_salt() + offset)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every CHUNK that `scatter` can give its key."""
-        chunks = F.sequence(F.lit(0), F.coalesce(F.col("_chunks") - 1, F.lit(0)))
-        return self._attach(rows).withColumn(CHUNK, F.explode(chunks)).drop(*self.table.columns)
+        last_salt = _first_salt() + F.coalesce(F.col("_chunks") - 1, F.lit(0))
+        return self._with_chunk(rows, F.explode(F.sequence(_first_salt(), last_salt)))
+
+    def _with_chunk(self, rows: DataFrame, chunk: Column) -> DataFrame:
+        marked = rows.withColumn("_key", F.xxhash64(*self.keys)).join(F.broadcast(self.table), "_key", "left")
+        return marked.withColumn(CHUNK, chunk).drop(*self.table.columns)
 
-    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of hot keys, and the others."""
-        marked, added = self._attach(rows), self.table.columns
-        return marked.where("_chunks IS NOT NULL").drop(*added), marked.where("_chunks IS NULL").drop(*added)
 
-    def _attach(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_key", F.xxhash64(*self.keys)).join(F.broadcast(self.table), "_key", "left")
+def _first_salt() -> Column:
+    # Links share a long prefix. Salts that start from their hash let a join sort by a number instead.
+    return F.shiftright("_key", 32)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, sample_from: DataFrame | None = None
+) -> DataFrame:
     """Join `rows` to a `table` of one row per key, however unevenly `rows` are spread over the keys.
 
     `how` is "left", "inner", "left_semi" or "left_anti". A small table is left for Spark to broadcast.
-    Otherwise the hot keys of `rows` are salted, which takes one more pass over its key columns.
+    Otherwise the hot keys of `rows` are salted, which takes one more pass over its key columns, or over
+    those of a cheaper DataFrame with about the same keys, `sample_from`.
     """
-    hot = None if is_small(table) else HotKeys.find(rows, keys)
+    hot = None if is_small(table) else HotKeys.find(rows if sample_from is None else sample_from, keys)
     if hot is None:
         return rows.join(table, list(keys), how)
-    # Hot keys are recognised by their hash, which depends on the type.
+    # Salts come from the keys' hash, which depends on their type.
     table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-    return hot.scatter(rows).join(hot.replicate(table), [*keys, CHUNK], how).drop(CHUNK)
+    return hot.scatter(rows).join(hot.replicate(table), [CHUNK, *keys], how).drop(CHUNK)

@@ -30,28 +30,28 @@ def deal_label_moves(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing's prices as versions with periods of validity."""
-    return prices.price_versions(_listings(spark, folder))
+    return prices.price_versions(Inputs(spark, folder).read("bronze_listings"))
 
 
 def price_cuts_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """How often and how deeply the sellers of each model cut their price."""
-    return prices.price_cuts_by_model(_listings(spark, folder))
+    return prices.price_cuts_by_model(Inputs(spark, folder).read("bronze_listings"))
 
 
 def ad_price_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each ad beside the price known when it was seen, which shows how stale the data is."""
     inputs = Inputs(spark, folder)
-    return prices.known_prices(inputs.read("scanned_ads"), _listings(spark, folder), inputs.read("silver_cars"))
+    return prices.known_prices(inputs.read("scanned_ads"), inputs.read("bronze_listings"), inputs.read("silver_cars"))
 
 
 def weekly_price_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly median asking price of each model and year, and its change."""
-    return prices.weekly_trend(_listings(spark, folder))
+    return prices.weekly_trend(Inputs(spark, folder).read("bronze_listings"))
 
 
 def rolling_median_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The approximate median of each model's prices over the past 28 days."""
-    return prices.rolling_medians(_listings(spark, folder))
+    return prices.rolling_medians(Inputs(spark, folder).read("bronze_listings"))
 
 
 def days_listed_by_deal(spark: SparkSession, folder: str) -> DataFrame:

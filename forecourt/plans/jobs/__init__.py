@@ -15,12 +15,9 @@ _RUN = "trial"
 
 
 def _new_lake(inputs: Inputs, *, with_state: bool = False, with_cars: bool = False) -> Lake:
-    lake = Lake(inputs.spark, new_folder(inputs.spark, "lake"))
-    if with_state:
-        lake.state.replace(load_state(inputs.read("listing_state")))
-    if with_cars:
-        lake.cars.replace(inputs.read("silver_cars"))
-    return lake
+    state = load_state(inputs.read("listing_state")) if with_state else None
+    cars = inputs.read("silver_cars") if with_cars else None
+    return Lake(inputs.spark, new_folder(inputs.spark, "lake"), cars=cars, state=state)
 
 
 def _database(spark: SparkSession) -> Database:

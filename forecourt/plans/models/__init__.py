@@ -24,7 +24,7 @@ def location_price_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_listing_price_index(spark: SparkSession, folder: str) -> DataFrame:
     """A weekly index of asking prices, fitted on listings that were crawled more than once."""
-    return price_index.repeat_listing_index(valid_listings(Inputs(spark, folder).read("bronze_listings")))
+    return price_index.repeat_listing_index(Inputs(spark, folder).read("bronze_listings"))
 
 
 def learned_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,6 +51,8 @@ CAR = schema_of(
     fuel_type=TEXT,
 )
 CAR_COLUMNS = tuple(CAR.names)
+# What a merge leaves as it was first stored.
+ATTRIBUTES = tuple(column for column in CAR_COLUMNS if column not in ("link", "price"))
 
 CRAWL_STATE = schema_of(link=TEXT, price_raw=TEXT)
 

@@ -1,21 +1,26 @@
-"""Parquet tables that jobs can add to and update without a reader ever seeing half a change."""
+"""Parquet tables that jobs can add to and merge into without a reader ever seeing half a change.
 
-from collections.abc import Sequence
+Plain Parquet has no MERGE and can't be overwritten while it is read, so every write makes a new folder:
+either a snapshot of the whole table or the rows changed since.
+"""
+
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.operators.merge import merge_changes, merged, take_offered
 from forecourt.operators.picks import last_per_key
+from forecourt.operators.sizing import input_bytes
 from forecourt.sources import storage
 from forecourt.sources.commits import Commit, CommitFolder
 from forecourt.sources.literals import no_rows
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
-# Changes are folded into a new snapshot when they are this many, or this large beside the snapshot.
+# A new snapshot is written when the changes would be more than this many, or this large beside the old one.
 _MOST_CHANGE_SETS = 8
 _LARGEST_CHANGED_SHARE = 0.5
 
@@ -27,75 +32,105 @@ class _Table:
         self.spark, self.schema = spark, schema
         self._folder = CommitFolder(spark, path)
 
-    def exists(self, before: str = "") -> bool:
-        """True if anything has been written, counting only writes ahead of the label `before` if given."""
-        return bool(self._live(before))
+    def exists(self) -> bool:
+        """True if anything has been written."""
+        return bool(self._live())
 
     def has(self, label: str) -> bool:
         """True if the write under `label` has finished."""
         return self._folder.find(label) is not None
 
-    def has_declared_schema(self) -> bool:
-        """True if the table exists and was stored with the columns it is now declared with."""
-        live = self._live()
-        return bool(live) and self.spark.read.parquet(live[0].path).schema == self.schema
-
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole table. Readers of an earlier version are not disturbed."""
         self._write(rows, _SNAPSHOT, label)
 
-    def written(self, label: str) -> DataFrame:
-        """The rows that were written under `label`, none if nothing was."""
-        commit = self._folder.find(label)
-        return self._scan([commit] if commit else [])
+    def superseded(self) -> list[str]:
+        """The folders that no new reader needs any more, for a retention policy to act on."""
+        commits = self._folder.commits()
+        return [commit.path for commit in commits[: _last_snapshot(commits)]]
 
-    def _live(self, before: str = "") -> list[Commit]:
-        commits = list(takewhile(lambda commit: not before or commit.label != before, self._folder.commits()))
-        start = max((i for i, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0)
-        return commits[start:]
+    def _live(self) -> list[Commit]:
+        commits = self._folder.commits()
+        return commits[_last_snapshot(commits) :]
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema))
+
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        self._folder.write(typed.write.format("parquet"), kind, label)
+        self._folder.write(self._typed(rows).write.format("parquet"), kind, label)
+
+
+def _last_snapshot(commits: Sequence[Commit]) -> int:
+    return max((place for place, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0)
 
 
 class LogTable(_Table):
     """A table that only grows."""
 
-    def read(self, before: str = "") -> DataFrame:
-        """All rows, or those written ahead of the label `before`."""
-        return self._scan(self._live(before))
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._scan(self._live())
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add `rows`."""
         self._write(rows, _CHANGES, label)
 
+    def written(self, label: str) -> DataFrame:
+        """The rows that were added under `label`, none if nothing was."""
+        commit = self._folder.find(label)
+        return self._scan([commit] if commit else [])
+
 
 class KeyedTable(_Table):
-    """A table of one row per non-null key, in which an update writes only the rows that change."""
+    """A table of one row per non-null key, in which a small update writes only the rows that change.
+
+    Until its first write the table holds the rows of `initial`, if given. That write copies them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], initial: DataFrame | None = None
+    ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        self._initial = initial
 
-    def read(self, before: str = "") -> DataFrame:
-        """The current rows, or the rows as they were just ahead of the label `before`."""
-        return self._current(self._live(before))
+    def is_readable(self) -> bool:
+        """True if there are initial rows, or stored ones with the declared columns."""
+        live = self._live()
+        return self.spark.read.parquet(live[0].path).schema == self.schema if live else self._initial is not None
 
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Store `rows`, one per key, in place of any rows with the same keys."""
+    def has_changes(self) -> bool:
+        """True if reading the table takes a join, and not just a scan."""
+        return len(self._live()) > 1
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self._live())
+
+    def merge(self, source: DataFrame, when_matched: Mapping[str, str], label: str = "") -> None:
+        """Insert the rows of `source`, one per key, or update the stored ones as `when_matched` says."""
+        if self.has(label):
+            return
         live = self._live()
-        if self._needs_folding(live):
-            self.replace(self._current(live))
-        self._write(rows, _CHANGES if live else _SNAPSHOT, label)
+        kind, outcome = (_SNAPSHOT, merged) if self._is_due_a_snapshot(live, source) else (_CHANGES, merge_changes)
+        self._write(outcome(self._current(live), self._typed(source), self.keys, when_matched), kind, label)
+
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
+        """Store `rows` in place of any with the same keys. A small update doesn't even read the table."""
+        if self._is_due_a_snapshot(self._live(), rows):
+            self.merge(rows, take_offered(*self.schema.names), label)
+        else:
+            self._write(rows, _CHANGES, label)
 
     def _current(self, live: Sequence[Commit]) -> DataFrame:
         snapshot, changed = self._scan(live[:1]), live[1:]
+        if not live and self._initial is not None:
+            return self._typed(snapshot.unionByName(self._initial, allowMissingColumns=True))
         if not changed:
             return snapshot
         if len(changed) == 1:
@@ -106,8 +141,8 @@ class KeyedTable(_Table):
         untouched = snapshot.join(self._scan(changed), self.keys, "left_anti")
         return untouched.unionByName(newest).select(self.schema.names)
 
-    def _needs_folding(self, live: Sequence[Commit]) -> bool:
-        if len(live) < 2:
-            return False
+    def _is_due_a_snapshot(self, live: Sequence[Commit], source: DataFrame) -> bool:
+        if not live or len(live) > _MOST_CHANGE_SETS:
+            return True
         snapshot, *changes = (storage.stored_bytes(self.spark, commit.path) for commit in live)
-        return len(changes) >= _MOST_CHANGE_SETS or sum(changes) > _LARGEST_CHANGED_SHARE * snapshot
+        return sum(changes) + input_bytes(source) > _LARGEST_CHANGED_SHARE * snapshot

@@ -1,22 +1,23 @@
 """The frame that all streaming jobs share.
 
 Crawled rows can be days late and all of them count, so no watermark could ever let Spark's state store
-forget anything. The jobs keep what they must remember in Parquet tables instead. Those are cheap to
-grow, are pruned by day, and let a slice use the same skew-proof operators as the batch jobs.
+forget anything, and a promoted link would pin one of its partitions. The jobs keep what they must
+remember in Parquet tables instead. Those are cheap to grow, are pruned by day, and let a slice use the
+same skew-proof operators as the batch jobs.
 
-Each write carries the name of its slice and each read stops short of that name. A slice that is
-replayed after a crash therefore sees what it saw the first time, and writes only what is still missing.
+Each write carries the name of its slice, so a slice that is replayed after a crash writes only what is
+still missing.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from forecourt.operators.picks import distinct_dates
 from forecourt.sources.tables import KeyedTable, LogTable
 
 
@@ -26,9 +27,13 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Do the work that needs no memory of other rows, and keep only the columns that `absorb` needs."""
+        return stream
+
     @abstractmethod
     def absorb(self, rows: DataFrame, label: str) -> None:
-        """Bring the job's tables up to date with the slice named `label`."""
+        """Bring the job's tables up to date with the slice of prepared `rows` named `label`."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -36,7 +41,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Consume `stream` at intervals such as "5 minutes", or without one until it has caught up."""
-        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = self.prepare(stream).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.foreachBatch(lambda rows, number: self.absorb(rows, f"slice-{number}")).start()
 
@@ -48,13 +53,8 @@ class StreamJob(ABC):
     def _log_table(self, name: str, schema: StructType) -> LogTable:
         return LogTable(self.spark, f"{self.folder}/{name}", schema)
 
-    def _keyed_table(self, name: str, schema: StructType, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
-
-
-def days_in(rows: DataFrame, day: str = "day") -> list[date]:
-    """The distinct dates in a column, ascending. As a filter they let Parquet skip the rest of a history."""
-    return sorted(row[0] for row in rows.select(day).distinct().collect())
+    def _keyed_table(self, name: str, schema: StructType, *keys: str, initial: DataFrame | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, initial)
 
 
 def append_unseen(log: LogTable, rows: DataFrame, identity: Sequence[str], label: str, day: str = "day") -> DataFrame:
@@ -65,7 +65,7 @@ def append_unseen(log: LogTable, rows: DataFrame, identity: Sequence[str], label
     if not log.has(label):
         unseen = rows.select(log.schema.names).distinct()
         if log.exists():
-            same_days = log.read().where(F.col(day).isin(days_in(rows, day)))
+            same_days = log.read().where(F.col(day).isin(distinct_dates(rows, day)))
             unseen = unseen.join(same_days, list(identity), "left_anti")
         log.append(unseen, label)
     return log.written(label)

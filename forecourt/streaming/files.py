@@ -1,11 +1,13 @@
 """Taking landed CSV files into a lasting raw history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.picks import distinct_dates
+from forecourt.operators.skew import lookup
 from forecourt.schemas import DATE, LONG, RAW_LISTING, extended
 from forecourt.sources.csv_batches import records_of
-from forecourt.streaming.base import StreamJob, days_in
+from forecourt.streaming.base import StreamJob
 
 
 class FileIntake(StreamJob):
@@ -15,12 +17,14 @@ class FileIntake(StreamJob):
         super().__init__(spark, folder)
         self.history = self._log_table("history", extended(RAW_LISTING, file_id=LONG, landed_date=DATE, record_no=LONG))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("file_id", F.to_date("landed_at").alias("landed_date"), "content")
+
     def absorb(self, rows: DataFrame, label: str) -> None:
-        files = rows.select("file_id", F.to_date("landed_at").alias("landed_date"), "content")
-        if self.history.exists(before=label):
-            same_days = self.history.read(before=label).where(F.col("landed_date").isin(days_in(files, "landed_date")))
-            files = files.join(same_days.select("file_id").distinct(), "file_id", "left_anti")
-        self.history.append(records_of(files), label)
+        if self.history.exists():
+            same_days = F.col("landed_date").isin(distinct_dates(rows, "landed_date"))
+            rows = lookup(rows, self.history.read().where(same_days & _is_first_record()), ["file_id"], "left_anti")
+        self.history.append(records_of(rows), label)
 
     def result(self) -> DataFrame:
         """Per day of landing: the files with records, their records and their distinct links."""
@@ -28,8 +32,12 @@ class FileIntake(StreamJob):
             self.history.read()
             .groupBy("landed_date")
             .agg(
-                F.expr("count_if(record_no = 1) AS files"),
+                F.count_if(_is_first_record()).alias("files"),
                 F.count("*").alias("records"),
                 F.count_distinct("link").alias("links"),
             )
         )
+
+
+def _is_first_record() -> Column:
+    return F.col("record_no") == 1

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.cleaning.listings import valid_listings
-from forecourt.history.merges import ATTRIBUTES
 from forecourt.marts.deals import GREAT_DEAL_SHARE
 from forecourt.marts.markets import baseline, market_prices
+from forecourt.operators.merge import take_offered
 from forecourt.operators.picks import first_per_key
 from forecourt.operators.skew import lookup
-from forecourt.schemas import CAR, CAR_COLUMNS, CRAWL_ORDER, LONG, MARKET, TEXT, TIME, extended, schema_of
+from forecourt.schemas import ATTRIBUTES, CAR, CAR_COLUMNS, CRAWL_ORDER, LONG, MARKET, TEXT, TIME, extended, schema_of
 from forecourt.streaming.base import StreamJob
 
 _CRAWL = schema_of(crawled_at=TIME, row_id=LONG)
-_START = "start"
+_TRACED_CAR = extended(CAR, described_by=_CRAWL, priced_by=_CRAWL)
+_ALERT = schema_of(link=TEXT, price=LONG, raised_by=_CRAWL, location=TEXT, median_price=LONG)
 
 
 class ContinuousMerge(StreamJob):
@@ -24,31 +25,25 @@ class ContinuousMerge(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, cars: DataFrame):
         super().__init__(spark, folder)
-        self.cars = self._keyed_table("cars", extended(CAR, described_by=_CRAWL, priced_by=_CRAWL), "link")
-        self.cars.replace(cars.withColumns({"described_by": F.lit(None), "priced_by": F.lit(None)}), _START)
+        self.cars = self._keyed_table("cars", _TRACED_CAR, "link", initial=cars)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return valid_listings(stream).select(*CAR_COLUMNS, F.struct(*CRAWL_ORDER).alias("crawl"))
 
     def absorb(self, rows: DataFrame, label: str) -> None:
-        crawl = F.struct(*CRAWL_ORDER)
-        offered = (
-            valid_listings(rows)
-            .groupBy("link")
-            .agg(
-                F.min(F.struct(crawl.alias("described_by"), *ATTRIBUTES)).alias("description"),
-                F.max(F.struct(crawl.alias("priced_by"), "price")).alias("pricing"),
-            )
-        )
-        stored = self.cars.read(before=label).select(
-            "link",
-            F.struct("described_by", *ATTRIBUTES).alias("stored_description"),
-            F.struct("priced_by", "price").alias("stored_pricing"),
+        offered = rows.groupBy("link").agg(
+            F.min_by(F.struct(*ATTRIBUTES), "crawl").alias("first"),
+            F.min("crawl").alias("described_by"),
+            F.max_by("price", "crawl").alias("price"),
+            F.max("crawl").alias("priced_by"),
         )
-        # A null crawl sorts first: rows of the original table keep their attributes and lose their price.
-        changed = (
-            offered.join(stored, "link", "left")
-            .where("stored_pricing IS NULL OR description < stored_description OR pricing > stored_pricing")
-            .selectExpr("link", "least(description, stored_description) AS first", "greatest(pricing, stored_pricing) AS last")
-        )
-        self.cars.upsert(changed.select("link", "first.*", "last.*"), label)
+        is_earlier = "offered.described_by < stored.described_by"
+        is_later = "stored.priced_by IS NULL OR offered.priced_by > stored.priced_by"
+        when_matched = {
+            **take_offered(*ATTRIBUTES, "described_by", condition=is_earlier),
+            **take_offered("price", "priced_by", condition=is_later),
+        }
+        self.cars.merge(offered.select("*", "first.*"), when_matched, label)
 
     def result(self) -> DataFrame:
         """The clean table."""
@@ -63,21 +58,21 @@ class DealAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, cars: DataFrame):
         super().__init__(spark, folder)
-        alert = schema_of(link=TEXT, price=LONG, crawled_at=TIME, location=TEXT, median_price=LONG, row_id=LONG)
-        self.alerts = self._keyed_table("alerts", alert, "link", "price")
+        self.alerts = self._keyed_table("alerts", _ALERT, "link", "price")
         self.medians = self._log_table("medians", extended(cars.select(*MARKET).schema, median_price=LONG))
         if not self.medians.exists():
             self.medians.replace(baseline(market_prices(cars)))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        crawl = F.struct(*CRAWL_ORDER).alias("raised_by")
+        return valid_listings(stream).select("link", "price", "location", *MARKET, crawl)
+
     def absorb(self, rows: DataFrame, label: str) -> None:
-        keys = self.alerts.keys
-        priced = lookup(valid_listings(rows), self.medians.read(), MARKET, "inner")
-        deals = priced.where(F.col("price") <= F.col("median_price") * GREAT_DEAL_SHARE)
-        raised = self.alerts.read(before=label).select(*keys, F.struct(*CRAWL_ORDER).alias("raised_by"))
-        earliest = first_per_key(deals.select(self.alerts.schema.names), keys, CRAWL_ORDER).join(raised, keys, "left")
-        is_news = F.col("raised_by").isNull() | (F.struct(*CRAWL_ORDER) < F.col("raised_by"))
-        self.alerts.upsert(earliest.where(is_news), label)
+        priced = lookup(rows, self.medians.read(), MARKET, "inner")
+        deals = priced.where(F.col("price") <= F.col("median_price") * GREAT_DEAL_SHARE).select(_ALERT.names)
+        when_earlier = take_offered(*_ALERT.names, condition="offered.raised_by < stored.raised_by")
+        self.alerts.merge(first_per_key(deals, self.alerts.keys, ["raised_by"]), when_earlier, label)
 
     def result(self) -> DataFrame:
         """The alerts, each with the time, province and median of the earliest crawl that showed the deal."""
-        return self.alerts.read().drop("row_id")
+        return self.alerts.read().select("link", "price", "raised_by.crawled_at", "location", "median_price")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from forecourt.crawl.pages import detail_fields, page_ads
 from forecourt.functions.dates import hours
 from forecourt.operators.as_of import as_of_join
+from forecourt.operators.picks import distinct_dates
 from forecourt.operators.skew import lookup
 from forecourt.schemas import DATE, INT, LONG, TEXT, TIME, extended, schema_of
-from forecourt.streaming.base import StreamJob, days_in
+from forecourt.streaming.base import StreamJob
 from forecourt.workspace import materialize, staged
 
 # Less than a day, so an ad and its fetch lie on the same day or on two days in a row.
@@ -44,15 +45,10 @@ class AdDetailPairs(StreamJob):
         details = pages.where("fetch_id IS NOT NULL AND html IS NOT NULL")
         self.ads.append(page_ads(results), label)
         self.fetches.append(detail_fields(details, ("price_raw",)), label)
-
-        is_first = not self.pairs.exists(before=label)
-        fetches, ads = (self.fetches.read(), self.ads.read()) if is_first else self._touched(label)
-        pairs = (
-            as_of_join(fetches, ads, ["link"], "fetched_at", _AD_ORDER, "ad")
-            .where(F.col("ad.fetched_at") >= F.col("fetched_at") - hours(LONGEST_DELAY_HOURS))
-            .selectExpr("fetch_id", "link", "ad.scan_id", "ad.price_raw AS ad_price_raw", "price_raw AS detail_price_raw")
-        )
-        self.pairs.upsert(pairs, label)
+        if not self.pairs.exists():
+            self.pairs.replace(_pairs(self.fetches.read(), self.ads.read()), label)
+        elif not self.pairs.has(label):
+            self.pairs.upsert(materialize(_pairs(*self._touched(label))), label)
 
     def result(self) -> DataFrame:
         """The pairs, and whether their two price texts are the same."""
@@ -60,11 +56,19 @@ class AdDetailPairs(StreamJob):
 
     def _touched(self, label: str) -> tuple[DataFrame, DataFrame]:
         """The fetches whose ad the slice may have changed, and all ads that could be theirs."""
-        arrivals = self.ads.written(label).select("link", "day").union(self.fetches.written(label).select("link", "day"))
-        links, days = materialize(arrivals.select("link").distinct()), days_in(arrivals)
+        arrivals = self.ads.written(label).unionByName(self.fetches.written(label), allowMissingColumns=True)
+        links, days = materialize(arrivals.select("link").distinct()), distinct_dates(arrivals, "day")
 
         def near(rows: DataFrame, *shifts: int) -> DataFrame:
             near_days = {day + timedelta(days=shift) for day in days for shift in shifts}
             return staged(lookup(rows.where(F.col("day").isin(near_days)), links, ["link"], "left_semi"))
 
         return near(self.fetches.read(), 0, 1), near(self.ads.read(), -1, 0, 1)
+
+
+def _pairs(fetches: DataFrame, ads: DataFrame) -> DataFrame:
+    return (
+        as_of_join(fetches, ads, ["link"], "fetched_at", _AD_ORDER, "ad")
+        .where(F.col("ad.fetched_at") >= F.col("fetched_at") - hours(LONGEST_DELAY_HOURS))
+        .selectExpr("fetch_id", "link", "ad.scan_id", "ad.price_raw AS ad_price_raw", "price_raw AS detail_price_raw")
+    )

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from forecourt.functions.numbers import price_amount
 from forecourt.functions.records import fields_of
 from forecourt.operators.ordered import OrderedGroups, previous
-from forecourt.operators.picks import last_per_key
+from forecourt.operators.picks import distinct_dates, last_per_key
 from forecourt.operators.skew import lookup
 from forecourt.schemas import DATE, LONG, TEXT, TIME, extended, schema_of
-from forecourt.streaming.base import StreamJob, append_unseen, days_in
+from forecourt.streaming.base import StreamJob, append_unseen
 from forecourt.workspace import materialize, staged
 
 _AD = ["scan_id", "pos"]
@@ -33,21 +33,26 @@ class PriceChanges(StreamJob):
         self.sightings = self._log_table("sightings", _SIGHTING)
         self.events = self._keyed_table("events", extended(_SIGHTING, old_price=LONG), *_AD)
 
-    def absorb(self, rows: DataFrame, label: str) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         parsed = F.struct(price_amount("price_raw").alias("new_price"), F.to_date("seen_at").alias("day"))
-        priced = rows.select("*", fields_of(parsed)).where("link IS NOT NULL AND new_price IS NOT NULL")
-        fresh = append_unseen(self.sightings, priced, _AD, label)
-        if not self.events.exists(before=label):
-            self.events.upsert(_events(fresh, self.saved_prices), label)
-        elif days := days_in(fresh):
-            self.events.upsert(self._revisions(fresh, days[0], label), label)
+        priced = stream.select("*", fields_of(parsed)).where("link IS NOT NULL AND new_price IS NOT NULL")
+        return priced.select(_SIGHTING.names)
+
+    def absorb(self, rows: DataFrame, label: str) -> None:
+        if self.events.has(label):
+            return
+        fresh = append_unseen(self.sightings, rows, _AD, label)
+        if not self.events.exists():
+            self.events.replace(_events(fresh, self.saved_prices), label)
+        elif days := distinct_dates(fresh, "day"):
+            self.events.upsert(materialize(self._revisions(fresh, days[0])), label)
 
     def result(self) -> DataFrame:
         """One row per ad that changed the price."""
         changes = self.events.read().where("old_price != new_price")
         return changes.select(*_AD, "link", "seen_at", "old_price", "new_price")
 
-    def _revisions(self, fresh: DataFrame, since: date, label: str) -> DataFrame:
+    def _revisions(self, fresh: DataFrame, since: date) -> DataFrame:
         """The events that the `fresh` sightings add, alter or cancel."""
         links = materialize(fresh.select("link").distinct())
         is_recent = F.col("day") >= since
@@ -55,7 +60,7 @@ class PriceChanges(StreamJob):
         def touched(rows: DataFrame) -> DataFrame:
             return lookup(rows, links, ["link"], "left_semi")
 
-        known = staged(touched(self.events.read(before=label)))
+        known = staged(touched(self.events.read()))
         settled = known.where(~is_recent).unionByName(touched(self.saved_prices), allowMissingColumns=True)
         opening = last_per_key(settled, ["link"], _ORDER).select("link", "new_price")
         replayed = _events(staged(touched(self.sightings.read().where(is_recent))), opening)

@@ -23,10 +23,14 @@ class DailyWorklist(StreamJob):
         self.state = staged(state)
         self.queue = self._log_table("queue", schema_of(seen_date=DATE, link=TEXT, change_type=TEXT))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(F.to_date("seen_at").alias("seen_date"), "link", "price_raw")
+
     def absorb(self, rows: DataFrame, label: str) -> None:
-        offers = rows.select(F.to_date("seen_at").alias("seen_date"), "link", "price_raw")
-        changed = classify(offers, self.state).where(F.col("change_type") != UNCHANGED)
-        append_unseen(self.queue, staged(changed), ["seen_date", "link"], label, day="seen_date")
+        changed = classify(rows, self.state).where(F.col("change_type") != UNCHANGED).select(self.queue.schema.names)
+        # Against an existing queue the changes are read twice: once to learn their days.
+        changed = staged(changed) if self.queue.exists() else changed
+        append_unseen(self.queue, changed, ["seen_date", "link"], label, day="seen_date")
 
     def result(self) -> DataFrame:
         """The queue."""
@@ -43,8 +47,11 @@ class ScanActivity(StreamJob):
         counts = schema_of(window_start=TIME, **dict.fromkeys(_COUNTERS, LONG))
         self.windows = self._keyed_table("windows", counts, "window_start")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.withColumn("day", F.to_date("seen_at"))
+
     def absorb(self, rows: DataFrame, label: str) -> None:
-        fresh = append_unseen(self.sightings, rows.withColumn("day", F.to_date("seen_at")), ["scan_id", "pos"], label)
+        fresh = append_unseen(self.sightings, rows, ["scan_id", "pos"], label)
         linkless = fresh.where("link IS NULL").select("seen_at", F.lit(_LINKLESS))
         added = (
             classify(fresh, self.state)
@@ -53,11 +60,7 @@ class ScanActivity(StreamJob):
             .groupBy(F.window("seen_at", ACTIVITY_WINDOW, ACTIVITY_SLIDE)["start"].alias("window_start"))
             .agg(*(F.count_if(F.col("change_type") == kind).alias(name) for name, kind in _COUNTERS.items()))
         )
-        totals = (
-            added.join(self.windows.read(before=label).select("window_start", F.struct("*").alias("old")), "window_start", "left")
-            .withColumns({name: F.expr(f"{name} + coalesce(old.{name}, 0)") for name in _COUNTERS})
-        )
-        self.windows.upsert(totals, label)
+        self.windows.merge(added, {name: f"stored.{name} + offered.{name}" for name in _COUNTERS}, label)
 
     def result(self) -> DataFrame:
         """The counts of every window that has an ad."""

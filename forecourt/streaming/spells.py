@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType
 from forecourt.functions.dates import days
 from forecourt.schemas import DATE, LONG, TEXT, TIME, schema_of
 from forecourt.streaming.base import StreamJob, append_unseen
+from forecourt.workspace import materialize
 
 LONGEST_ABSENCE_DAYS = 10
 
@@ -22,15 +23,22 @@ class ListingSpells(StreamJob):
         self.sightings = self._log_table("sightings", sighting)
         self.spells = self._keyed_table("spells", schema_of(link=TEXT, spells=ArrayType(_SPELL)), "link")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where("link IS NOT NULL").withColumn("day", F.to_date("seen_at")).drop("price_raw")
+
     def absorb(self, rows: DataFrame, label: str) -> None:
-        linked = rows.where("link IS NOT NULL").withColumn("day", F.to_date("seen_at"))
-        fresh = append_unseen(self.sightings, linked, ["scan_id", "pos"], label)
+        if self.spells.has(label):
+            return
+        fresh = append_unseen(self.sightings, rows, ["scan_id", "pos"], label)
         # No spell can end within a day, so even a promoted link comes down to one period per day.
-        periods = fresh.groupBy("link", "day").agg(
-            F.min("seen_at").alias("first_seen_at"), F.max("seen_at").alias("last_seen_at"), F.count("*").alias("sightings")
-        )
-        touched = self.spells.read(before=label).join(fresh.select("link").distinct(), "link")
-        self.spells.upsert(_joined_up(periods.drop("day").unionByName(touched.select("link", F.inline("spells")))), label)
+        period = F.struct(F.min("seen_at"), F.max("seen_at"), F.count("*")).cast(_SPELL)
+        periods = fresh.groupBy("link", "day").agg(period.alias("period")).select("link", "period.*")
+        if not self.spells.exists():
+            self.spells.replace(_joined_up(periods), label)
+            return
+        touched = self.spells.read().join(materialize(fresh.select("link").distinct()), "link", "left_semi")
+        periods = periods.unionByName(touched.select("link", F.inline("spells")))
+        self.spells.upsert(materialize(_joined_up(periods)), label)
 
     def result(self) -> DataFrame:
         """One row per link and spell, the open ones included."""

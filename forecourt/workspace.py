@@ -1,6 +1,5 @@
 """Working space in the cluster's shared folder, for results that must outlive an executor."""
 
-import re
 import tempfile
 import uuid
 
@@ -11,12 +10,12 @@ from forecourt.sources import storage
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
+    """The folder named by `spark.checkpoint.dir`. Only a session on a single machine may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
     return context.getCheckpointDir()

@@ -164,7 +164,8 @@ def field_fill_rates(folder):
         for (day,), pages in sorted(days.items()):
             filled = sum(bool(page[field]) for page in pages)
             before, rate = rate, filled / len(pages)
-            yield dict(fetch_date=day, field=field, pages=len(pages), filled=filled, fill_rate=rate, previous_rate=before)
+            rates = dict(fill_rate=rate, previous_rate=before)
+            yield dict(fetch_date=day, field=field, pages=len(pages), filled=filled, **rates)
 
 
 def ingest(pages, fetches, state):
@@ -197,7 +198,7 @@ def ingest_replay(folder):
     for day in sorted(days):
         fetches = [fetch for fetch in read_table(folder, "detail_pages") if fetch["fetched_at"].date() == day]
         for row in ingest(days[day], fetches, state):
-            change = {"change_type": "UPDATE" if row["link"] in state else "NEW", "old_price_raw": state.get(row["link"])}
+            change = dict(change_type="UPDATE" if row["link"] in state else "NEW", old_price_raw=state.get(row["link"]))
             yield {"run_date": day, **pick(row, "link", "price_raw"), **change}
             state[row["link"]] = row["price_raw"]
 
@@ -262,7 +263,8 @@ def bronze_file_guards(folder):
         links = {row["link"] for row in map(cleaned, records) if row}
         verdicts = {"missing": size is None, "too_small": (size or 0) < 10, "no_rows": not records}
         verdict = next(name for name, holds in {**verdicts, "no_clean_rows": not links, "merge": True}.items() if holds)
-        yield dict(file_id=file["file_id"], size_bytes=size, raw_rows=len(records), clean_rows=len(links), verdict=verdict)
+        counts = dict(size_bytes=size, raw_rows=len(records), clean_rows=len(links))
+        yield dict(file_id=file["file_id"], **counts, verdict=verdict)
 
 
 def merged(cars, batches):
@@ -280,7 +282,11 @@ def silver_job(folder):
 
 def stream_file_intake(folder):
     files = distinct(read_table(folder, "bronze_files"))
-    history = [{**r, "file": f["file_id"], "day": f["landed_at"].date()} for f in files for r in records_in(f["content"])]
+    history = [
+        {**record, "file": file["file_id"], "day": file["landed_at"].date()}
+        for file in files
+        for record in records_in(file["content"])
+    ]
     for (day,), records in grouped(history, "day").items():
         links = {record["link"] for record in records} - {None}
         yield dict(landed_date=day, files=len(grouped(records, "file")), records=len(records), links=len(links))
@@ -352,8 +358,8 @@ def repeat_listing_price_index(folder):
         prices[row["link"]][row["crawled_at"].date() - timedelta(row["crawled_at"].weekday())] = row["price"]
     weeks = sorted({week for by_week in prices.values() for week in by_week})
     pairs = [(a, b, math.log(by_week[b] / by_week[a])) for by_week in prices.values() for a, b in pairwise(by_week)]
-    design = np.array([[(week == b) - (week == a) for week in weeks] for a, b, _ in pairs]).reshape(len(pairs), len(weeks))
-    levels = np.linalg.lstsq(design, np.array([growth for _, _, growth in pairs]))[0]
+    design = np.array([[(week == b) - (week == a) for week in weeks] for a, b, _ in pairs])
+    levels = np.linalg.lstsq(design.reshape(len(pairs), len(weeks)), np.array([growth for _, _, growth in pairs]))[0]
     joined = set(weeks[:1])
     for _ in weeks:
         joined |= {week for a, b, _ in pairs if joined & {a, b} for week in (a, b)}

@@ -14,6 +14,7 @@ from tests.support import at_scale, write_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.memory": "4g",
         # Far from UTC and with summer time, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -28,9 +29,9 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    """The folder that holds the test tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_folder() -> str:
+    """A folder of realistic input tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -21,7 +21,8 @@ MODELS = [("Torvana", "Ryneon")] * 4 + [("Orlund", "NA"), ("Orlund", "07"), ("TO
 MILLIONS = [50, 300, 340, 380, 400, 400, 400, 420, 460, 500, 700, 5000]
 BROKEN = {
     "link": [None, "", "/relative", " https://cars.example/1", "HTTP://cars.example/1", "http://other.example/1"],
-    "title": [None, "", "🔥🔥", 'mâm 17" \\ "mới",\r\nđẹp\\', " a\tb\vc ", f"x{NO_BREAK}y 2m²", PLACES[4], "\r", "#", '"'],
+    "title": [None, "", "🔥🔥", 'mâm 17" \\ "mới",\r\nđẹp\\', " a\tb\vc ", f"x{NO_BREAK}y 2m²", PLACES[4],
+              "\r", "#", '"'],
     "price_raw": [None, "", "Hỏi giá", "49.999.999 đ", "5.000.000.001 đ", "-400.000.000 đ", "9" * 25, " đ",
                   "400,000,000 đ", f"400.000.000{NO_BREAK}đ", " +400000000 đ\n", "400.000.000đ", "400.000,000"],
     "address": [None, "", "Quận 1,", "Quận 1,  ", "Vân Trầm", "a,\tVân Trầm"],
@@ -152,7 +153,8 @@ class OddTables:
     def _file(self, file_id: int) -> dict:
         records = [self._raw(0) for _ in range(150 if file_id == 9 else 12)]
         ragged = "\n\nshort,record\n \n" + ",".join("x" * 20) + '\n"",""\nmid"quote,a\rb,c\r\n'
-        special = [None, "", MARK + "\n", "a\nb\nc", csv_text([]), csv_text([{"link": "/only"}]), csv_text(records) + ragged]
+        special = [None, "", MARK + "\n", "a\nb\nc", csv_text([]), csv_text([{"link": "/only"}])]
+        special.append(csv_text(records) + ragged)
         ordinary = csv_text(records) if file_id % 2 else csv_text(records, mark="").removesuffix("\n")
         content = special[file_id] if file_id < len(special) else ordinary
         landed_at = at(hours=12 * self.random.randrange(6))
@@ -163,11 +165,13 @@ class OddTables:
         for scan_id in range(12):
             for page_num in range(-1, 10):
                 html = result_page([self._shown(0.97 if scan_id % 3 == 0 else 0.6) for _ in range(14)])
-                answers = [(200, html)] * 40 + [(399, html), (400, html), (None, html), (200, None), (200, "<p>Hết</p>")]
-                status, html = self.random.choice(answers + [(200, result_page([(None, "1 đ")]))])
+                answers = [(200, html)] * 40 + [(399, html), (400, html), (None, html), (200, None)]
+                answers += [(200, "<p>Hết</p>"), (200, result_page([(None, "1 đ")]))]
+                status, html = self.random.choice(answers)
                 fetched_at = at(days=scan_id // 4, hours=22 * (scan_id % 2) + page_num // 3 + 1)
                 if not self._chance(0.02):
-                    pages.append(dict(scan_id=scan_id, page_num=page_num, fetched_at=fetched_at, http_status=status, html=html))
+                    answer = {"fetched_at": fetched_at, "http_status": status, "html": html}
+                    pages.append({"scan_id": scan_id, "page_num": page_num, **answer})
         return pages
 
     def _fetch(self, fetch_id: int) -> dict:
