@@ -34,3 +34,13 @@ class Lake:
         table = LogTable(self.spark, f"{self.root}/{name}", rows.schema)
         table.replace(rows)
         return table.read()
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table, by the name of its folder."""
+        path = f"{self.root}/{name}"
+        for table in (self.ingest_log, self.state, self.cars, self.consumed_files, self.merged_batches):
+            if table.path == path:
+                return table.read()
+        if not (versions := CommitFolder(self.spark, path).commits()):
+            raise FileNotFoundError(f"There is no table {name} in {self.root}.")
+        return self.spark.read.parquet(versions[-1].path)

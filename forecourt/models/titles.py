@@ -11,7 +11,7 @@ from forecourt.functions.text import plain_words
 from forecourt.operators.sizing import on_all_cores
 from forecourt.operators.skew import lookup
 from forecourt.schemas import MODEL
-from forecourt.workspace import materialize
+from forecourt.workspace import materialize, staged
 
 # Counted against every phrase, so that one seen only a few times can't look certain.
 _DOUBT = 3
@@ -29,31 +29,35 @@ def _phrases(rows: DataFrame, title: Column, *keep: str) -> DataFrame:
 
 
 def learn_phrases(cars: DataFrame) -> DataFrame:
-    """One row per telling `phrase` with its `vote`: a confidence, a brand and a model."""
-    named = cars.select("title", F.xxhash64(*MODEL).alias("model_id"), *MODEL)
-    best = (
-        _phrases(named, F.col("title"), "model_id")
+    """One row per telling `phrase` with the `model_id` that it points to and the `strength` of its claim."""
+    # The model breaks ties, so the strongest phrase is found among plain numbers, without sorting.
+    strength = "shiftleft(bigint(confidence * 1e9), 32) + shiftrightunsigned(model_id, 32)"
+    return (
+        _phrases(cars.select("title", _model_id()), F.col("title"), "model_id")
         .groupBy("phrase", "model_id")
         .count()
         .groupBy("phrase")
         .agg(F.max(F.struct("count", "model_id")).alias("best"), F.sum("count").alias("uses"))
         .selectExpr("phrase", "best.model_id", f"best.count / (uses + {_DOUBT}) AS confidence")
         .where(F.col("confidence") >= _LEAST_CONFIDENCE)
+        .selectExpr("phrase", "model_id", f"{strength} AS strength")
     )
-    models = named.select("model_id", *MODEL).distinct()
-    return best.join(models, "model_id").select("phrase", F.struct("confidence", *MODEL).alias("vote"))
 
 
 def models_from_titles(raw: DataFrame, cars: DataFrame) -> DataFrame:
     """A brand and model for each raw row that has a title. Without a telling phrase it is the commonest model."""
-    tally = cars.groupBy(*MODEL).count()
-    commonest = tally.agg(F.max_by(F.struct(F.lit(0.0).alias("confidence"), *MODEL), F.struct("count", *MODEL)))
-    phrases = _phrases(raw, plain_words("title"), "row_id")
-    return (
-        lookup(phrases, materialize(learn_phrases(cars)), ["phrase"])
-        .where("vote IS NOT NULL OR place = 0")
+    models = staged(cars.groupBy(*MODEL).count().select("*", _model_id()))
+    commonest = models.agg(F.max_by("model_id", F.struct("count", *MODEL))).scalar()
+    choices = (
+        lookup(_phrases(raw, plain_words("title"), "row_id"), materialize(learn_phrases(cars)), ["phrase"])
+        .where("model_id IS NOT NULL OR place = 0")
         .groupBy("row_id")
-        .agg(F.max("vote").alias("vote"))
-        .withColumn("vote", F.coalesce("vote", commonest.scalar()))
-        .selectExpr("row_id", "vote.brand AS predicted_brand", "vote.model AS predicted_model")
+        .agg(F.max_by("model_id", "strength").alias("model_id"))
+        .withColumn("model_id", F.coalesce("model_id", commonest))
     )
+    named = lookup(choices, models, ["model_id"])
+    return named.selectExpr("row_id", "brand AS predicted_brand", "model AS predicted_model")
+
+
+def _model_id() -> Column:
+    return F.xxhash64(*MODEL).alias("model_id")

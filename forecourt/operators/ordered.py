@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt.operators.skew import CHUNK, HotKeys
+from forecourt.workspace import materialize
 
 _SLOT = "_slot"
 
@@ -106,7 +107,8 @@ class OrderedGroups:
     """`rows` grouped by `keys` and sorted by `order`, which must tell the rows of a group apart.
 
     With `distinct`, exact copies of a row count once. `sample_from` names a cheaper DataFrame with
-    about the same keys and order, in which to look for hot groups. Chained steps share one shuffle.
+    about the same keys and order, in which to look for hot groups. Those are read again for their
+    summaries, so `costly` rows are stored first if there are any. Chained steps share one shuffle.
     """
 
     def __init__(
@@ -117,11 +119,14 @@ class OrderedGroups:
         *,
         distinct: bool = False,
         sample_from: DataFrame | None = None,
+        costly: bool = False,
     ):
         self._keys, self._order = keys, order
         self._hot = hot = HotKeys.find(rows if sample_from is None else sample_from, keys, order)
         if distinct and hot and hot.has_hot_copies:
             rows, distinct = rows.distinct(), False
+        if costly and hot:
+            rows = materialize(rows)
         rows, chunk = (hot.cut(rows), [*keys, CHUNK]) if hot else (rows, keys)
         # Links share a long prefix. With their hash in front, the sort compares numbers instead.
         self._rows = rows.withColumn(_SLOT, F.xxhash64(*chunk))

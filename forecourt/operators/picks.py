@@ -26,6 +26,12 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick(rows, keys, order, F.max_by)
 
 
+def without_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """One of each set of rows that are equal in `identity`. Cheaper than `distinct` on wide rows."""
+    copy_no = F.row_number().over(Window.partitionBy(*identity).orderBy(*identity))
+    return rows.withColumn("_copy", copy_no).where("_copy = 1").drop("_copy")
+
+
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     """The dates that occur in a column, ascending. The calendar bounds what is collected."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())

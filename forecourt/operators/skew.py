@@ -10,7 +10,9 @@ from dataclasses import dataclass
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType
 
+from forecourt.functions.records import fields_of
 from forecourt.operators.sizing import is_small
 
 CHUNK = "_chunk"
@@ -79,33 +81,38 @@ class HotKeys:
         return rows.where(self.is_hot()), rows.where(~self.is_hot())
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        """Add CHUNK, which rises with the order columns within a hot key and is null for other keys."""
-        strides = F.lit([1 << bit for bit in reversed(range(self.most_chunks.bit_length()))])
+        """Add CHUNK, which rises with the order columns within a hot key and is null for other keys.
 
-        def binary_search(passed: Column, stride: Column) -> Column:
-            is_past = F.try_element_at("_cuts", passed + stride) <= F.struct(*self.order)
-            return F.when(is_past, passed + stride).otherwise(passed)
-
-        chunk = F.when(F.col("_cuts").isNotNull(), F.aggregate(strides, F.lit(0), binary_search))
-        return self._with_chunk(rows, chunk)
+        This is a binary search with one projection per step. Projections run in the join's generated code,
+        whereas a lambda would not, and each row would then be handed its own copy of all the cuts.
+        """
+        is_hot, passed = F.col("_cuts").isNotNull(), F.col("_passed")
+        start = {"_passed": F.when(is_hot, 0), "_place": F.when(is_hot, F.struct(*self.order))}
+        searching = self._marked(rows).withColumns(start)
+        for bit in reversed(range(self.most_chunks.bit_length())):
+            further = passed + (1 << bit)
+            is_past = F.try_element_at("_cuts", further) <= F.col("_place")
+            searching = searching.withColumn("_passed", F.when(is_past, further).otherwise(passed))
+        return searching.select(*rows.columns, fields_of(F.struct(passed.alias(CHUNK))))
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Add CHUNK, a salt that deals a hot key's rows out in no order and is constant for any other key.
 
-        The salt follows the partition that holds the row. That spreads exact copies too, and unlike a
-        random salt it comes out the same when a lost task is run again.
+        The salt follows the row's numbers and the partition that holds it. That spreads exact copies too,
+        and unlike a random salt it comes out the same when a lost task is run again.
         """
-        offset = F.coalesce(F.spark_partition_id() % F.col("_chunks"), F.lit(0))
-        return self._with_chunk(rows, _first_salt() + offset)
+        numbers = (field.name for field in rows.schema if isinstance(field.dataType, IntegralType | DateType))
+        offset = F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), F.col("_chunks"))
+        salt = _first_salt() + F.coalesce(offset, F.lit(0))
+        return self._marked(rows).select(*rows.columns, salt.alias(CHUNK))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every CHUNK that `scatter` can give its key."""
-        last_salt = _first_salt() + F.coalesce(F.col("_chunks") - 1, F.lit(0))
-        return self._with_chunk(rows, F.explode(F.sequence(_first_salt(), last_salt)))
+        salts = F.sequence(_first_salt(), _first_salt() + F.coalesce(F.col("_chunks") - 1, F.lit(0)))
+        return self._marked(rows).select(*rows.columns, F.explode(salts).alias(CHUNK))
 
-    def _with_chunk(self, rows: DataFrame, chunk: Column) -> DataFrame:
-        marked = rows.withColumn("_key", F.xxhash64(*self.keys)).join(F.broadcast(self.table), "_key", "left")
-        return marked.withColumn(CHUNK, chunk).drop(*self.table.columns)
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_key", F.xxhash64(*self.keys)).join(F.broadcast(self.table), "_key", "left")
 
 
 def _first_salt() -> Column:

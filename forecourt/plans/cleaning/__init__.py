@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.cleaning import audits, listings, repairs, reposts
+from forecourt.operators.picks import without_copies
 from forecourt.schemas import RAW_FIELDS
 from forecourt.sources.csv_batches import records_of
 from forecourt.sources.inputs import Inputs
@@ -21,7 +22,7 @@ def bronze_file_guards(spark: SparkSession, folder: str) -> DataFrame:
 def parse_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct raw row in the ten typed columns, valid or not."""
     raw = Inputs(spark, folder).read("bronze_listings").select("row_id", *RAW_FIELDS)
-    return listings.typed_listings(raw.dropDuplicates(["row_id"]))
+    return listings.typed_listings(without_copies(raw, ["row_id"]))
 
 
 def clean_listings(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,8 @@ SCHEMAS = {
     "bronze_listings": extended(RAW_LISTING, row_id=LONG, batch_date=DATE, crawled_at=TIME),
     "silver_cars": CAR,
 }
+# A long backlog is consumed in several slices, which bounds the work that a stop can undo.
+_LARGEST_SLICE = {"maxBytesPerTrigger": 1 << 40}
 
 
 @dataclass(frozen=True)
@@ -36,8 +38,7 @@ class Inputs:
 
     def stream(self, table: str) -> DataFrame:
         """One table as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        if self.files_per_slice:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_slice)
+        limit = {"maxFilesPerTrigger": self.files_per_slice} if self.files_per_slice else _LARGEST_SLICE
+        reader = self.spark.readStream.schema(SCHEMAS[table]).options(**limit)
         # The file source insists on a folder unless its path is a glob, and a table may be a single file.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")

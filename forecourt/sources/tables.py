@@ -29,7 +29,7 @@ class _Table:
     """A snapshot and the changes written since. Writing twice under one label writes once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.schema = spark, schema
+        self.spark, self.path, self.schema = spark, path, schema
         self._folder = CommitFolder(spark, path)
 
     def exists(self) -> bool:

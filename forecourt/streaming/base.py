@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from forecourt.operators.picks import distinct_dates
 from forecourt.sources.tables import KeyedTable, LogTable
+from forecourt.workspace import short_lived_stages
 
 
 class StreamJob(ABC):
@@ -43,13 +44,17 @@ class StreamJob(ABC):
         """Consume `stream` at intervals such as "5 minutes", or without one until it has caught up."""
         writer = self.prepare(stream).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.foreachBatch(lambda rows, number: self.absorb(rows, f"slice-{number}")).start()
+        return writer.foreachBatch(self._absorb_slice).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Consume what has landed, stop, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _absorb_slice(self, rows: DataFrame, number: int) -> None:
+        with short_lived_stages():
+            self.absorb(rows, f"slice-{number}")
+
     def _log_table(self, name: str, schema: StructType) -> LogTable:
         return LogTable(self.spark, f"{self.folder}/{name}", schema)
 

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.sizing import is_small
 from forecourt.sources import storage
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a session on a single machine may go without one."""
@@ -35,10 +40,21 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     folder = new_folder(spark, "stage")
     rows.write.partitionBy(*partition_by).parquet(folder)
     file_system, own_folder = storage.locate(spark, folder)
-    file_system.deleteOnExit(own_folder)
+    if cleanup := _cleanup.get():
+        cleanup.callback(file_system.delete, own_folder, True)
+    else:
+        file_system.deleteOnExit(own_folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def staged(rows: DataFrame) -> DataFrame:
     """Materialize a result that is read more than once, unless its input is too small to be worth it."""
     return rows if is_small(rows) else materialize(rows)
+
+
+@contextmanager
+def short_lived_stages() -> Iterator[None]:
+    """Tables that `materialize` writes within the block last only until it ends. Endless jobs need this."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

@@ -1,13 +1,18 @@
-"""The Spark session and the test tables that all tests share."""
+"""The Spark sessions and the test tables that all tests share."""
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from forecourt.operators.skew import CHUNK_ROWS_SETTING
 from tests.odd_tables import OddTables
-from tests.support import at_scale, write_tables
+from tests.support import write_tables
+
+_OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +20,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # Tiny jobs end before the optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # Far from UTC and with summer time, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -23,11 +30,20 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def sessions(spark) -> dict[str, SparkSession]:
+    """The plain session, and one in which small tables behave like huge ones: a few rows make a hot key."""
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    large.conf.set(CHUNK_ROWS_SETTING, "4")
+    return {"as_small": spark, "as_large": large}
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """A folder of realistic input tables."""
@@ -40,11 +56,32 @@ def odd_folder(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **OddTables(seed=1).all())
 
 
-@pytest.fixture(params=["as_small", "as_large"])
-def either_size(request, spark):
-    """Runs a test on the plain plans, and again on those that split hot keys."""
-    if request.param == "as_small":
-        yield
-    else:
-        with at_scale(spark, chunk_rows=4):
-            yield
+@pytest.fixture(scope="module", autouse=True)
+def start_concurrent_tests(request, tmp_path_factory):
+    """Starts the module's tests that are marked `concurrent`, since one small Spark job leaves most cores idle.
+
+    Such a test may take parameters, `tmp_path` and fixtures of module or session scope.
+    """
+
+    def argument(test: pytest.Function, name: str) -> object:
+        parameters = test.callspec.params if hasattr(test, "callspec") else {}
+        if name in parameters:
+            return parameters[name]
+        return tmp_path_factory.mktemp("test") if name == "tmp_path" else request.getfixturevalue(name)
+
+    marked = (test for test in request.session.items if test.get_closest_marker("concurrent"))
+    pool = ThreadPoolExecutor(min(6, os.cpu_count()))
+    for test in (test for test in marked if test.module is request.module):
+        arguments = {name: argument(test, name) for name in inspect.signature(test.function).parameters}
+        test.stash[_OUTCOME] = pool.submit(test.function, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """A test that has been started already is only waited for."""
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True

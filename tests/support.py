@@ -2,39 +2,31 @@
 
 import math
 from collections.abc import Iterable
-from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from forecourt.operators.skew import CHUNK_ROWS_SETTING
 from forecourt.plans.catalog import sql_of
 from forecourt.sources.inputs import SCHEMAS
 
 START = datetime(2026, 5, 4)
 
+# Runs a test on the plain plans, and again on those that split hot keys. See the `sessions` fixture.
+either_size = pytest.mark.parametrize("size", ["as_small", "as_large"])
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
+class Crash(RuntimeError):
+    """A stop that a test brings about."""
 
-def at_scale(spark: SparkSession, chunk_rows: int):
-    """Make small tables behave like huge ones: no automatic broadcasts, and groups of few rows count as hot."""
-    return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", CHUNK_ROWS_SETTING: str(chunk_rows)})
+
+def crash(*arguments, **options):
+    raise Crash("stopped by the test")
 
 
 def link(name: object) -> str:

@@ -12,7 +12,22 @@ from forecourt.models import location_levels, segments, titles, valuation
 from forecourt.plans import models
 from tests import brute_force
 from tests.brute_force import grouped, ordered
-from tests.support import assert_same, at, car, dicts, frame, link, raw, read_table, stated, tuples, write_tables
+from tests.support import (
+    assert_same,
+    at,
+    car,
+    dicts,
+    either_size,
+    frame,
+    link,
+    raw,
+    read_table,
+    stated,
+    tuples,
+    write_tables,
+)
+
+pytestmark = pytest.mark.concurrent
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +96,9 @@ def test_titles_give_the_stated_model_of_most_new_cars(spark, sample_folder, car
     assert np.mean([predicted[row["row_id"]] == (row["brand"], row["model"]) for row in judged]) >= 0.85
 
 
-def test_titles_are_read_in_any_case_and_fall_back_on_the_commonest_model(spark, either_size):
+@either_size
+def test_titles_are_read_in_any_case_and_fall_back_on_the_commonest_model(sessions, size):
+    spark = sessions[size]
     stored = [car(n, title="Bán Torvana Ryneon") for n in range(9)]
     stored += [car(n, title="Bán Orlund Mirux", brand="Orlund", model="Mirux") for n in range(10, 15)]
     texts = ["★ MIRUX!", "bán orlund", "unknown words", "🔥", None]
