@@ -30,6 +30,12 @@ def misread_numbers(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_plain_numbers(raw: DataFrame) -> DataFrame:
+    """Rewrite prices and mileages as bare digits where they have a tolerant reading, so that cleaning keeps them."""
+    readings = {field: tolerant_number(field, unit) for field, (_, unit) in _NUMERIC_FIELDS.items()}
+    return raw.withColumns({field: F.coalesce(number.cast("string"), field) for field, number in readings.items()})
+
+
 def spelling_variants(cars: DataFrame) -> DataFrame:
     """Names that differ only in case, spacing or Unicode form, each with the commonest such spelling."""
     spellings = (

@@ -108,7 +108,7 @@ def weekly_trend(raw: DataFrame, smallest: int = SMALLEST_WEEKLY_GROUP) -> DataF
 def rolling_medians(raw: DataFrame, window_days: int = ROLLING_DAYS) -> DataFrame:
     """Each model's approximate median price over the days up to every day on which it was crawled.
 
-    Prices are sketched once per day. It is the small sketches that are shared among the windows.
+    Prices are sketched once per day. The windows run over those sketches, so the calendar bounds them.
     """
     daily = (
         valid_listings(raw)
@@ -117,14 +117,11 @@ def rolling_medians(raw: DataFrame, window_days: int = ROLLING_DAYS) -> DataFram
         .groupBy(*MODEL, "day")
         .agg(F.count("*").alias("crawls"), F.kll_sketch_agg_bigint("price", _SKETCH_SIZE).alias("sketch"))
     )
-    windows = (
-        daily.withColumn("crawl_date", F.explode(F.sequence("day", F.date_add("day", window_days - 1))))
-        .groupBy(*MODEL, "crawl_date")
-        .agg(
-            F.sum("crawls").alias("crawls"),
-            F.kll_merge_agg_bigint("sketch", _SKETCH_SIZE).alias("sketch"),
-            F.max("day").alias("last_day"),
-        )
+    recent = Window.partitionBy(*MODEL).orderBy(F.unix_date("day")).rangeBetween(1 - window_days, 0)
+    median = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch", _SKETCH_SIZE).over(recent), F.lit(0.5))
+    return daily.select(
+        *MODEL,
+        F.col("day").alias("crawl_date"),
+        F.sum("crawls").over(recent).alias("crawls"),
+        median.alias("median_price"),
     )
-    median = F.kll_sketch_get_quantile_bigint("sketch", F.lit(0.5)).alias("median_price")
-    return windows.where("last_day = crawl_date").select(*MODEL, "crawl_date", "crawls", median)

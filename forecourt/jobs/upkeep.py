@@ -1,5 +1,7 @@
 """Jobs that maintain the side tables of a lake. Each returns what it has stored."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,13 @@ from forecourt.crawl.fetches import unusable_fetches
 from forecourt.crawl.state import state_updates
 from forecourt.history.merges import market_refreshes
 from forecourt.history.sightings import with_availability
+from forecourt.jobs import cli
 from forecourt.jobs.lake import Lake
 from forecourt.operators.merge import take_offered
-from forecourt.operators.picks import last_per_key
+from forecourt.operators.picks import last_per_key, without_copies
 from forecourt.schemas import MARKET
+from forecourt.sources.csv_batches import read_daily_batches, write_daily_batches
+from forecourt.sources.inputs import Inputs
 
 
 def quarantine_fetches(lake: Lake, detail_pages: DataFrame) -> DataFrame:
@@ -54,3 +59,36 @@ def refresh_baseline(lake: Lake, cars: DataFrame, raw: DataFrame) -> DataFrame:
     latest = last_per_key(history, MARKET, ["batch_date"])
     lake.save("market_baseline", latest.select(*MARKET, "median_price", "total_cars_in_market"))
     return history.where("batch_date IS NOT NULL")
+
+
+def export_batches(lake: Lake, raw: DataFrame) -> DataFrame:
+    """Write the distinct raw rows to `daily_csv` in the crawler's format, replacing the days that they cover."""
+    folder = f"{lake.root}/daily_csv"
+    write_daily_batches(without_copies(raw, ["row_id"]), folder)
+    return read_daily_batches(lake.spark, folder)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one of the jobs from the command line."""
+    parser = cli.parser_with("Maintain one of the side tables of a lake.", "--lake", "--inputs", "--run")
+    parser.add_argument("job", choices=("fetches", "rejects", "state", "availability", "baseline", "csv"))
+    options = parser.parse_args(arguments)
+    spark = cli.start_session(options.job)
+    lake, inputs = Lake(spark, options.lake), Inputs(spark, options.inputs)
+    match options.job:
+        case "fetches":
+            quarantine_fetches(lake, inputs.read("detail_pages"))
+        case "rejects":
+            quarantine_rejects(lake, inputs.read("bronze_listings"))
+        case "state":
+            catch_up_state(lake, inputs.read("bronze_listings"), f"catch-up-{options.run}")
+        case "availability":
+            record_availability(lake, lake.cars.read(), inputs.read("scanned_ads"))
+        case "baseline":
+            refresh_baseline(lake, lake.cars.read(), inputs.read("bronze_listings"))
+        case "csv":
+            export_batches(lake, inputs.read("bronze_listings"))
+
+
+if __name__ == "__main__":
+    main()

@@ -21,8 +21,9 @@ _LEAST_CONFIDENCE = 0.25
 def _phrases(rows: DataFrame, title: Column, *keep: str) -> DataFrame:
     """The hash of each word and each pair of neighbouring words, with the word's `place` in the title."""
     words = on_all_cores(rows.select(*keep, "title")).select(*keep, F.split(F.lower(title), " ").alias("words"))
+    # For the inner form Spark would add a filter on the size of `words`, and so clean each title twice.
     return (
-        words.select(*keep, "words", F.posexplode("words").alias("place", "word"))
+        words.select(*keep, "words", F.posexplode_outer("words").alias("place", "word"))
         .where("word != ''")
         .selectExpr(*keep, "place", "stack(2, xxhash64(word), xxhash64(word, ' ', get(words, place + 1))) AS phrase")
     )

@@ -36,9 +36,13 @@ def merged(target: DataFrame, source: DataFrame, keys: Sequence[str], when_match
 def merge_changes(
     target: DataFrame, source: DataFrame, keys: Sequence[str], when_matched: Mapping[str, str]
 ) -> DataFrame:
-    """Only the rows that merging `source` inserts or alters. For a small source, `target` is not shuffled."""
-    if is_small(source) and not is_small(target):
-        target = target.join(F.broadcast(source.select(*keys)), list(keys), "left_semi")
+    """Only the rows that merging `source` inserts or alters. `source` is read more than once.
+
+    `target` is first narrowed to the offered keys, without a shuffle if it is bucketed or they are few.
+    """
+    if not is_small(target):
+        offered = source.select(*keys)
+        target = target.join(F.broadcast(offered) if is_small(source) else offered, list(keys), "left_semi")
     changed = _with_outcome(target, source, keys, when_matched, "left").where("outcome IS DISTINCT FROM stored")
     return changed.select(*keys, "outcome.*").select(target.columns)
 

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType
 
 from forecourt.functions.records import fields_of
 from forecourt.operators.sizing import is_small
@@ -27,14 +26,14 @@ _LARGEST_SAMPLE = 100_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The oversized keys of a table, each with a number of chunks and the values at which to cut it.
+    """The oversized keys of a table, each with the values of the `order` columns at which to cut it.
 
     `has_hot_copies` tells that the copies of a single row are too many for a task, which no cut can mend.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    table: DataFrame
+    cuts: DataFrame
     hashes: Sequence[int]
     most_chunks: int
     has_hot_copies: bool
@@ -65,7 +64,7 @@ class HotKeys:
         return cls(
             keys,
             order,
-            table=spark.createDataFrame(found.drop_columns("_copies")),
+            cuts=spark.createDataFrame(found.drop_columns(["_chunks", "_copies"])),
             hashes=found["_key"].to_pylist(),
             most_chunks=pc.max(found["_chunks"]).as_py(),
             has_hot_copies=pc.max(found["_copies"]).as_py() >= _SAMPLED_ROWS_OF_A_HOT_KEY,
@@ -88,50 +87,26 @@ class HotKeys:
         """
         is_hot, passed = F.col("_cuts").isNotNull(), F.col("_passed")
         start = {"_passed": F.when(is_hot, 0), "_place": F.when(is_hot, F.struct(*self.order))}
-        searching = self._marked(rows).withColumns(start)
+        marked = rows.withColumn("_key", F.xxhash64(*self.keys)).join(F.broadcast(self.cuts), "_key", "left")
+        searching = marked.withColumns(start)
         for bit in reversed(range(self.most_chunks.bit_length())):
             further = passed + (1 << bit)
             is_past = F.try_element_at("_cuts", further) <= F.col("_place")
             searching = searching.withColumn("_passed", F.when(is_past, further).otherwise(passed))
         return searching.select(*rows.columns, fields_of(F.struct(passed.alias(CHUNK))))
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Add CHUNK, a salt that deals a hot key's rows out in no order and is constant for any other key.
 
-        The salt follows the row's numbers and the partition that holds it. That spreads exact copies too,
-        and unlike a random salt it comes out the same when a lost task is run again.
-        """
-        numbers = (field.name for field in rows.schema if isinstance(field.dataType, IntegralType | DateType))
-        offset = F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), F.col("_chunks"))
-        salt = _first_salt() + F.coalesce(offset, F.lit(0))
-        return self._marked(rows).select(*rows.columns, salt.alias(CHUNK))
-
-    def replicate(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every CHUNK that `scatter` can give its key."""
-        salts = F.sequence(_first_salt(), _first_salt() + F.coalesce(F.col("_chunks") - 1, F.lit(0)))
-        return self._marked(rows).select(*rows.columns, F.explode(salts).alias(CHUNK))
-
-    def _marked(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_key", F.xxhash64(*self.keys)).join(F.broadcast(self.table), "_key", "left")
-
-
-def _first_salt() -> Column:
-    # Links share a long prefix. Salts that start from their hash let a join sort by a number instead.
-    return F.shiftright("_key", 32)
-
-
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, sample_from: DataFrame | None = None
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `table` of one row per key, however unevenly `rows` are spread over the keys.
 
     `how` is "left", "inner", "left_semi" or "left_anti". A small table is left for Spark to broadcast.
-    Otherwise the hot keys of `rows` are salted, which takes one more pass over its key columns, or over
-    those of a cheaper DataFrame with about the same keys, `sample_from`.
+    Otherwise the rows of hot keys stay where they are, and only their few rows of `table` are broadcast.
     """
-    hot = None if is_small(table) else HotKeys.find(rows if sample_from is None else sample_from, keys)
+    hot = None if is_small(table) else HotKeys.find(rows, keys)
     if hot is None:
         return rows.join(table, list(keys), how)
-    # Salts come from the keys' hash, which depends on their type.
+    # Hot keys are known by their hash, which depends on their type.
     table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-    return hot.scatter(rows).join(hot.replicate(table), [CHUNK, *keys], how).drop(CHUNK)
+    large, ordinary = hot.separate(rows)
+    in_place = large.join(F.broadcast(table.where(hot.is_hot())), list(keys), how)
+    return ordinary.join(table, list(keys), how).union(in_place)

@@ -5,8 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.crawl.state import load_state
 from forecourt.jobs import daily, gold, ingest, silver, upkeep
 from forecourt.jobs.lake import Lake
-from forecourt.operators.picks import without_copies
-from forecourt.sources import csv_batches
 from forecourt.sources.database import Database
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.literals import few_rows
@@ -81,9 +79,8 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the raw listings as one folder of CSV files per day; returns them as read back."""
-    target = new_folder(spark, "csv")
-    csv_batches.write_daily_batches(without_copies(Inputs(spark, folder).read("bronze_listings"), ["row_id"]), target)
-    return csv_batches.read_daily_batches(spark, target)
+    inputs = Inputs(spark, folder)
+    return upkeep.export_batches(_new_lake(inputs), inputs.read("bronze_listings"))
 
 
 def state_upsert(spark: SparkSession, folder: str) -> DataFrame:

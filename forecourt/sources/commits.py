@@ -12,9 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from forecourt.sources import storage
+from forecourt.sources.buckets import save_bucketed
 
 _LABEL = r"[\w.+-]*"
-_MARKER = re.compile(rf"(.*/(\d+)_([a-z]+)_({_LABEL})_[0-9a-f]{{8}})/_SUCCESS")
+_MARKER = re.compile(rf"(.*/(\d+)_([a-z]+)(\d*)_({_LABEL})_[0-9a-f]{{8}})/_SUCCESS")
 
 
 class Commit(NamedTuple):
@@ -22,6 +23,7 @@ class Commit(NamedTuple):
 
     number: int
     kind: str
+    buckets: int
     label: str
     path: str
 
@@ -36,13 +38,13 @@ class CommitFolder:
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
         markers = map(_MARKER.fullmatch, storage.matching_paths(self.spark, f"{self.path}/*/_SUCCESS"))
-        return sorted(Commit(int(found[2]), found[3], found[4], found[1]) for found in markers if found)
+        return sorted(Commit(int(m[2]), m[3], int(m[4] or 0), m[5], m[1]) for m in markers if m)
 
     def find(self, label: str) -> Commit | None:
         """The write made under `label`, if it has finished."""
         return next((commit for commit in self.commits() if label and commit.label == label), None)
 
-    def write(self, writer: DataFrameWriter, kind: str, label: str = "") -> None:
+    def write(self, writer: DataFrameWriter, kind: str, label: str = "", buckets: int = 0) -> None:
         """Save `writer` as the next commit, unless one with this label exists already."""
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label may hold only letters, digits and '_.+-', not {label!r}.")
@@ -51,4 +53,8 @@ class CommitFolder:
             return
         number = commits[-1].number + 1 if commits else 1
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(f"{self.path}/{number:08d}_{kind}_{label}_{uuid.uuid4().hex[:8]}")
+        path = f"{self.path}/{number:08d}_{kind}{buckets or ''}_{label}_{uuid.uuid4().hex[:8]}"
+        if buckets:
+            save_bucketed(self.spark, writer, storage.qualified(self.spark, path))
+        else:
+            writer.save(path)

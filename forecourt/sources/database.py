@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 _SETTINGS = "spark.forecourt.jdbc."
 _DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
 _WRITE_ATTEMPTS = 2
+# Remainders by a prime are even where ranges are not, as with round prices that are mostly low.
+_PRIME = 997
 
 
 @dataclass(frozen=True)
@@ -45,21 +47,21 @@ class Database:
         expected = rows.count()
         for _ in range(_WRITE_ATTEMPTS):
             rows.write.format("jdbc").options(**self._all_options(), dbtable=table).save(mode="overwrite")
-            stored = self._ask(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {table}")[0]
+            stored = self._count(rows.sparkSession, table)
             if stored == expected:
                 return expected
         raise RuntimeError(f"{table} holds {stored} rows instead of {expected}.")
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
-        """A stored table, read over several connections by ranges of the numeric column `split_by`."""
-        reader = self._reader(spark).option("dbtable", table)
-        if split_by:
-            low, high = self._ask(spark, f'SELECT MIN("{split_by}") AS lo, MAX("{split_by}") AS hi FROM {table}')
-            reader = reader.options(partitionColumn=split_by, lowerBound=low or 0, upperBound=high or 0)
-        return reader.load()
+        """A stored table, read over several connections if `split_by` names a column of whole numbers."""
+        if not split_by:
+            return self._reader(spark).option("dbtable", table).load()
+        numbered = f'(SELECT t.*, MOD(t."{split_by}", {_PRIME}) AS read_slot FROM {table} t) numbered'
+        reader = self._reader(spark).options(partitionColumn="read_slot", lowerBound=0, upperBound=_PRIME)
+        return reader.option("dbtable", numbered).load().drop("read_slot")
 
-    def _ask(self, spark: SparkSession, query: str) -> tuple:
-        return tuple(self._reader(spark).option("query", query).load().first())
+    def _count(self, spark: SparkSession, table: str) -> int:
+        return self._reader(spark).option("query", f"SELECT COUNT(*) AS n FROM {table}").load().first()[0]
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(**self._all_options())

@@ -12,6 +12,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in full, with its file system. The catalog would take a relative path to lie in its warehouse."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def escaped(path: str) -> str:
     """The glob pattern that matches only `path`. Spark's readers take every path for a pattern."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

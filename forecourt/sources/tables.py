@@ -15,11 +15,16 @@ from forecourt.operators.merge import merge_changes, merged, take_offered
 from forecourt.operators.picks import last_per_key
 from forecourt.operators.sizing import input_bytes
 from forecourt.sources import storage
+from forecourt.sources.buckets import bucket_writer, read_bucketed
 from forecourt.sources.commits import Commit, CommitFolder
 from forecourt.sources.literals import no_rows
+from forecourt.workspace import staged
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
+# If set, new snapshots of keyed tables get this many buckets. Merges then don't shuffle the stored rows.
+BUCKETS_SETTING = "spark.forecourt.buckets"
+
 # A new snapshot is written when the changes would be more than this many, or this large beside the old one.
 _MOST_CHANGE_SETS = 8
 _LARGEST_CHANGED_SHARE = 0.5
@@ -116,9 +121,12 @@ class KeyedTable(_Table):
         """Insert the rows of `source`, one per key, or update the stored ones as `when_matched` says."""
         if self.has(label):
             return
-        live = self._live()
+        live, source = self._live(), self._typed(source)
+        if live:
+            # Its true size decides how it is merged, and that may be far less than the size of its input.
+            source = staged(source)
         kind, outcome = (_SNAPSHOT, merged) if self._is_due_a_snapshot(live, source) else (_CHANGES, merge_changes)
-        self._write(outcome(self._current(live), self._typed(source), self.keys, when_matched), kind, label)
+        self._write(outcome(self._current(live), source, self.keys, when_matched), kind, label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Store `rows` in place of any with the same keys. A small update doesn't even read the table."""
@@ -128,7 +136,11 @@ class KeyedTable(_Table):
             self._write(rows, _CHANGES, label)
 
     def _current(self, live: Sequence[Commit]) -> DataFrame:
-        snapshot, changed = self._scan(live[:1]), live[1:]
+        buckets, changed = live[0].buckets if live else 0, live[1:]
+        if buckets:
+            snapshot = read_bucketed(self.spark, live[0].path, self.schema, self.keys, buckets)
+        else:
+            snapshot = self._scan(live[:1])
         if not live and self._initial is not None:
             return self._typed(snapshot.unionByName(self._initial, allowMissingColumns=True))
         if not changed:
@@ -141,6 +153,13 @@ class KeyedTable(_Table):
         untouched = snapshot.join(self._scan(changed), self.keys, "left_anti")
         return untouched.unionByName(newest).select(self.schema.names)
 
+    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, "0"))
+        if buckets and kind == _SNAPSHOT:
+            self._folder.write(bucket_writer(self._typed(rows), self.keys, buckets), kind, label, buckets)
+        else:
+            super()._write(rows, kind, label)
+
     def _is_due_a_snapshot(self, live: Sequence[Commit], source: DataFrame) -> bool:
         if not live or len(live) > _MOST_CHANGE_SETS:
             return True

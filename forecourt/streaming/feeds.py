@@ -9,7 +9,7 @@ from forecourt.sources.inputs import Inputs
 from forecourt.streaming.base import StreamJob
 from forecourt.streaming.files import FileIntake
 from forecourt.streaming.listings import ContinuousMerge, DealAlerts
-from forecourt.streaming.page_pairs import AdDetailPairs, both_kinds
+from forecourt.streaming.page_pairs import AdDetailPairs, shown_prices
 from forecourt.streaming.price_changes import PriceChanges
 from forecourt.streaming.scans import DailyWorklist, ScanActivity
 from forecourt.streaming.spells import ListingSpells
@@ -59,8 +59,8 @@ def listing_spells(inputs: Inputs, folder: str) -> FedJob:
 
 def ad_detail_match(inputs: Inputs, folder: str) -> FedJob:
     """Result pages and detail pages into pairs of ad and fetch."""
-    pages = both_kinds(inputs.stream("listing_pages"), inputs.stream("detail_pages"))
-    return AdDetailPairs(inputs.spark, folder), pages
+    prices = shown_prices(inputs.stream("listing_pages"), inputs.stream("detail_pages"))
+    return AdDetailPairs(inputs.spark, folder), prices
 
 
 FEEDS: dict[str, Feed] = {

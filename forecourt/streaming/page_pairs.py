@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.crawl.pages import detail_fields, page_ads
@@ -21,52 +21,51 @@ _SHOWN_PRICE = schema_of(link=TEXT, fetched_at=TIME, day=DATE, price_raw=TEXT)
 _AD_ORDER = ["fetched_at", "scan_id", "page_num", "ad_num"]
 
 
-def both_kinds(listing_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """One stream of result pages and detail pages, so that one checkpoint covers both."""
-    return listing_pages.unionByName(detail_pages, allowMissingColumns=True)
+def shown_prices(listing_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
+    """The prices on both kinds of page as one stream, so that one checkpoint covers both. Ads have no `fetch_id`."""
+    fetches = detail_fields(detail_pages.where("html IS NOT NULL"), ("price_raw",))
+    shown = page_ads(listing_pages).unionByName(fetches, allowMissingColumns=True)
+    return shown.withColumn("day", F.to_date("fetched_at"))
 
 
 class AdDetailPairs(StreamJob):
-    """Keeps the latest ad shortly before each fetch. Either side may arrive first, by any margin.
+    """Keeps the latest ad shortly before each fetch, from a stream of `shown_prices`.
 
-    Pages are parsed once, on arrival. A slice then pairs anew the fetches of the links and days it touches.
+    Either side may arrive first, by any margin: a slice pairs anew the fetches of the links and days it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ads = self._log_table("ads", extended(_SHOWN_PRICE, scan_id=LONG, page_num=INT, ad_num=INT))
-        self.fetches = self._log_table("fetches", extended(_SHOWN_PRICE, fetch_id=LONG))
+        shown = extended(_SHOWN_PRICE, fetch_id=LONG, scan_id=LONG, page_num=INT, ad_num=INT)
         pair = schema_of(fetch_id=LONG, link=TEXT, scan_id=LONG, ad_price_raw=TEXT, detail_price_raw=TEXT)
+        self.shown = self._log_table("shown", shown)
         self.pairs = self._keyed_table("pairs", pair, "fetch_id")
 
     def absorb(self, rows: DataFrame, label: str) -> None:
-        pages = rows.withColumn("day", F.to_date("fetched_at"))
-        results = pages.where("fetch_id IS NULL").drop("fetch_id", "link")
-        details = pages.where("fetch_id IS NOT NULL AND html IS NOT NULL")
-        self.ads.append(page_ads(results), label)
-        self.fetches.append(detail_fields(details, ("price_raw",)), label)
+        self.shown.append(rows, label)
         if not self.pairs.exists():
-            self.pairs.replace(_pairs(self.fetches.read(), self.ads.read()), label)
+            self.pairs.replace(_pairs(self.shown.read(), self.shown.read()), label)
         elif not self.pairs.has(label):
-            self.pairs.upsert(materialize(_pairs(*self._touched(label))), label)
+            self.pairs.upsert(materialize(self._revisions(self.shown.written(label))), label)
 
     def result(self) -> DataFrame:
         """The pairs, and whether their two price texts are the same."""
         return self.pairs.read().selectExpr("*", "(ad_price_raw = detail_price_raw) IS TRUE AS same_text")
 
-    def _touched(self, label: str) -> tuple[DataFrame, DataFrame]:
-        """The fetches whose ad the slice may have changed, and all ads that could be theirs."""
-        arrivals = self.ads.written(label).unionByName(self.fetches.written(label), allowMissingColumns=True)
+    def _revisions(self, arrivals: DataFrame) -> DataFrame:
+        """The pairs of all fetches whose ad the `arrivals` may have changed."""
         links, days = materialize(arrivals.select("link").distinct()), distinct_dates(arrivals, "day")
 
-        def near(rows: DataFrame, *shifts: int) -> DataFrame:
-            near_days = {day + timedelta(days=shift) for day in days for shift in shifts}
-            return staged(lookup(rows.where(F.col("day").isin(near_days)), links, ["link"], "left_semi"))
+        def is_near(*shifts: int) -> Column:
+            return F.col("day").isin({day + timedelta(days=shift) for day in days for shift in shifts})
 
-        return near(self.fetches.read(), 0, 1), near(self.ads.read(), -1, 0, 1)
+        touched = staged(lookup(self.shown.read().where(is_near(-1, 0, 1)), links, ["link"], "left_semi"))
+        return _pairs(touched.where(is_near(0, 1)), touched)
 
 
-def _pairs(fetches: DataFrame, ads: DataFrame) -> DataFrame:
+def _pairs(with_fetches: DataFrame, with_ads: DataFrame) -> DataFrame:
+    fetches = with_fetches.where("fetch_id IS NOT NULL").select("link", "fetch_id", "fetched_at", "price_raw")
+    ads = with_ads.where("fetch_id IS NULL").select("link", *_AD_ORDER, "price_raw")
     return (
         as_of_join(fetches, ads, ["link"], "fetched_at", _AD_ORDER, "ad")
         .where(F.col("ad.fetched_at") >= F.col("fetched_at") - hours(LONGEST_DELAY_HOURS))

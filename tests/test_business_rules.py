@@ -3,6 +3,7 @@
 import pytest
 
 from forecourt.cleaning.listings import valid_listings
+from forecourt.cleaning.repairs import with_plain_numbers
 from forecourt.crawl.changes import early_stops, worklist
 from forecourt.crawl.scans import scan_ends
 from forecourt.marts import budgets, deals, depreciation, regions
@@ -21,6 +22,13 @@ def test_both_price_limits_are_valid(spark):
     assert tuples(valid_listings(crawled), "price") == [(50_000_000,), (5_000_000_000,)]
 
 
+def test_grouped_numbers_are_misread_unless_made_plain_first(spark):
+    rows = [raw(1, mileage="45.000"), raw(2, mileage="45000.0", price_raw="400,000,000đ")]
+    crawled = frame(spark, "bronze_listings", rows)
+    assert tuples(valid_listings(crawled), "price", "km_driven") == [(400 * MILLION, 45)]
+    assert tuples(valid_listings(with_plain_numbers(crawled)), "price", "km_driven") == [(400 * MILLION, 45_000)] * 2
+
+
 def test_a_price_on_a_limit_gets_the_stronger_label(spark):
     expected = [
         (340_000_000, -15.0, "Great Deal (>15% cheaper)"),

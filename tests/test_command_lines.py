@@ -2,13 +2,13 @@
 
 import pytest
 
-from forecourt.jobs import adopt, daily, gold, ingest, report, silver, stream
+from forecourt.jobs import adopt, daily, gold, ingest, report, silver, stream, upkeep
 from forecourt.jobs.lake import Lake
 from forecourt.plans.catalog import all_plans
 from forecourt.sources.database import Database
 from forecourt.streaming.spells import ListingSpells
 from tests.brute_force import expected_rows
-from tests.support import assert_same
+from tests.support import assert_same, read_table
 
 
 def adopted_lake(folder, inputs):
@@ -44,6 +44,15 @@ def test_without_a_clean_table_the_marts_are_left_alone(spark, tmp_path):
         gold.main(["--lake", str(tmp_path)])
 
 
+@pytest.mark.concurrent
+def test_availability_is_stored_beside_the_unchanged_columns(spark, odd_folder, tmp_path):
+    upkeep.main(["availability", *adopted_lake(tmp_path, odd_folder), "--inputs", odd_folder])
+    stored = Lake(spark, f"{tmp_path}/lake").read("cars_with_availability")
+    marks = ("availability", "last_seen_at", "scans")
+    assert_same(stored.drop(*marks), read_table(odd_folder, "silver_cars"))
+    assert_same(stored.select("link", *marks), expected_rows("listing_availability", odd_folder))
+
+
 @pytest.mark.concurrent
 def test_a_stream_catches_up_and_stops(spark, odd_folder, tmp_path):
     stream.main(["listing_spells", "--lake", str(tmp_path), "--inputs", odd_folder])

@@ -41,10 +41,11 @@ def test_a_hot_key_is_cut_into_small_chunks_that_follow_the_order(sessions):
     assert max(Counter(chunks).values()) < len(chunks) / 5
 
 
-def test_a_hot_key_is_scattered_even_from_a_single_partition(sessions):
-    rows = few_rows(sessions["as_large"], skewed(1), SCHEMA).coalesce(1)
-    salts = tuples(HotKeys.find(rows, ["key"]).scatter(rows).where("key = 'hot'"), CHUNK)
-    assert max(Counter(salts).values()) < len(salts) / 5
+def test_a_lookup_leaves_a_hot_key_spread_over_its_partitions(sessions):
+    spark = sessions["as_large"]
+    rows = spark.range(600, numPartitions=6).selectExpr("IF(id % 3 = 0, 0, id) AS id")
+    joined = lookup(rows, spark.range(600), ["id"]).select("id", F.spark_partition_id())
+    assert max(Counter(tuples(joined)).values()) <= 34
 
 
 def test_even_keys_are_not_hot(sessions):
@@ -89,7 +90,7 @@ def test_neighbours_reach_across_chunks(sessions, size):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_plain_join(sessions, how):
+def test_a_lookup_equals_a_plain_join(sessions, how):
     spark = sessions["as_large"]
     rows = few_rows(spark, skewed(4) + [(None, 0, 0)] * 100 + [("unknown", 0, 0)] * 100, SCHEMA)
     table = few_rows(spark, [(key, len(key)) for key in ["hot", "k1", "k2", "unused"]], "key string, extra int")

@@ -41,8 +41,8 @@ def test_pages_are_parsed_before_anything_is_shuffled(spark, odd_folder):
 
 def test_medians_are_broadcast_only_when_they_are_small(sessions, odd_folder):
     small, large = (plan_of(marts.market_deals(sessions[size], odd_folder)) for size in ("as_small", "as_large"))
-    assert re.search(r"BroadcastHashJoin \[brand", small)
-    assert re.search(r"SortMergeJoin \[_chunk", large)
+    assert "BroadcastHashJoin [brand" in small and "SortMergeJoin" not in small
+    assert "SortMergeJoin [brand" in large
 
 
 def test_recommendations_shuffle_only_the_best_cars_of_each_task(sessions, odd_folder):
