@@ -60,7 +60,7 @@ def file_verdicts(files: DataFrame) -> DataFrame:
     """Per landed file: its size, its raw and clean row counts, and whether it is merged or why it is not."""
     large_enough = files.where(F.octet_length("content") >= SMALLEST_BATCH_BYTES).select("file_id", "content")
     counts = (
-        typed_listings(records_of(large_enough, distinct=False))
+        typed_listings(records_of(large_enough))
         .groupBy("file_id")
         .agg(
             F.max("record_no").alias("raw_rows"),

@@ -13,6 +13,7 @@ from forecourt.operators.as_of import as_of_join
 from forecourt.operators.medians import medians
 from forecourt.operators.ordered import OrderedGroups, following, group_sum, previous, row_number
 from forecourt.operators.picks import last_per_key
+from forecourt.operators.sizing import on_all_cores
 from forecourt.schemas import CRAWL_ORDER, MODEL
 
 SMALLEST_WEEKLY_GROUP = 3
@@ -119,7 +120,7 @@ def rolling_medians(raw: DataFrame, window_days: int = ROLLING_DAYS) -> DataFram
     )
     recent = Window.partitionBy(*MODEL).orderBy(F.unix_date("day")).rangeBetween(1 - window_days, 0)
     median = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch", _SKETCH_SIZE).over(recent), F.lit(0.5))
-    return daily.select(
+    return on_all_cores(daily, *MODEL).select(
         *MODEL,
         F.col("day").alias("crawl_date"),
         F.sum("crawls").over(recent).alias("crawls"),

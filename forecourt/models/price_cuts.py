@@ -1,7 +1,7 @@
 """Forecasting which new listings will be reduced soon. Sellers who ask more than a car is worth cut more often."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +14,8 @@ HORIZON_DAYS = 14
 HELD_BACK_DAYS = 28
 # A log price ratio beyond this is a deposit or a typo, and says nothing of the seller's hopes.
 _WIDEST_MARKUP = 0.6
+# Fair prices are no better than about 5%, so markups that agree more closely do so by chance.
+_LEAST_VARIANCE = 0.05**2
 
 
 def held_back_split(raw: DataFrame) -> Column:
@@ -27,7 +29,7 @@ def cut_forecast(listings: DataFrame, cars: DataFrame, split: Column) -> DataFra
     It is learned from the new cars whose horizon had passed by `split`, so nothing later leaks in.
     """
     valued = fit_prices(cars).predict(newly_listed(listings, cars), "fair_price")
-    markup = F.round(F.log(F.col("price") / F.col("fair_price")), 2)
+    markup = F.log(F.col("price") / F.col("fair_price"))
     debuts = materialize(
         valued.select(
             "link",
@@ -38,29 +40,30 @@ def cut_forecast(listings: DataFrame, cars: DataFrame, split: Column) -> DataFra
             (F.col("crawled_at") > split).alias("is_open"),
         )
     )
-    outcomes = materialize(_outcomes(debuts.where("is_example"), listings))
-    return _with_probability(debuts.where("is_open"), outcomes).select("link", "first_price", "cut_probability")
+    chance = _cut_probability(_outcomes(debuts.where("is_example"), listings))
+    return debuts.where("is_open").select("link", "first_price", chance.alias("cut_probability"))
 
 
 def _outcomes(examples: DataFrame, listings: DataFrame) -> DataFrame:
-    """The `count` of examples for each markup and `label`: a few hundred rows at most."""
+    """The `markup` of each example, and whether it `was_cut` within the horizon."""
     is_cut = (F.col("price") < F.col("first_price")) & (F.col("crawled_at") > F.col("listed_at"))
     return (
         lookup(listings.select("link", "crawled_at", "price"), examples, ["link"], "inner")
         .where(F.col("crawled_at") <= F.col("listed_at") + days(HORIZON_DAYS))
         .groupBy("link", "markup")
-        .agg(F.bool_or(is_cut).cast("double").alias("label"))
-        .groupBy("markup", "label")
-        .count()
+        .agg(F.bool_or(is_cut).alias("was_cut"))
     )
 
 
-def _with_probability(debuts: DataFrame, outcomes: DataFrame) -> DataFrame:
-    cut, total = (n or 0 for n in outcomes.selectExpr("sum(label * count)", "sum(count)").first())
-    if cut in (0, total):
-        return debuts.withColumn("cut_probability", F.lit((cut + 1) / (total + 2)))
-    features = array_to_vector(F.array("markup"))
-    solver = LogisticRegression(weightCol="count", regParam=1 / total, tol=1e-4)
-    model = solver.fit(outcomes.withColumn("features", features))
-    scored = model.transform(debuts.withColumn("features", features))
-    return scored.withColumn("cut_probability", vector_to_array("probability")[1])
+def _cut_probability(outcomes: DataFrame) -> Column:
+    """A logistic curve over the markup, fitted in one pass by linear discriminant analysis."""
+    moments = F.count("*").alias("cars"), F.avg("markup").alias("mean"), F.var_pop("markup").alias("variance")
+    groups = {group.was_cut: group for group in outcomes.groupBy("was_cut").agg(*moments).collect()}
+    cut, held = groups.get(True), groups.get(False)
+    # One imagined car of each kind keeps the odds finite.
+    log_odds = F.lit(math.log1p(cut.cars if cut else 0) - math.log1p(held.cars if held else 0))
+    if cut and held:
+        variance = (cut.cars * cut.variance + held.cars * held.variance) / (cut.cars + held.cars)
+        slope = (cut.mean - held.mean) / max(variance, _LEAST_VARIANCE)
+        log_odds += slope * (F.col("markup") - (cut.mean + held.mean) / 2)
+    return 1 / (1 + F.exp(-log_odds))

@@ -33,28 +33,31 @@ def medians_of_counts(counts: DataFrame, keys: Sequence[str], value: str) -> Dat
     )
 
 
-def medians_over_time(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def medians_over_time(changes: DataFrame, keys: Sequence[str], *summed: str) -> DataFrame:
     """The exact `size` and `median` of each group right after every `step` that changes it.
 
     `changes` has one row per group, integer `step` and `value`, with the `delta` by which the step
-    changes that value's count. It is read several times. No group is repeated for each step: a task
-    plays the changes forward. A hot group is first played by chunks of values, to learn which chunk
-    holds the median at each step, and then only within those chunks.
+    changes that value's count. It is read several times. Its `summed` columns are totalled per step.
+
+    No group is repeated for each step: a task plays the changes forward. A hot group is first played by
+    chunks of values, to learn which chunk holds the median at each step, and then only within those chunks.
     """
     asked = (
         changes.groupBy(*keys, "step")
-        .agg(F.sum("delta").alias("growth"))
-        .withColumn("size", F.sum("growth").over(Window.partitionBy(*keys).orderBy("step")))
+        .agg(*(F.sum(column).alias(column) for column in ("delta", *summed)))
+        .withColumn("size", F.sum("delta").over(Window.partitionBy(*keys).orderBy("step")))
         .where("size > 0")
-        .withColumn("place", F.expr("(size + 1) DIV 2"))
+        .selectExpr(*keys, "step", "(size + 1) DIV 2 AS place", "size", *summed)
     )
     scope = list(keys)
     if hot := HotKeys.find(changes, keys, ["value"]):
         changes = hot.cut(changes).fillna(0, subset=[CHUNK])
         by_chunk = changes.groupBy(*keys, "step", F.col(CHUNK).alias("value")).agg(F.sum("delta").alias("delta"))
-        asked = _values_at_places(by_chunk, asked, scope).withColumnRenamed("value", CHUNK)
+        large, ordinary = hot.separate(asked)
+        located = _values_at_places(by_chunk.where(hot.is_hot()), large, scope).withColumnRenamed("value", CHUNK)
+        asked = ordinary.withColumn(CHUNK, F.lit(0)).unionByName(located)
         scope.append(CHUNK)
-    return _values_at_places(changes, asked, scope).select(*keys, "step", "size", F.col("value").alias("median"))
+    return _values_at_places(changes, asked, scope).selectExpr(*keys, "step", "size", "value AS median", *summed)
 
 
 def _values_at_places(changes: DataFrame, asked: DataFrame, keys: list[str]) -> DataFrame:
@@ -63,13 +66,14 @@ def _values_at_places(changes: DataFrame, asked: DataFrame, keys: list[str]) ->
     def listed(rows: DataFrame, name: str, *columns: str) -> DataFrame:
         return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("step", *columns))).alias(name))
 
+    others = [column for column in asked.columns if column not in (*keys, "step", "place")]
     play = F.arrow_udf(_play_groups, "array<struct<value: bigint, place: bigint>>").asNondeterministic()
     return (
         listed(changes, "changes", "value", "delta")
-        .join(listed(asked, "asked", "place", "size"), keys)
+        .join(listed(asked, "asked", "place", *others), keys)
         .withColumn("answer", play("changes", "asked"))
         .select(*keys, F.inline(F.arrays_zip("asked", "answer")))
-        .select(*keys, "asked.step", "asked.size", "answer.*")
+        .select(*keys, "answer.*", *(f"asked.{column}" for column in ("step", *others)))
     )
 
 

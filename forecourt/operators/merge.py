@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.sizing import is_small
+from forecourt.operators.skew import narrowed
 
 
 class DuplicateKeyError(ValueError):
@@ -40,9 +40,7 @@ def merge_changes(
 
     `target` is first narrowed to the offered keys, without a shuffle if it is bucketed or they are few.
     """
-    if not is_small(target):
-        offered = source.select(*keys)
-        target = target.join(F.broadcast(offered) if is_small(source) else offered, list(keys), "left_semi")
+    target = narrowed(target, source, keys)
     changed = _with_outcome(target, source, keys, when_matched, "left").where("outcome IS DISTINCT FROM stored")
     return changed.select(*keys, "outcome.*").select(target.columns)
 

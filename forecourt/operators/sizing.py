@@ -19,7 +19,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= max(0, min(broadcast_limit, _SMALL_AT_MOST))
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input with fewer file splits than there are cores, ahead of costly work per row."""
+def on_all_cores(rows: DataFrame, *keys: str, sized_like: DataFrame | None = None) -> DataFrame:
+    """Spread an input with fewer file splits than there are cores, ahead of costly work per row or per key.
+
+    A stream has no size, so it needs a table to be `sized_like`.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if input_bytes(rows) < cores * _BYTES_TO_OCCUPY_A_CORE else rows
+    size = input_bytes(rows if sized_like is None else sized_like)
+    return rows.repartition(cores, *keys) if size < cores * _BYTES_TO_OCCUPY_A_CORE else rows

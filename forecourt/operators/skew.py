@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.records import fields_of
-from forecourt.operators.sizing import is_small
+from forecourt.operators.sizing import input_bytes, is_small
 
 CHUNK = "_chunk"
 
 # One row in `chunkRows` is sampled, and each sampled row of a hot key starts one of its chunks.
 CHUNK_ROWS_SETTING = "spark.forecourt.chunkRows"
-_DEFAULT_CHUNK_ROWS = 25_000
+# Unless they are set, chunks grow with the input up to a size that any task handles with ease.
+_INPUT_BYTES_PER_CHUNK_ROW = 2_000
+_FEWEST_CHUNK_ROWS, _MOST_CHUNK_ROWS = 2_000, 100_000
 _SAMPLED_ROWS_OF_A_HOT_KEY = 8
 # Bounds all that is collected or broadcast about hot keys. Beyond it, chunks grow instead.
 _LARGEST_SAMPLE = 100_000
@@ -44,7 +46,8 @@ class HotKeys:
         if is_small(rows):
             return None
         spark = rows.sparkSession
-        chunk_rows = int(spark.conf.get(CHUNK_ROWS_SETTING, str(_DEFAULT_CHUNK_ROWS)))
+        by_size = max(_FEWEST_CHUNK_ROWS, min(_MOST_CHUNK_ROWS, input_bytes(rows) // _INPUT_BYTES_PER_CHUNK_ROW))
+        chunk_rows = int(spark.conf.get(CHUNK_ROWS_SETTING, str(by_size)))
         cuts = [F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts")] if order else []
         hot = (
             rows.select(*keys, *order)
@@ -96,13 +99,23 @@ class HotKeys:
         return searching.select(*rows.columns, fields_of(F.struct(passed.alias(CHUNK))))
 
 
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As much of `table` as a join with `rows` needs. If those are few, `table` is only scanned, not shuffled."""
+    if is_small(table):
+        return table
+    wanted = rows.select(*keys).distinct()
+    return table.join(F.broadcast(wanted) if is_small(rows) else wanted, list(keys), "left_semi")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `table` of one row per key, however unevenly `rows` are spread over the keys.
 
-    `how` is "left", "inner", "left_semi" or "left_anti". A small table is left for Spark to broadcast.
+    `how` is "left", "inner", "left_semi" or "left_anti". If either side is small, the other is not shuffled.
     Otherwise the rows of hot keys stay where they are, and only their few rows of `table` are broadcast.
     """
-    hot = None if is_small(table) else HotKeys.find(rows, keys)
+    if is_small(table) or is_small(rows):
+        return rows.join(narrowed(table, rows, keys), list(keys), how)
+    hot = HotKeys.find(rows, keys)
     if hot is None:
         return rows.join(table, list(keys), how)
     # Hot keys are known by their hash, which depends on their type.

@@ -85,6 +85,10 @@ class LogTable(_Table):
         """Add `rows`."""
         self._write(rows, _CHANGES, label)
 
+    def last_label(self) -> str:
+        """The label of the latest write, empty if there is none."""
+        return next((commit.label for commit in reversed(self._folder.commits())), "")
+
     def written(self, label: str) -> DataFrame:
         """The rows that were added under `label`, none if nothing was."""
         commit = self._folder.find(label)

@@ -18,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from forecourt.operators.picks import distinct_dates
+from forecourt.operators.sizing import is_small
+from forecourt.operators.skew import narrowed
 from forecourt.sources.tables import KeyedTable, LogTable
 from forecourt.workspace import short_lived_stages
 
@@ -71,6 +73,7 @@ def append_unseen(log: LogTable, rows: DataFrame, identity: Sequence[str], label
         unseen = rows.select(log.schema.names).distinct()
         if log.exists():
             same_days = log.read().where(F.col(day).isin(distinct_dates(rows, day)))
-            unseen = unseen.join(same_days, list(identity), "left_anti")
+            seen = narrowed(same_days, rows, identity) if is_small(rows) else same_days
+            unseen = unseen.join(seen, list(identity), "left_anti")
         log.append(unseen, label)
     return log.written(label)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from forecourt.crawl.state import load_state
+from forecourt.operators.sizing import on_all_cores
 from forecourt.sources.inputs import Inputs
 from forecourt.streaming.base import StreamJob
 from forecourt.streaming.files import FileIntake
@@ -59,8 +60,9 @@ def listing_spells(inputs: Inputs, folder: str) -> FedJob:
 
 def ad_detail_match(inputs: Inputs, folder: str) -> FedJob:
     """Result pages and detail pages into pairs of ad and fetch."""
-    prices = shown_prices(inputs.stream("listing_pages"), inputs.stream("detail_pages"))
-    return AdDetailPairs(inputs.spark, folder), prices
+    tables = ("listing_pages", "detail_pages")
+    pages = (on_all_cores(inputs.stream(table), sized_like=inputs.read(table)) for table in tables)
+    return AdDetailPairs(inputs.spark, folder), shown_prices(*pages)
 
 
 FEEDS: dict[str, Feed] = {

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators.sizing import is_small
 from forecourt.sources import storage
 
+# The only folder in which the library removes anything. Each run makes its own.
+_OWN_FOLDER = f"forecourt-{uuid.uuid4().hex}"
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -27,23 +29,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/forecourt/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing else uses. What is written there lasts until the application ends."""
+    file_system, own_folder = storage.locate(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
+    return f"{own_folder}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute `rows` once into a Parquet table that lasts until the application ends.
+    """Compute `rows` once into a Parquet table in a `new_folder`.
 
     This cuts the lineage, survives lost executors and tells Spark the true size of the result.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    file_system, own_folder = storage.locate(spark, folder)
     if cleanup := _cleanup.get():
-        cleanup.callback(file_system.delete, own_folder, True)
-    else:
-        file_system.deleteOnExit(own_folder)
+        file_system, stage = storage.locate(spark, folder)
+        cleanup.callback(file_system.delete, stage, True)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -140,3 +141,10 @@ def assert_same(actual: DataFrame | list[dict], expected: Iterable[dict], tolera
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, as `explain` prints it."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows: DataFrame) -> list[float]:
+    """Compute `rows`, and tell how many rows each of its shuffles took."""
+    rows.collect()
+    explained = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [float(count) for count in re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", explained)]

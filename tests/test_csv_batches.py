@@ -30,7 +30,11 @@ def test_writing_a_day_again_replaces_only_that_day(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("content", "expected"),
-    [(None, {}), (f"{MARK}Link\na\n", {"a": None}), (f'{MARK}Link,Giá\na,1\nb,2\na,\nb,"3,0"\n', {"a": None, "b": "3,0"})],
+    [
+        (None, {}),
+        (f"{MARK}Link\na\n", {"a": None}),
+        (f'{MARK}Link,Giá\na,1\nb,2\na,\nb,"3,0"\n', {"a": None, "b": "3,0"}),
+    ],
 )
 def test_a_state_file_may_lack_prices_or_be_missing_and_its_last_line_wins(spark, tmp_path, content, expected):
     if content:

@@ -1,6 +1,7 @@
 """What the batch jobs store, what they leave alone, and how they come back from a stop."""
 
 import os
+import shutil
 from datetime import date
 from unittest.mock import Mock
 
@@ -68,18 +69,31 @@ def test_ingest_follows_its_scan_rules(spark, tmp_path):
     assert tuples(ingest.ingest(lake, *landed_pages(spark, prices, prices), "monday", rules), "link") == [(link("a"),)]
 
 
-def test_ingest_stopped_between_batch_and_state_lands_one_batch(spark, tmp_path):
+@pytest.mark.parametrize("next_run", ["monday", "tuesday"])
+def test_ingest_stopped_between_batch_and_state_lands_one_batch(spark, tmp_path, next_run):
     pages, stopping = landed_pages(spark, {"a": 400}, {"a": 400}), Lake(spark, str(tmp_path))
     stopping.state.upsert = crash
     with pytest.raises(Crash):
         ingest.ingest(stopping, *pages, "monday")
     lake = Lake(spark, str(tmp_path))
     assert len(lake.landing.commits()) == 1
-    assert tuples(ingest.ingest(lake, *pages, "monday"), "link", "price_raw") == priced(a=400)
+    batch = ingest.ingest(lake, *pages, next_run)
+    assert tuples(batch, "link", "price_raw") == (priced(a=400) if next_run == "monday" else [])
     assert tuples(lake.state.read(), "link", "price_raw") == priced(a=400)
     assert len(lake.landing.commits()) == 1
 
 
+def test_repeating_an_old_run_leaves_the_state_alone_even_after_a_cleanup(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    for run, price in {"monday": 400, "tuesday": 380}.items():
+        ingest.ingest(lake, *landed_pages(spark, {"a": price}, {"a": price}), run)
+    lake.state.replace(lake.state.read())
+    for folder in lake.state.superseded():
+        shutil.rmtree(folder.removeprefix("file:"))
+    ingest.ingest(lake, *landed_pages(spark, {"a": 400}, {"a": 400}), "monday")
+    assert tuples(lake.state.read(), "link", "price_raw") == priced(a=380)
+
+
 def test_a_replay_resumes_with_the_first_unfinished_day(spark, odd_folder, tmp_path):
     inputs = Inputs(spark, odd_folder)
     pages, state = (inputs.read("listing_pages"), inputs.read("detail_pages")), load_state(inputs.read("listing_state"))

@@ -71,12 +71,13 @@ def test_an_ad_has_only_a_price_inside_it_and_keeps_its_number(spark):
         '<a class="c15fd2pn" href=""><span class="bfe6oav">unlinked</span></a>'
         '<a class="c15fd2pn" href="/d"><span class="bfe6oav">first</span><span class="bfe6oav">second</span></a>'
     )
-    ads = page_ads(frame(spark, "listing_pages", ({"http_status": status, "html": html} for status in (200, 404, None))))
-    assert set(tuples(ads, "ad_num", "link", "price_raw")) == {(1, link("a?b=1&c=2&copy=3"), None), (3, link("d"), "first")}
+    pages = frame(spark, "listing_pages", ({"http_status": status, "html": html} for status in (200, 404, None)))
+    ads = sorted(tuples(page_ads(pages), "ad_num", "link", "price_raw"))
+    assert ads == [(1, link("a?b=1&c=2&copy=3"), None), (3, link("d"), "first")]
 
 
-PIECES = ['<span class="bfe6oav">', "<SPAN id='>' class='x bfe6oav'>", "<span>", "</span>", "<p>", "</p>", "</b>", "<br>"]
-PIECES += ["<i/>", "<!-- </span> -->", "<script></span></script>", "&lt;", "&nbsp;", " ", "1 > 0", "đ"]
+PIECES = ['<span class="bfe6oav">', "<SPAN id='>' class='x bfe6oav'>", "<span>", "</span>", "<p>", "</p>", "</b>"]
+PIECES += ["<br>", "<i/>", "<!-- </span> -->", "<script></span></script>", "&lt;", "&nbsp;", " ", "1 > 0", "đ"]
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)

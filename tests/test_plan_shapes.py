@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from forecourt.crawl.changes import classify
+from forecourt.crawl.pages import detail_fields
 from forecourt.operators.skew import HotKeys
-from forecourt.plans import cleaning, crawl, marts
-from forecourt.sources.inputs import Inputs
-from tests.support import plan_of
+from forecourt.plans import cleaning, marts
+from tests.support import frame, plan_of, shuffled_rows, tuples
 
 pytestmark = pytest.mark.concurrent
 
@@ -33,10 +34,8 @@ def test_copies_are_dropped_before_the_shuffle(sessions, odd_folder):
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan, re.DOTALL)
 
 
-def test_pages_are_parsed_before_anything_is_shuffled(spark, odd_folder):
-    unsized = Inputs(spark, odd_folder).read("detail_pages")
-    unsized = spark.createDataFrame(unsized.collect(), unsized.schema)
-    assert shuffles(plan_of(crawl.pages.detail_fields(unsized))) == 0
+def test_many_pages_are_parsed_where_they_are_read(spark):
+    assert shuffles(plan_of(detail_fields(spark.range(10**12).selectExpr("string(id) AS html")))) == 0
 
 
 def test_medians_are_broadcast_only_when_they_are_small(sessions, odd_folder):
@@ -45,6 +44,13 @@ def test_medians_are_broadcast_only_when_they_are_small(sessions, odd_folder):
     assert "SortMergeJoin [brand" in large
 
 
+def test_a_few_ads_are_classified_without_shuffling_a_large_state(spark):
+    state = spark.range(3_000_000).selectExpr("string(id) AS link", "'1 đ' AS price_raw")
+    ads = frame(spark, "scanned_ads", ({"link": str(n), "price_raw": "1 đ"} for n in range(-2, 3)))
+    assert max(shuffled_rows(classify(ads, state))) == 5
+    assert tuples(classify(ads, state), "change_type") == [("NEW",)] * 2 + [("UNCHANGED",)] * 3
+
+
 def test_recommendations_shuffle_only_the_best_cars_of_each_task(sessions, odd_folder):
     plan = plan_of(marts.budget_recommendations(sessions["as_large"], odd_folder))
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial.*BroadcastHashJoin", plan, re.DOTALL)

@@ -18,7 +18,7 @@ def session(spark, tmp_path):
 
 
 def stages(folder: Path) -> set[Path]:
-    return set(folder.glob("forecourt/stage-*"))
+    return set(folder.glob("forecourt-*/stage-*"))
 
 
 def test_results_are_computed_once_into_the_shared_folder(session, tmp_path):
