@@ -1,11 +1,16 @@
 """Data that the standard cleaning loses or splits, and what it should have been."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.cleaning.listings import km_driven
+from forecourt.cleaning.audits import rejected_rows
+from forecourt.cleaning.listings import km_driven, valid_listings
 from forecourt.functions.numbers import price_amount, tolerant_number
 from forecourt.functions.text import folded
+from forecourt.operators.skew import lookup
+from forecourt.workspace import materialize
 
 # Each numeric raw field with its standard reading and the unit that sellers write after it.
 _NUMERIC_FIELDS = {"price_raw": (price_amount, "đ"), "mileage": (km_driven, "km")}
@@ -36,10 +41,15 @@ def with_plain_numbers(raw: DataFrame) -> DataFrame:
     return raw.withColumns({field: F.coalesce(number.cast("string"), field) for field, number in readings.items()})
 
 
-def spelling_variants(cars: DataFrame) -> DataFrame:
+def rescued_rows(raw: DataFrame) -> DataFrame:
+    """The distinct rejected rows that are valid `with_plain_numbers`, typed, with the `failed_rules` they had."""
+    return valid_listings(with_plain_numbers(rejected_rows(raw)))
+
+
+def spelling_variants(cars: DataFrame, fields: Sequence[str] = _NAME_FIELDS) -> DataFrame:
     """Names that differ only in case, spacing or Unicode form, each with the commonest such spelling."""
     spellings = (
-        cars.unpivot([], list(_NAME_FIELDS), "field", "spelling")
+        cars.unpivot([], list(fields), "field", "spelling")
         .groupBy("field", "spelling")
         .agg(F.count("*").alias("listings"))
         .withColumn("name", folded("spelling"))
@@ -54,3 +64,12 @@ def spelling_variants(cars: DataFrame) -> DataFrame:
         .where("ways > 1")
         .select("field", "spelling", "listings", "preferred")
     )
+
+
+def with_preferred_spellings(rows: DataFrame, cars: DataFrame, fields: Sequence[str] = _NAME_FIELDS) -> DataFrame:
+    """Spell the names in the `fields` of `rows` as most of `cars` do."""
+    variants = materialize(spelling_variants(cars, fields).where("spelling != preferred"))
+    for field in fields:
+        better = variants.where(F.col("field") == field).select(F.col("spelling").alias(field), "preferred")
+        rows = lookup(rows, better, [field]).withColumn(field, F.coalesce("preferred", field)).select(rows.columns)
+    return rows

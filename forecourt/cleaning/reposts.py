@@ -42,3 +42,8 @@ def repost_clusters(cars: DataFrame) -> DataFrame:
         .join(members, "node", "left")
         .selectExpr("node AS link", "coalesce(root, node) AS cluster_link", "coalesce(size, 1) AS cluster_size")
     )
+
+
+def without_reposts(cars: DataFrame) -> DataFrame:
+    """One listing of each cluster: the one with the least link."""
+    return cars.join(connected_components(_matches(cars)).selectExpr("node AS link"), "link", "left_anti")

@@ -8,11 +8,8 @@ from pyspark.sql import SparkSession
 
 from forecourt.sources.database import Database
 
-# Results must not depend on where a job runs. All else, the master included, is left to spark-submit.
-_SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
+# Recording the call site of every expression slows planning down. All else is left to spark-submit.
+_SESSION_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 _OPTIONS = {
     "--lake": {"required": True, "help": "folder in which the jobs keep their tables"},

@@ -53,7 +53,8 @@ def record_availability(lake: Lake, cars: DataFrame, ads: DataFrame) -> DataFram
 def refresh_baseline(lake: Lake, cars: DataFrame, raw: DataFrame) -> DataFrame:
     """Store the market medians that each batch changes in `baseline_refreshes`, and return them.
 
-    Each market's latest values go to `market_baseline`, which so equals the baseline of the merged table.
+    `cars` is the table before the batches are merged. Each market's latest values go to `market_baseline`,
+    which so equals the baseline of the merged table.
     """
     history = lake.save("baseline_refreshes", market_refreshes(valid_listings(raw), cars))
     latest = last_per_key(history, MARKET, ["batch_date"])

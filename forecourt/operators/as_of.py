@@ -23,11 +23,11 @@ def as_of_join(
     """
     fact_columns = [*fact_order, *(c for c in facts.columns if c not in (*keys, *fact_order))]
     row_columns = [c for c in rows.columns if c not in keys]
-    timeline = rows.select(*keys, F.col(time).alias("_time"), F.struct(*row_columns).alias("_row")).unionByName(
-        facts.select(*keys, F.col(fact_order[0]).alias("_time"), F.struct(*fact_columns).alias("_fact")),
-        allowMissingColumns=True,
-    )
+    asking = rows.select(*keys, F.col(time).alias("_time"), F.struct(*row_columns).alias("_row"))
+    known = facts.select(*keys, F.col(fact_order[0]).alias("_time"), F.struct(*fact_columns).alias("_fact"))
+    sides = [asking.withColumn("_fact", F.lit(None)), known.withColumn("_row", F.lit(None))]
     # Nulls sort first, so at equal times the facts come before the rows that ask for them.
-    groups = OrderedGroups(timeline, keys, ["_time", "_row", "_fact"], distinct=True)
+    order = ["_time", "_row", "_fact"]
+    groups = OrderedGroups(sides[0].unionByName(sides[1]), keys, order, distinct=True, sample_from=sides)
     answered = groups.measure(**{name: previous(F.col("_fact"))}).rows
     return answered.where("_row IS NOT NULL").select(*keys, "_row.*", name)

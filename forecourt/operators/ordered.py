@@ -118,7 +118,7 @@ class OrderedGroups:
         order: Sequence[str],
         *,
         distinct: bool = False,
-        sample_from: DataFrame | None = None,
+        sample_from: DataFrame | list[DataFrame] | None = None,
         costly: bool = False,
     ):
         self._keys, self._order = keys, order

@@ -6,6 +6,8 @@ Every row is always processed, and results are the same whatever the sample hold
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import Self
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -41,17 +43,20 @@ class HotKeys:
     has_hot_copies: bool
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> "HotKeys | None":
-        """Look for hot keys in one pass over the key and order columns. None if there are none."""
-        if is_small(rows):
+    def find(cls, rows: DataFrame | list[DataFrame], keys: Sequence[str], order: Sequence[str] = ()) -> Self | None:
+        """Look for hot keys in one pass over the key and order columns. None if there are none.
+
+        A union is best given as a list of its parts, since Spark would compute all its rows before sampling.
+        """
+        parts = rows if isinstance(rows, list) else [rows]
+        if all(map(is_small, parts)):
             return None
-        spark = rows.sparkSession
-        by_size = max(_FEWEST_CHUNK_ROWS, min(_MOST_CHUNK_ROWS, input_bytes(rows) // _INPUT_BYTES_PER_CHUNK_ROW))
-        chunk_rows = int(spark.conf.get(CHUNK_ROWS_SETTING, str(by_size)))
+        spark = parts[0].sparkSession
+        by_size = min(sum(map(input_bytes, parts)) // _INPUT_BYTES_PER_CHUNK_ROW, _MOST_CHUNK_ROWS)
+        chunk_rows = int(spark.conf.get(CHUNK_ROWS_SETTING, str(max(by_size, _FEWEST_CHUNK_ROWS))))
         cuts = [F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts")] if order else []
         hot = (
-            rows.select(*keys, *order)
-            .sample(1 / chunk_rows, seed=1)
+            reduce(DataFrame.union, (part.select(*keys, *order).sample(1 / chunk_rows, seed=1) for part in parts))
             .orderBy(F.rand(seed=1_000_003))
             .limit(_LARGEST_SAMPLE)
             .groupBy(F.xxhash64(*keys).alias("_key"), *order)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.cleaning import audits, listings, repairs, reposts
 from forecourt.operators.picks import without_copies
-from forecourt.schemas import RAW_FIELDS
+from forecourt.schemas import CAR_COLUMNS, RAW_FIELDS
 from forecourt.sources.csv_batches import records_of
 from forecourt.sources.inputs import Inputs
 
@@ -45,6 +45,12 @@ def recover_misread_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return repairs.misread_numbers(Inputs(spark, folder).read("bronze_listings"))
 
 
+def rescued_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The rejected rows that become valid once separators and units in their numbers are tolerated."""
+    rescued = repairs.rescued_rows(Inputs(spark, folder).read("bronze_listings"))
+    return rescued.select("row_id", "failed_rules", *CAR_COLUMNS)
+
+
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Spellings of a brand, model or province that split a market, and the one to keep."""
     return repairs.spelling_variants(Inputs(spark, folder).read("silver_cars"))

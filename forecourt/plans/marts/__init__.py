@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.cleaning.repairs import with_preferred_spellings
+from forecourt.cleaning.reposts import without_reposts
 from forecourt.marts import budgets, deals, depreciation, markets, overview, regions, trimming
+from forecourt.schemas import MODEL
 from forecourt.sources.inputs import Inputs
 
 
@@ -48,6 +51,12 @@ def market_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return markets.baseline(markets.market_prices(_cars(spark, folder)))
 
 
+def repaired_market_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Market prices with each reposted car counted once and markets that differ only in spelling joined."""
+    cars = _cars(spark, folder)
+    return markets.baseline(markets.market_prices(with_preferred_spellings(without_reposts(cars), cars, MODEL)))
+
+
 def trimmed_market_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Market prices freed of deposits and typos by repeated removal of outliers."""
     return trimming.trimmed_markets(_cars(spark, folder))

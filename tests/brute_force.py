@@ -256,6 +256,15 @@ def cleaned(record):
     return {**row, "title": title and " ".join(title.split())} if row["km_driven"] > 0 else None
 
 
+def rescued_listings(folder):
+    misread = grouped(stated("recover_misread_numbers", folder), "row_id")
+    faults = {row["row_id"]: row["failed_rules"] for row in stated("reject_quarantine", folder)}
+    for row in distinct(read_table(folder, "bronze_listings")):
+        mended = cleaned(row | {number["field"]: str(number["tolerant_value"]) for number in misread[row["row_id"],]})
+        if mended and not cleaned(row):
+            yield {"row_id": row["row_id"], "failed_rules": faults[row["row_id"]], **mended}
+
+
 def bronze_file_guards(folder):
     for file in distinct(read_table(folder, "bronze_files")):
         size = None if file["content"] is None else len(file["content"].encode())
@@ -381,6 +390,7 @@ QUERIES = {
         stream_ad_detail_match,
         bronze_csv_read,
         bronze_file_guards,
+        rescued_listings,
         silver_job,
         stream_file_intake,
         daily_run,
