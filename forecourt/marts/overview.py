@@ -1,10 +1,13 @@
 """Dashboard totals with subtotals. In their results, a null dimension means "all"."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.medians import SKETCH_ACCURACY, medians_of_counts
+from forecourt.operators.medians import SKETCH_ACCURACY, band_of, medians_by_bands
 from forecourt.schemas import MODEL
+from forecourt.workspace import staged
 
 DIMENSIONS = ("location", "brand", "fuel_type")
 PRICE_BANDS = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -15,7 +18,6 @@ def market_overview(cars: DataFrame) -> DataFrame:
 
     The cars are reduced to counts first; only those are repeated for the eight groupings.
     """
-    cell = F.struct(*DIMENSIONS).alias("cell")
     totals = (
         cars.groupBy(*DIMENSIONS, F.struct(*MODEL).alias("named_model"))
         .agg(
@@ -26,25 +28,29 @@ def market_overview(cars: DataFrame) -> DataFrame:
         )
         .cube(*DIMENSIONS)
         .agg(
-            F.sum("cars").alias("listings"),
             F.count_distinct("named_model").alias("models"),
             F.min("low").alias("min_price"),
             F.max("high").alias("max_price"),
             F.expr("double(sum(km)) / sum(cars) AS mean_km"),
         )
     )
-    by_price = cars.groupBy(*DIMENSIONS, "price").count()
-    subsets = [[d for bit, d in enumerate(DIMENSIONS) if mask >> bit & 1] for mask in range(1 << len(DIMENSIONS))]
-    counts = by_price.groupingSets([[*subset, "price"] for subset in subsets], *DIMENSIONS, "price")
-    medians = medians_of_counts(counts.agg(F.sum("count").alias("count")), DIMENSIONS, "price")
+    bands, prices = (_in_each_grouping(cars.groupBy(*DIMENSIONS, by).count()) for by in (band_of("price"), "price"))
+    medians = medians_by_bands(bands, prices, DIMENSIONS, "price")
     # Nulls inside a struct are equal, so the subtotals find each other.
-    return (
-        totals.select("*", cell)
-        .join(medians.select(cell, F.col("median").alias("median_price")), "cell")
-        .select(*DIMENSIONS, "listings", "models", "min_price", "median_price", "max_price", "mean_km")
+    cell = F.struct(*DIMENSIONS).alias("cell")
+    joined = totals.select("*", cell).join(medians.select(cell, "size", "median"), "cell")
+    return joined.selectExpr(
+        *DIMENSIONS, "size AS listings", "models", "min_price", "median AS median_price", "max_price", "mean_km"
     )
 
 
+def _in_each_grouping(rows: DataFrame) -> DataFrame:
+    """Each row once for every subset of the dimensions, with the others null."""
+    choices = product(*((name, f"string(NULL) AS {name}") for name in DIMENSIONS))
+    groupings = ", ".join(f"struct({', '.join(choice)})" for choice in choices)
+    return rows.selectExpr(f"inline(array({groupings}))", *(c for c in rows.columns if c not in DIMENSIONS))
+
+
 def price_bands(cars: DataFrame) -> DataFrame:
     """Approximate price quantiles per model, per brand and overall, from mergeable sketches."""
     quantiles = F.percentile_approx("price", list(PRICE_BANDS.values()), SKETCH_ACCURACY)

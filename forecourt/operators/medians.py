@@ -4,16 +4,19 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.ordered import OrderedGroups, group_sum, running_sum
-from forecourt.operators.skew import CHUNK, HotKeys
-from forecourt.workspace import staged
+from forecourt.operators.sizing import is_small
+from forecourt.operators.skew import CHUNK, HotKeys, lookup
+from forecourt.workspace import materialize, staged
 
 # Exact below half this many values per group; beyond, off by about one place per this many values.
 SKETCH_ACCURACY = 10_000
 
+_HOLDS_THE_MIDDLE = "2 * (reached - count) < size AND size <= 2 * reached"
+
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str, *, exact: bool = True) -> DataFrame:
     """One row per group with its `size` and `median`. Without `exact`, a mergeable sketch saves a shuffle."""
@@ -25,14 +28,44 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str, *, exact: bool = T
 
 def medians_of_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Exact `size` and `median` from one row per group and distinct value, with that value's `count`."""
+    return _middle_rows(counts, keys, value).select(*keys, "size", F.col(value).alias("median"))
+
+
+def band_of(value: str) -> Column:
+    """The `band` of a positive value. Bands rise with the value, and each is about 3% wide."""
+    return F.floor(F.log(value) * 32).alias("band")
+
+
+def medians_by_bands(bands: DataFrame, counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Exact `size` and `median` of few groups with very many distinct values, of which few are shuffled.
+
+    `bands` counts the same rows as `counts`, but by the `band_of` their value; in both, a `count` may be
+    split over several rows. The bands show where the median lies, and only that band of values is sorted.
+    """
+    total = F.sum("count").alias("count")
+    if is_small(counts):
+        return medians_of_counts(counts.groupBy(*keys, value).agg(total), keys, value)
+    # Nulls inside a struct are equal, so groups with null keys find their band too.
+    group = F.struct(*keys).alias("group")
+    middle = _middle_rows(bands.groupBy(*keys, "band").agg(total), keys, "band")
+    middle = materialize(middle.select(group, "band", "size", F.expr("reached - count AS below")))
+    inside = lookup(counts.select("*", group, band_of(value)), middle, ["band", "group"], "inner")
+    tallies = staged(inside.groupBy(*keys, "size", "below", value).agg(total))
     return (
-        OrderedGroups(staged(counts), keys, [value])
-        .measure(reached=running_sum(F.col("count")), size=group_sum(F.col("count")))
-        .rows.where("2 * (reached - count) < size AND size <= 2 * reached")
+        OrderedGroups(tallies, keys, [value])
+        .measure(in_band=running_sum(F.col("count")))
+        .rows.withColumn("reached", F.col("below") + F.col("in_band"))
+        .where(_HOLDS_THE_MIDDLE)
         .select(*keys, "size", F.col(value).alias("median"))
     )
 
 
+def _middle_rows(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    groups = OrderedGroups(staged(counts), keys, [order])
+    measured = groups.measure(reached=running_sum(F.col("count")), size=group_sum(F.col("count")))
+    return measured.rows.where(_HOLDS_THE_MIDDLE)
+
+
 def medians_over_time(changes: DataFrame, keys: Sequence[str], *summed: str) -> DataFrame:
     """The exact `size` and `median` of each group right after every `step` that changes it.
 

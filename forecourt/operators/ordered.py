@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from forecourt.operators.skew import CHUNK, HotKeys
 from forecourt.workspace import materialize
@@ -128,9 +129,11 @@ class OrderedGroups:
         if costly and hot:
             rows = materialize(rows)
         rows, chunk = (hot.cut(rows), [*keys, CHUNK]) if hot else (rows, keys)
-        # Links share a long prefix. With their hash in front, the sort compares numbers instead.
         self._rows = rows.withColumn(_SLOT, F.xxhash64(*chunk))
-        self._window = Window.partitionBy(_SLOT, *chunk).orderBy(*order)
+        if isinstance(rows.schema[keys[0]].dataType, StringType):
+            # Links share a long prefix. With their hash in front, the sort compares numbers instead.
+            chunk = [_SLOT, *chunk]
+        self._window = Window.partitionBy(*chunk).orderBy(*order)
         if distinct:
             # No row has very many copies, so they can meet in the window's own shuffle.
             is_copy = F.lag(F.struct(*order)).over(self._window).eqNullSafe(F.struct(*order))

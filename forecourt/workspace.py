@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators.sizing import is_small
 from forecourt.sources import storage
 
-# The only folder in which the library removes anything. Each run makes its own.
+# Each run makes a subfolder of its own, and cleans up nothing else in the shared folder.
 _OWN_FOLDER = f"forecourt-{uuid.uuid4().hex}"
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 

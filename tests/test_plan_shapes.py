@@ -7,7 +7,7 @@ import pytest
 from forecourt.crawl.changes import classify
 from forecourt.crawl.pages import detail_fields
 from forecourt.operators.skew import HotKeys
-from forecourt.plans import cleaning, marts
+from forecourt.plans import cleaning, crawl, marts
 from tests.support import frame, plan_of, shuffled_rows, tuples
 
 pytestmark = pytest.mark.concurrent
@@ -51,6 +51,10 @@ def test_a_few_ads_are_classified_without_shuffling_a_large_state(spark):
     assert tuples(classify(ads, state), "change_type") == [("NEW",)] * 2 + [("UNCHANGED",)] * 3
 
 
+def test_a_worklist_shuffles_its_ads_by_scan_only_once(spark, odd_folder):
+    assert plan_of(crawl.crawl_worklist(spark, odd_folder)).count("Exchange hashpartitioning(scan_id") == 1
+
+
 def test_recommendations_shuffle_only_the_best_cars_of_each_task(sessions, odd_folder):
     plan = plan_of(marts.budget_recommendations(sessions["as_large"], odd_folder))
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial.*BroadcastHashJoin", plan, re.DOTALL)
