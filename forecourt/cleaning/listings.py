@@ -48,26 +48,41 @@ def km_driven(mileage: Column | str) -> Column:
 
 def typed_listings(raw: DataFrame) -> DataFrame:
     """Replace the 14 raw fields by the ten typed columns. Other columns, and all rows, are kept."""
-    others = [column for column in raw.columns if column not in RAW_FIELDS]
-    parsed = F.struct(
-        price_amount("price_raw").alias("price"),
-        km_driven("mileage").alias("km_driven"),
-        whole_number("model_year", "int").alias("year"),
-        province("address").alias("location"),
-    )
-    return (
-        raw.select("*", fields_of(parsed))
-        .withColumns({"title": plain_words("title"), "transmission": F.col("gearbox"), "fuel_type": F.col("fuel")})
-        .select(*others, *CAR_COLUMNS)
-    )
+    return with_plain_titles(_typed_but_for_titles(raw))
 
 
 def valid_listings(raw: DataFrame, waived: Collection[str] = ()) -> DataFrame:
     """The typed rows that pass the rules. No shuffle is involved, so repeated rows stay repeated."""
-    return typed_listings(raw).where(is_valid(waived))
+    return with_plain_titles(screened_listings(raw, waived))
+
+
+def screened_listings(raw: DataFrame, waived: Collection[str] = ()) -> DataFrame:
+    """The `valid_listings` with their titles still as crawled.
+
+    A title costs more to clean than all the rest. So to keep one row per link, reduce these rows and
+    finish only the survivors `with_plain_titles`.
+    """
+    return _typed_but_for_titles(raw).where(is_valid(waived))
+
+
+def with_plain_titles(listings: DataFrame) -> DataFrame:
+    """Reduce each title to its words."""
+    return listings.withColumn("title", plain_words("title"))
 
 
 def clean_batches(raw: DataFrame) -> DataFrame:
     """One valid row per `batch_date` and link: the one saved last, so that reruns agree."""
-    listings = valid_listings(raw).select("batch_date", "row_id", *CAR_COLUMNS)
-    return last_per_key(listings, ["batch_date", "link"], ["row_id"]).drop("row_id")
+    listings = screened_listings(raw).select("batch_date", "row_id", *CAR_COLUMNS)
+    return with_plain_titles(last_per_key(listings, ["batch_date", "link"], ["row_id"]).drop("row_id"))
+
+
+def _typed_but_for_titles(raw: DataFrame) -> DataFrame:
+    others = [column for column in raw.columns if column not in RAW_FIELDS]
+    parsed = F.struct(
+        price_amount("price_raw").alias("price"),
+        km_driven("mileage").alias("km_driven"),
+        whole_number("model_year", "int").alias("year"),
+        province("address").alias("location"),
+    )
+    renamed = raw.withColumnsRenamed({"gearbox": "transmission", "fuel": "fuel_type"})
+    return renamed.select("*", fields_of(parsed)).select(*others, *CAR_COLUMNS)

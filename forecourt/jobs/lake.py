@@ -35,6 +35,10 @@ class Lake:
         table.replace(rows)
         return table.read()
 
+    def replace(self, name: str, rows: DataFrame) -> int:
+        """Like `save`, but returns the number of rows. It lets a lake take the place of a database."""
+        return self.save(name, rows).count()
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table, by the name of its folder."""
         path = f"{self.root}/{name}"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.cleaning.audits import rejected_rows
-from forecourt.cleaning.listings import valid_listings
+from forecourt.cleaning.listings import screened_listings, valid_listings, with_plain_titles
 from forecourt.crawl.changes import NEW, UPDATE
 from forecourt.crawl.fetches import unusable_fetches
 from forecourt.crawl.state import state_updates
@@ -28,7 +28,7 @@ def quarantine_fetches(lake: Lake, detail_pages: DataFrame) -> DataFrame:
 
 def quarantine_rejects(lake: Lake, raw: DataFrame) -> DataFrame:
     """Store each distinct raw row either typed in `accepted_rows` or, as crawled, in `quarantined_rows`."""
-    lake.save("accepted_rows", valid_listings(raw).distinct())
+    lake.save("accepted_rows", with_plain_titles(without_copies(screened_listings(raw), ["row_id"])))
     return lake.save("quarantined_rows", rejected_rows(raw))
 
 

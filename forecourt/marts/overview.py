@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.medians import SKETCH_ACCURACY, band_of, medians_by_bands
 from forecourt.schemas import MODEL
-from forecourt.workspace import staged
 
 DIMENSIONS = ("location", "brand", "fuel_type")
 PRICE_BANDS = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}

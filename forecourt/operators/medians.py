@@ -32,8 +32,8 @@ def medians_of_counts(counts: DataFrame, keys: Sequence[str], value: str) -> Dat
 
 
 def band_of(value: str) -> Column:
-    """The `band` of a positive value. Bands rise with the value, and each is about 3% wide."""
-    return F.floor(F.log(value) * 32).alias("band")
+    """The `band` of a value. Bands rise with the value, and each but the first is about 3% wide."""
+    return F.floor(F.log(F.greatest(value, F.lit(1))) * 32).alias("band")
 
 
 def medians_by_bands(bands: DataFrame, counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

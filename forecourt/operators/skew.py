@@ -118,8 +118,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     `how` is "left", "inner", "left_semi" or "left_anti". If either side is small, the other is not shuffled.
     Otherwise the rows of hot keys stay where they are, and only their few rows of `table` are broadcast.
     """
-    if is_small(table) or is_small(rows):
+    if is_small(rows):
         return rows.join(narrowed(table, rows, keys), list(keys), how)
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
     hot = HotKeys.find(rows, keys)
     if hot is None:
         return rows.join(table, list(keys), how)

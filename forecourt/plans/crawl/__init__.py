@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.crawl import changes, fetches, pages, scans, state
+from forecourt.operators.picks import without_copies
 from forecourt.sources.inputs import Inputs
 
 
@@ -18,7 +19,7 @@ def listing_page_ads(spark: SparkSession, folder: str) -> DataFrame:
 def detail_page_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The raw listing on each detail page that came back, whatever its status."""
     answered = Inputs(spark, folder).read("detail_pages").where("html IS NOT NULL")
-    return pages.detail_fields(answered.select("fetch_id", "link", "html")).distinct()
+    return without_copies(pages.detail_fields(answered.select("fetch_id", "link", "html")), ["fetch_id"])
 
 
 def scan_page_limit(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,8 @@ def merge_change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def stale_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """The stored attributes that a price-only merge leaves out of date."""
-    return merges.stale_attributes(_listings(spark, folder), Inputs(spark, folder).read("silver_cars"))
+    inputs = Inputs(spark, folder)
+    return merges.stale_attributes(inputs.read("bronze_listings"), inputs.read("silver_cars"))
 
 
 def deal_label_moves(spark: SparkSession, folder: str) -> DataFrame:

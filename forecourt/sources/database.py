@@ -6,6 +6,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from forecourt.workspace import materialize
+
 _SETTINGS = "spark.forecourt.jdbc."
 _DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
 _WRITE_ATTEMPTS = 2
@@ -39,11 +41,13 @@ class Database:
         return cls(f"jdbc:derby:{location.path};create=true")
 
     def replace(self, table: str, rows: DataFrame) -> int:
-        """Replace or create `table` and return the number of rows it then holds. `rows` is read twice.
+        """Replace or create `table` and return the number of rows it then holds.
 
-        A task that is lost just after its commit inserts its rows again when it is retried. Counting
-        the stored rows catches that, and the table is then written anew.
+        `rows` are computed in full first, so a failed computation leaves the old table. A task that is lost
+        just after its commit inserts its rows again when it is retried. Counting the stored rows catches
+        that, and the table is then written anew.
         """
+        rows = materialize(rows)
         expected = rows.count()
         for _ in range(_WRITE_ATTEMPTS):
             rows.write.format("jdbc").options(**self._all_options(), dbtable=table).save(mode="overwrite")

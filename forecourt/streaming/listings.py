@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.cleaning.listings import valid_listings
+from forecourt.cleaning.listings import screened_listings, valid_listings, with_plain_titles
 from forecourt.marts.deals import GREAT_DEAL_SHARE
 from forecourt.marts.markets import baseline, market_prices
 from forecourt.operators.merge import take_offered
@@ -28,7 +28,7 @@ class ContinuousMerge(StreamJob):
         self.cars = self._keyed_table("cars", _TRACED_CAR, "link", initial=cars)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_listings(stream).select(*CAR_COLUMNS, F.struct(*CRAWL_ORDER).alias("crawl"))
+        return screened_listings(stream).select(*CAR_COLUMNS, F.struct(*CRAWL_ORDER).alias("crawl"))
 
     def absorb(self, rows: DataFrame, label: str) -> None:
         offered = rows.groupBy("link").agg(
@@ -43,7 +43,7 @@ class ContinuousMerge(StreamJob):
             **take_offered(*ATTRIBUTES, "described_by", condition=is_earlier),
             **take_offered("price", "priced_by", condition=is_later),
         }
-        self.cars.merge(offered.select("*", "first.*"), when_matched, label)
+        self.cars.merge(with_plain_titles(offered.select("*", "first.*")), when_matched, label)
 
     def result(self) -> DataFrame:
         """The clean table."""

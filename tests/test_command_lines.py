@@ -38,6 +38,13 @@ def test_a_lake_is_adopted_only_once(spark, odd_folder, tmp_path):
     assert_same(Lake(spark, f"{tmp_path}/lake").read("cars"), expected_rows("silver_merge_backlog", odd_folder))
 
 
+@pytest.mark.concurrent
+def test_marts_can_be_stored_in_the_lake(spark, odd_folder, tmp_path):
+    gold.main([*adopted_lake(tmp_path, odd_folder), "--to-lake"])
+    stored = Lake(spark, f"{tmp_path}/lake").read("gold_depreciation")
+    assert_same(stored, expected_rows("depreciation_by_year", odd_folder))
+
+
 @pytest.mark.concurrent
 def test_without_a_clean_table_the_marts_are_left_alone(spark, tmp_path):
     with pytest.raises(SystemExit, match="no clean table"):

@@ -51,6 +51,12 @@ def test_a_few_ads_are_classified_without_shuffling_a_large_state(spark):
     assert tuples(classify(ads, state), "change_type") == [("NEW",)] * 2 + [("UNCHANGED",)] * 3
 
 
+def test_many_ads_are_classified_against_a_small_state_without_a_shuffle(spark):
+    ads = spark.range(10**12).selectExpr("string(id) AS link", "'1 đ' AS price_raw")
+    state = spark.range(10**6).selectExpr("string(id) AS link", "'1 đ' AS price_raw")
+    assert shuffles(plan_of(classify(ads, state))) == 0
+
+
 def test_a_worklist_shuffles_its_ads_by_scan_only_once(spark, odd_folder):
     assert plan_of(crawl.crawl_worklist(spark, odd_folder)).count("Exchange hashpartitioning(scan_id") == 1
 
