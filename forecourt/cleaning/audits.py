@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.cleaning.listings import RULES, fails, is_valid, typed_listings, valid_listings
 from forecourt.functions.records import fingerprint
+from forecourt.operators.counts import count_without_copies
 from forecourt.schemas import CAR_COLUMNS
 from forecourt.sources.csv_batches import SMALLEST_BATCH_BYTES, records_of
 
@@ -21,20 +22,16 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
 def reject_report(raw: DataFrame) -> DataFrame:
     """Per batch and rule: the rows that fail it, those for which it is the first fault, and the batch size."""
-    by_faults = (
-        typed_listings(raw)
-        .select("batch_date", "row_id", _failed_rules())
-        .groupBy("batch_date", "failed_rules")
-        .agg(F.count_distinct("row_id").alias("rows"))
-    )
+    checked = typed_listings(raw).select("batch_date", "row_id", _failed_rules())
+    by_faults = count_without_copies(checked, ["batch_date", "failed_rules"], ["row_id"])
     return (
         by_faults.withColumn("faults", F.split("failed_rules", ","))
         .withColumn("rule_name", F.explode(F.lit(list(RULES))))
         .groupBy("batch_date", "rule_name")
         .agg(
-            F.expr("sum(IF(array_contains(faults, rule_name), rows, 0)) AS failed"),
-            F.expr("sum(IF(faults[0] = rule_name, rows, 0)) AS first_failed"),
-            F.expr("sum(rows) AS batch_rows"),
+            F.expr("sum(IF(array_contains(faults, rule_name), count, 0)) AS failed"),
+            F.expr("sum(IF(faults[0] = rule_name, count, 0)) AS first_failed"),
+            F.expr("sum(count) AS batch_rows"),
         )
     )
 

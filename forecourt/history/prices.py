@@ -11,7 +11,7 @@ from forecourt.functions.dates import week_start
 from forecourt.functions.numbers import price_amount
 from forecourt.operators.as_of import as_of_join
 from forecourt.operators.medians import medians
-from forecourt.operators.ordered import OrderedGroups, following, group_sum, previous, row_number
+from forecourt.operators.ordered import OrderedGroups, following, greatest_before, group_sum, previous, row_number
 from forecourt.operators.picks import last_per_key
 from forecourt.operators.sizing import on_all_cores
 from forecourt.schemas import CRAWL_ORDER, MODEL
@@ -47,24 +47,20 @@ def price_versions(raw: DataFrame) -> DataFrame:
 
 def price_cuts_by_model(raw: DataFrame) -> DataFrame:
     """How often and how deeply each model's prices are cut. A link counts for the model it first named."""
-    per_link = (
+    is_cut = F.col("price") < F.col("old_price")
+    steps = (
         _crawls(raw, *MODEL)
         .measure(old_price=previous(F.col("price")))
-        .rows.where("old_price IS DISTINCT FROM price")
-        .groupBy("link")
-        .agg(
-            *(F.expr(f"max({name}) FILTER (WHERE old_price IS NULL) AS {name}") for name in MODEL),
-            F.expr("count_if(price < old_price) AS cuts"),
-            F.expr("count_if(price > old_price) AS raises"),
-            F.expr("sum((old_price - price) / old_price) FILTER (WHERE price < old_price) AS cut_shares"),
-        )
+        .where(F.expr("old_price IS DISTINCT FROM price"))
+        .measure(debut=previous(F.when(F.isnull("old_price"), F.struct(*MODEL))), was_cut=greatest_before(is_cut))
+        .rows
     )
-    return per_link.groupBy(*MODEL).agg(
-        F.expr("count(*) AS listings"),
-        F.expr("count_if(cuts > 0) AS listings_cut"),
-        F.expr("sum(cuts) AS cuts"),
-        F.expr("sum(raises) AS raises"),
-        F.expr("try_divide(sum(cut_shares), sum(cuts)) AS mean_cut_share"),
+    return steps.groupBy(*(F.coalesce(f"debut.{name}", name).alias(name) for name in MODEL)).agg(
+        F.expr("count_if(old_price IS NULL) AS listings"),
+        F.expr("count_if(price < old_price AND was_cut IS NOT TRUE) AS listings_cut"),
+        F.expr("count_if(price < old_price) AS cuts"),
+        F.expr("count_if(price > old_price) AS raises"),
+        F.expr("avg((old_price - price) / old_price) FILTER (WHERE price < old_price) AS mean_cut_share"),
     )
 
 

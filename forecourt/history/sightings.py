@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import days
-from forecourt.workspace import staged
+from forecourt.operators.counts import count_without_copies
+from forecourt.schemas import AD
 
 # A listing that no sweep has shown for this long has left the site.
 GONE_AFTER_DAYS = 14
 # A link with one in this many of a day's sightings is being promoted.
 PROMOTED_ONE_IN = 100
+_SLOTS_PER_PROMOTED_AD = 5
 # 2^16 registers estimate a count to about 0.4%.
 _SKETCH_BITS = 16
 
@@ -84,10 +86,19 @@ def active_listings(ads: DataFrame) -> DataFrame:
 
 
 def promoted_ads(ads: DataFrame, one_in: int = PROMOTED_ONE_IN) -> DataFrame:
-    """The links that make up at least one in `one_in` of a day's sightings, counted exactly."""
-    sightings = _linked_by_day(ads).select("scan_id", "pos", "seen_date", "link").distinct()
-    per_link = staged(sightings.groupBy("seen_date", "link").agg(F.count("*").alias("sightings")))
-    # One row per day, so the broadcast is bounded by the calendar.
-    per_day = per_link.groupBy("seen_date").agg(F.sum("sightings").alias("on_that_day"))
-    shares = per_link.join(F.broadcast(per_day), "seen_date")
-    return shares.where(F.col("sightings") * one_in >= F.col("on_that_day")).drop("on_that_day")
+    """The links that make up at least one in `one_in` of a day's sightings, counted exactly.
+
+    Links are first hashed into a few slots per day. A slot has at least as many rows as any of its links
+    has sightings, so only the links of full slots need counting, and the bulk of the ads is never shuffled.
+    """
+    linked = _linked_by_day(ads).withColumn("slot", F.pmod(F.xxhash64("link"), _SLOTS_PER_PROMOTED_AD * one_in))
+    # The calendar and the number of slots bound both broadcasts.
+    per_day = F.broadcast(count_without_copies(linked, ["seen_date"], AD).withColumnRenamed("count", "on_that_day"))
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        return counts.join(per_day, "seen_date").where(F.col("count") * one_in >= F.col("on_that_day"))
+
+    full_slots = frequent(linked.groupBy("seen_date", "slot").count())
+    suspects = linked.join(F.broadcast(full_slots), ["seen_date", "slot"], "left_semi")
+    promoted = frequent(count_without_copies(suspects, ["seen_date", "link"], AD))
+    return promoted.selectExpr("seen_date", "link", "count AS sightings")

@@ -60,5 +60,8 @@ MODEL = ("brand", "model")
 SERIES = ("brand", "model", "transmission", "fuel_type")
 MARKET = ("brand", "model", "year", "transmission", "fuel_type")
 
+# What tells scanned ads apart. Rows equal in these are copies.
+AD = ("scan_id", "pos")
+
 # The true order of crawled rows, whichever batch delivered them.
 CRAWL_ORDER = ("crawled_at", "row_id")

@@ -10,12 +10,11 @@ from forecourt.functions.records import fields_of
 from forecourt.operators.ordered import OrderedGroups, previous
 from forecourt.operators.picks import distinct_dates, last_per_key
 from forecourt.operators.skew import lookup
-from forecourt.schemas import DATE, LONG, TEXT, TIME, extended, schema_of
+from forecourt.schemas import AD, DATE, LONG, TEXT, TIME, extended, schema_of
 from forecourt.streaming.base import StreamJob, append_unseen
 from forecourt.workspace import materialize, staged
 
-_AD = ["scan_id", "pos"]
-_ORDER = ["seen_at", *_AD]
+_ORDER = ["seen_at", *AD]
 _SIGHTING = schema_of(scan_id=LONG, pos=LONG, link=TEXT, seen_at=TIME, day=DATE, new_price=LONG)
 
 
@@ -31,7 +30,7 @@ class PriceChanges(StreamJob):
         super().__init__(spark, folder)
         self.saved_prices = staged(state.select("link", price_amount("price_raw").alias("new_price")))
         self.sightings = self._log_table("sightings", _SIGHTING)
-        self.events = self._keyed_table("events", extended(_SIGHTING, old_price=LONG), *_AD)
+        self.events = self._keyed_table("events", extended(_SIGHTING, old_price=LONG), *AD)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         parsed = F.struct(price_amount("price_raw").alias("new_price"), F.to_date("seen_at").alias("day"))
@@ -41,7 +40,7 @@ class PriceChanges(StreamJob):
     def absorb(self, rows: DataFrame, label: str) -> None:
         if self.events.has(label):
             return
-        fresh = append_unseen(self.sightings, rows, _AD, label)
+        fresh = append_unseen(self.sightings, rows, AD, label)
         if not self.events.exists():
             self.events.replace(_events(fresh, self.saved_prices), label)
         elif days := distinct_dates(fresh, "day"):
@@ -50,7 +49,7 @@ class PriceChanges(StreamJob):
     def result(self) -> DataFrame:
         """One row per ad that changed the price."""
         changes = self.events.read().where("old_price != new_price")
-        return changes.select(*_AD, "link", "seen_at", "old_price", "new_price")
+        return changes.select(*AD, "link", "seen_at", "old_price", "new_price")
 
     def _revisions(self, fresh: DataFrame, since: date) -> DataFrame:
         """The events that the `fresh` sightings add, alter or cancel."""
@@ -66,8 +65,8 @@ class PriceChanges(StreamJob):
         replayed = _events(staged(touched(self.sightings.read().where(is_recent))), opening)
         event = F.struct(*self.events.schema.names)
         return (
-            replayed.select(*_AD, event.alias("now"))
-            .join(known.where(is_recent).select(*_AD, event.alias("then")), _AD, "full")
+            replayed.select(*AD, event.alias("now"))
+            .join(known.where(is_recent).select(*AD, event.alias("then")), list(AD), "full")
             .withColumn("now", F.coalesce("now", F.col("then").withField("old_price", F.col("then.new_price"))))
             .where("now IS DISTINCT FROM `then`")
             .select("now.*")

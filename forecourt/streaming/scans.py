@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.crawl.changes import NEW, UNCHANGED, UPDATE, classify
-from forecourt.schemas import DATE, LONG, TEXT, TIME, extended, schema_of
+from forecourt.schemas import AD, DATE, LONG, TEXT, TIME, extended, schema_of
 from forecourt.sources.inputs import SCHEMAS
 from forecourt.streaming.base import StreamJob, append_unseen
 from forecourt.workspace import staged
@@ -51,7 +51,7 @@ class ScanActivity(StreamJob):
         return stream.withColumn("day", F.to_date("seen_at"))
 
     def absorb(self, rows: DataFrame, label: str) -> None:
-        fresh = append_unseen(self.sightings, rows, ["scan_id", "pos"], label)
+        fresh = append_unseen(self.sightings, rows, AD, label)
         linkless = fresh.where("link IS NULL").select("seen_at", F.lit(_LINKLESS))
         added = (
             classify(fresh, self.state)

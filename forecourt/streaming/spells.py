@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from forecourt.functions.dates import days
-from forecourt.schemas import DATE, LONG, TEXT, TIME, schema_of
+from forecourt.schemas import AD, DATE, LONG, TEXT, TIME, schema_of
 from forecourt.streaming.base import StreamJob, append_unseen
 from forecourt.workspace import materialize
 
@@ -29,10 +29,11 @@ class ListingSpells(StreamJob):
     def absorb(self, rows: DataFrame, label: str) -> None:
         if self.spells.has(label):
             return
-        fresh = append_unseen(self.sightings, rows, ["scan_id", "pos"], label)
-        # No spell can end within a day, so even a promoted link comes down to one period per day.
+        fresh = append_unseen(self.sightings, rows, AD, label)
+        # No spell can end within so short a stretch, so even a promoted link comes down to one period in each.
+        stretch = F.floor(F.unix_date("day") / LONGEST_ABSENCE_DAYS)
         period = F.struct(F.min("seen_at"), F.max("seen_at"), F.count("*")).cast(_SPELL)
-        periods = fresh.groupBy("link", "day").agg(period.alias("period")).select("link", "period.*")
+        periods = fresh.groupBy("link", stretch).agg(period.alias("period")).select("link", "period.*")
         if not self.spells.exists():
             self.spells.replace(_joined_up(periods), label)
             return

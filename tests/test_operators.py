@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.operators import ordered
 from forecourt.operators.as_of import as_of_join
 from forecourt.operators.components import connected_components
+from forecourt.operators.counts import count_without_copies
 from forecourt.operators.medians import medians, medians_over_time
 from forecourt.operators.picks import first_per_key, last_per_key, top_with_ties, without_copies
 from forecourt.operators.skew import CHUNK, HotKeys, lookup
@@ -141,6 +142,12 @@ def test_picks_keep_whole_rows_and_all_ties(sessions, size):
     assert tuples(best, *table.columns, "rank") == sorted(row for row in ranked if row[3] <= 3)
 
 
+def test_copies_count_once_whatever_their_serial_numbers(spark):
+    rows = skewed(11) + [("hot", serial, 0) for serial in (-(2**63), 2**63 - 1, 2**63 - 64, 2**32, 0, 63, 64)]
+    counts = count_without_copies(few_rows(spark, rows + rows[::2], SCHEMA), ["key"], ["value", "place"])
+    assert dict(tuples(counts)) == Counter(key for key, _, _ in set(rows))
+
+
 @either_size
 def test_components_join_chains_of_any_length(sessions, size):
     nodes = Random(10).sample(range(1_000), 130)
