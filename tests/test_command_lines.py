@@ -7,8 +7,9 @@ from forecourt.jobs.lake import Lake
 from forecourt.plans.catalog import all_plans
 from forecourt.sources.database import Database
 from forecourt.streaming.spells import ListingSpells
-from tests.brute_force import expected_rows
-from tests.support import assert_same, read_table
+from tests.brute_force import expected_rows, pick
+from tests.odd_tables import csv_text
+from tests.support import assert_same, car, raw, read_table
 
 
 def adopted_lake(folder, inputs):
@@ -60,6 +61,35 @@ def test_availability_is_stored_beside_the_unchanged_columns(spark, odd_folder,
     assert_same(stored.select("link", *marks), expected_rows("listing_availability", odd_folder))
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize(
+    ("job", "arguments", "table", "query"),
+    [
+        (ingest, ["--day-by-day", "--inputs"], "ingest_log", "ingest_replay"),
+        (silver, ["--file-table"], "cars", "silver_job"),
+        (upkeep, ["fetches", "--inputs"], "quarantined_fetches", "detail_fetch_quarantine"),
+        (upkeep, ["rejects", "--inputs"], "quarantined_rows", "reject_quarantine"),
+        (upkeep, ["state", "--inputs"], "crawl_state", "state_upsert"),
+    ],
+)
+def test_a_job_stores_what_its_query_returns(spark, odd_folder, tmp_path, job, arguments, table, query):
+    job.main([*adopted_lake(tmp_path, odd_folder), *arguments, odd_folder])
+    stored, expected = Lake(spark, f"{tmp_path}/lake").read(table), expected_rows(query, odd_folder)
+    shared = [column for column in stored.columns if column in expected[0]]
+    assert_same(stored.select(shared), (pick(row, *shared) for row in expected))
+
+
+@pytest.mark.concurrent
+def test_an_outside_crawlers_state_and_batch_are_taken_over(spark, tmp_path):
+    lake, row = Lake(spark, f"{tmp_path}/lake"), raw(1)
+    (tmp_path / "crawler").mkdir()
+    (tmp_path / "crawler/batch.csv").write_text(csv_text([row]), encoding="utf-8")
+    adopt.main(["--lake", lake.root, "--state-csv", f"{tmp_path}/crawler/batch.csv"])
+    silver.main(["--lake", lake.root, "--csv", f"{tmp_path}/crawler"])
+    assert_same(lake.state.read().select("link", "price_raw"), [pick(row, "link", "price_raw")])
+    assert_same(lake.cars.read(), [car("a")])
+
+
 @pytest.mark.concurrent
 def test_a_stream_catches_up_and_stops(spark, odd_folder, tmp_path):
     stream.main(["listing_spells", "--lake", str(tmp_path), "--inputs", odd_folder])

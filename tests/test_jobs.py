@@ -237,6 +237,19 @@ def test_marts_replace_their_tables_and_read_back_unchanged(spark, odd_folder, t
         assert_same(database.read(spark, table), stated(query, odd_folder))
 
 
+def test_a_table_that_got_rows_twice_is_written_anew_or_reported(spark, tmp_path):
+    stored_counts = iter([6, 3, 6, 6])
+
+    class Unreliable(Database):
+        def _count(self, spark, table):
+            return next(stored_counts)
+
+    database = Unreliable.embedded(spark, f"{tmp_path}/marts")
+    assert database.replace("numbers", spark.range(3)) == 3
+    with pytest.raises(RuntimeError, match="6 rows instead of 3"):
+        database.replace("numbers", spark.range(3))
+
+
 def test_a_failed_mart_keeps_its_old_rows_and_does_not_stop_the_others(spark, tmp_path):
     database = Database.embedded(spark, f"{tmp_path}/marts")
     database.replace("failing", spark.range(3))
