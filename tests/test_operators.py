@@ -12,7 +12,7 @@ from forecourt.operators import ordered
 from forecourt.operators.as_of import as_of_join
 from forecourt.operators.components import connected_components
 from forecourt.operators.counts import count_without_copies
-from forecourt.operators.medians import medians, medians_over_time
+from forecourt.operators.medians import band_of, medians, medians_by_bands, medians_over_time
 from forecourt.operators.picks import first_per_key, last_per_key, top_with_ties, without_copies
 from forecourt.operators.skew import CHUNK, HotKeys, lookup
 from forecourt.sources.literals import few_rows
@@ -116,6 +116,16 @@ def test_medians_are_the_lower_middle_value(sessions, size):
     assert tuples(medians(few_rows(sessions[size], rows, SCHEMA), ["key"], "place")) == sorted(expected)
 
 
+@either_size
+@pytest.mark.parametrize("offset", [0, 1_000, 10**9])
+def test_medians_by_bands_are_exact_however_the_values_fall_into_bands(sessions, size, offset):
+    rows = [(None if value < 20 else key[:2], offset + place // 2, 0) for key, place, value in skewed(7)]
+    counts = few_rows(sessions[size], rows, SCHEMA).withColumn("count", F.lit(1))
+    found = medians_by_bands(counts.select("*", band_of("place")), counts, ["key"], "place")
+    expected = ((key, len(group), median_low(row[1] for row in group)) for key, group in by_key(rows).items())
+    assert Counter(tuples(found)) == Counter(expected)
+
+
 @either_size
 def test_medians_over_time_follow_arrivals_and_departures(sessions, size):
     arrivals = [(key, value // 5, place, 1) for key, place, value in skewed(8)]
