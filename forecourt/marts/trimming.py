@@ -5,6 +5,7 @@ count, sum and sum of squares within it. These are whole numbers, so the test at
 """
 
 from bisect import bisect_left, bisect_right
+from functools import reduce
 from itertools import accumulate
 from math import isqrt
 
@@ -15,9 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from forecourt.marts.markets import SMALLEST_MARKET
 from forecourt.operators.medians import medians_of_counts
-from forecourt.operators.skew import HotKeys
-from forecourt.schemas import INT, LONG, MARKET, extended, schema_of
-from forecourt.sources.literals import few_rows
+from forecourt.operators.skew import HotKeys, lookup
+from forecourt.schemas import INT, LONG, MARKET, schema_of
 from forecourt.workspace import materialize, staged
 
 DEVIATIONS = 3
@@ -77,34 +77,35 @@ def _trim_in_tasks(counts: DataFrame) -> DataFrame:
 
 
 def _trim_spread_out(counts: DataFrame) -> DataFrame:
-    """Trim the few hot markets. Each pass collects one row of sums per market that is still shrinking."""
-    spark, width = counts.sparkSession, len(MARKET)
-    schema = extended(counts.select(*MARKET).schema, min_price=LONG, max_price=LONG, rounds=INT, listings=LONG)
+    """Trim the hot markets. Each pass stores one row of sums per market that is still shrinking."""
 
-    def within(intervals: list[tuple]) -> DataFrame:
-        bounded = counts.join(F.broadcast(few_rows(spark, intervals, schema)), list(MARKET))
-        return bounded.where("price BETWEEN min_price AND max_price").select(counts.columns)
+    @F.arrow_udf("array<bigint>")
+    def fences(count: pa.Array, total: pa.Array, squares: pa.Array) -> pa.Array:
+        moments = (map(int, moment.to_pylist()) for moment in (count, total, squares))
+        return pa.array(list(map(_fences, *moments)), pa.list_(pa.int64()))
+
+    def within(intervals: DataFrame) -> DataFrame:
+        return lookup(counts, intervals, MARKET, "inner").where("price BETWEEN fences[0] AND fences[1]")
 
     amount = F.col("price").cast("decimal(38, 0)") * F.col("count")
-    sums = (F.min("price"), F.max("price"), F.sum("count"), F.sum(amount), F.sum(amount * F.col("price")))
-    settled, listings, remaining, removals = [], {}, counts, 0
+    sums = (
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.coalesce(F.max("listings"), F.sum("count")).alias("listings"),
+        fences(F.sum("count"), F.sum(amount), F.sum(amount * F.col("price"))).alias("fences"),
+    )
+    is_settled = F.expr("fences[0] <= min_price AND max_price <= fences[1]")
+    passes, remaining = [], counts.withColumn("listings", F.lit(None).cast("bigint"))
     while True:
-        shrinking = []
-        for row in remaining.groupBy(*MARKET).agg(*sums).collect():
-            market, (least, greatest, *moments) = row[:width], map(int, row[width:])
-            size = listings.setdefault(market, moments[0])
-            low, high = _fences(*moments)
-            if low <= least and greatest <= high:
-                settled.append((*market, least, greatest, removals, size))
-            else:
-                shrinking.append((*market, max(low, least), min(high, greatest)))
-        if not shrinking:
+        passes.append(materialize(remaining.groupBy(*MARKET).agg(*sums).withColumn("rounds", F.lit(len(passes)))))
+        if (shrinking := passes[-1].where(~is_settled)).isEmpty():
             break
-        remaining, removals = within(shrinking), removals + 1
+        remaining = within(shrinking)
 
+    settled = materialize(reduce(DataFrame.union, passes).where(is_settled))
     return (
-        medians_of_counts(within(settled), MARKET, "price")
-        .join(F.broadcast(few_rows(spark, settled, schema)), list(MARKET))
+        medians_of_counts(within(settled).select(counts.columns), MARKET, "price")
+        .join(settled, list(MARKET))
         .selectExpr("*", "size AS kept", "listings - size AS removed", "median AS median_price")
         .select(*MARKET, *_OUTCOME.names)
     )

@@ -21,11 +21,11 @@ _EDGES_PER_BUCKET = 100_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each `node` to its component's least node, its `root`. The roots themselves get no row.
 
-    `edges` has the columns `block`, `node` and `root`, with `root` less than `node`.
+    `edges` has the columns `node` and `root`, with `root` less than `node`. Without a column `block` all are in one.
     """
-    edges = materialize(edges)
+    edges = materialize(edges if "block" in edges.columns else edges.withColumn("block", F.lit(0)))
     buckets = edges.count() // _EDGES_PER_BUCKET + 1
-    hot = HotKeys.find(edges, ["block"], ["root", "node"])
+    hot = HotKeys.find(edges, ["block"], ["root", "node"], _EDGES_PER_BUCKET)
     if hot is None:
         return _settled_by_bucket(edges, ["block"], buckets)
     large, ordinary = hot.separate(edges)
@@ -33,20 +33,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _settled_by_bucket(ordinary, ["block"], buckets).unionByName(_join_up(pieces))
 
 
+def least_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The least node that each numbered node is connected to, for edges that one task holds.
+
+    Each tree is hooked under the least tree that it touches and flattened, until no edge joins two trees.
+    """
+    root = np.arange(n_nodes)
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def spanning_edges(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest edges that connect what the given ones do: from each node to the least that it is connected to."""
+    nodes, ends = np.unique(np.append(left, right), return_inverse=True)
+    roots = nodes[least_connected(len(nodes), *ends.reshape(2, -1))]
+    return nodes[nodes != roots], roots[nodes != roots]
+
+
 def _settled_by_bucket(edges: DataFrame, keys: list[str], buckets: int) -> DataFrame:
     bucketed = edges.select("node", "root", F.pmod(F.xxhash64(*keys), buckets).alias("bucket"))
     return bucketed.groupBy("bucket").applyInArrow(_settle, edges.select("node", "root").schema)
 
 
 def _settle(edges: pa.Table) -> pa.Table:
-    """Hook each tree under the least tree that it touches and flatten, until no edge joins two trees."""
     nodes = pa.chunked_array(edges["node"].chunks + edges["root"].chunks).unique().sort()
-    left, right = (pc.index_in(edges[end], nodes).to_numpy() for end in ("node", "root"))
-    root = np.arange(len(nodes))
-    while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = least_connected(len(nodes), *(pc.index_in(edges[end], nodes).to_numpy() for end in ("node", "root")))
     members = np.flatnonzero(root != np.arange(len(nodes)))
     return pa.table({"node": nodes.take(members), "root": nodes.take(root[members])})
 

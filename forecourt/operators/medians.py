@@ -87,7 +87,7 @@ def medians_over_time(changes: DataFrame, keys: Sequence[str], *summed: str) ->
         changes = hot.cut(changes).fillna(0, subset=[CHUNK])
         by_chunk = changes.groupBy(*keys, "step", F.col(CHUNK).alias("value")).agg(F.sum("delta").alias("delta"))
         large, ordinary = hot.separate(asked)
-        located = _values_at_places(by_chunk.where(hot.is_hot()), large, scope).withColumnRenamed("value", CHUNK)
+        located = _values_at_places(by_chunk.where(hot.may_be_hot()), large, scope).withColumnRenamed("value", CHUNK)
         asked = ordinary.withColumn(CHUNK, F.lit(0)).unionByName(located)
         scope.append(CHUNK)
     return _values_at_places(changes, asked, scope).selectExpr(*keys, "step", "size", "value AS median", *summed)

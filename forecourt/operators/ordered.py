@@ -2,7 +2,7 @@
 
 A plain window sends a whole group to one task. Here a hot group is cut into consecutive chunks and
 the window runs in each chunk. What a chunk needs to know of the others is computed from one summary
-row per chunk and broadcast back. Without hot groups the plan is a single plain window.
+row per chunk and joined back. Without hot groups the plan is a single plain window.
 """
 
 import copy
@@ -129,11 +129,10 @@ class OrderedGroups:
         if costly and hot:
             rows = materialize(rows)
         rows, chunk = (hot.cut(rows), [*keys, CHUNK]) if hot else (rows, keys)
-        self._rows = rows.withColumn(_SLOT, F.xxhash64(*chunk))
         if isinstance(rows.schema[keys[0]].dataType, StringType):
             # Links share a long prefix. With their hash in front, the sort compares numbers instead.
-            chunk = [_SLOT, *chunk]
-        self._window = Window.partitionBy(*chunk).orderBy(*order)
+            rows, chunk = rows.withColumn(_SLOT, F.xxhash64(*chunk)), [_SLOT, *chunk]
+        self._rows, self._window = rows, Window.partitionBy(*chunk).orderBy(*order)
         if distinct:
             # No row has very many copies, so they can meet in the window's own shuffle.
             is_copy = F.lag(F.struct(*order)).over(self._window).eqNullSafe(F.struct(*order))
@@ -154,8 +153,9 @@ class OrderedGroups:
         if not self._hot:
             return self._holding(rows)
         combined = {name: m.combine(F.col(name), F.col(f"_other.{name}")) for name, m in measures.items()}
-        others = F.broadcast(self._from_other_chunks(measures))
-        return self._holding(rows.join(others, [_SLOT, CHUNK], "left").withColumns(combined).drop("_other"))
+        others = self._hot.joinable(self._from_other_chunks(measures))
+        same_keys = [F.col(key).eqNullSafe(F.col("_of")[key]) for key in (*self._keys, CHUNK)]
+        return self._holding(rows.join(others, same_keys, "left").withColumns(combined).drop("_of", "_other"))
 
     def neighbours(self, value: Column, reach: int, name: str) -> DataFrame:
         """The rows with an array of `value` from `reach` rows on either side, null past the group's ends."""
@@ -169,22 +169,22 @@ class OrderedGroups:
             place, size = F.row_number().over(self._window), F.count("*").over(_whole(self._window))
             depth = F.when(F.col(CHUNK).isNotNull(), F.least(place, size - place + 1))
             rows = rows.withColumn("_depth", depth)
-            rims = rows.where(self._hot.is_hot()).where(f"_depth <= {2 * reach}")
+            rims = rows.where(self._hot.may_be_hot()).where(f"_depth <= {2 * reach}")
             rims = rims.withColumn(name, around(Window.partitionBy(*self._keys).orderBy(*self._order)))
             inner = rows.where(f"_depth IS NULL OR _depth > {reach}")
             rows = inner.unionByName(rims.where(f"_depth <= {reach}")).drop("_depth")
         return self._holding(rows).rows
 
     def _from_other_chunks(self, measures: dict[str, Measure]) -> DataFrame:
-        """One row per chunk of a hot group, so no more rows than the sample of hot keys allows."""
+        """One row per chunk of a hot group."""
         summaries = (
-            self._rows.where(self._hot.is_hot())
-            .groupBy(_SLOT, *self._keys, CHUNK)
+            self._rows.where(self._hot.may_be_hot() & F.col(CHUNK).isNotNull())
+            .groupBy(*self._keys, CHUNK)
             .agg(*(m.summary(F.struct(*self._order)).alias(name) for name, m in measures.items()))
         )
         chunks = Window.partitionBy(*self._keys).orderBy(CHUNK)
         carried = (m.from_other_chunks(F.col(name), chunks).alias(name) for name, m in measures.items())
-        return summaries.select(_SLOT, CHUNK, F.struct(*carried).alias("_other"))
+        return summaries.select(F.struct(*self._keys, CHUNK).alias("_of"), F.struct(*carried).alias("_other"))
 
     def _holding(self, rows: DataFrame) -> "OrderedGroups":
         groups = copy.copy(self)

@@ -1,7 +1,8 @@
 """Finding keys that are too large for one task, and splitting their rows.
 
 A thin sample decides only how rows are spread over tasks, as it does for Spark's own range partitioning.
-Every row is always processed, and results are the same whatever the sample holds.
+Every row is always processed, and results are the same whatever the sample holds. The sample is a fixed share of
+a large table, so the size of a chunk, and of a key that stays whole, doesn't grow with the table.
 """
 
 from collections.abc import Sequence
@@ -10,11 +11,12 @@ from functools import reduce
 from typing import Self
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.records import fields_of
 from forecourt.operators.sizing import input_bytes, is_small
+from forecourt.workspace import materialize
 
 CHUNK = "_chunk"
 
@@ -24,26 +26,36 @@ CHUNK_ROWS_SETTING = "spark.forecourt.chunkRows"
 _INPUT_BYTES_PER_CHUNK_ROW = 2_000
 _FEWEST_CHUNK_ROWS, _MOST_CHUNK_ROWS = 2_000, 100_000
 _SAMPLED_ROWS_OF_A_HOT_KEY = 8
-# Bounds all that is collected or broadcast about hot keys. Beyond it, chunks grow instead.
-_LARGEST_SAMPLE = 100_000
+# Bounds all that is collected or broadcast about hot keys. Further cuts stay in a table and are joined.
+BROADCAST_CUTS_SETTING, _BROADCAST_CUTS = "spark.forecourt.broadcastCuts", 100_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The oversized keys of a table, each with the values of the `order` columns at which to cut it.
 
-    `has_hot_copies` tells that the copies of a single row are too many for a task, which no cut can mend.
+    `cuts` is broadcast. If there are too many for that, it holds every `stride`-th, and `finer_cuts` holds them all
+    in pieces of that many. `hashes` is None if even the keys are too many to list. `has_hot_copies` tells that the
+    copies of a single row are too many for a task, which no cut can mend.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: DataFrame
-    hashes: Sequence[int]
-    most_chunks: int
+    hashes: Sequence[int] | None
     has_hot_copies: bool
+    cuts: DataFrame
+    most_cuts: int
+    finer_cuts: DataFrame | None = None
+    stride: int = 1
 
     @classmethod
-    def find(cls, rows: DataFrame | list[DataFrame], keys: Sequence[str], order: Sequence[str] = ()) -> Self | None:
+    def find(
+        cls,
+        rows: DataFrame | list[DataFrame],
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        fewest_chunk_rows: int = _FEWEST_CHUNK_ROWS,
+    ) -> Self | None:
         """Look for hot keys in one pass over the key and order columns. None if there are none.
 
         A union is best given as a list of its parts, since Spark would compute all its rows before sampling.
@@ -51,57 +63,103 @@ class HotKeys:
         parts = rows if isinstance(rows, list) else [rows]
         if all(map(is_small, parts)):
             return None
-        spark = parts[0].sparkSession
-        by_size = min(sum(map(input_bytes, parts)) // _INPUT_BYTES_PER_CHUNK_ROW, _MOST_CHUNK_ROWS)
-        chunk_rows = int(spark.conf.get(CHUNK_ROWS_SETTING, str(max(by_size, _FEWEST_CHUNK_ROWS))))
-        cuts = [F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts")] if order else []
-        hot = (
-            reduce(DataFrame.union, (part.select(*keys, *order).sample(1 / chunk_rows, seed=1) for part in parts))
-            .orderBy(F.rand(seed=1_000_003))
-            .limit(_LARGEST_SAMPLE)
-            .groupBy(F.xxhash64(*keys).alias("_key"), *order)
-            .agg(F.count("*").alias("_copies"))
-            .groupBy("_key")
-            .agg(F.sum("_copies").cast("int").alias("_chunks"), F.max("_copies").alias("_copies"), *cuts)
-            .where(F.col("_chunks") >= _SAMPLED_ROWS_OF_A_HOT_KEY)
-        )
-        # Collected once, so that every stage and every retry splits rows the same way.
-        found = hot.toArrow()
+        points, most = _sampled_points(parts, keys, order, fewest_chunk_rows), _most_broadcast(parts[0])
+        # Collected or stored once, so that every stage and every retry splits rows the same way.
+        found = points.limit(most + 1).toArrow()
         if not found.num_rows:
             return None
+        if found.num_rows > most:
+            return cls._stored(points, keys, order, most)
+        hashes, counts = found["_key"].value_counts().flatten()
+        has_hot_copies = pc.max(found["_copies"]).as_py() >= _SAMPLED_ROWS_OF_A_HOT_KEY
+        cuts = _listed(points.sparkSession.createDataFrame(found, points.schema).coalesce(1), order, "_key")
+        return cls(keys, order, hashes.to_pylist(), has_hot_copies, cuts, pc.max(counts).as_py())
+
+    @classmethod
+    def _stored(cls, points: DataFrame, keys: Sequence[str], order: Sequence[str], most: int) -> Self:
+        rank = F.row_number().over(Window.partitionBy("_key").orderBy("_key", *order))
+        points = materialize(points.withColumn("_rank", rank))
+        n_cuts, longest, copies = points.agg(F.count("*"), F.max("_rank"), F.max("_copies")).first()
+        stride, most_keys = -(-n_cuts // most), most // _SAMPLED_ROWS_OF_A_HOT_KEY
+        hashes = points.where("_rank = 1").limit(most_keys + 1).select("_key").toArrow()["_key"].to_pylist()
         return cls(
             keys,
             order,
-            cuts=spark.createDataFrame(found.drop_columns(["_chunks", "_copies"])),
-            hashes=found["_key"].to_pylist(),
-            most_chunks=pc.max(found["_chunks"]).as_py(),
-            has_hot_copies=pc.max(found["_copies"]).as_py() >= _SAMPLED_ROWS_OF_A_HOT_KEY,
+            hashes=hashes if len(hashes) <= most_keys else None,
+            has_hot_copies=copies >= _SAMPLED_ROWS_OF_A_HOT_KEY,
+            cuts=_listed(points.where(F.col("_rank") % stride == 0), order, "_key"),
+            most_cuts=longest // stride,
+            finer_cuts=materialize(_listed(points, order, "_key", F.expr(f"int((_rank - 1) DIV {stride}) AS _piece"))),
+            stride=stride,
         )
 
-    def is_hot(self) -> Column:
-        """True for the rows of hot keys. As a filter, Spark moves it down to where the keys are read."""
-        hashes = ", ".join(f"{key_hash}L" for key_hash in self.hashes)
-        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({hashes})")
+    def may_be_hot(self) -> Column:
+        """True at least for the rows of hot keys. As a filter, Spark moves it down to where the keys are read."""
+        return F.lit(True) if self.hashes is None else _is_among(self.keys, self.hashes)
 
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of hot keys, and the others."""
-        return rows.where(self.is_hot()), rows.where(~self.is_hot())
+        if self.hashes is not None:
+            return rows.where(self.may_be_hot()), rows.where(~self.may_be_hot())
+        marked, hot = rows.withColumn("_key", F.expr(_key_hash(self.keys))), self.finer_cuts.select("_key")
+        return marked.join(hot, "_key", "left_semi").drop("_key"), marked.join(hot, "_key", "left_anti").drop("_key")
+
+    def joinable(self, per_chunk: DataFrame) -> DataFrame:
+        """A table of one row per chunk, marked for broadcast if the chunks are few."""
+        return F.broadcast(per_chunk) if self.finer_cuts is None else per_chunk
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        """Add CHUNK, which rises with the order columns within a hot key and is null for other keys.
+        """Add CHUNK, which rises with the order columns within a hot key and is null for other keys."""
+        marked = rows.withColumn("_key", F.expr(_key_hash(self.keys))).join(F.broadcast(self.cuts), "_key", "left")
+        placed, chunk = self._searched(marked, self.most_cuts), F.col("_passed")
+        if self.finer_cuts is not None:
+            pieces = placed.select(*rows.columns, "_key", fields_of(F.expr("struct(coalesce(_passed, 0) AS _piece)")))
+            placed = self._searched(pieces.join(self.finer_cuts, ["_key", "_piece"], "left"), self.stride)
+            chunk += F.col("_piece") * self.stride
+        return placed.select(*rows.columns, fields_of(F.struct(chunk.alias(CHUNK))))
+
+    def _searched(self, rows: DataFrame, most_cuts: int) -> DataFrame:
+        """Add how many of its `_cuts` each row has `_passed`.
 
         This is a binary search with one projection per step. Projections run in the join's generated code,
         whereas a lambda would not, and each row would then be handed its own copy of all the cuts.
         """
         is_hot, passed = F.col("_cuts").isNotNull(), F.col("_passed")
-        start = {"_passed": F.when(is_hot, 0), "_place": F.when(is_hot, F.struct(*self.order))}
-        marked = rows.withColumn("_key", F.xxhash64(*self.keys)).join(F.broadcast(self.cuts), "_key", "left")
-        searching = marked.withColumns(start)
-        for bit in reversed(range(self.most_chunks.bit_length())):
+        searching = rows.withColumns({"_passed": F.when(is_hot, 0), "_place": F.when(is_hot, F.struct(*self.order))})
+        for bit in reversed(range(most_cuts.bit_length())):
             further = passed + (1 << bit)
             is_past = F.try_element_at("_cuts", further) <= F.col("_place")
             searching = searching.withColumn("_passed", F.when(is_past, further).otherwise(passed))
-        return searching.select(*rows.columns, fields_of(F.struct(passed.alias(CHUNK))))
+        return searching
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    """Spark's hash skips nulls, so on its own it would take (x, null) for (null, x)."""
+    return f"xxhash64({', '.join(f'{key}, isnull({key})' for key in keys)})"
+
+
+def _is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    return F.expr(f"{_key_hash(keys)} IN ({', '.join(f'{key_hash}L' for key_hash in hashes)})")
+
+
+def _most_broadcast(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_CUTS_SETTING, str(_BROADCAST_CUTS)))
+
+
+def _sampled_points(
+    parts: list[DataFrame], keys: Sequence[str], order: Sequence[str] = (), fewest_chunk_rows: int = _FEWEST_CHUNK_ROWS
+) -> DataFrame:
+    """The distinct sampled values of `order` in each hot `_key`, with how many `_copies` were sampled."""
+    by_size = min(sum(map(input_bytes, parts)) // _INPUT_BYTES_PER_CHUNK_ROW, _MOST_CHUNK_ROWS)
+    chunk_rows = int(parts[0].sparkSession.conf.get(CHUNK_ROWS_SETTING, str(max(by_size, fewest_chunk_rows))))
+    sample = reduce(DataFrame.union, (part.select(*keys, *order).sample(1 / chunk_rows, seed=1) for part in parts))
+    points = sample.groupBy(F.expr(_key_hash(keys)).alias("_key"), *order).agg(F.count("*").alias("_copies"))
+    sampled = F.sum("_copies").over(Window.partitionBy("_key")) if order else F.col("_copies")
+    return points.withColumn("_is_hot", sampled >= _SAMPLED_ROWS_OF_A_HOT_KEY).where("_is_hot").drop("_is_hot")
+
+
+def _listed(points: DataFrame, order: Sequence[str], *by: str | Column) -> DataFrame:
+    return points.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*order or ["_copies"]))).alias("_cuts"))
 
 
 def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -116,17 +174,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join `rows` to a `table` of one row per key, however unevenly `rows` are spread over the keys.
 
     `how` is "left", "inner", "left_semi" or "left_anti". If either side is small, the other is not shuffled.
-    Otherwise the rows of hot keys stay where they are, and only their few rows of `table` are broadcast.
+    Otherwise the rows of the hottest keys stay where they are, and only their few rows of `table` are broadcast.
+    Any other key holds a tiny share of the rows, which stream through the join.
     """
     if is_small(rows):
         return rows.join(narrowed(table, rows, keys), list(keys), how)
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    hot = HotKeys.find(rows, keys)
-    if hot is None:
+    hottest = _sampled_points([rows], keys).orderBy(F.desc("_copies"))
+    hashes = hottest.limit(_most_broadcast(rows) // _SAMPLED_ROWS_OF_A_HOT_KEY).toArrow()["_key"].to_pylist()
+    if not hashes:
         return rows.join(table, list(keys), how)
     # Hot keys are known by their hash, which depends on their type.
     table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-    large, ordinary = hot.separate(rows)
-    in_place = large.join(F.broadcast(table.where(hot.is_hot())), list(keys), how)
-    return ordinary.join(table, list(keys), how).union(in_place)
+    is_hot = _is_among(keys, hashes)
+    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), list(keys), how)
+    return rows.where(~is_hot).join(table, list(keys), how).union(in_place)
