@@ -20,12 +20,18 @@ from forecourt.schemas import MARKET
 from forecourt.sources.literals import few_rows
 from forecourt.workspace import materialize
 
-# Up to this many provinces the equations fit in a small dense matrix. More are solved by iteration.
-MOST_DENSE_LOCATIONS = 500
+# Up to this many provinces the equations fit in a dense matrix of 32 MB. More are solved by iteration.
+MOST_DENSE_LOCATIONS = 2_000
+_MARKETS_AT_ONCE = 2_000
 _TOLERANCE = 1e-12
+MOST_STEPS = 500
 
 
-def location_levels(cars: DataFrame, most_dense: int = MOST_DENSE_LOCATIONS) -> DataFrame:
+class NoConvergenceError(ArithmeticError):
+    """The iteration broke down, or used up its steps without reaching the tolerance."""
+
+
+def location_levels(cars: DataFrame, most_dense: int = MOST_DENSE_LOCATIONS, most_steps: int = MOST_STEPS) -> DataFrame:
     """The `listings` and `price_level` of each province. The levels multiply to 1."""
     cells = materialize(
         cars.groupBy(F.struct(*MARKET).alias("market"), "location").agg(
@@ -35,7 +41,7 @@ def location_levels(cars: DataFrame, most_dense: int = MOST_DENSE_LOCATIONS) ->
     locations = cells.groupBy("location").agg(F.sum("cars").alias("listings"))
     known = locations.take(most_dense + 1)
     if len(known) > most_dense:
-        return _solve_by_iteration(cells, locations)
+        return _solve_by_iteration(cells, locations, most_steps)
     effects = _solve_densely(cells, [row.location for row in known])
     levels = ((*row, np.exp(effect)) for row, effect in zip(known, effects))
     return few_rows(cars.sparkSession, levels, "location string, listings bigint, price_level double")
@@ -47,7 +53,7 @@ def _solve_densely(cells: DataFrame, names: list[str]) -> np.ndarray:
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         equations = np.zeros((size, size + 1))
-        for batch in batches:
+        for batch in (b.slice(at, _MARKETS_AT_ONCE) for b in batches for at in range(0, len(b), _MARKETS_AT_ONCE)):
             market = np.repeat(np.arange(batch.num_rows), batch["cells"].value_lengths().to_numpy())
             index, counts, sums = (field.to_numpy() for field in batch["cells"].flatten().flatten())
             cars = np.zeros((batch.num_rows, size))
@@ -84,30 +90,31 @@ def _beyond_market_means(cells: DataFrame, total: str) -> DataFrame:
     return compared.groupBy("location").agg(F.expr(f"sum({total} - cars * mean) AS excess"))
 
 
-def _solve_by_iteration(cells: DataFrame, locations: DataFrame) -> DataFrame:
-    """Preconditioned conjugate gradients, with every vector a column of one table of provinces."""
-
-    def total(rows: DataFrame, term: str) -> float:
-        return rows.selectExpr(f"sum({term})").first()[0]
+def _solve_by_iteration(cells: DataFrame, locations: DataFrame, most_steps: int) -> DataFrame:
+    """Preconditioned conjugate gradients, with every vector a column of one table of provinces.
 
-    scaled = "residual / (listings + 1)"
+    A step is one write and one aggregate. The next error is a quadratic in the stride, so it needs no pass of its own.
+    """
+    scaled, image = "residual / (listings + 1)", "(direction + excess)"
+    terms = f"residual * {scaled}", f"direction * {image}", f"{image} * {scaled}", f"{image} * {image} / (listings + 1)"
     start = locations.join(_beyond_market_means(cells, "log_prices"), "location")
     state = materialize(
         start.withColumnRenamed("excess", "residual").selectExpr("*", "0D AS effect", f"{scaled} AS direction")
     )
-    error = total(state, f"residual * {scaled}")
-    enough = max(error, 1) * _TOLERANCE**2
-    while error > enough:
+    enough = None
+    for _ in range(most_steps):
         pushed = lookup(cells, state, ["location"], "inner").withColumn("push", F.expr("cars * direction"))
         state = materialize(state.join(_beyond_market_means(pushed, "push"), "location"))
-        stride = error / total(state, "direction * (direction + excess)")
-        state = state.withColumns(
-            {
-                "effect": F.col("effect") + stride * F.col("direction"),
-                "residual": F.col("residual") - stride * F.expr("direction + excess"),
-            }
-        ).drop("excess")
-        last_error, error = error, total(state, f"residual * {scaled}")
-        state = state.withColumn("direction", F.expr(scaled) + error / last_error * F.col("direction"))
-    shift = state.agg(F.avg("effect")).scalar()
-    return state.select("location", "listings", F.exp(F.col("effect") - shift).alias("price_level"))
+        error, curvature, linear, quadratic = state.selectExpr(*(f"sum({term})" for term in terms)).first()
+        enough = enough or max(error, 1) * _TOLERANCE**2
+        if error <= enough:
+            shift = state.agg(F.avg("effect")).scalar()
+            return state.select("location", "listings", F.exp(F.col("effect") - shift).alias("price_level"))
+        if not curvature > 0:
+            break
+        stride = error / curvature
+        carried = max(0.0, error - 2 * stride * linear + stride**2 * quadratic) / error
+        moved = {"effect": F.col("effect") + stride * F.col("direction")}
+        state = state.withColumns(moved | {"residual": F.col("residual") - stride * F.expr(image)}).drop("excess")
+        state = state.withColumn("direction", F.expr(scaled) + carried * F.col("direction"))
+    raise NoConvergenceError(f"The price levels did not settle within {most_steps} steps.")

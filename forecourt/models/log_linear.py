@@ -1,5 +1,6 @@
 """A regression in which every trait of a car multiplies the prediction by a factor of its own."""
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -9,22 +10,26 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.workspace import materialize
+from forecourt.operators.skew import lookup
+from forecourt.workspace import materialize, staged
 
-# The size of the model. Few enough factors are fitted in a single pass. A name that is too rare to get
-# one is treated like an unseen name: its cars are judged by their other traits.
-_MOST_FACTORS = 2_000
+# The factors of this many of the commonest values are solved for together, in a single pass.
+_JOINT_FACTORS = 2_000
 # Every factor is pulled towards 1 as if by this many neutral examples, which tames rare names.
 _PRIOR_EXAMPLES = 1.0
 
 
 @dataclass(frozen=True)
 class LogLinearModel:
-    """A fitted model. Each value of each of the `traits` is a category."""
+    """A fitted model. Each value of each of the `traits` is a category, and has a factor however many there are.
+
+    The `pipeline` holds those of the commonest values. If there are more, `corrections` has a table for each trait.
+    """
 
     traits: Mapping[str, Column]
     pipeline: PipelineModel | None
     default: float
+    corrections: Mapping[str, DataFrame]
 
     @classmethod
     def fit(cls, rows: DataFrame, traits: Mapping[str, Column], target: str, default: float) -> "LogLinearModel":
@@ -39,8 +44,8 @@ class LogLinearModel:
         )
         total = examples.agg(F.sum("weight")).first()[0]
         if not total:
-            return cls(traits, None, default)
-        encoder = CountVectorizer(inputCol="_terms", outputCol="_features", vocabSize=_MOST_FACTORS)
+            return cls(traits, None, default, {})
+        encoder = CountVectorizer(inputCol="_terms", outputCol="_features", vocabSize=_JOINT_FACTORS)
         regression = LinearRegression(
             featuresCol="_features",
             predictionCol="_logarithm",
@@ -50,15 +55,49 @@ class LogLinearModel:
             solver="normal",
         )
         described = examples.withColumn("_terms", _terms({name: F.col(name) for name in traits}))
-        return cls(traits, Pipeline(stages=[encoder, regression]).fit(described), default)
+        pipeline = Pipeline(stages=[encoder, regression]).fit(described)
+        if pipeline.stages[1].numFeatures < _JOINT_FACTORS:
+            return cls(traits, pipeline, default, {})
+        solved = Counter(term.partition("=")[0] for term in pipeline.stages[0].vocabulary)
+        terms = (_term(name, F.col(name)).alias(name) for name in traits)
+        residuals = pipeline.transform(described).select(*terms, "weight", F.expr("label - _logarithm AS residual"))
+        return cls(traits, pipeline, default, _backfit(materialize(residuals), list(traits), solved))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the prediction as the column `name`, without a shuffle."""
+        """Add the prediction as the column `name`. A value that was never seen has the factor 1."""
         if self.pipeline is None:
             return rows.withColumn(name, F.lit(float(self.default)))
         predicted = self.pipeline.transform(rows.withColumn("_terms", _terms(self.traits)))
+        predicted = predicted.select(*rows.columns, "_logarithm")
+        for trait, shifts in self.corrections.items():
+            described = staged(predicted).withColumn("_term", _term(trait, self.traits[trait]))
+            corrected = F.expr("_logarithm + coalesce(_shift, 0) AS _logarithm")
+            predicted = lookup(described, shifts, ["_term"]).select(*rows.columns, corrected)
         return predicted.select(*rows.columns, F.exp("_logarithm").alias(name))
 
 
+def _backfit(residuals: DataFrame, traits: list[str], solved: Counter) -> dict[str, DataFrame]:
+    """Trait by trait, move the shrunken mean residual of each `_term` into its `_shift`.
+
+    The traits that have terms left to fit go first, and again once the others have adjusted to them.
+    """
+    sizes = residuals.agg(*map(F.count_distinct, traits)).first()
+    unfinished = [trait for trait, size in zip(traits, sizes) if size > solved[trait]]
+    mean = F.expr(f"sum(weight * residual) / (sum(weight) + {_PRIOR_EXAMPLES}) AS _shift")
+    corrections = {}
+    for trait in [*unfinished, *(trait for trait in traits if trait not in unfinished), *unfinished]:
+        residuals = staged(residuals).withColumn("_term", F.col(trait))
+        shifts = materialize(residuals.groupBy("_term").agg(mean))
+        residuals = lookup(residuals, shifts, ["_term"]).selectExpr(*traits, "weight", "residual - _shift AS residual")
+        if trait in corrections:
+            shifts = materialize(shifts.union(corrections[trait]).groupBy("_term").agg(F.sum("_shift").alias("_shift")))
+        corrections[trait] = shifts
+    return corrections
+
+
+def _term(name: str, trait: Column) -> Column:
+    return F.concat_ws("=", F.lit(name), trait.cast("string"))
+
+
 def _terms(traits: Mapping[str, Column]) -> Column:
-    return F.array(*(F.concat_ws("=", F.lit(name), trait.cast("string")) for name, trait in traits.items()))
+    return F.array(*(_term(name, trait) for name, trait in traits.items()))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import days
 from forecourt.models.valuation import fit_prices, newly_listed
 from forecourt.operators.skew import lookup
-from forecourt.workspace import materialize
+from forecourt.workspace import materialize, staged
 
 HORIZON_DAYS = 14
 HELD_BACK_DAYS = 28
@@ -28,6 +28,7 @@ def cut_forecast(listings: DataFrame, cars: DataFrame, split: Column) -> DataFra
 
     It is learned from the new cars whose horizon had passed by `split`, so nothing later leaks in.
     """
+    listings = staged(listings.drop("title"))
     valued = fit_prices(cars).predict(newly_listed(listings, cars), "fair_price")
     markup = F.log(F.col("price") / F.col("fair_price"))
     debuts = materialize(

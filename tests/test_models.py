@@ -6,6 +6,7 @@ from statistics import median, median_low
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.cleaning.listings import valid_listings
 from forecourt.models import location_levels, segments, titles, valuation
@@ -177,3 +178,33 @@ def test_location_levels_by_iteration_equal_those_of_a_direct_solution(spark, tm
     rows = [car(n, location="ABCAB"[n % 5], year=2015 + n % 4, price=(300 + n * n % 97) * 10**6) for n in range(40)]
     levels = location_levels.location_levels(frame(spark, "silver_cars", rows), most_dense=1)
     assert_same(levels, brute_force.location_price_levels(write_tables(tmp_path, silver_cars=rows)))
+
+
+def test_an_iteration_that_does_not_settle_raises(spark):
+    rows = [car(n, location="ABCAB"[n % 5], year=2015 + n % 4, price=(300 + n * n % 97) * 10**6) for n in range(40)]
+    with pytest.raises(location_levels.NoConvergenceError):
+        location_levels.location_levels(frame(spark, "silver_cars", rows), most_dense=1, most_steps=1)
+
+
+def test_hundreds_of_locations_need_no_iteration(spark):
+    rows = [car(n, location=f"L{n % 674}", price=(400 + n % 674) * 10**6) for n in range(2 * 674)]
+    levels = dict(tuples(location_levels.location_levels(frame(spark, "silver_cars", rows), most_steps=0).drop("listings")))
+    # Two listings against a penalty of one leave two thirds of each effect.
+    assert levels["L400"] / levels["L0"] == pytest.approx(2 ** (2 / 3))
+
+
+def test_each_of_thousands_of_models_gets_its_own_price_factor(spark):
+    cars = spark.range(66_000).selectExpr(
+        "id",
+        "string(id % 6000 % 40) AS brand",
+        "string(id % 6000) AS model",
+        "2012 + pmod(hash(id), 14) AS year",
+        "(2027 - year) * 12000 AS km_driven",
+        "bigint(4e8 * exp(pmod(hash(model), 200) / 100 - 0.08 * (2026 - year) + pmod(hash(id, 1), 100) / 1e3)) AS price",
+        *(f"'same' AS {column}" for column in ("location", "transmission", "fuel_type")),
+    )
+    stored, new = cars.where("id < 60000"), cars.where("id >= 60000")
+    medians = dict(tuples(stored.groupBy("model").agg(F.percentile_approx("price", 0.5))))
+    valued = tuples(valuation.fit_prices(stored).predict(new, "fair"), "model", "price", "fair")
+    naive_error = median(abs(medians[model] / price - 1) for model, price, _ in valued)
+    assert median(abs(fair / price - 1) for _, price, fair in valued) <= 0.3 * naive_error
