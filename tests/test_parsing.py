@@ -1,5 +1,6 @@
 """Reading numbers, names and markup out of scraped text. The broken inputs are made up for the tests."""
 
+import time
 import unicodedata
 
 import pytest
@@ -85,3 +86,12 @@ PIECES += ["<br>", "<i/>", "<!-- </span> -->", "<script></span></script>", "&lt;
 def test_elements_are_those_that_a_full_parser_finds(page):
     found = [element.text() for element in ElementFinder(AD_SELECTORS).find(page)]
     assert found == [node.text().strip() for node in tree(page).select(*AD_SELECTORS["price"])]
+
+
+def test_stray_end_tags_after_many_open_ones_cost_no_more_than_matching_ones():
+    def seconds(end_tag: str) -> float:
+        start = time.thread_time()
+        ElementFinder(AD_SELECTORS).find("<b>" * 30_000 + end_tag * 30_000)
+        return time.thread_time() - start
+
+    assert seconds("</i>") < 10 * seconds("</b>")
