@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.cleaning.listings import RULES, fails, is_valid, typed_listings, valid_listings
 from forecourt.functions.records import fingerprint
 from forecourt.operators.counts import count_without_copies
+from forecourt.operators.picks import without_copies
 from forecourt.schemas import CAR_COLUMNS
 from forecourt.sources.csv_batches import SMALLEST_BATCH_BYTES, records_of
 
@@ -17,7 +18,7 @@ def _failed_rules() -> Column:
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The distinct raw rows that break a rule, unchanged, with all their `failed_rules`."""
     typed = typed_listings(raw.withColumn("as_crawled", F.struct(*raw.columns)))
-    return typed.where(~is_valid()).select("as_crawled.*", _failed_rules()).distinct()
+    return without_copies(typed.where(~is_valid()).select("as_crawled.*", _failed_rules()), ["row_id"])
 
 
 def reject_report(raw: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.schemas import CAR, CRAWL_STATE, DATE, RAW_LISTING, TEXT, extended, schema_of
+from forecourt.schemas import CAR, CRAWL_STATE, DATE, LONG, MARKET, RAW_LISTING, TEXT, WIDE_CAR, extended, schema_of
 from forecourt.sources.commits import CommitFolder
 from forecourt.sources.tables import KeyedTable, LogTable
 
@@ -10,6 +10,15 @@ from forecourt.sources.tables import KeyedTable, LogTable
 _PROVENANCE = {"run": TEXT, "change_type": TEXT}
 _SAVED_PRICE = extended(CRAWL_STATE, **_PROVENANCE)
 _INGESTED = extended(RAW_LISTING, **_PROVENANCE, old_price_raw=TEXT)
+# A scan with as many pages as had landed, and a batch with a hash of the row ids that had.
+_SCAN = schema_of(scan_id=LONG, day=DATE, pages=LONG)
+_BATCH = schema_of(batch_date=DATE, rows_hash=LONG)
+_BASELINE = schema_of(**{name: CAR[name].dataType for name in MARKET}, median_price=LONG, total_cars_in_market=LONG)
+_REFRESH = extended(_BASELINE, batch_date=DATE, changed_listings=LONG)
+
+
+class NoCleanTableError(RuntimeError):
+    """The lake lacks the clean table that a job works from, perhaps because its path was mistyped."""
 
 
 class Lake:
@@ -25,9 +34,19 @@ class Lake:
         self.ingest_log = LogTable(spark, f"{self.root}/ingest_log", _INGESTED)
         self.landing = CommitFolder(spark, f"{self.root}/landing")
         self.state = KeyedTable(spark, f"{self.root}/crawl_state", _SAVED_PRICE, ["link"], state)
-        self.cars = KeyedTable(spark, f"{self.root}/cars", CAR, ["link"], cars)
+        widened = KeyedTable(spark, f"{self.root}/cars", WIDE_CAR, ["link"])
+        self.cars = widened if widened.is_readable() else KeyedTable(spark, widened.path, CAR, ["link"], cars)
+        self.ingested_scans = LogTable(spark, f"{self.root}/ingested_scans", _SCAN)
         self.consumed_files = LogTable(spark, f"{self.root}/consumed_files", schema_of(file_id=TEXT))
-        self.merged_batches = LogTable(spark, f"{self.root}/merged_batches", schema_of(batch_date=DATE))
+        self.merged_batches = LogTable(spark, f"{self.root}/merged_batches", _BATCH)
+        self.refreshed_batches = LogTable(spark, f"{self.root}/refreshed_batches", _BATCH)
+        self.baseline = KeyedTable(spark, f"{self.root}/market_baseline", _BASELINE, MARKET)
+        self.refreshes = KeyedTable(spark, f"{self.root}/baseline_refreshes", _REFRESH, ["batch_date", *MARKET])
+
+    def require_cars(self) -> None:
+        """Raise NoCleanTableError unless there is a clean table."""
+        if not self.cars.is_readable():
+            raise NoCleanTableError(f"There is no clean table in {self.root}; nothing was changed.")
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as the new version of the table `name`, and return them as stored."""
@@ -41,10 +60,13 @@ class Lake:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table, by the name of its folder."""
-        path = f"{self.root}/{name}"
-        for table in (self.ingest_log, self.state, self.cars, self.consumed_files, self.merged_batches):
-            if table.path == path:
+        for table in vars(self).values():
+            if isinstance(table, LogTable | KeyedTable) and table.path == f"{self.root}/{name}":
                 return table.read()
-        if not (versions := CommitFolder(self.spark, path).commits()):
+        return self.spark.read.parquet(self.newest_folder(name))
+
+    def newest_folder(self, name: str) -> str:
+        """Where the current version lies of a table that is always replaced as a whole."""
+        if not (versions := CommitFolder(self.spark, f"{self.root}/{name}").commits()):
             raise FileNotFoundError(f"There is no table {name} in {self.root}.")
-        return self.spark.read.parquet(versions[-1].path)
+        return versions[-1].path

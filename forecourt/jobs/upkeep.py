@@ -14,11 +14,20 @@ from forecourt.history.merges import market_refreshes
 from forecourt.history.sightings import with_availability
 from forecourt.jobs import cli
 from forecourt.jobs.lake import Lake
+from forecourt.jobs.silver import batch_hashes, of_batches
+from forecourt.marts.markets import baseline, market_prices
 from forecourt.operators.merge import take_offered
 from forecourt.operators.picks import last_per_key, without_copies
+from forecourt.operators.skew import lookup
 from forecourt.schemas import MARKET
 from forecourt.sources.csv_batches import read_daily_batches, write_daily_batches
 from forecourt.sources.inputs import Inputs
+from forecourt.sources.literals import few_rows
+from forecourt.workspace import materialize
+
+
+class StaleBaselineError(RuntimeError):
+    """The clean table holds a batch whose effect on the market medians can no longer be worked out."""
 
 
 def quarantine_fetches(lake: Lake, detail_pages: DataFrame) -> DataFrame:
@@ -51,15 +60,34 @@ def record_availability(lake: Lake, cars: DataFrame, ads: DataFrame) -> DataFram
 
 
 def refresh_baseline(lake: Lake, cars: DataFrame, raw: DataFrame) -> DataFrame:
-    """Store the market medians that each batch changes in `baseline_refreshes`, and return them.
+    """Store the market medians that each unmerged batch changes in `baseline_refreshes`, and return that table.
 
-    `cars` is the table before the batches are merged. Each market's latest values go to `market_baseline`,
-    which so equals the baseline of the merged table.
+    `cars` is the table before those batches, so this goes ahead of their merge; StaleBaselineError is raised if
+    some batch was merged without it. In `market_baseline` only the touched markets are written anew, and it so
+    equals the baseline of the merged table.
     """
-    history = lake.save("baseline_refreshes", market_refreshes(valid_listings(raw), cars))
-    latest = last_per_key(history, MARKET, ["batch_date"])
-    lake.save("market_baseline", latest.select(*MARKET, "median_price", "total_cars_in_market"))
-    return history.where("batch_date IS NOT NULL")
+    merged, refreshed = (set(map(tuple, log.read().collect())) for log in (lake.merged_batches, lake.refreshed_batches))
+    if missed := merged - refreshed:
+        raise StaleBaselineError(f"The batch of {min(missed)[0]} is merged already. Rebuild the baseline instead.")
+    if due := batch_hashes(raw).items() - merged:
+        history = materialize(market_refreshes(valid_listings(of_batches(raw, dict(due))), cars))
+        latest = last_per_key(history, MARKET, ["batch_date"]).select(lake.baseline.schema.names)
+        if not lake.baseline.exists():
+            untouched = lookup(cars, history.select(*MARKET).distinct(), MARKET, "left_anti")
+            latest = latest.unionByName(baseline(market_prices(untouched)))
+        lake.baseline.upsert(latest)
+        lake.refreshes.upsert(history)
+        lake.refreshed_batches.append(few_rows(lake.spark, due - refreshed, lake.refreshed_batches.schema))
+    measures = "total_cars_in_market", "median_price", "changed_listings"
+    return lake.refreshes.read().select("batch_date", *MARKET, *measures)
+
+
+def rebuild_baseline(lake: Lake) -> DataFrame:
+    """Compute `market_baseline` anew from the clean table, after merges that no refresh went ahead of."""
+    lake.require_cars()
+    lake.baseline.replace(baseline(market_prices(lake.cars.read())))
+    lake.refreshed_batches.replace(lake.merged_batches.read())
+    return lake.baseline.read()
 
 
 def export_batches(lake: Lake, raw: DataFrame) -> DataFrame:
@@ -72,7 +100,7 @@ def export_batches(lake: Lake, raw: DataFrame) -> DataFrame:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one of the jobs from the command line."""
     parser = cli.parser_with("Maintain one of the side tables of a lake.", "--lake", "--inputs", "--run")
-    parser.add_argument("job", choices=("fetches", "rejects", "state", "availability", "baseline", "csv"))
+    parser.add_argument("job", choices=("fetches", "rejects", "state", "availability", "baseline", "rebuild", "csv"))
     options = parser.parse_args(arguments)
     spark = cli.start_session(options.job)
     lake, inputs = Lake(spark, options.lake), Inputs(spark, options.inputs)
@@ -87,6 +115,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             record_availability(lake, lake.cars.read(), inputs.read("scanned_ads"))
         case "baseline":
             refresh_baseline(lake, lake.cars.read(), inputs.read("bronze_listings"))
+        case "rebuild":
+            rebuild_baseline(lake)
         case "csv":
             export_batches(lake, inputs.read("bronze_listings"))
 

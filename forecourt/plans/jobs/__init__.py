@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.crawl.state import load_state
-from forecourt.jobs import daily, gold, ingest, silver, upkeep
+from forecourt.jobs import backfill, daily, gold, handover, ingest, silver, upkeep
 from forecourt.jobs.lake import Lake
 from forecourt.sources.database import Database
 from forecourt.sources.inputs import Inputs
@@ -27,6 +27,12 @@ def _pages(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     return inputs.read("listing_pages"), inputs.read("detail_pages")
 
 
+def links_to_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """List the links whose detail pages a fetcher has to get; returns the list."""
+    inputs = Inputs(spark, folder)
+    return handover.list_links(_new_lake(inputs, with_state=True), inputs.read("listing_pages"))
+
+
 def ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all landed pages; returns the CSV batch of new and repriced listings."""
     inputs = Inputs(spark, folder)
@@ -63,6 +69,12 @@ def silver_merge_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return lake.cars.read()
 
 
+def silver_attribute_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Widen the clean table by origin, condition, body type and seats from the raw history; returns the table."""
+    inputs = Inputs(spark, folder)
+    return backfill.backfill(_new_lake(inputs, with_cars=True), inputs.read("bronze_listings"))
+
+
 def gold_job(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the three marts in the session's database, or an embedded one; returns each table's outcome."""
     exports = gold.publish(Inputs(spark, folder).read("silver_cars"), _database(spark))
@@ -89,6 +101,14 @@ def state_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return upkeep.catch_up_state(_new_lake(inputs, with_state=True), inputs.read("bronze_listings"), _RUN)
 
 
+def state_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the updated crawl state in the crawler's CSV format; returns it as read back."""
+    inputs = Inputs(spark, folder)
+    lake = _new_lake(inputs, with_state=True)
+    upkeep.catch_up_state(lake, inputs.read("bronze_listings"), _RUN)
+    return handover.export_state(lake)
+
+
 def detail_fetch_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Set the unusable detail fetches aside; returns them with their reasons and whether a retry succeeded."""
     inputs = Inputs(spark, folder)

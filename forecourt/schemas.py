@@ -53,6 +53,9 @@ CAR = schema_of(
 CAR_COLUMNS = tuple(CAR.names)
 # What a merge leaves as it was first stored.
 ATTRIBUTES = tuple(column for column in CAR_COLUMNS if column not in ("link", "price"))
+# What is crawled but dropped in cleaning, until a backfill widens the clean table by it.
+BACKFILLED = {"origin": TEXT, "car_condition": TEXT, "body_type": TEXT, "seats": INT}
+WIDE_CAR = extended(CAR, **BACKFILLED)
 
 CRAWL_STATE = schema_of(link=TEXT, price_raw=TEXT)
 

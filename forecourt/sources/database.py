@@ -1,6 +1,8 @@
 """The relational database that serves the marts, reached over JDBC."""
 
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
@@ -43,18 +45,23 @@ class Database:
     def replace(self, table: str, rows: DataFrame) -> int:
         """Replace or create `table` and return the number of rows it then holds.
 
-        `rows` are computed in full first, so a failed computation leaves the old table. A task that is lost
-        just after its commit inserts its rows again when it is retried. Counting the stored rows catches
-        that, and the table is then written anew.
+        The rows go to a staging table, which takes the place of the old one in a single transaction. So where
+        the database has transactional DDL, readers see one version or the other, and a failure leaves the old one.
+        A task that is lost just after its commit inserts its rows again when it is retried. Counting the stored
+        rows catches that, and the staging table is then written anew.
         """
         rows = materialize(rows)
-        expected = rows.count()
-        for _ in range(_WRITE_ATTEMPTS):
-            rows.write.format("jdbc").options(**self._all_options(), dbtable=table).save(mode="overwrite")
-            stored = self._count(rows.sparkSession, table)
-            if stored == expected:
-                return expected
-        raise RuntimeError(f"{table} holds {stored} rows instead of {expected}.")
+        spark, expected, staging = rows.sparkSession, rows.count(), f"{table}_{uuid.uuid4().hex[:8]}"
+        try:
+            for _ in range(_WRITE_ATTEMPTS):
+                rows.write.format("jdbc").options(**self._all_options(), dbtable=staging).save(mode="overwrite")
+                if (stored := self._count(spark, staging)) == expected:
+                    self._drop(spark, table, then=self._renaming(staging, table))
+                    return expected
+            raise RuntimeError(f"{table} got {stored} rows instead of {expected}.")
+        except Exception:
+            self._drop(spark, staging)
+            raise
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """A stored table, read over several connections if `split_by` names a column of whole numbers."""
@@ -64,6 +71,26 @@ class Database:
         reader = self._reader(spark).options(partitionColumn="read_slot", lowerBound=0, upperBound=_PRIME)
         return reader.option("dbtable", numbered).load().drop("read_slot")
 
+    def _renaming(self, old: str, new: str) -> str:
+        form = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+        return form.format(old, new.rpartition(".")[2])
+
+    def _drop(self, spark: SparkSession, table: str, then: str | None = None) -> None:
+        """Drop `table` if it exists, and `then` run a statement in the same transaction."""
+        sql = spark._jvm.org.apache.spark.sql
+        jdbc, settings = sql.execution.datasources.jdbc, {**self._all_options(), "dbtable": table}
+        options = jdbc.JdbcOptionsInWrite(spark._jvm.PythonUtils.toScalaMap(settings))
+        with closing(sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)) as connection:
+            dropping = jdbc.JdbcUtils.tableExists(connection, options) and f"DROP TABLE {table}"
+            connection.setAutoCommit(False)
+            try:
+                for statement in filter(None, (dropping, then)):
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
+
     def _count(self, spark: SparkSession, table: str) -> int:
         return self._reader(spark).option("query", f"SELECT COUNT(*) AS n FROM {table}").load().first()[0]
 

@@ -14,6 +14,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).where("false").selectExpr(*nulls)
 
 
+def with_columns_of(schema: StructType, rows: DataFrame) -> DataFrame:
+    """`rows` with null for each column of `schema` that they lack."""
+    return no_rows(rows.sparkSession, schema).unionByName(rows, allowMissingColumns=True)
+
+
 def few_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of rows held in Python, such as the outcome of a job or the terms of a fitted model."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -4,7 +4,8 @@ Plain Parquet has no MERGE and can't be overwritten while it is read, so every w
 either a snapshot of the whole table or the rows changed since.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from forecourt.operators.merge import merge_changes, merged, take_offered
 from forecourt.operators.picks import last_per_key
-from forecourt.operators.sizing import input_bytes
+from forecourt.operators.sizing import input_bytes, is_small, on_all_cores
 from forecourt.sources import storage
 from forecourt.sources.buckets import bucket_writer, read_bucketed
 from forecourt.sources.commits import Commit, CommitFolder
@@ -61,7 +62,9 @@ class _Table:
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))
+        # Without this option Spark refuses partition folders that lie under several roots.
+        reader = self.spark.read.schema(self.schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*(commit.path for commit in commits))
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema))
@@ -75,25 +78,42 @@ def _last_snapshot(commits: Sequence[Commit]) -> int:
 
 
 class LogTable(_Table):
-    """A table that only grows."""
+    """A table that only grows. If `day` names a date column, each write is partitioned by it."""
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._scan(self._live())
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str | None = None):
+        super().__init__(spark, path, schema)
+        self.day = day
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """All rows, or those of some `days`, for which no file of another day is opened."""
+        rows = self._scan(self._live())
+        return rows if days is None else rows.where(F.col(self.day).isin(list(days)))
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add `rows`."""
         self._write(rows, _CHANGES, label)
 
-    def last_label(self) -> str:
-        """The label of the latest write, empty if there is none."""
-        return next((commit.label for commit in reversed(self._folder.commits())), "")
+    def labels(self) -> list[str]:
+        """The labels of the writes that have one, oldest first."""
+        return [commit.label for commit in self._folder.commits() if commit.label]
 
     def written(self, label: str) -> DataFrame:
         """The rows that were added under `label`, none if nothing was."""
         commit = self._folder.find(label)
         return self._scan([commit] if commit else [])
 
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        rows = super()._scan(commits)
+        return rows.select(self.schema.names) if self.day else rows
+
+    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+        if not self.day:
+            super()._write(rows, kind, label)
+            return
+        # Rebalancing keeps a day's rows together in few files, yet splits a day that is too large for a task.
+        by_day = on_all_cores(rows, self.day) if is_small(rows) else rows.hint("rebalance", self.day)
+        self._folder.write(self._typed(by_day).write.format("parquet").partitionBy(self.day), kind, label)
+
 
 class KeyedTable(_Table):
     """A table of one row per non-null key, in which a small update writes only the rows that change.
@@ -113,6 +133,11 @@ class KeyedTable(_Table):
         live = self._live()
         return self.spark.read.parquet(live[0].path).schema == self.schema if live else self._initial is not None
 
+    def reshape(self, rows: DataFrame, schema: StructType) -> None:
+        """Make `rows` the whole table, which has `schema` from now on."""
+        KeyedTable(self.spark, self.path, schema, self.keys).replace(rows)
+        self.schema = schema
+
     def has_changes(self) -> bool:
         """True if reading the table takes a join, and not just a scan."""
         return len(self._live()) > 1

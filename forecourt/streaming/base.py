@@ -2,7 +2,7 @@
 
 Crawled rows can be days late and all of them count, so no watermark could ever let Spark's state store
 forget anything, and a promoted link would pin one of its partitions. The jobs keep what they must
-remember in Parquet tables instead. Those are cheap to grow, are pruned by day, and let a slice use the
+remember in Parquet tables instead. Those are cheap to grow, are partitioned by day, and let a slice use the
 same skew-proof operators as the batch jobs.
 
 Each write carries the name of its slice, so a slice that is replayed after a crash writes only what is
@@ -13,7 +13,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -57,22 +56,27 @@ class StreamJob(ABC):
         with short_lived_stages():
             self.absorb(rows, f"slice-{number}")
 
-    def _log_table(self, name: str, schema: StructType) -> LogTable:
-        return LogTable(self.spark, f"{self.folder}/{name}", schema)
+    def _log_table(self, name: str, schema: StructType, day: str | None = None) -> LogTable:
+        return LogTable(self.spark, f"{self.folder}/{name}", schema, day)
 
     def _keyed_table(self, name: str, schema: StructType, *keys: str, initial: DataFrame | None = None) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, initial)
 
 
-def append_unseen(log: LogTable, rows: DataFrame, identity: Sequence[str], label: str, day: str = "day") -> DataFrame:
+def slice_number(label: str) -> int:
+    """The place of a slice among all that its job has absorbed."""
+    return int(label.rpartition("-")[2])
+
+
+def append_unseen(log: LogTable, rows: DataFrame, identity: Sequence[str], label: str) -> DataFrame:
     """Append the `rows` that `log` doesn't hold yet, once each, and return them.
 
-    Rows equal in `identity` are copies and so share their `day`; only those days of the log are read.
+    Rows equal in `identity` are copies and so share their day; of a log kept by day, only those days are read.
     """
     if not log.has(label):
         unseen = rows.select(log.schema.names).distinct()
         if log.exists():
-            same_days = log.read().where(F.col(day).isin(distinct_dates(rows, day)))
+            same_days = log.read(distinct_dates(rows, log.day) if log.day else None)
             seen = narrowed(same_days, rows, identity) if is_small(rows) else same_days
             unseen = unseen.join(seen, list(identity), "left_anti")
         log.append(unseen, label)

@@ -15,15 +15,16 @@ class FileIntake(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.history = self._log_table("history", extended(RAW_LISTING, file_id=LONG, landed_date=DATE, record_no=LONG))
+        record = extended(RAW_LISTING, file_id=LONG, landed_date=DATE, record_no=LONG)
+        self.history = self._log_table("history", record, "landed_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("file_id", F.to_date("landed_at").alias("landed_date"), "content")
 
     def absorb(self, rows: DataFrame, label: str) -> None:
         if self.history.exists():
-            same_days = F.col("landed_date").isin(distinct_dates(rows, "landed_date"))
-            rows = lookup(rows, self.history.read().where(same_days & _is_first_record()), ["file_id"], "left_anti")
+            same_days = self.history.read(distinct_dates(rows, "landed_date"))
+            rows = lookup(rows, same_days.where(_is_first_record()), ["file_id"], "left_anti")
         self.history.append(records_of(rows), label)
 
     def result(self) -> DataFrame:

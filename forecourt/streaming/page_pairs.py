@@ -1,8 +1,8 @@
 """Pairing each detail fetch with the ad that led to it, to check that both show the same price."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.crawl.pages import detail_fields, page_ads
@@ -38,7 +38,7 @@ class AdDetailPairs(StreamJob):
         super().__init__(spark, folder)
         shown = extended(_SHOWN_PRICE, fetch_id=LONG, scan_id=LONG, page_num=INT, ad_num=INT)
         pair = schema_of(fetch_id=LONG, link=TEXT, scan_id=LONG, ad_price_raw=TEXT, detail_price_raw=TEXT)
-        self.shown = self._log_table("shown", shown)
+        self.shown = self._log_table("shown", shown, "day")
         self.pairs = self._keyed_table("pairs", pair, "fetch_id")
 
     def absorb(self, rows: DataFrame, label: str) -> None:
@@ -56,11 +56,11 @@ class AdDetailPairs(StreamJob):
         """The pairs of all fetches whose ad the `arrivals` may have changed."""
         links, days = materialize(arrivals.select("link").distinct()), distinct_dates(arrivals, "day")
 
-        def is_near(*shifts: int) -> Column:
-            return F.col("day").isin({day + timedelta(days=shift) for day in days for shift in shifts})
+        def near(*shifts: int) -> set[date]:
+            return {day + timedelta(days=shift) for day in days for shift in shifts}
 
-        touched = staged(lookup(self.shown.read().where(is_near(-1, 0, 1)), links, ["link"], "left_semi"))
-        return _pairs(touched.where(is_near(0, 1)), touched)
+        touched = staged(lookup(self.shown.read(near(-1, 0, 1)), links, ["link"], "left_semi"))
+        return _pairs(touched.where(F.col("day").isin(near(0, 1))), touched)
 
 
 def _pairs(with_fetches: DataFrame, with_ads: DataFrame) -> DataFrame:

@@ -1,81 +1,83 @@
 """Events for every change of the price that an ad shows."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from forecourt.functions.numbers import price_amount
 from forecourt.functions.records import fields_of
 from forecourt.operators.ordered import OrderedGroups, previous
 from forecourt.operators.picks import distinct_dates, last_per_key
-from forecourt.operators.skew import lookup
+from forecourt.operators.skew import lookup, narrowed
 from forecourt.schemas import AD, DATE, LONG, TEXT, TIME, extended, schema_of
-from forecourt.streaming.base import StreamJob, append_unseen
+from forecourt.streaming.base import StreamJob, append_unseen, slice_number
 from forecourt.workspace import materialize, staged
 
 _ORDER = ["seen_at", *AD]
-_SIGHTING = schema_of(scan_id=LONG, pos=LONG, link=TEXT, seen_at=TIME, day=DATE, new_price=LONG)
+# As a struct, a sighting sorts in time.
+_SIGHTING = schema_of(seen_at=TIME, scan_id=LONG, pos=LONG, day=DATE, new_price=LONG)
+_LINKED_SIGHTING = extended(_SIGHTING, link=TEXT)
+_CAUGHT_UP = {"newest": "greatest(stored.newest, offered.newest)", "days": "array_union(stored.days, offered.days)"}
 
 
 class PriceChanges(StreamJob):
     """Keeps the ads whose price differs from the link's price before, starting from the crawl `state`.
 
-    A late ad takes its true place and can change or cancel the event that follows it. So a slice replays
-    the links that it touches from its earliest day on; older sightings are not read. A cancelled event
-    stays in `events` with equal prices, and a link's first known price is there without an old one.
+    `links` remembers each link's newest sighting, which is all that ads in order are compared with. A late ad takes
+    its true place and can change or cancel the event of the ad that follows it. For that, only its own day and the
+    link's days on either side are read from `sightings`. `events` is only added to: an ad's last row there counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, state: DataFrame):
         super().__init__(spark, folder)
         self.saved_prices = staged(state.select("link", price_amount("price_raw").alias("new_price")))
-        self.sightings = self._log_table("sightings", _SIGHTING)
-        self.events = self._keyed_table("events", extended(_SIGHTING, old_price=LONG), *AD)
+        self.sightings = self._log_table("sightings", _LINKED_SIGHTING, "day")
+        self.events = self._log_table("events", extended(_LINKED_SIGHTING, old_price=LONG, revision=LONG))
+        self.links = self._keyed_table("links", schema_of(link=TEXT, newest=_SIGHTING, days=ArrayType(DATE)), "link")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         parsed = F.struct(price_amount("price_raw").alias("new_price"), F.to_date("seen_at").alias("day"))
         priced = stream.select("*", fields_of(parsed)).where("link IS NOT NULL AND new_price IS NOT NULL")
-        return priced.select(_SIGHTING.names)
+        return priced.select(_LINKED_SIGHTING.names)
 
     def absorb(self, rows: DataFrame, label: str) -> None:
-        if self.events.has(label):
+        if self.links.has(label):
             return
-        fresh = append_unseen(self.sightings, rows, AD, label)
-        if not self.events.exists():
-            self.events.replace(_events(fresh, self.saved_prices), label)
-        elif days := distinct_dates(fresh, "day"):
-            self.events.upsert(materialize(self._revisions(fresh, days[0])), label)
+        fresh, sighting = append_unseen(self.sightings, rows, AD, label), F.struct(*_SIGHTING.names)
+        extent = F.min(sighting).alias("oldest"), F.max(sighting).alias("newest"), F.collect_set("day").alias("days")
+        touched = fresh.groupBy("link").agg(*extent)
+        timeline, opening = fresh.withColumn("is_fresh", F.lit(True)), self.saved_prices
+        if self.links.exists():
+            touched = materialize(touched)
+            both = timeline.unionByName(self._neighbours(touched), allowMissingColumns=True)
+            timeline = materialize(both.groupBy(_LINKED_SIGHTING.names).agg(F.max("is_fresh").alias("is_fresh")))
+            opening = narrowed(opening, touched, ["link"])
+        self.events.append(_events(timeline, opening).withColumn("revision", F.lit(slice_number(label))), label)
+        self.links.merge(touched, _CAUGHT_UP, label)
 
     def result(self) -> DataFrame:
         """One row per ad that changed the price."""
-        changes = self.events.read().where("old_price != new_price")
+        changes = last_per_key(self.events.read(), AD, ["revision"]).where("old_price != new_price")
         return changes.select(*AD, "link", "seen_at", "old_price", "new_price")
 
-    def _revisions(self, fresh: DataFrame, since: date) -> DataFrame:
-        """The events that the `fresh` sightings add, alter or cancel."""
-        links = materialize(fresh.select("link").distinct())
-        is_recent = F.col("day") >= since
-
-        def touched(rows: DataFrame) -> DataFrame:
-            return lookup(rows, links, ["link"], "left_semi")
-
-        known = staged(touched(self.events.read()))
-        settled = known.where(~is_recent).unionByName(touched(self.saved_prices), allowMissingColumns=True)
-        opening = last_per_key(settled, ["link"], _ORDER).select("link", "new_price")
-        replayed = _events(staged(touched(self.sightings.read().where(is_recent))), opening)
-        event = F.struct(*self.events.schema.names)
-        return (
-            replayed.select(*AD, event.alias("now"))
-            .join(known.where(is_recent).select(*AD, event.alias("then")), list(AD), "full")
-            .withColumn("now", F.coalesce("now", F.col("then").withField("old_price", F.col("then.new_price"))))
-            .where("now IS DISTINCT FROM `then`")
-            .select("now.*")
-        )
+    def _neighbours(self, touched: DataFrame) -> DataFrame:
+        """Stored sightings that include the one before and the one after each fresh sighting."""
+        stored = narrowed(self.links.read(), touched, ["link"])
+        known = materialize(stored.join(touched.selectExpr("link", "oldest", "days AS fresh_days"), "link"))
+        late = known.where("oldest < newest").select("link", "days", F.explode("fresh_days").alias("late"))
+        around = "late, array_max(filter(days, seen -> seen < late)), array_min(filter(days, seen -> seen > late))"
+        needed = late.selectExpr("link", f"explode(array_compact(array({around}))) AS day").distinct()
+        nearby = lookup(self.sightings.read(distinct_dates(needed, "day")), needed, ["link", "day"], "left_semi")
+        return known.select("link", "newest.*").unionByName(nearby)
 
 
 def _events(sightings: DataFrame, opening_prices: DataFrame) -> DataFrame:
-    """The sightings whose price isn't the one before. Opening prices have no time, so they sort first."""
+    """The fresh sightings that change the price, and the older ones that now follow a fresh one.
+
+    Opening prices have no time, so they sort first.
+    """
     timeline = sightings.unionByName(opening_prices, allowMissingColumns=True)
     groups = OrderedGroups(timeline, ["link"], _ORDER, sample_from=sightings)
-    compared = groups.measure(old_price=previous(F.col("new_price"))).rows
-    return compared.where("seen_at IS NOT NULL AND old_price IS DISTINCT FROM new_price")
+    compared = groups.measure(prior=previous(F.struct("new_price", "is_fresh"))).rows
+    is_news = "IF(is_fresh, prior.new_price != new_price, prior.is_fresh)"
+    return compared.where(is_news).withColumn("old_price", F.col("prior.new_price"))

@@ -21,7 +21,7 @@ class DailyWorklist(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, state: DataFrame):
         super().__init__(spark, folder)
         self.state = staged(state)
-        self.queue = self._log_table("queue", schema_of(seen_date=DATE, link=TEXT, change_type=TEXT))
+        self.queue = self._log_table("queue", schema_of(seen_date=DATE, link=TEXT, change_type=TEXT), "seen_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(F.to_date("seen_at").alias("seen_date"), "link", "price_raw")
@@ -30,7 +30,7 @@ class DailyWorklist(StreamJob):
         changed = classify(rows, self.state).where(F.col("change_type") != UNCHANGED).select(self.queue.schema.names)
         # Against an existing queue the changes are read twice: once to learn their days.
         changed = staged(changed) if self.queue.exists() else changed
-        append_unseen(self.queue, changed, ["seen_date", "link"], label, day="seen_date")
+        append_unseen(self.queue, changed, ["seen_date", "link"], label)
 
     def result(self) -> DataFrame:
         """The queue."""
@@ -43,7 +43,7 @@ class ScanActivity(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, state: DataFrame):
         super().__init__(spark, folder)
         self.state = staged(state)
-        self.sightings = self._log_table("sightings", extended(SCHEMAS["scanned_ads"], day=DATE))
+        self.sightings = self._log_table("sightings", extended(SCHEMAS["scanned_ads"], day=DATE), "day")
         counts = schema_of(window_start=TIME, **dict.fromkeys(_COUNTERS, LONG))
         self.windows = self._keyed_table("windows", counts, "window_start")
 

@@ -20,7 +20,7 @@ class ListingSpells(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         sighting = schema_of(scan_id=LONG, pos=LONG, link=TEXT, seen_at=TIME, day=DATE)
-        self.sightings = self._log_table("sightings", sighting)
+        self.sightings = self._log_table("sightings", sighting, "day")
         self.spells = self._keyed_table("spells", schema_of(link=TEXT, spells=ArrayType(_SPELL)), "link")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -168,14 +168,17 @@ def field_fill_rates(folder):
             yield dict(fetch_date=day, field=field, pages=len(pages), filled=filled, **rates)
 
 
-def ingest(pages, fetches, state):
-    wanted = set()
+def wanted_ads(pages, state):
     for scan in grouped(pages, "scan_id").values():
         flags = ""
         for ad in walk(scan)[1]:
             flags += "=" if ad["price_raw"] is not None and ad["price_raw"] == state.get(ad["link"]) else "!"
             if flags[-1] == "!" and "=" * 40 not in flags:
-                wanted.add(ad["link"])
+                yield ad
+
+
+def ingest(pages, fetches, state):
+    wanted = {ad["link"] for ad in wanted_ads(pages, state)}
     latest = {f["link"]: f["html"] for f in ordered(fetches, "fetched_at", "fetch_id") if f["html"] is not None}
     return [
         {"link": link, **{field: text or None for field, text in fields_on(latest[link]).items()}}
@@ -187,6 +190,13 @@ def saved_state(folder):
     return {line["link"]: line["price_raw"] for line in ordered(read_table(folder, "listing_state"), "line_no")}
 
 
+def links_to_fetch(folder):
+    state = saved_state(folder)
+    ads = ordered(wanted_ads(read_table(folder, "listing_pages"), state), "scan_id", "page_num", "ad_num")
+    for (link,), (first, *_) in grouped(ads, "link").items():
+        yield {**first, "change_type": "UPDATE" if link in state else "NEW", "old_price_raw": state.get(link)}
+
+
 def ingest_job(folder):
     return ingest(read_table(folder, "listing_pages"), read_table(folder, "detail_pages"), saved_state(folder))
 
@@ -385,6 +395,7 @@ QUERIES = {
         scan_page_limit,
         detail_fetch_quarantine,
         field_fill_rates,
+        links_to_fetch,
         ingest_job,
         ingest_replay,
         stream_ad_detail_match,

@@ -3,14 +3,14 @@
 import inspect
 import os
 from concurrent.futures import Future, ThreadPoolExecutor
-from pathlib import Path
+from contextlib import suppress
 
 import pytest
 from pyspark.sql import SparkSession
 
-from forecourt.operators.skew import CHUNK_ROWS_SETTING
+from forecourt.operators.skew import BROADCAST_CUTS_SETTING, CHUNK_ROWS_SETTING
 from tests.odd_tables import OddTables
-from tests.support import write_tables
+from tests.support import sample_tables, write_tables
 
 _OUTCOME = pytest.StashKey[Future]()
 
@@ -38,17 +38,19 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sessions(spark) -> dict[str, SparkSession]:
-    """The plain session, and one in which small tables behave like huge ones: a few rows make a hot key."""
-    large = spark.newSession()
-    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    large.conf.set(CHUNK_ROWS_SETTING, "4")
-    return {"as_small": spark, "as_large": large}
+    """The plain session, one in which a few rows make a hot key, and one in which their cuts are too many to send."""
+    large, huge = spark.newSession(), spark.newSession()
+    for session in (large, huge):
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        session.conf.set(CHUNK_ROWS_SETTING, "4")
+    huge.conf.set(BROADCAST_CUTS_SETTING, "8")
+    return {"as_small": spark, "as_large": large, "as_huge": huge}
 
 
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """A folder of realistic input tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -73,8 +75,9 @@ def start_concurrent_tests(request, tmp_path_factory):
     marked = (test for test in request.session.items if test.get_closest_marker("concurrent"))
     pool = ThreadPoolExecutor(min(6, os.cpu_count()))
     for test in (test for test in marked if test.module is request.module):
-        arguments = {name: argument(test, name) for name in inspect.signature(test.function).parameters}
-        test.stash[_OUTCOME] = pool.submit(test.function, **arguments)
+        with suppress(pytest.skip.Exception):
+            arguments = {name: argument(test, name) for name in inspect.signature(test.function).parameters}
+            test.stash[_OUTCOME] = pool.submit(test.function, **arguments)
     yield
     pool.shutdown(cancel_futures=True)
 

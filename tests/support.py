@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import os
 import re
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
@@ -30,6 +31,13 @@ def crash(*arguments, **options):
     raise Crash("stopped by the test")
 
 
+def sample_tables(scale: str) -> str:
+    """A folder of realistic input tables. Tests that need them are skipped where none are given."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 def link(name: object) -> str:
     return f"https://cars.example/{name}"
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from forecourt.jobs import adopt, daily, gold, ingest, report, silver, stream, upkeep
+from forecourt.jobs import adopt, backfill, daily, gold, handover, ingest, report, silver, stream, upkeep
 from forecourt.jobs.lake import Lake
 from forecourt.plans.catalog import all_plans
 from forecourt.sources.database import Database
@@ -39,6 +39,17 @@ def test_a_lake_is_adopted_only_once(spark, odd_folder, tmp_path):
     assert_same(Lake(spark, f"{tmp_path}/lake").read("cars"), expected_rows("silver_merge_backlog", odd_folder))
 
 
+@pytest.mark.concurrent
+def test_a_baseline_is_not_refreshed_for_batches_that_are_merged_already(spark, odd_folder, tmp_path):
+    lake = adopted_lake(tmp_path, odd_folder)
+    silver.main([*lake, "--backlog", odd_folder])
+    with pytest.raises(upkeep.StaleBaselineError):
+        upkeep.main(["baseline", *lake, "--inputs", odd_folder])
+    for job in ("rebuild", "baseline"):
+        upkeep.main([job, *lake, "--inputs", odd_folder])
+    assert Lake(spark, f"{tmp_path}/lake").read("baseline_refreshes").isEmpty()
+
+
 @pytest.mark.concurrent
 def test_marts_can_be_stored_in_the_lake(spark, odd_folder, tmp_path):
     gold.main([*adopted_lake(tmp_path, odd_folder), "--to-lake"])
@@ -66,6 +77,9 @@ def test_availability_is_stored_beside_the_unchanged_columns(spark, odd_folder,
     ("job", "arguments", "table", "query"),
     [
         (ingest, ["--day-by-day", "--inputs"], "ingest_log", "ingest_replay"),
+        (handover, ["--links"], "links_to_fetch", "links_to_fetch"),
+        (backfill, ["--inputs"], "cars", "silver_attribute_backfill"),
+        (upkeep, ["baseline", "--inputs"], "baseline_refreshes", "market_baseline_refresh"),
         (silver, ["--file-table"], "cars", "silver_job"),
         (upkeep, ["fetches", "--inputs"], "quarantined_fetches", "detail_fetch_quarantine"),
         (upkeep, ["rejects", "--inputs"], "quarantined_rows", "reject_quarantine"),

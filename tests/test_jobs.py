@@ -1,18 +1,22 @@
 """What the batch jobs store, what they leave alone, and how they come back from a stop."""
 
+import csv
+import io
 import os
 import shutil
 from datetime import date
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from forecourt.crawl.state import load_state
-from forecourt.jobs import daily, gold, ingest, silver, upkeep
-from forecourt.jobs.lake import Lake
+from forecourt.jobs import backfill, daily, gold, handover, ingest, silver, upkeep
+from forecourt.jobs.lake import Lake, NoCleanTableError
 from forecourt.marts.markets import baseline, market_prices
 from forecourt.operators.merge import DuplicateKeyError
 from forecourt.schemas import CAR, CAR_COLUMNS
+from forecourt.sources.csv_batches import read_state_file
 from forecourt.sources.database import Database
 from forecourt.sources.inputs import Inputs
 from tests.brute_force import expected_rows
@@ -179,15 +183,15 @@ def test_a_backlog_resumes_with_the_first_unmerged_batch(spark, odd_folder, tmp_
     assert record.read().count() == 10
     silver.merge_backlog(lake, inputs.read("bronze_listings"), batches_per_commit=15)
     assert_same(lake.cars.read(), stated("silver_merge_backlog", odd_folder))
-    assert tuples(record.read()) == tuples(inputs.read("bronze_listings").select("batch_date").distinct())
+    assert tuples(record.read(), "batch_date") == tuples(inputs.read("bronze_listings").select("batch_date").distinct())
 
 
 def test_a_first_load_needs_a_valid_row_and_supersedes_a_table_of_other_columns(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     silver.merge_backlog(lake, frame(spark, "bronze_listings", [raw(1, mileage=None)]))
-    assert not lake.cars.exists()
+    assert not list(tmp_path.iterdir())
     lake.save("cars", spark.range(3))
-    silver.merge_backlog(lake, frame(spark, "bronze_listings", [raw(2, batch_date=date(2026, 5, 5))]))
+    silver.merge_backlog(lake, frame(spark, "bronze_listings", [raw(1)]))
     assert lake.cars.read().schema == CAR
     assert_same(lake.cars.read(), [car("a")])
 
@@ -284,3 +288,99 @@ def test_a_day_without_news_still_replaces_the_marts_and_reports_a_failed_one(sp
     with pytest.raises(gold.ExportError, match=gold.DEALS_TABLE):
         daily.run_day(lake, *landed_pages(spark, {"a": 400}, {}), database, "monday", retry_delay=0)
     assert sorted(call.args[0] for call in database.replace.call_args_list) == sorted(gold.DAILY_MARTS * 2)
+
+
+def test_a_day_without_a_clean_table_leaves_the_marts_alone(spark, tmp_path):
+    database = Mock(Database)
+    with pytest.raises(NoCleanTableError):
+        daily.run_day(Lake(spark, str(tmp_path)), *landed_pages(spark, {}, {}), database, "monday", retry_delay=0)
+    database.replace.assert_not_called()
+
+
+def test_a_failed_insert_leaves_the_old_mart_and_no_staging_table(spark, tmp_path):
+    database = Database.embedded(spark, f"{tmp_path}/marts")
+    narrow = Database(database.url, {"createTableColumnTypes": "name VARCHAR(3)"})
+    narrow.replace("names", spark.sql("SELECT 'old' AS name"))
+    with pytest.raises(Exception, match="truncation"):
+        narrow.replace("names", spark.sql("SELECT explode(array('new', 'too long')) AS name"))
+    assert tuples(database.read(spark, "names")) == [("old",)]
+    assert tuples(database.read(spark, "sys.systables").where("tabletype = 'T'"), "tablename") == [("NAMES",)]
+
+
+def test_only_the_last_answer_for_a_wanted_link_reaches_the_parser(sessions):
+    spark, answers = sessions["as_large"], [("a", "superseded"), ("a", "latest"), ("a", None), ("b", "unwanted")]
+    fetches = (dict(fetch_id=n, link=name, fetched_at=at(hours=n), html=html) for n, (name, html) in enumerate(answers))
+    _, pages = ingest.pages_to_parse(frame(spark, "detail_pages", fetches), spark.sql("SELECT 'a' AS link"))
+    assert tuples(pages, "html") == [("latest",)]
+
+
+def test_a_scan_that_lands_after_its_day_was_finished_is_ingested_once(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    scan, fetches = landed_pages(spark, {"a": 400}, {"a": 400, "b": 300})
+    ingest.replay(lake, scan, fetches)
+    grown = scan.union(landed_pages(spark, {"a": 400, "b": 300}, {})[0].replace(1, 2, "scan_id"))
+    for _ in range(2):
+        assert tuples(ingest.replay(lake, grown, fetches), "link", "price_raw") == priced(a=400, b=300)
+    assert tuples(lake.state.read(), "link", "price_raw") == priced(a=400, b=300)
+
+
+def test_a_row_that_lands_for_a_merged_batch_is_merged_without_undoing_later_prices(spark, tmp_path):
+    lake, first = Lake(spark, str(tmp_path)), raw(1)
+    later = raw(2, batch_date=date(2026, 5, 5), price_raw=price_text(380))
+    silver.merge_backlog(lake, frame(spark, "bronze_listings", [first, later]))
+    with pytest.raises(silver.LateBatchError):
+        silver.merge_backlog(lake, frame(spark, "bronze_listings", [first, raw(3, "b")]))
+    grown = frame(spark, "bronze_listings", [first, later, raw(3, "b")])
+    silver.merge_backlog(lake, grown)
+    assert_same(lake.cars.read(), [car("a", price=380_000_000), car("b")])
+    lake.cars.merge = crash
+    silver.merge_backlog(lake, grown.union(grown))
+
+
+def test_a_refresh_writes_only_the_markets_that_its_batches_touch(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), cars=frame(spark, "silver_cars", (car(n, year=2020 + n % 2) for n in range(10))))
+    upkeep.rebuild_baseline(lake)
+    lake.baseline.upsert = Mock(wraps=lake.baseline.upsert)
+    upkeep.refresh_baseline(lake, lake.cars.read(), frame(spark, "bronze_listings", [raw(1)]))
+    assert tuples(lake.baseline.upsert.call_args.args[0], "year") == [(2020,)]
+    assert tuples(lake.baseline.read(), "year", "total_cars_in_market") == [(2020, 6), (2021, 5)]
+
+
+def test_the_links_to_fetch_replace_the_list_before_and_leave_the_state_alone(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), state=saved(spark, a=400, b=400))
+    assert tuples(handover.list_links(lake, landed_pages(spark, {"a": 400, "b": 380, "c": 500}, {})[0])) == [
+        (link("b"), 1, 1, 2, "UPDATE", price_text(400), price_text(380)),
+        (link("c"), 1, 1, 3, "NEW", None, price_text(500)),
+    ]
+    handover.list_links(lake, landed_pages(spark, {"a": 400}, {})[0])
+    assert lake.read(handover.LINKS).isEmpty() and not lake.state.exists()
+
+
+def test_the_exported_state_is_csv_that_a_crawler_and_a_new_lake_can_read(spark, tmp_path):
+    prices = {"a,b": ' "1"\r\n2 ', "NA": "\\", "#c": None}
+    lines = frame(spark, "listing_state", ({"link": name, "price_raw": text} for name, text in prices.items()))
+    lake = Lake(spark, str(tmp_path), state=lines)
+    for _ in range(2):
+        assert dict(tuples(handover.export_state(lake))) == prices
+    folder, records = lake.newest_folder(handover.STATE), []
+    for path in Path(folder.removeprefix("file:")).glob("*.csv"):
+        header, *rows = csv.reader(io.StringIO(path.read_bytes().decode(), newline=""))
+        assert header == ["\ufeffLink", "Giá"]
+        records += rows
+    assert sorted(records) == sorted([name, text or ""] for name, text in prices.items())
+    assert dict(tuples(read_state_file(spark, folder), "link", "price_raw")) == prices
+
+
+def test_a_backfill_takes_each_latest_text_and_survives_reruns_and_merges(spark, tmp_path):
+    stored = frame(spark, "silver_cars", map(car, "ab"))
+    history = [raw(1, origin="Nhập", seats="5.0"), raw(2, origin="", mileage=None), raw(3, "b", seats="7")]
+    history += [raw(4, "b", seats="bảy"), raw(5, "unknown", origin="Nhập")]
+    for rows in (history, history, []):
+        backfill.backfill(Lake(spark, str(tmp_path), cars=stored), frame(spark, "bronze_listings", rows))
+    lake = Lake(spark, str(tmp_path))
+    silver.merge_backlog(lake, frame(spark, "bronze_listings", [raw(6, price_raw=price_text(380)), raw(7, "c")]))
+    assert tuples(lake.cars.read(), "link", "price", "origin", "seats") == [
+        (link("a"), 380_000_000, "Nhập", 5),
+        (link("b"), 400_000_000, None, None),
+        (link("c"), 400_000_000, None, None),
+    ]

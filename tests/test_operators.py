@@ -22,6 +22,8 @@ pytestmark = pytest.mark.concurrent
 
 SCHEMA = "key string, place bigint, value bigint"
 
+any_size = pytest.mark.parametrize("size", ["as_small", "as_large", "as_huge"])
+
 
 def skewed(seed, count=600):
     random = Random(seed)
@@ -53,7 +55,7 @@ def test_even_keys_are_not_hot(sessions):
     assert HotKeys.find(sessions["as_large"].range(600).selectExpr("id % 300 AS key"), ["key"]) is None
 
 
-@either_size
+@any_size
 @pytest.mark.parametrize("copies", [0, 300])
 def test_measures_equal_those_over_whole_groups(sessions, size, copies):
     rows, value = skewed(2), F.col("value")
@@ -78,7 +80,7 @@ def test_measures_equal_those_over_whole_groups(sessions, size, copies):
     assert_same(measured.rows, expected)
 
 
-@either_size
+@any_size
 def test_neighbours_reach_across_chunks(sessions, size):
     rows = skewed(3)
     groups = ordered.OrderedGroups(few_rows(sessions[size], rows, SCHEMA), ["key"], ["place"])
@@ -126,7 +128,7 @@ def test_medians_by_bands_are_exact_however_the_values_fall_into_bands(sessions,
     assert Counter(tuples(found)) == Counter(expected)
 
 
-@either_size
+@any_size
 def test_medians_over_time_follow_arrivals_and_departures(sessions, size):
     arrivals = [(key, value // 5, place, 1) for key, place, value in skewed(8)]
     changes = arrivals + [(key, step + 2, place, -1) for key, step, place, _ in arrivals[::3]]
@@ -165,3 +167,23 @@ def test_components_join_chains_of_any_length(sessions, size):
     edges = [(n // 2, max(pair), min(pair)) for n, chain in enumerate(chains) for pair in zip(chain, chain[1:])]
     roots = connected_components(few_rows(sessions[size], edges, "block bigint, node bigint, root bigint"))
     assert tuples(roots) == sorted((node, min(chain)) for chain in chains for node in chain if node != min(chain))
+
+
+@pytest.mark.parametrize("n_rows", [2_000, 40_000])
+def test_what_stays_in_one_task_does_not_grow_with_the_table(sessions, n_rows):
+    """Medians over time and components collect one chunk, and trimming collects one key that isn't hot."""
+    rows = sessions["as_huge"].range(n_rows).selectExpr("IF(id % 3 = 0, -1, IF(id < 90, -id, id DIV 300)) AS key", "id")
+    hot = HotKeys.find(rows, ["key"], ["id"])
+    chunks = tuples(hot.cut(rows), "key", "id", CHUNK)
+    assert len(chunks) == n_rows and max(Counter((key, chunk) for key, _, chunk in chunks).values()) < 60
+    assert sum(len(cuts) for (cuts,) in hot.cuts.select("_cuts").collect()) <= 8
+    large, ordinary = HotKeys.find(rows, ["key"]).separate(rows)
+    sizes = Counter(tuples(ordinary, "key"))
+    assert max(sizes.values()) < 100 and large.count() + sizes.total() == n_rows
+
+
+@any_size
+def test_groups_that_differ_in_which_key_is_null_stay_apart(sessions, size):
+    rows = sessions[size].range(400).selectExpr("IF(id % 2 = 0, 'x', NULL) AS a", "IF(id % 2 = 1, 'x', NULL) AS b", "id")
+    numbered = ordered.OrderedGroups(rows, ["a", "b"], ["id"]).measure(number=ordered.row_number()).rows
+    assert tuples(numbered, "id", "number") == [(n, n // 2 + 1) for n in range(400)]
