@@ -99,14 +99,19 @@ class MinHash:
         return bands
 
     def _excerpt_starts(self, words: Words, shingles: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        """An excerpt is picked if its first or last shingle has its least hash, unless it overlaps an equal one."""
+        """An excerpt is picked if its first or last shingle has its least hash.
+
+        In periodic text, equal ones overlap in a chain. Of those, about one per excerpt length is enough.
+        """
         reach = self.fewest_words - self.shingle_words
         least = sliding_minimum(shingles, reach + 1)
         starts = np.flatnonzero((least == shingles[: len(least)]) | (least == shingles[reach:]))
         starts = starts[owners[starts] == owners[starts + self.fewest_words - 1]]
         contents, order = sort_hashes(sliding_hash(words.hashes, self.fewest_words)[starts])
         starts = starts[order]
-        return np.sort(starts[changes(contents) | (np.diff(starts, prepend=0) >= self.fewest_words)])
+        opens_chain = changes(contents) | (np.diff(starts, prepend=0) >= self.fewest_words)
+        along = starts - starts[opens_chain][opens_chain.cumsum() - 1]
+        return np.sort(starts[opens_chain | changes(along // self.fewest_words)])
 
 
 def _overlaps(sets: list[set], first: int, end: int) -> np.ndarray:

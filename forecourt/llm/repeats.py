@@ -33,6 +33,7 @@ from forecourt.operators.skew import lookup
 _STRETCH = ["anchor", "digest"]
 # Working on this many bytes at a time keeps the hashes of their windows in the processor's cache.
 _BLOCK_BYTES = 1 << 15
+_PERIODIC_WINDOWS = 512
 
 # Turns the bytes and offsets of stretches, and their repeats, into a stretch's number, start, end and repeat id.
 _Report = Callable[[bytes, np.ndarray, Iterator[tuple[int, np.ndarray]]], Iterator[tuple[int, int, int, bytes]]]
@@ -57,6 +58,8 @@ def repeat_groups(docs: DataFrame, length: int = 400, shard_windows: int = 250_0
 
     The id is a digest of the repeated bytes, and comes with every place where they occur. A repeat is extended as
     far as its occurrences agree and its anchor holds; a longer one is reported as a chain of overlapping repeats.
+    A periodic run would have quadratically many occurrences, so it is cut every few hundred bytes and those that
+    straddle a cut are covered by shorter ones instead.
     """
     found = _Search(length, shard_windows, _occurrences).run(_texts(docs))
     return found.selectExpr("lower(hex(repeat)) AS repeat_id", "document.doc_id", "start", "end")
@@ -125,8 +128,9 @@ def _stretches(texts: pa.Array, length: int, choices: int) -> tuple:
     # A stretch starts with a text, at each new anchor and, in periodic text whose anchor never changes, now and then.
     cuts = np.sort(np.concatenate([places[changes(anchors)], offsets, offsets[:-1] + n_windows]))
     cuts = cuts[changes(cuts)]
-    extra = (np.diff(cuts) - 1) // (2 * choices)
-    cuts = np.sort(np.append(cuts, np.repeat(cuts[:-1], extra) + ranges(1, extra) * 2 * choices))
+    longest = max(2 * choices, _PERIODIC_WINDOWS)
+    extra = (np.diff(cuts) - 1) // longest
+    cuts = np.sort(np.append(cuts, np.repeat(cuts[:-1], extra) + ranges(1, extra) * longest))
 
     owners = offsets.searchsorted(cuts[:-1], side="right") - 1
     is_inside = cuts[:-1] < offsets[owners] + n_windows[owners]

@@ -1,9 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
-import os
 from collections.abc import Callable
 from itertools import combinations
-from pathlib import Path
 from random import Random
 
 import pyarrow as pa
@@ -67,11 +65,6 @@ def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> Da
     return spark.createDataFrame(table).repartition(partitions).select("*", *extras)
 
 
-def sample_tables(scale: str) -> str:
-    """A folder of realistic input tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
-
-
 def groups_of(count: int, are_linked: Callable[[int, int], bool]) -> list[frozenset[int]]:
     """The connected components of numbered things, found by trying every pair."""
     group = {number: frozenset([number]) for number in range(count)}

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import SCHEMA, documents, odd_rows, prose, sample_tables, words_of
-from tests.support import tuples
+from tests.llm.corpus import SCHEMA, documents, odd_rows, prose, words_of
+from tests.support import sample_tables, tuples
 
 pytestmark = pytest.mark.concurrent
 

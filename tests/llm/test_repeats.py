@@ -14,8 +14,8 @@ from forecourt.llm import queries
 from forecourt.llm.arrays import offsets_of
 from forecourt.llm.repeats import remove_repeats, repeat_groups
 from forecourt.llm.suffix_arrays import maximal_repeats
-from tests.llm.corpus import documents, edited, odd_rows, prose, sample_tables
-from tests.support import dicts, read_table, tuples
+from tests.llm.corpus import documents, edited, odd_rows, prose
+from tests.support import dicts, read_table, sample_tables, tuples
 
 
 def by_windows(rows: list[tuple], length: int) -> Counter:

@@ -12,8 +12,8 @@ from forecourt.llm import queries
 from forecourt.llm.toxicity import Training, fit_toxicity_model
 from forecourt.llm.training import labelled_sample
 from forecourt.sources.literals import few_rows
-from tests.llm.corpus import documents, odd_rows, prose, sample_tables
-from tests.support import dicts, read_table, tuples
+from tests.llm.corpus import documents, odd_rows, prose
+from tests.support import dicts, read_table, sample_tables, tuples
 
 pytestmark = pytest.mark.concurrent
 
