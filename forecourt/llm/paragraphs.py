@@ -20,6 +20,7 @@ from forecourt.llm.spans import cut_out, excerpts
 from forecourt.llm.staging import stage
 from forecourt.llm.tasks import explode_texts, scan_groups
 from forecourt.operators.components import connected_components
+from forecourt.operators.counts import possibly_among
 from forecourt.operators.sizing import on_all_cores
 from forecourt.operators.skew import lookup
 
@@ -27,6 +28,7 @@ MINHASH = MinHash()
 
 # In a block, a paragraph counts as at least this long, which bounds their number as well as their bytes.
 _LEAST_WEIGHT = 2048
+_FEW_BLOCKS = 8
 
 
 def duplicate_paragraphs(docs: DataFrame, minhash: MinHash = MINHASH) -> DataFrame:
@@ -45,9 +47,10 @@ def remove_duplicate_paragraphs(docs: DataFrame, minhash: MinHash = MINHASH) ->
     lists the documents in which they stay. Repeated rows are one document, and each gets the same result.
     """
     texts, goes = _texts(docs), ~F.col("kept")
-    spans = F.collect_list(F.when(goes, F.struct("start", "end"))).alias("spans")
+    n_duplicates = F.size(F.collect_set(F.struct("start", "end"))).cast("bigint").alias("n_duplicates")
+    spans = F.collect_set(F.when(goes, F.struct("start", "end"))).alias("spans")
     keep_ids = F.sort_array(F.collect_set(F.when(goes, F.col("keep_id")))).alias("keep_ids")
-    found = _duplicates(minhash, texts).groupBy("document").agg(F.count("*").alias("n_duplicates"), spans, keep_ids)
+    found = _duplicates(minhash, texts).groupBy("document").agg(n_duplicates, spans, keep_ids)
     marked = texts.join(found, "document", "left").withColumn("n_bytes", F.length("bytes"))
     return cut_out(marked).selectExpr(
         "document.doc_id",
@@ -67,13 +70,16 @@ def _duplicates(minhash: MinHash, texts: DataFrame) -> DataFrame:
     returns = "start int, end int, digest binary, bands array<bigint>"
     paragraphs = stage(explode_texts(on_all_cores(texts), minhash.paragraphs, returns))
     linked = _components(minhash, texts, paragraphs.where("size(bands) > 0"))
-    repeated = paragraphs.groupBy("digest").count().where("count > 1")
-    classes = stage(repeated.join(linked, "digest", "full").selectExpr("digest", "coalesce(root, digest) AS root"))
-    placed = paragraphs.select("digest", "document", "start", "end")
-    members = stage(lookup(placed, classes, ["digest"], "inner").drop("digest").distinct())
+    # A short key finds the paragraphs that may have a duplicate; their whole digests then decide.
+    key = F.xxhash64("digest").alias("key")
+    roots = F.map_from_entries(F.collect_list(F.struct(F.hex("digest"), "root")))
+    repeated = paragraphs.groupBy(key).count().where("count > 1")
+    classes = stage(repeated.join(linked.groupBy(key).agg(roots.alias("roots")), "key", "full"))
+    likely = possibly_among(paragraphs.select("*", key), classes, "key").join(classes, "key")
+    members = stage(likely.selectExpr("coalesce(roots[hex(digest)], digest) AS root", "document", "start", "end"))
     place = F.struct(*by_id("document.doc_id"), "document.content", "start", "end")
-    firsts = members.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    return lookup(members, stage(firsts.where("count > 1")), ["root"], "inner").withColumns(
+    extremes = members.groupBy("root").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    return lookup(members, stage(extremes.where("first != last").drop("last")), ["root"], "inner").withColumns(
         {"keep_id": F.col("first.doc_id"), "keep_start": F.col("first.start"), "kept": place == F.col("first")}
     )
 
@@ -81,19 +87,21 @@ def _duplicates(minhash: MinHash, texts: DataFrame) -> DataFrame:
 def _components(minhash: MinHash, texts: DataFrame, lines: DataFrame) -> DataFrame:
     """The `root` of the `digest` of each line that is linked to a different one.
 
-    The lines that collide in a band form a bucket. A large bucket is dealt into blocks that are settled apart,
-    and tied together by its shortest line, which visits them all. Whatever is then outside the bucket's largest
-    component visits the blocks in which it may have a partner, so no link between colliding lines is lost.
+    The lines that collide in a band form a bucket. A large bucket is dealt into blocks that are settled apart. If
+    these are few, each line visits the later ones. Many are tied together by the bucket's shortest line, which visits
+    them all; whatever is then outside the largest component visits the blocks in which it may have a partner. Either
+    way, no link between colliding lines is lost.
     """
     weight = F.greatest(F.col("end") - F.col("start"), F.lit(_LEAST_WEIGHT))
     distinct = lines.groupBy("digest").agg(F.first("bands").alias("bands"))
-    banded = distinct.select(F.explode("bands").alias("bucket"), "digest")
-    shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
-    colliding = stage(banded.join(stage(shared), "bucket", "left_semi"))
+    banded = distinct.select(F.explode("bands").alias("bucket"))
+    shared = stage(banded.groupBy("bucket").count().where("count > 1").select("bucket"))
+    everywhere = possibly_among(lines.select(F.explode("bands").alias("bucket"), "digest"), shared, "bucket")
+    colliding = stage(everywhere.distinct().join(shared, "bucket", "left_semi"))
 
     example = F.min(F.struct("document", "start", "end", weight.alias("weight"))).alias("example")
-    needed = lookup(lines.drop("bands"), stage(colliding.select("digest").distinct()), ["digest"], "left_semi")
-    contents = stage(excerpts(texts, needed.groupBy("digest").agg(example).select("digest", "example.*")))
+    needed = lines.groupBy("digest").agg(example).join(colliding.select("digest").distinct(), "digest")
+    contents = stage(excerpts(texts, needed.select("digest", "example.*")))
     sized = colliding.join(contents.select("digest", "weight", F.length("excerpt").alias("size")), "digest")
     n_blocks = F.least(F.ceil(F.sum("weight") / minhash.block_bytes), F.count("*")).alias("n_blocks")
     hub = F.min_by("digest", F.struct("size", "digest")).alias("hub")
@@ -101,10 +109,13 @@ def _components(minhash: MinHash, texts: DataFrame, lines: DataFrame) -> DataFra
     block = F.pmod(F.xxhash64("bucket", "digest"), F.coalesce("n_blocks", F.lit(1)))
     dealt = lookup(colliding, large, ["bucket"]).withColumn("block", block)
 
-    hubs = large.selectExpr("bucket", "explode(sequence(0, n_blocks - 1)) AS block", "hub AS digest")
-    roots = stage(connected_components(_links(minhash, dealt, hubs, contents, among_residents=True)))
-    if not large.isEmpty():
-        split = stage(dealt.where("n_blocks > 1").select("bucket", "block", "digest"))
+    are_many = F.col("n_blocks") > _FEW_BLOCKS
+    hubs = large.where(are_many).selectExpr("bucket", "explode(sequence(0, n_blocks - 1)) AS block", "hub AS digest")
+    early = dealt.where(~are_many & (F.col("block") < F.col("n_blocks") - 1))
+    visits = hubs.union(early.selectExpr("bucket", "explode(sequence(block + 1, n_blocks - 1))", "digest"))
+    roots = stage(connected_components(_links(minhash, dealt, visits, contents, among_residents=True)))
+    if not hubs.isEmpty():
+        split = stage(dealt.where(are_many).select("bucket", "block", "digest"))
         visits = stage(_stray_visits(minhash, split, roots, contents))
         visited = split.join(visits, ["bucket", "block"], "left_semi")
         more = _links(minhash, visited, visits, contents, among_residents=False)
