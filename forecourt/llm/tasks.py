@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working arrays take some tens of bytes per byte of text.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _ROWS_PER_BATCH = 10_000
 
 
@@ -37,14 +37,12 @@ def per_text(measure: Callable[[pa.Array], pa.Array], returns: str, texts: Colum
     """One value for each of the non-null `texts`. `measure` gets SLICE_BYTES of them at a time, or a longer one."""
 
     def in_slices(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([measure(batch[rows]) for rows in _slices(batch, SLICE_BYTES)])
+        return pa.concat_arrays([measure(batch[rows]) for rows in _slices(batch)])
 
     return F.arrow_udf(in_slices, returns)(texts)
 
 
-def explode_texts(
-    texts: DataFrame, explode: Callable[[pa.Array], tuple], returns: str, slice_bytes: int = SLICE_BYTES
-) -> DataFrame:
+def explode_texts(texts: DataFrame, explode: Callable[[pa.Array], tuple], returns: str) -> DataFrame:
     """Many rows for each text. The text is the last column, and the others are repeated in front of `returns`.
 
     `explode` gets a slice of texts, and gives the index of each new row's text followed by the new columns.
@@ -55,7 +53,7 @@ def explode_texts(
 
     def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for *carried, contents in (batch.columns for batch in batches):
-            for rows in _slices(contents, slice_bytes):
+            for rows in _slices(contents):
                 owners, *columns = explode(contents[rows])
                 repeated = [column[rows].take(owners) for column in carried]
                 yield pa.record_batch([*repeated, *map(pa.array, columns, kinds)], names)
@@ -105,10 +103,12 @@ def up_to_weight(items: Iterable, weigh: Callable[[Any], int], weight: int) -> I
         yield chunk
 
 
-def _slices(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
+def _slices(texts: pa.Array) -> Iterator[slice]:
     offsets = np.cumsum(np.append(0, pc.binary_length(texts).to_numpy() + 1))
     first = 0
     while first < len(texts):
-        end = max(first + 1, int(offsets.searchsorted(offsets[first] + most_bytes, side="right")) - 1)
+        end = max(first + 1, int(offsets.searchsorted(offsets[first] + SLICE_BYTES, side="right")) - 1)
         yield slice(first, end)
+        # Workers outlive their tasks, and Arrow would keep what they have freed.
+        pa.default_memory_pool().release_unused()
         first = end

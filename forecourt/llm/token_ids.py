@@ -43,8 +43,8 @@ _WORD_BY_WORD = {
 }
 _SPECIAL_TOKEN = re.compile(r"<\|\w+\|>")
 _LETTERS, _MARKS = "".join(filter(str.isalpha, map(chr, range(256)))), "!#$%&*,.:;?"
-# A memory of words takes up to 60 MB. It is copied for each slice, so slices are larger than elsewhere.
-_REMEMBERED_WORDS, _SLICE_BYTES = 1_500_000, 4 << 20
+# Each of a worker's two memories of words takes about 20 MB.
+_REMEMBERED_WORDS = 500_000
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, longest: int = 2048, end_id: int = 0) -> DataFrame:
@@ -64,7 +64,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, longest: int = 2048, end_
         return owners, pieces, pieces * longest, lengths, split_at(data, 4 * offsets_of(lengths))
 
     texts = on_all_cores(docs.select(doc_id(), F.make_valid_utf8(text()).alias("text")))
-    return explode_texts(texts, cut, "piece int, start bigint, length bigint, ids binary", _SLICE_BYTES)
+    return explode_texts(texts, cut, "piece int, start bigint, length bigint, ids binary")
 
 
 class Encoder:
