@@ -29,7 +29,8 @@ def expected_report(messages: list[tuple]) -> list[dict]:
     for conv_id, turns in conversations.items():
         written = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
-        digests = {"turns_sha256": sha256(written.encode()).hexdigest(), "loss_sha256": sha256(loss.encode()).hexdigest()}
+        digested = {"turns_sha256": written, "loss_sha256": loss}
+        digests = {name: sha256(text.encode()).hexdigest() for name, text in digested.items()}
         report.append({"conv_id": conv_id, "n_turns": len(turns), "loss_chars": len(loss), **digests})
     return report
 
@@ -45,7 +46,11 @@ def test_each_layout_is_recognised_by_its_paths(spark):
         ({"completion": "A", "prompt": "Q", "id": 7}, "prompt_completion", EXCHANGE),
         ({"prompt": "Q", "response": "A", "system": "S"}, "prompt_response", [("system", "S"), *EXCHANGE]),
         ({"instruction": "Q", "input": "", "output": "A"}, "instruction_output", EXCHANGE),
-        ({"instruction": "Q", "input": "I", "output": 4}, "instruction_output", [("user", "Q\n\nI"), ("assistant", "4")]),
+        (
+            {"instruction": "Q", "input": "I", "output": 4},
+            "instruction_output",
+            [("user", "Q\n\nI"), ("assistant", "4")],
+        ),
         ({"question": "Q", "answer": "A"}, "question_answer", EXCHANGE),
         ({"prompt": {"text": "Q"}, "completion": "A"}, None, None),
         ({"prompt": "Q"}, None, None),
@@ -71,21 +76,21 @@ def test_a_declared_layout_reads_nested_structs(spark):
 def test_unreadable_records_are_counted_and_long_conversations_can_be_cut(spark):
     rows = [(1, place, "?" if place == 3 else json.dumps({"role": "user", "text": f"{place}"})) for place in range(4)]
     chats = format_chats(few_rows(spark, rows, RECORDS), positions_per_part=2)
-    assert tuples(chats, "part", TEMPLATE.parse(F.col("text")).text, "n_unmapped") == [(0, ["0", "1"], 0), (1, ["2"], 1)]
+    said = TEMPLATE.parse(F.col("text")).text
+    assert tuples(chats, "part", said, "n_unmapped") == [(0, ["0", "1"], 0), (1, ["2"], 1)]
 
 
 def test_hostile_messages_are_read_back_exactly(spark):
     random = Random(1)
-    fragments = ["<s>", "</s>", "<|sep|>", "[INST]", "[/INST]", "<</SYS>>", ESCAPE, "<", "/s>", "\n", "\\", "$1", "😀", "é"]
+    fragments = ["<s>", "</s>", "<|sep|>", "[INST]", "[/INST]", "<</SYS>>", ESCAPE]
+    fragments += ["<", "/s>", "\n", "\\", "$1", "😀", "é"]
 
     def noise() -> str:
         return "".join(random.choices(fragments, k=random.randrange(6)))
 
-    ids, turns = [None, *range(40)], [None, *range(6)]
-    messages = [
-        (*map(random.choice, (ids, turns, ["user", "assistant", "assistant", None, noise()], [noise(), noise(), None])),)
-        for _ in range(300)
-    ]
+    ids, turns, roles = [None, *range(40)], [None, *range(6)], ["user", "assistant", "assistant", None]
+    choices = ((ids, turns, [*roles, noise()], [noise(), noise(), None]) for _ in range(300))
+    messages = [tuple(map(random.choice, fields)) for fields in choices]
     messages += [*messages[:30], (50, 0, "user", "alone"), (51, 0, "assistant", "é" * 300_000)]
     table = few_rows(spark, messages, MESSAGES).withColumns(dict.fromkeys(["record", "position", "part"], F.lit("x")))
     assert_same(queries.chat_report(table).drop("formatted_chars"), expected_report(messages))

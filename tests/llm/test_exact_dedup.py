@@ -49,7 +49,7 @@ def test_the_copies_of_a_frequent_text_are_not_shuffled(sessions):
 
 
 def test_the_summary_is_small_and_undercounts_by_a_bounded_share(spark):
-    rows = spark.range(6_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 4 = 0 THEN -2 ELSE id END AS item")
+    rows = spark.range(6_000).selectExpr("id", "IF(id % 3 = 0, -1, IF(id % 4 = 0, -2, id)) AS item")
     summary, true = dict(tuples(misra_gries(rows, "item", F.xxhash64("id"), 7))), Counter(dict(tuples(rows)).values())
     assert len(summary) <= 7
     assert all(count - 6_000 / 8 <= summary.get(item, 0) <= count for item, count in true.items())

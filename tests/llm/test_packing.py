@@ -105,7 +105,8 @@ def test_a_piece_that_cannot_be_packed_is_refused(length):
 
 @pytest.mark.concurrent
 def test_packing_does_not_depend_on_partitioning(spark):
-    pieces = spark.range(500).selectExpr("id AS doc_id", "0 AS piece", "pmod(hash(id), 30) + 1 AS length", "7 AS offset")
+    columns = "id AS doc_id", "0 AS piece", "pmod(hash(id), 30) + 1 AS length", "7 AS offset"
+    pieces = spark.range(500).selectExpr(*columns)
     assert tuples(pack(pieces, 32, shard_pieces=200)) == tuples(pack(pieces.repartition(5), 32, shard_pieces=200))
 
 

@@ -76,7 +76,8 @@ def test_held_out_labels_are_matched_and_the_share_of_content_decides(spark, sam
     assert np.mean([row["kept"] == (row["quality"] == 1) for row in judged]) > 0.98
 
     pages = documents(spark, [(n, f"{menu(1, n)}\n\n{prose(2, 80)}\n{menu(3, n)}") for n in (8, 40)])
-    assert tuples(assess(pages, model), "doc_id", "boilerplate_lines", "kept") == [(8, [0, 4], True), (40, [0, 4], False)]
+    verdicts = tuples(assess(pages, model), "doc_id", "boilerplate_lines", "kept")
+    assert verdicts == [(8, [0, 4], True), (40, [0, 4], False)]
     assert tuples(keep_good(pages, model)) == tuples(pages.where("doc_id = 8"))
 
 

@@ -51,7 +51,10 @@ def tangled_rows() -> list[tuple]:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.tuples(st.text("ab\0", min_size=1, max_size=12), st.booleans()), min_size=1, max_size=4), st.integers(1, 4))
+@given(
+    st.lists(st.tuples(st.text("ab\0", min_size=1, max_size=12), st.booleans()), min_size=1, max_size=4),
+    st.integers(1, 4),
+)
 def test_the_interval_tree_gives_each_maximal_repeat_with_all_its_occurrences(marked, shortest):
     texts, offsets = [text.encode() for text, _ in marked], offsets_of([len(text) for text, _ in marked])
     seen = defaultdict(list)
@@ -81,7 +84,7 @@ def test_every_row_gets_its_result(spark, rows):
 
 @pytest.mark.concurrent
 def test_a_repeat_needs_the_full_length_within_one_text(spark):
-    rows = [(1, "12345x"), (2, "y12345"), (3, "abcd!"), (4, "?abcd"), (5, "klm"), (6, "no"), (7, "klmno"), (8, "zzzzzz")]
+    rows = list(enumerate(["12345x", "y12345", "abcd!", "?abcd", "klm", "no", "klmno", "zzzzzz"], 1))
     assert {doc_id: kept for doc_id, _, spans, kept in removals(spark, rows, 5) if spans} == {1: b"x", 2: b"y", 8: b""}
 
 
@@ -102,5 +105,5 @@ def test_a_group_lists_every_occurrence_of_its_repeat(spark):
 def test_the_sample_is_digested_as_counting_windows_gives_it(spark):
     folder = sample_tables("sf0.001")
     results = by_windows([(row["doc_id"], row["text"]) for row in read_table(folder, "documents")], 400)
-    expected = [(key, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for key, size, spans, kept in results]
+    expected = [(n, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for n, size, spans, kept in results]
     assert tuples(queries.repeated_bytes(spark, folder)) == sorted(expected)

@@ -70,7 +70,8 @@ def test_the_triangle_bound_prunes_nearly_all_leaves():
 
 def test_one_row_of_each_component_stays(spark):
     text = prose(1, 300)
-    docs = documents(spark, [(5, text), (3, text.replace("a", "A")), (None, text), (7, "x"), (7, "x"), (9, None), (8, "")])
+    rows = [(5, text), (3, text.replace("a", "A")), (None, text), (7, "x"), (7, "x"), (9, None), (8, "")]
+    docs = documents(spark, rows)
     assert tuples(drop_near_duplicates(docs, SimHash()), "doc_id") == [(3,), (7,), (8,)]
 
 

@@ -18,6 +18,7 @@ from tests.support import dicts, read_table, sample_tables, tuples
 pytestmark = pytest.mark.concurrent
 
 LABELS = "doc_id bigint, toxic int"
+ODD_LABELS = [(1, 1), (6, 1), (6, 0), (9, 0), (None, 1), (4, None), (5, 7)]
 
 
 def is_held_out(doc_id: int) -> bool:
@@ -54,7 +55,7 @@ def test_held_out_labels_have_no_effect(spark, sample_folder, tmp_path):
     assert tuples(queries.toxicity_scores(spark, tmp_path)) == tuples(queries.toxicity_scores(spark, sample_folder))
 
 
-@pytest.mark.parametrize("labels", [[], [(6, 0), (7, 0)], [(1, 1), (6, 1), (6, 0), (9, 0), (None, 1), (4, None), (5, 7)]])
+@pytest.mark.parametrize("labels", [[], [(6, 0), (7, 0)], ODD_LABELS])
 def test_every_odd_row_gets_a_score_whatever_the_labels(spark, labels):
     docs = documents(spark, odd_rows())
     model = fit_toxicity_model(docs, few_rows(spark, labels, LABELS), training=Training(least_evidence=1))
