@@ -188,7 +188,8 @@ def test_an_iteration_that_does_not_settle_raises(spark):
 
 def test_hundreds_of_locations_need_no_iteration(spark):
     rows = [car(n, location=f"L{n % 674}", price=(400 + n % 674) * 10**6) for n in range(2 * 674)]
-    levels = dict(tuples(location_levels.location_levels(frame(spark, "silver_cars", rows), most_steps=0).drop("listings")))
+    solved = location_levels.location_levels(frame(spark, "silver_cars", rows), most_steps=0)
+    levels = dict(tuples(solved, "location", "price_level"))
     # Two listings against a penalty of one leave two thirds of each effect.
     assert levels["L400"] / levels["L0"] == pytest.approx(2 ** (2 / 3))
 
@@ -200,7 +201,8 @@ def test_each_of_thousands_of_models_gets_its_own_price_factor(spark):
         "string(id % 6000) AS model",
         "2012 + pmod(hash(id), 14) AS year",
         "(2027 - year) * 12000 AS km_driven",
-        "bigint(4e8 * exp(pmod(hash(model), 200) / 100 - 0.08 * (2026 - year) + pmod(hash(id, 1), 100) / 1e3)) AS price",
+        "pmod(hash(id, 1), 100) / 1e3 AS noise",
+        "bigint(4e8 * exp(pmod(hash(model), 200) / 100 - 0.08 * (2026 - year) + noise)) AS price",
         *(f"'same' AS {column}" for column in ("location", "transmission", "fuel_type")),
     )
     stored, new = cars.where("id < 60000"), cars.where("id >= 60000")

@@ -184,6 +184,7 @@ def test_what_stays_in_one_task_does_not_grow_with_the_table(sessions, n_rows):
 
 @any_size
 def test_groups_that_differ_in_which_key_is_null_stay_apart(sessions, size):
-    rows = sessions[size].range(400).selectExpr("IF(id % 2 = 0, 'x', NULL) AS a", "IF(id % 2 = 1, 'x', NULL) AS b", "id")
+    keys = "IF(id % 2 = 0, 'x', NULL) AS a", "IF(id % 2 = 1, 'x', NULL) AS b"
+    rows = sessions[size].range(400).selectExpr(*keys, "id")
     numbered = ordered.OrderedGroups(rows, ["a", "b"], ["id"]).measure(number=ordered.row_number()).rows
     assert tuples(numbered, "id", "number") == [(n, n // 2 + 1) for n in range(400)]

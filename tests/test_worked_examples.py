@@ -41,7 +41,8 @@ def test_a_short_streak_limit_saves_reading_and_misses_the_change_behind_it(spar
     ads = [dict(scan_id=1, pos=n, seen_at=at(), link=link(name), price_raw="1") for n, name in enumerate(names)]
     folder = write_tables(tmp_path, scanned_ads=ads, listing_state=[dict(line_no=0, link=link("old"), price_raw="1")])
     never_stopped = [(limit, 0, 42, 0, 2, 0) for limit in (40, 80, 160)]
-    assert tuples(crawl.early_stop_tradeoff(spark, folder)) == [(10, 1, 11, 31, 1, 1), (20, 1, 37, 5, 2, 0), *never_stopped]
+    stopped = [(10, 1, 11, 31, 1, 1), (20, 1, 37, 5, 2, 0)]
+    assert tuples(crawl.early_stop_tradeoff(spark, folder)) == stopped + never_stopped
 
 
 def test_labels_move_with_a_price_and_with_the_median(spark, tmp_path):
@@ -78,7 +79,8 @@ def test_a_late_crawl_splits_a_price_version_and_counts_as_a_cut(spark, tmp_path
 
 
 def test_the_change_log_compares_each_batch_with_the_one_before(spark, tmp_path):
-    rows = [crawled(1, "a", 350), crawled(2, "a", 400), crawled(3, "b", 500), crawled(4, "b", 1, 5), crawled(5, "b", 450, 6)]
+    rows = [crawled(1, "a", 350), crawled(2, "a", 400), crawled(3, "b", 500)]
+    rows += [crawled(4, "b", 1, 5), crawled(5, "b", 450, 6)]
     log = history.merge_change_log(spark, write_tables(tmp_path, silver_cars=market(400), bronze_listings=rows))
     assert set(tuples(log)) == {
         (date(2026, 5, 4), link("a"), "same", 400 * MILLION, 400 * MILLION),
