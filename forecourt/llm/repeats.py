@@ -17,7 +17,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import changes, joined, offsets_of, ranges, sliding_minimum, views
@@ -89,7 +89,8 @@ class _Search:
         distinct = stretches.groupBy(_STRETCH).agg(F.sum("copies").alias("copies"), example)
         shards = stage(excerpts(texts, distinct.select(*_STRETCH, "copies", "example.*")))
         found = self._in_shards(shards, choices).groupBy(_STRETCH)
-        listed = stage(found.agg(F.collect_list(F.struct("first", "last", "repeat")).alias("found")))
+        listed = found.agg(F.sort_array(F.collect_list(F.struct("first", "last", "repeat"))).alias("found"))
+        listed = stage(listed.withColumn("found", F.aggregate("found", F.slice("found", 1, 0), _joined_up)))
         placed = lookup(stretches, listed, _STRETCH, "inner").select("document", "start", F.inline("found"))
         return placed.selectExpr("document", "start + first AS start", "start + last AS end", "repeat")
 
@@ -111,6 +112,14 @@ class _Search:
         return scanned(lookup(shards, crowded, ["anchor"], "left_anti")).union(split)
 
 
+def _joined_up(spans: Column, span: Column) -> Column:
+    """Add a span to sorted ones. Without ids, those that touch become one before each copy of a stretch gets them."""
+    last = F.try_element_at(spans, F.lit(-1))
+    touches, others = (F.length(span.repeat) == 0) & (span.first <= last.last), F.slice(spans, 1, F.size(spans) - 1)
+    longer = last.withField("last", F.greatest(last.last, span.last))
+    return F.when(touches, F.array_append(others, longer)).otherwise(F.array_append(spans, span))
+
+
 def _scan(shards: Iterator[Iterator[tuple]], length: int, report: _Report) -> Iterator[tuple]:
     """Small shards share a suffix array, which is harmless since they have no window in common."""
     for several in up_to_weight(map(list, shards), len, 4 * _BLOCK_BYTES // length):
