@@ -115,7 +115,8 @@ class HotKeys:
         if self.finer_cuts is not None:
             pieces = placed.select(*rows.columns, "_key", fields_of(F.expr("struct(coalesce(_passed, 0) AS _piece)")))
             placed = self._searched(pieces.join(self.finer_cuts, ["_key", "_piece"], "left"), self.stride)
-            chunk += F.col("_piece") * self.stride
+            # A key whose cuts fill their last piece has no further piece for the rows past them.
+            chunk = F.coalesce(chunk, F.when(F.col("_piece") > 0, 0)) + F.col("_piece") * self.stride
         return placed.select(*rows.columns, fields_of(F.struct(chunk.alias(CHUNK))))
 
     def _searched(self, rows: DataFrame, most_cuts: int) -> DataFrame:

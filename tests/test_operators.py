@@ -14,7 +14,7 @@ from forecourt.operators.components import connected_components
 from forecourt.operators.counts import count_without_copies
 from forecourt.operators.medians import band_of, medians, medians_by_bands, medians_over_time
 from forecourt.operators.picks import first_per_key, last_per_key, top_with_ties, without_copies
-from forecourt.operators.skew import CHUNK, HotKeys, lookup
+from forecourt.operators.skew import BROADCAST_CUTS_SETTING, CHUNK, CHUNK_ROWS_SETTING, HotKeys, lookup
 from forecourt.sources.literals import few_rows
 from tests.support import assert_same, either_size, tuples
 
@@ -44,6 +44,17 @@ def test_a_hot_key_is_cut_into_small_chunks_that_follow_the_order(sessions):
     assert max(Counter(chunks).values()) < len(chunks) / 5
 
 
+@pytest.mark.parametrize("n_cuts", [31, 32, 35])
+def test_stored_cuts_number_every_chunk_up_to_the_last(spark, n_cuts):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(CHUNK_ROWS_SETTING, "1")
+    session.conf.set(BROADCAST_CUTS_SETTING, "8")
+    rows = few_rows(session, [("hot", place, 0) for place in range(n_cuts)], SCHEMA)
+    cut = HotKeys.find(rows, ["key"], ["place"]).cut(rows)
+    assert tuples(cut, "place", CHUNK) == [(place, place + 1) for place in range(n_cuts)]
+
+
 def test_a_lookup_leaves_a_hot_key_spread_over_its_partitions(sessions):
     spark = sessions["as_large"]
     rows = spark.range(600, numPartitions=6).selectExpr("IF(id % 3 = 0, 0, id) AS id")
