@@ -25,9 +25,15 @@ def hash_of_serials(rows: DataFrame, keys: Sequence[str], serial: str) -> DataFr
 
 def possibly_among(rows: DataFrame, wanted: DataFrame, serial: str) -> DataFrame:
     """The `rows` whose number is `wanted`, without shuffling them. Others pass only if the numbers span very many."""
+    return sift(rows, wanted, serial)[0]
+
+
+def sift(rows: DataFrame, wanted: DataFrame, serial: str) -> tuple[DataFrame, DataFrame]:
+    """The `rows` that are `possibly_among` the wanted, and all others. One bitmap of bounded size decides both."""
     slot = f"pmod({serial}, {_FILTER_BITS})"
     is_set = F.expr(f"({slot} >> 6) = _word AND getbit(_bits, int({slot} & 63)) = 1")
-    return rows.join(F.broadcast(_words(wanted, [], slot)), is_set, "left_semi")
+    bitmap = F.broadcast(_words(wanted, [], slot))
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 
 def _words(rows: DataFrame, keys: Sequence[str], serial: str) -> DataFrame:

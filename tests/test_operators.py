@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.operators import ordered
 from forecourt.operators.as_of import as_of_join
 from forecourt.operators.components import connected_components
-from forecourt.operators.counts import count_without_copies
+from forecourt.operators.counts import count_without_copies, sift
 from forecourt.operators.medians import band_of, medians, medians_by_bands, medians_over_time
 from forecourt.operators.picks import first_per_key, last_per_key, top_with_ties, without_copies
 from forecourt.operators.skew import BROADCAST_CUTS_SETTING, CHUNK, CHUNK_ROWS_SETTING, HotKeys, lookup
@@ -199,3 +199,10 @@ def test_groups_that_differ_in_which_key_is_null_stay_apart(sessions, size):
     rows = sessions[size].range(400).selectExpr(*keys, "id")
     numbered = ordered.OrderedGroups(rows, ["a", "b"], ["id"]).measure(number=ordered.row_number()).rows
     assert tuples(numbered, "id", "number") == [(n, n // 2 + 1) for n in range(400)]
+
+
+def test_sifting_puts_each_row_on_one_side_and_misses_no_wanted_one(spark):
+    rows = few_rows(spark, zip([-(2**63), -1, 0, 63, 63, 64, 2**27 + 63, None]), "serial bigint")
+    likely, others = sift(rows, few_rows(spark, zip([-1, 63, None]), "serial bigint"), "serial")
+    assert tuples(likely) == [(-1,), (63,), (63,), (2**27 + 63,)]
+    assert Counter(row.serial for row in others.collect()) == Counter([-(2**63), 0, 64, None])
