@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.staging import stage
+from forecourt.operators.counts import sift
+from forecourt.operators.sizing import is_small
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -34,18 +36,28 @@ def by_id(doc_id_column: str) -> list[Column]:
     return [F.isnull(doc_id_column).alias("no_id"), F.col(doc_id_column).alias("doc_id")]
 
 
+def concerned_by(rows: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `rows` that have to be joined to the stored `findings` on their `document`, and those that have none.
+
+    Few findings are broadcast, so every row can join them in place. Otherwise a bitmap keeps most texts out of the
+    join's shuffle, at the price of a second scan. It spares fewer as the findings grow past a hundred million.
+    """
+    return (rows, rows.limit(0)) if is_small(findings) else sift(rows, findings, "xxhash64(document)")
+
+
 def apply_verdicts(docs: DataFrame, verdicts: DataFrame, *also: str) -> DataFrame:
     """Each row of `docs` as often as its verdict says.
 
     `verdicts` has a row for each row of `docs`, with its `document(*also)` key and a number of `copies`. Only
-    the verdicts that change something are joined; they are stored first, so Spark knows whether they are few
-    enough to broadcast.
+    the verdicts that change something are joined, and only to the rows that they may concern.
     """
     tallies = verdicts.groupBy("document").agg(F.count("*").alias("rows"), F.sum("copies").alias("copies"))
     changes = stage(tallies.where("rows != copies"))
-    marked = docs.select(document(*also), F.struct("*").alias("row")).join(changes, "document", "left")
+    concerned, unchanged = concerned_by(docs.select(document(*also), F.struct("*").alias("row")), changes)
+    marked = concerned.join(changes, "document", "left")
     chosen = marked.where("rows IS NULL OR rows = 1")
     is_repeated = "rows > 1 AND copies > 0"
     if not changes.where(is_repeated).isEmpty():
         chosen = chosen.unionByName(marked.where(is_repeated).dropDuplicates(["document"]))
-    return chosen.selectExpr("row", "explode(array_repeat(0, int(coalesce(copies, 1))))").select("row.*")
+    copied = chosen.selectExpr("row", "explode(array_repeat(0, int(coalesce(copies, 1))))")
+    return copied.select("row").union(unchanged.select("row")).select("row.*")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import queries
 from forecourt.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, misra_gries
+from forecourt.llm.staging import stage
 from tests.llm.corpus import documents, odd_rows
 from tests.support import assert_same, either_size, plan_of, shuffled_rows, tuples
 
@@ -48,6 +49,13 @@ def test_the_copies_of_a_frequent_text_are_not_shuffled(sessions):
     assert max(shuffled_rows(exact_duplicates(docs, counters=4))) <= 300
 
 
+def test_the_texts_that_stay_are_not_shuffled(sessions):
+    stored = stage(documents(sessions["as_large"], [(n, f"text {n % 880}") for n in range(900)]))
+    kept = drop_exact_duplicates(stored)
+    assert max(shuffled_rows(kept)) <= 25
+    assert tuples(kept, "doc_id") == [(n,) for n in range(880)]
+
+
 def test_the_summary_is_small_and_undercounts_by_a_bounded_share(spark):
     rows = spark.range(6_000).selectExpr("id", "IF(id % 3 = 0, -1, IF(id % 4 = 0, -2, id)) AS item")
     summary, true = dict(tuples(misra_gries(rows, "item", F.xxhash64("id"), 7))), Counter(dict(tuples(rows)).values())
