@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.arrays import changes, offsets_of, owners_of, ranges, split_at, sums
 from forecourt.llm.documents import doc_id, text
 from forecourt.llm.line_crf import LineCrf
+from forecourt.llm.memory import use_small_batches
 from forecourt.llm.tasks import explode_texts, per_text
 from forecourt.llm.training import labelled_sample
 from forecourt.llm.words import Words, combined_hash, sliding_hash, sort_hashes
@@ -83,6 +84,7 @@ def assess(docs: DataFrame, model: LineCrf, rules: Rules = RULES) -> DataFrame:
     and the `content_share` suffices. `boilerplate_lines` numbers such lines among all, from 0. A text without words
     has zero for every count and the share, and is not kept.
     """
+    use_small_batches(docs.sparkSession)
     measured = on_all_cores(docs.select(doc_id(), "text")).select("doc_id", _measures(model).alias("measures"))
     measures = F.col("measures")
     verdicts = [verdict.alias(name) for name, verdict in _verdicts(measures, rules).items()]
@@ -92,6 +94,7 @@ def assess(docs: DataFrame, model: LineCrf, rules: Rules = RULES) -> DataFrame:
 
 def keep_good(docs: DataFrame, model: LineCrf, rules: Rules = RULES) -> DataFrame:
     """The rows of `docs` that `assess` keeps, unchanged."""
+    use_small_batches(docs.sparkSession)
     rows = on_all_cores(docs.select(F.struct("*").alias("row"), "text"))
     return rows.where(_verdicts(_measures(model), rules)["kept"]).select("row.*")
 

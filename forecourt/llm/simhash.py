@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import offsets_of, ranges
 from forecourt.llm.documents import apply_verdicts, by_id, document, text_bytes
+from forecourt.llm.memory import use_small_batches
 from forecourt.llm.staging import stage
 from forecourt.llm.tasks import as_list, chunks, per_text, scan_groups
 from forecourt.llm.vantage_trees import VantageTree, distances
@@ -99,6 +100,7 @@ def _verdicts(docs: DataFrame, simhash: SimHash) -> DataFrame:
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array(map(simhash.fingerprint, as_list(texts)), pa.int64())
 
+    use_small_batches(docs.sparkSession)
     # Row numbers tell repeated rows apart. They are fixed once the table is written.
     row = F.monotonically_increasing_id().alias("row")
     fingerprint = per_text(fingerprints, "bigint", F.col("bytes")).alias("fingerprint")

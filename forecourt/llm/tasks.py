@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forecourt.llm.memory import release_freed_memory, use_small_batches
+
 # Working arrays take some tens of bytes per byte of text.
 SLICE_BYTES = 1 << 20
 _ROWS_PER_BATCH = 10_000
@@ -30,6 +32,7 @@ class PerWorker:
         slot = self._shared.value
         if "object" not in slot:
             slot["object"] = self._build(*slot["arguments"])
+            release_freed_memory()
         return slot["object"]
 
 
@@ -47,6 +50,7 @@ def explode_texts(texts: DataFrame, explode: Callable[[pa.Array], tuple], return
 
     `explode` gets a slice of texts, and gives the index of each new row's text followed by the new columns.
     """
+    use_small_batches(texts.sparkSession)
     added = StructType.fromDDL(returns)
     schema = StructType([*texts.schema.fields[:-1], *added.fields])
     kinds, names = to_arrow_schema(added).types, schema.names
@@ -109,6 +113,5 @@ def _slices(texts: pa.Array) -> Iterator[slice]:
     while first < len(texts):
         end = max(first + 1, int(offsets.searchsorted(offsets[first] + SLICE_BYTES, side="right")) - 1)
         yield slice(first, end)
-        # Workers outlive their tasks, and Arrow would keep what they have freed.
-        pa.default_memory_pool().release_unused()
+        release_freed_memory()
         first = end
