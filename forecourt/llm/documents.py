@@ -9,6 +9,7 @@ from forecourt.operators.sizing import is_small
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+DOCUMENT_HASH = "xxhash64(document)"
 
 
 def doc_id() -> Column:
@@ -42,7 +43,7 @@ def concerned_by(rows: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataF
     Few findings are broadcast, so every row can join them in place. Otherwise a bitmap keeps most texts out of the
     join's shuffle, at the price of a second scan. It spares fewer as the findings grow past a hundred million.
     """
-    return (rows, rows.limit(0)) if is_small(findings) else sift(rows, findings, "xxhash64(document)")
+    return (rows, rows.limit(0)) if is_small(findings) else sift(rows, findings, DOCUMENT_HASH)
 
 
 def apply_verdicts(docs: DataFrame, verdicts: DataFrame, *also: str) -> DataFrame:

@@ -51,8 +51,7 @@ def remove_duplicate_paragraphs(docs: DataFrame, minhash: MinHash = MINHASH) ->
     spans = F.collect_set(F.when(goes, F.struct("start", "end"))).alias("spans")
     keep_ids = F.sort_array(F.collect_set(F.when(goes, F.col("keep_id")))).alias("keep_ids")
     found = _duplicates(minhash, texts).groupBy("document").agg(n_duplicates, spans, keep_ids)
-    marked = texts.join(found, "document", "left").withColumn("n_bytes", F.length("bytes"))
-    return cut_out(marked).selectExpr(
+    return cut_out(texts, found).selectExpr(
         "document.doc_id",
         "coalesce(n_duplicates, 0) AS n_duplicates",
         "bigint(n_bytes - length(kept)) AS n_removed",

@@ -49,8 +49,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_windows: int = 250_
     texts = _texts(docs)
     found = _Search(length, shard_windows, _coverage).run(texts)
     spans = found.groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    columns = "document.doc_id", "bigint(length(bytes)) AS n_bytes", "bytes", "spans"
-    return cut_out(texts.join(spans, "document", "left").selectExpr(*columns))
+    return cut_out(texts, spans).select("document.doc_id", "n_bytes", "removed", "kept")
 
 
 def repeat_groups(docs: DataFrame, length: int = 400, shard_windows: int = 250_000) -> DataFrame:

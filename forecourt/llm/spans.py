@@ -1,4 +1,8 @@
-"""Reading and removing byte ranges of texts. A span has a `start` and an `end`, which it doesn't include."""
+"""Reading and removing byte ranges of texts. A span has a `start` and an `end`, which it doesn't include.
+
+Only the texts that a bitmap of bounded size lets through are shuffled to their spans. Lists of spans are never
+broadcast: they compress so well that their stored size says little about the memory they take.
+"""
 
 from collections.abc import Iterator
 
@@ -9,6 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.llm.arrays import joined, offsets_of, owners_of, split_at
+from forecourt.llm.documents import DOCUMENT_HASH
+from forecourt.llm.staging import stage
+from forecourt.operators.counts import possibly_among, sift
+
+_SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
 def excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -17,23 +26,32 @@ def excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     The rows of a document travel together, so its text is handled once however many they are.
     """
     carried = [column for column in wanted.columns if column not in ("document", "start", "end")]
-    listed = wanted.groupBy("document").agg(F.collect_list(F.struct("start", "end", *carried)).alias("wanted"))
-    found = texts.select("document", "bytes").join(listed, "document").dropDuplicates(["document"])
+    listed = stage(wanted.groupBy("document").agg(F.collect_list(F.struct("start", "end", *carried)).alias("wanted")))
+    needed = possibly_among(texts.select("document", "bytes"), listed, DOCUMENT_HASH)
+    found = needed.join(listed.hint("merge"), "document").dropDuplicates(["document"])
     excerpt = "substring(bytes, int(start) + 1, int(end - start)) AS excerpt"
     return found.select("bytes", F.inline("wanted")).selectExpr(*carried, excerpt)
 
 
-def cut_out(rows: DataFrame) -> DataFrame:
-    """Replace `bytes` and `spans`, which may overlap or be null, by the maximal runs `removed` and the bytes `kept`."""
+def cut_out(texts: DataFrame, findings: DataFrame) -> DataFrame:
+    """For each row of `texts`: its `document`, `n_bytes`, the maximal runs `removed` and the bytes `kept`.
+
+    `findings` has at most one row per `document`, with the `spans` to remove, which may overlap. Its other columns
+    are passed on, and are null for a text without findings.
+    """
+    findings = stage(findings)
+    sized = texts.selectExpr("document", "bigint(length(bytes)) AS n_bytes", "bytes")
+    concerned, untouched = sift(sized, findings, DOCUMENT_HASH)
+    rows = concerned.join(findings.hint("merge"), "document", "left")
     rows = rows.select(*(column for column in rows.columns if column not in ("bytes", "spans")), "bytes", "spans")
-    added = StructType.fromDDL("removed array<struct<start: bigint, end: bigint>>, kept binary")
-    schema = StructType([*rows.schema.fields[:-2], *added.fields])
+    schema = StructType([*rows.schema.fields[:-2], *StructType.fromDDL(f"removed {_SPANS}, kept binary")])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *carried, texts, spans in (batch.columns for batch in batches):
-            yield pa.record_batch([*carried, *_cut(texts, spans)], schema.names)
+        for *carried, contents, spans in (batch.columns for batch in batches):
+            yield pa.record_batch([*carried, *_cut(contents, spans)], schema.names)
 
-    return rows.mapInArrow(cut, schema)
+    whole = untouched.selectExpr("document", "n_bytes", f"CAST(array() AS {_SPANS}) AS removed", "bytes AS kept")
+    return rows.mapInArrow(cut, schema).unionByName(whole, allowMissingColumns=True)
 
 
 def _cut(texts: pa.Array, spans: pa.ListArray) -> tuple[pa.Array, pa.Array]:
