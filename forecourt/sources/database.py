@@ -1,11 +1,15 @@
 """The relational database that serves the marts, reached over JDBC."""
 
 import uuid
-from collections.abc import Mapping
-from contextlib import closing
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
+from contextlib import closing, nullcontext
 from dataclasses import dataclass, field
+from itertools import accumulate, pairwise
+from threading import Lock
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from forecourt.workspace import materialize
@@ -13,16 +17,22 @@ from forecourt.workspace import materialize
 _SETTINGS = "spark.forecourt.jdbc."
 _DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
 _WRITE_ATTEMPTS = 2
-# Remainders by a prime are even where ranges are not, as with round prices that are mostly low.
-_PRIME = 997
+# Ranges of equal width would be uneven, since prices are mostly low. A histogram of this many bands places the cuts.
+_BANDS = 1024
+# Derby can deadlock on its catalogue when several tables are created or renamed at once.
+_DERBY_TURN = Lock()
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address with Spark's JDBC options, such as `user`, `password` and `numPartitions`."""
+    """A JDBC address with Spark's JDBC options, such as `user`, `password` and `numPartitions`.
+
+    A table that is written gets an index on each of the `indexed` columns that it has.
+    """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    indexed: Sequence[str] = ("price",)
 
     @classmethod
     def from_session(cls, spark: SparkSession, url: str | None = None) -> "Database | None":
@@ -51,40 +61,63 @@ class Database:
         rows catches that, and the staging table is then written anew.
         """
         rows = materialize(rows)
-        spark, expected, staging = rows.sparkSession, rows.count(), f"{table}_{uuid.uuid4().hex[:8]}"
+        expected = rows.count()
+        with _DERBY_TURN if self._is_derby() else nullcontext():
+            self._swap_in(table, rows, expected)
+        return expected
+
+    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
+        """A stored table. If `split_by` names a column of whole numbers, each connection reads one range of it."""
+        if not split_by:
+            return self._reader(spark).option("dbtable", table).load()
+        ranges = self._even_ranges(spark, table, self._dialect(spark).quoteIdentifier(split_by))
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties=self._all_options())
+
+    def _swap_in(self, table: str, rows: DataFrame, expected: int) -> None:
+        spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:8]}"
+        columns = map(self._dialect(spark).quoteIdentifier, (name for name in self.indexed if name in rows.columns))
+        indexes = [f"CREATE INDEX {_bare(staging)}_{n} ON {staging} ({column})" for n, column in enumerate(columns)]
+        renaming = "RENAME TABLE {} TO {}" if self._is_derby() else "ALTER TABLE {} RENAME TO {}"
         try:
             for _ in range(_WRITE_ATTEMPTS):
                 rows.write.format("jdbc").options(**self._all_options(), dbtable=staging).save(mode="overwrite")
                 if (stored := self._count(spark, staging)) == expected:
-                    self._drop(spark, table, then=self._renaming(staging, table))
-                    return expected
+                    self._execute(spark, *indexes)
+                    self._execute(spark, renaming.format(staging, _bare(table)), dropping=table)
+                    return
             raise RuntimeError(f"{table} got {stored} rows instead of {expected}.")
         except Exception:
-            self._drop(spark, staging)
+            self._execute(spark, dropping=staging)
             raise
 
-    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
-        """A stored table, read over several connections if `split_by` names a column of whole numbers."""
-        if not split_by:
-            return self._reader(spark).option("dbtable", table).load()
-        numbered = f'(SELECT t.*, MOD(t."{split_by}", {_PRIME}) AS read_slot FROM {table} t) numbered'
-        reader = self._reader(spark).options(partitionColumn="read_slot", lowerBound=0, upperBound=_PRIME)
-        return reader.option("dbtable", numbered).load().drop("read_slot")
-
-    def _renaming(self, old: str, new: str) -> str:
-        form = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
-        return form.format(old, new.rpartition(".")[2])
-
-    def _drop(self, spark: SparkSession, table: str, then: str | None = None) -> None:
-        """Drop `table` if it exists, and `then` run a statement in the same transaction."""
-        sql = spark._jvm.org.apache.spark.sql
-        jdbc, settings = sql.execution.datasources.jdbc, {**self._all_options(), "dbtable": table}
+    def _even_ranges(self, spark: SparkSession, table: str, column: str) -> list[str]:
+        """Conditions of which each row meets exactly one, and which about equally many rows meet."""
+        low, high = self._query(spark, f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}").first()
+        connections = int(self._all_options()["numPartitions"])
+        if low == high or connections == 1:
+            return ["1 = 1"]
+        width = (high - low) // _BANDS + 1
+        banded = f"SELECT FLOOR(({column} - ({low})) / {width}) AS band FROM {table} WHERE {column} IS NOT NULL"
+        histogram = self._query(spark, f"SELECT band, COUNT(*) AS n FROM ({banded}) banded GROUP BY band")
+        bands, sizes = zip(*sorted(histogram.collect()))
+        passed = list(accumulate(sizes))
+        last_bands = {bands[bisect_left(passed, passed[-1] * n / connections)] for n in range(1, connections)}
+        cuts = sorted(low + (int(band) + 1) * width for band in last_bands)
+        between = (f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts))
+        return [f"{column} IS NULL", f"{column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}"]
+
+    def _execute(self, spark: SparkSession, *statements: str, dropping: str | None = None) -> None:
+        """Run the statements in one transaction, which begins by `dropping` a table if that exists."""
+        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        # Spark makes no connection without the name of a table.
+        settings = {**self._all_options(), "dbtable": dropping or "none"}
         options = jdbc.JdbcOptionsInWrite(spark._jvm.PythonUtils.toScalaMap(settings))
-        with closing(sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)) as connection:
-            dropping = jdbc.JdbcUtils.tableExists(connection, options) and f"DROP TABLE {table}"
+        with closing(self._dialect(spark).createConnectionFactory(options).apply(-1)) as connection:
+            if dropping and jdbc.JdbcUtils.tableExists(connection, options):
+                statements = f"DROP TABLE {dropping}", *statements
             connection.setAutoCommit(False)
             try:
-                for statement in filter(None, (dropping, then)):
+                for statement in statements:
                     connection.createStatement().executeUpdate(statement)
                 connection.commit()
             except Exception:
@@ -92,10 +125,24 @@ class Database:
                 raise
 
     def _count(self, spark: SparkSession, table: str) -> int:
-        return self._reader(spark).option("query", f"SELECT COUNT(*) AS n FROM {table}").load().first()[0]
+        return self._query(spark, f"SELECT COUNT(*) AS n FROM {table}").first()[0]
+
+    def _query(self, spark: SparkSession, statement: str) -> DataFrame:
+        return self._reader(spark).option("query", statement).load()
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(**self._all_options())
 
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
     def _all_options(self) -> dict[str, str]:
         return {**_DEFAULT_OPTIONS, **self.options, "url": self.url}
+
+
+def _bare(table: str) -> str:
+    """The name of a table without its schema."""
+    return table.rpartition(".")[2]

@@ -4,8 +4,10 @@ import csv
 import io
 import os
 import shutil
+from collections import Counter
 from datetime import date
 from pathlib import Path
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
@@ -264,6 +266,38 @@ def test_a_failed_mart_keeps_its_old_rows_and_does_not_stop_the_others(spark, tm
     assert database.read(spark, "failing").count() == 3
 
 
+def test_marts_are_exported_at_the_same_time_and_reported_in_order(spark, tmp_path):
+    all_started, names = Barrier(3, timeout=60), ["third", "first", "second"]
+
+    def build():
+        all_started.wait()
+        return spark.range(2)
+
+    exports = gold.export_tables(dict.fromkeys(names, build), Lake(spark, str(tmp_path)))
+    assert exports == [(name, "ok", 2, None) for name in names]
+
+
+def test_a_mart_is_read_back_in_even_ranges_of_its_index(spark, tmp_path):
+    database = Database.embedded(spark, f"{tmp_path}/marts")
+    mostly_low = spark.range(801).selectExpr("id", "IF(id = 800, NULL, id * id - 50) AS price")
+    for _ in range(2):
+        database.replace("prices", mostly_low)
+    stored = database.read(spark, "prices", split_by="price")
+    assert_same(stored, dicts(mostly_low))
+    per_connection = Counter(tuples(stored.dropna().selectExpr("spark_partition_id()")))
+    assert len(per_connection) == 8 and max(per_connection.values()) <= 110
+    indexes = "(SELECT tableid FROM sys.sysconglomerates WHERE conglomeratename LIKE 'PRICES%') own"
+    assert database.read(spark, indexes).count() == 1
+
+
+@pytest.mark.parametrize("prices", [[], [None], [5, 5, None], [1, 9]], ids=["none", "null", "equal", "two"])
+def test_a_table_with_few_values_to_split_by_is_read_whole(spark, tmp_path, prices):
+    database = Database.embedded(spark, f"{tmp_path}/marts")
+    rows = spark.createDataFrame(list(enumerate(prices)), "id bigint, price bigint")
+    database.replace("prices", rows)
+    assert_same(database.read(spark, "prices", split_by="price"), dicts(rows))
+
+
 def test_the_day_retries_a_stage_once_and_a_restart_loses_no_batch(spark, tmp_path):
     stored = frame(spark, "silver_cars", map(car, "abcd"))
     stopping, lake = (Lake(spark, f"{tmp_path}/lake", cars=stored) for _ in range(2))
