@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import ordered
 from forecourt.operators.as_of import as_of_join
+from forecourt.operators.bloom import sift
 from forecourt.operators.components import connected_components
-from forecourt.operators.counts import count_without_copies, sift
+from forecourt.operators.counts import count_without_copies
 from forecourt.operators.medians import band_of, medians, medians_by_bands, medians_over_time
 from forecourt.operators.picks import first_per_key, last_per_key, top_with_ties, without_copies
 from forecourt.operators.skew import BROADCAST_CUTS_SETTING, CHUNK, CHUNK_ROWS_SETTING, HotKeys, lookup
@@ -204,5 +205,12 @@ def test_groups_that_differ_in_which_key_is_null_stay_apart(sessions, size):
 def test_sifting_puts_each_row_on_one_side_and_misses_no_wanted_one(spark):
     rows = few_rows(spark, zip([-(2**63), -1, 0, 63, 63, 64, 2**27 + 63, None]), "serial bigint")
     likely, others = sift(rows, few_rows(spark, zip([-1, 63, None]), "serial bigint"), "serial")
-    assert tuples(likely) == [(-1,), (63,), (63,), (2**27 + 63,)]
-    assert Counter(row.serial for row in others.collect()) == Counter([-(2**63), 0, 64, None])
+    assert tuples(likely) == [(-1,), (63,), (63,)]
+    assert Counter(row.serial for row in others.collect()) == Counter([-(2**63), 0, 64, 2**27 + 63, None])
+
+
+@pytest.mark.parametrize(("n_wanted", "pages", "most_strays"), [(0, 1, 0), (20_000, 1000, 800), (20_000, 1, 80_000)])
+def test_a_filter_lets_few_strays_through_and_even_a_full_one_loses_nothing(spark, n_wanted, pages, most_strays):
+    likely, others = sift(spark.range(100_000), spark.range(n_wanted), "id", pages)
+    assert likely.where(F.col("id") < n_wanted).count() == n_wanted
+    assert likely.count() == 100_000 - others.count() <= n_wanted + most_strays
