@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.staging import stage
-from forecourt.operators.counts import sift
+from forecourt.operators.bloom import sift
 from forecourt.operators.sizing import is_small
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
-DOCUMENT_HASH = "xxhash64(document)"
 
 
 def doc_id() -> Column:
@@ -40,10 +39,10 @@ def by_id(doc_id_column: str) -> list[Column]:
 def concerned_by(rows: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The `rows` that have to be joined to the stored `findings` on their `document`, and those that have none.
 
-    Few findings are broadcast, so every row can join them in place. Otherwise a bitmap keeps most texts out of the
-    join's shuffle, at the price of a second scan. It spares fewer as the findings grow past a hundred million.
+    Few findings are broadcast, so every row can join them in place. Otherwise a Bloom filter keeps most texts out of
+    the join's shuffle, at the price of a second scan. It spares fewer as the findings grow past a hundred million.
     """
-    return (rows, rows.limit(0)) if is_small(findings) else sift(rows, findings, DOCUMENT_HASH)
+    return (rows, rows.limit(0)) if is_small(findings) else sift(rows, findings, "document")
 
 
 def apply_verdicts(docs: DataFrame, verdicts: DataFrame, *also: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reading and removing byte ranges of texts. A span has a `start` and an `end`, which it doesn't include.
 
-Only the texts that a bitmap of bounded size lets through are shuffled to their spans. Lists of spans are never
+Only the texts that a Bloom filter of bounded size lets through are shuffled to their spans. Lists of spans are never
 broadcast: they compress so well that their stored size says little about the memory they take.
 """
 
@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.llm.arrays import joined, offsets_of, owners_of, split_at
-from forecourt.llm.documents import DOCUMENT_HASH
 from forecourt.llm.staging import stage
-from forecourt.operators.counts import possibly_among, sift
+from forecourt.operators.bloom import possibly_among, sift
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -27,7 +26,7 @@ def excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     carried = [column for column in wanted.columns if column not in ("document", "start", "end")]
     listed = stage(wanted.groupBy("document").agg(F.collect_list(F.struct("start", "end", *carried)).alias("wanted")))
-    needed = possibly_among(texts.select("document", "bytes"), listed, DOCUMENT_HASH)
+    needed = possibly_among(texts.select("document", "bytes"), listed, "document")
     found = needed.join(listed.hint("merge"), "document").dropDuplicates(["document"])
     excerpt = "substring(bytes, int(start) + 1, int(end - start)) AS excerpt"
     return found.select("bytes", F.inline("wanted")).selectExpr(*carried, excerpt)
@@ -41,7 +40,7 @@ def cut_out(texts: DataFrame, findings: DataFrame) -> DataFrame:
     """
     findings = stage(findings)
     sized = texts.selectExpr("document", "bigint(length(bytes)) AS n_bytes", "bytes")
-    concerned, untouched = sift(sized, findings, DOCUMENT_HASH)
+    concerned, untouched = sift(sized, findings, "document")
     rows = concerned.join(findings.hint("merge"), "document", "left")
     rows = rows.select(*(column for column in rows.columns if column not in ("bytes", "spans")), "bytes", "spans")
     schema = StructType([*rows.schema.fields[:-2], *StructType.fromDDL(f"removed {_SPANS}, kept binary")])
