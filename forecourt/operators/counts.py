@@ -1,6 +1,6 @@
-"""Counting, comparing and filtering rows by their serial numbers, though they may be delivered more than once.
+"""Counting and comparing rows by their serial numbers, though they may be delivered more than once.
 
-Each number is one bit of a word, so up to 64 rows that were stored together are shuffled or broadcast as one.
+Each number is one bit of a word, so up to 64 rows that were stored together are shuffled as one.
 """
 
 from collections.abc import Sequence
@@ -8,9 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A filter has at most this many bits, which makes two million words.
-_FILTER_BITS = 1 << 27
-
 
 def count_without_copies(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
     """The exact `count` of distinct `identity` values per group. The last of those columns is a serial number."""
@@ -23,19 +20,6 @@ def hash_of_serials(rows: DataFrame, keys: Sequence[str], serial: str) -> DataFr
     return _words(rows, keys, serial).groupBy(*keys).agg(F.bit_xor(F.xxhash64("_word", "_bits")).alias("rows_hash"))
 
 
-def possibly_among(rows: DataFrame, wanted: DataFrame, serial: str) -> DataFrame:
-    """The `rows` whose number is `wanted`, without shuffling them. Others pass only if the numbers span very many."""
-    return sift(rows, wanted, serial)[0]
-
-
-def sift(rows: DataFrame, wanted: DataFrame, serial: str) -> tuple[DataFrame, DataFrame]:
-    """The `rows` that are `possibly_among` the wanted, and all others. One bitmap of bounded size decides both."""
-    slot = f"pmod({serial}, {_FILTER_BITS})"
-    is_set = F.expr(f"({slot} >> 6) = _word AND getbit(_bits, int({slot} & 63)) = 1")
-    bitmap = F.broadcast(_words(wanted, [], slot))
-    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
-
-
 def _words(rows: DataFrame, keys: Sequence[str], serial: str) -> DataFrame:
     bits = F.expr(f"bit_or(1L << int({serial} & 63)) AS _bits")
     return rows.groupBy(*keys, F.expr(f"{serial} >> 6").alias("_word")).agg(bits)
