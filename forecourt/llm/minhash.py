@@ -24,8 +24,8 @@ class MinHash:
 
     Words end at ASCII white space and compare exactly. Bands are tuned so that a pair at the threshold collides
     with the chance `recall`, and a more similar one more surely, on at most `hashes` hash functions. Every passage of
-    `passage_words` that occurs twice is found, if not to its very edges, and nothing under `fewest_words` is ever
-    removed. `block_bytes` bounds what a task compares at once and never changes the result.
+    `passage_words` that occurs twice is found, if not to its very edges. Repeated text under `fewest_words` goes only
+    if it is a whole document. `block_bytes` bounds what a task compares at once and never changes the result.
     """
 
     shingle_words: int = 5
@@ -49,21 +49,30 @@ class MinHash:
         raise ValueError(f"{self.hashes} hashes can't give a recall of {self.recall}.")
 
     def paragraphs(self, texts: pa.Array) -> tuple:
-        """Each paragraph's text, start, end, digest and band hashes. Excerpts have no bands."""
+        """Each paragraph's text, start, end, first word, number of words, words in its text, digest and band hashes.
+
+        Only lines that hold a shingle have bands. A text too short to be sure of an excerpt is a paragraph as well,
+        so that its copies are found wherever their lines break.
+        """
         words = Words(texts)
         shingles, owners = sliding_hash(words.hashes, self.shingle_words), owners_of(words.offsets)
-        lines = words.line_offsets()[1]
-        is_long = np.diff(lines) >= self.fewest_words
-        firsts, ends = lines[:-1][is_long], lines[1:][is_long]
-        bands = self._band_hashes(shingles, firsts, ends - firsts - self.shingle_words + 1)
+        lines, text_words = np.unique(words.line_offsets()[1]), np.diff(words.offsets)
+        firsts, counts = lines[:-1], np.diff(lines)
+        is_signed = counts >= self.shingle_words
+        bands = self._band_hashes(shingles, firsts[is_signed], counts[is_signed] - self.shingle_words + 1)
+        is_brief = (text_words < self.passage_words) & (np.diff(lines.searchsorted(words.offsets)) > 1)
         picked = self._excerpt_starts(words, shingles, owners)
-        firsts, ends = np.append(firsts, picked), np.append(ends, picked + self.fewest_words)
+        lengths = np.full(len(picked), self.fewest_words)
+        firsts = np.concatenate([firsts[is_signed], firsts[~is_signed], words.offsets[:-1][is_brief], picked])
+        counts = np.concatenate([counts[is_signed], counts[~is_signed], text_words[is_brief], lengths])
 
+        owners, ends = owners[firsts], firsts + counts
         band_offsets = np.minimum(np.arange(len(firsts) + 1), len(bands)) * bands.shape[1]
+        bands = pa.ListArray.from_arrays(band_offsets, bands.view(np.int64).ravel())
         digests = list(map(xxhash.xxh3_128_digest, views(words.hashes, firsts, ends)))
-        origins = words.text_offsets[owners[firsts]]
+        origins = words.text_offsets[owners]
         spans = words.starts[firsts] - origins, words.ends[ends - 1] - origins
-        return owners[firsts], *spans, digests, pa.ListArray.from_arrays(band_offsets, bands.view(np.int64).ravel())
+        return owners, *spans, firsts - words.offsets[owners], counts, text_words[owners], digests, bands
 
     def verify(self, cell: Iterator[tuple], among_residents: bool) -> Iterator[tuple[bytes, bytes]]:
         """Pairs of digests that connect the similar ones among rows of cell, visits, digest, weight and line.

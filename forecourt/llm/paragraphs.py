@@ -6,12 +6,15 @@ each connected component are removed.
 
 A passage that was pasted into the middle of a line, or across short ones, leaves no two lines similar. So excerpts
 that their own words single out are paragraphs too (closed syncmers; Edgar, 2021). They match only when equal.
+
+Lines of any length are compared. But a short one, such as a heading, also recurs where nothing was copied, so it goes
+only as part of a run of repeated text that is as long as an excerpt or is the whole document.
 """
 
 from collections.abc import Iterator
 from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.documents import WORD, by_id, document, text_bytes
@@ -34,7 +37,8 @@ _FEW_BLOCKS = 8
 def duplicate_paragraphs(docs: DataFrame, minhash: MinHash = MINHASH) -> DataFrame:
     """Each paragraph that has a duplicate: `doc_id`, `start` and `end` in UTF-8 bytes, and whether it is `kept`.
 
-    `keep_id` and `keep_start` name its component by the paragraph that stays, the first by id and place.
+    `keep_id` and `keep_start` name its component by the paragraph that stays, the first by id and place. A short
+    line is listed only if it goes, or stays in place of one that goes.
     """
     found = _duplicates(minhash, _texts(docs))
     return found.select("document.doc_id", "start", "end", "keep_id", "keep_start", "kept")
@@ -66,7 +70,37 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _duplicates(minhash: MinHash, texts: DataFrame) -> DataFrame:
-    returns = "start int, end int, digest binary, bands array<bigint>"
+    """The paragraphs that go, and those that are `kept` in their place."""
+    matches = stage(_matches(minhash, texts))
+    gone = stage(_in_long_runs(minhash, matches.where("NOT kept")).select("document", "start", "end", "first", "kept"))
+    short_firsts = gone.where(F.col("first.n_words") < minhash.fewest_words).select("first").distinct()
+    holder = F.struct("first.doc_id", "first.content")
+    short_kept = short_firsts.select(holder, "first.start", "first.end", "first", F.lit(True))
+    long_kept = matches.where(F.col("kept") & (F.col("n_words") >= minhash.fewest_words)).select(gone.columns)
+    found = gone.union(short_kept).union(long_kept)
+    return found.withColumns({"keep_id": F.col("first.doc_id"), "keep_start": F.col("first.start")})
+
+
+def _in_long_runs(minhash: MinHash, repeats: DataFrame) -> DataFrame:
+    """The `repeats` that, with those they adjoin or overlap, make up `fewest_words` or a whole document."""
+    in_order, end = Window.partitionBy("document").orderBy("word"), F.col("word") + F.col("n_words")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = repeats.withColumn("opens", F.col("word") > reached).withColumn("run", F.count_if("opens").over(in_order))
+    run = Window.partitionBy("document", "run")
+    measured = runs.withColumn("run_words", F.max(end).over(run) - F.min("word").over(run))
+    is_long = F.col("run_words") >= F.least(F.lit(minhash.fewest_words), "text_words")
+    return measured.where((F.col("n_words") >= minhash.fewest_words) | (is_long & ~_is_in_first_copy(minhash)))
+
+
+def _is_in_first_copy(minhash: MinHash) -> Column:
+    """Periodic text overlaps its own repeats. Its first `fewest_words` are the copy that stays."""
+    is_at_home = F.col("document") == F.struct("first.doc_id", "first.content")
+    return is_at_home & (F.col("word") < F.col("first.word") + minhash.fewest_words)
+
+
+def _matches(minhash: MinHash, texts: DataFrame) -> DataFrame:
+    """Each paragraph that is equal or linked to another, with the `root` and the `first` of its component."""
+    returns = "start int, end int, word int, n_words int, text_words int, digest binary, bands array<bigint>"
     paragraphs = stage(explode_texts(on_all_cores(texts), minhash.paragraphs, returns))
     linked = _components(minhash, texts, paragraphs.where("size(bands) > 0"))
     # A short key finds the paragraphs that may have a duplicate; their whole digests then decide.
@@ -75,12 +109,16 @@ def _duplicates(minhash: MinHash, texts: DataFrame) -> DataFrame:
     repeated = paragraphs.groupBy(key).count().where("count > 1")
     classes = stage(repeated.join(linked.groupBy(key).agg(roots.alias("roots")), "key", "full"))
     likely = possibly_among(paragraphs.select("*", key), classes, "key").join(classes, "key")
-    members = stage(likely.selectExpr("coalesce(roots[hex(digest)], digest) AS root", "document", "start", "end"))
-    place = F.struct(*by_id("document.doc_id"), "document.content", "start", "end")
+    members = likely.withColumn("root", F.expr("coalesce(roots[hex(digest)], digest)"))
+    return _with_firsts(stage(members.select("root", *paragraphs.drop("digest", "bands").columns)))
+
+
+def _with_firsts(members: DataFrame) -> DataFrame:
+    """The `members` whose `root` occurs in several places, with the `first` place and whether they are `kept` there."""
+    place = F.struct(*by_id("document.doc_id"), "document.content", "start", "end", "word", "n_words")
     extremes = members.groupBy("root").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    return lookup(members, stage(extremes.where("first != last").drop("last")), ["root"], "inner").withColumns(
-        {"keep_id": F.col("first.doc_id"), "keep_start": F.col("first.start"), "kept": place == F.col("first")}
-    )
+    firsts = stage(extremes.where("first != last").drop("last"))
+    return lookup(members, firsts, ["root"], "inner").withColumn("kept", place == F.col("first"))
 
 
 def _components(minhash: MinHash, texts: DataFrame, lines: DataFrame) -> DataFrame:
