@@ -15,6 +15,10 @@ from forecourt.llm.tasks import up_to_weight
 from forecourt.llm.words import Words, combined_hash, sliding_hash, sort_hashes
 from forecourt.operators.components import least_connected
 
+PARAGRAPH_COLUMNS = (
+    "start int, end int, word int, n_words int, text_words int, before int, after int, is_periodic boolean, "
+    "digest binary, bands array<bigint>"
+)
 _SHINGLES_AT_ONCE = 4096
 
 
@@ -24,7 +28,7 @@ class MinHash:
 
     Words end at ASCII white space and compare exactly. Bands are tuned so that a pair at the threshold collides
     with the chance `recall`, and a more similar one more surely, on at most `hashes` hash functions. Every passage of
-    `passage_words` that occurs twice is found, if not to its very edges. Repeated text under `fewest_words` goes only
+    `passage_words` that occurs twice is found to its very edges. Repeated text under `fewest_words` goes only
     if it is a whole document. `block_bytes` bounds what a task compares at once and never changes the result.
     """
 
@@ -40,6 +44,11 @@ class MinHash:
         """The length of an excerpt: the longest for which each `passage_words` words are sure to hold one."""
         return (self.passage_words + self.shingle_words + 1) // 2
 
+    @property
+    def context_words(self) -> int:
+        """How far a repeated passage can reach beyond its outermost excerpt."""
+        return self.passage_words - self.fewest_words
+
     def bands(self) -> tuple[int, int]:
         """The number of bands and of hashes in each: the longest bands that give the recall, and the fewest of them."""
         for rows in range(self.hashes, 0, -1):
@@ -49,10 +58,11 @@ class MinHash:
         raise ValueError(f"{self.hashes} hashes can't give a recall of {self.recall}.")
 
     def paragraphs(self, texts: pa.Array) -> tuple:
-        """Each paragraph's text, start, end, first word, number of words, words in its text, digest and band hashes.
+        """Each paragraph's text, followed by its PARAGRAPH_COLUMNS.
 
-        Only lines that hold a shingle have bands. A text too short to be sure of an excerpt is a paragraph as well,
-        so that its copies are found wherever their lines break.
+        Only lines that hold a shingle have bands, and only excerpts have context, of so many bytes `before` and
+        `after`. A text too short to be sure of an excerpt is a paragraph as well, so that its copies are found
+        wherever their lines break.
         """
         words = Words(texts)
         shingles, owners = sliding_hash(words.hashes, self.shingle_words), owners_of(words.offsets)
@@ -61,7 +71,7 @@ class MinHash:
         is_signed = counts >= self.shingle_words
         bands = self._band_hashes(shingles, firsts[is_signed], counts[is_signed] - self.shingle_words + 1)
         is_brief = (text_words < self.passage_words) & (np.diff(lines.searchsorted(words.offsets)) > 1)
-        picked = self._excerpt_starts(words, shingles, owners)
+        picked, lasts = self._excerpt_starts(words, shingles, owners)
         lengths = np.full(len(picked), self.fewest_words)
         firsts = np.concatenate([firsts[is_signed], firsts[~is_signed], words.offsets[:-1][is_brief], picked])
         counts = np.concatenate([counts[is_signed], counts[~is_signed], text_words[is_brief], lengths])
@@ -72,7 +82,18 @@ class MinHash:
         digests = list(map(xxhash.xxh3_128_digest, views(words.hashes, firsts, ends)))
         origins = words.text_offsets[owners]
         spans = words.starts[firsts] - origins, words.ends[ends - 1] - origins
-        return owners, *spans, firsts - words.offsets[owners], counts, text_words[owners], digests, bands
+        places = firsts - words.offsets[owners], counts, text_words[owners]
+        contexts = (np.pad(column, (len(firsts) - len(picked), 0)) for column in self._contexts(words, picked, lasts))
+        return owners, *spans, *places, *contexts, digests, bands
+
+    def windows(self, texts: pa.Array) -> tuple:
+        """The text, start, end, first word and digest of each `fewest_words` consecutive words."""
+        words = Words(texts)
+        counts = np.maximum(np.diff(words.offsets) - self.fewest_words + 1, 0)
+        owners, firsts = owners_of(offsets_of(counts)), ranges(words.offsets[:-1], counts)
+        origins, ends = words.text_offsets[owners], firsts + self.fewest_words
+        digests = list(map(xxhash.xxh3_128_digest, views(words.hashes, firsts, ends)))
+        return owners, words.starts[firsts] - origins, words.ends[ends - 1] - origins, ranges(0, counts), digests
 
     def verify(self, cell: Iterator[tuple], among_residents: bool) -> Iterator[tuple[bytes, bytes]]:
         """Pairs of digests that connect the similar ones among rows of cell, visits, digest, weight and line.
@@ -107,10 +128,19 @@ class MinHash:
             bands[:, band] = combined_hash(bands[:, band], least)
         return bands
 
-    def _excerpt_starts(self, words: Words, shingles: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    def _contexts(self, words: Words, picked: np.ndarray, lasts: np.ndarray) -> tuple:
+        """The bytes of context before each excerpt and after it, and whether it stands for later ones up to `lasts`."""
+        following = words.offsets.searchsorted(picked, side="right")
+        firsts = np.maximum(picked - self.context_words, words.offsets[following - 1])
+        ends = np.minimum(lasts + self.fewest_words + self.context_words, words.offsets[following])
+        after = words.ends[ends - 1] - words.ends[picked + self.fewest_words - 1]
+        return words.starts[picked] - words.starts[firsts], after, lasts > picked
+
+    def _excerpt_starts(self, words: Words, shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """An excerpt is picked if its first or last shingle has its least hash.
 
-        In periodic text, equal ones overlap in a chain. Of those, about one per excerpt length is enough.
+        In periodic text, equal ones overlap in a chain. Of those, about one per excerpt length is enough. So each
+        start comes with that of the last equal excerpt that it stands for.
         """
         reach = self.fewest_words - self.shingle_words
         least = sliding_minimum(shingles, reach + 1)
@@ -120,7 +150,10 @@ class MinHash:
         starts = starts[order]
         opens_chain = changes(contents) | (np.diff(starts, prepend=0) >= self.fewest_words)
         along = starts - starts[opens_chain][opens_chain.cumsum() - 1]
-        return np.sort(starts[opens_chain | changes(along // self.fewest_words)])
+        is_picked = opens_chain | changes(along // self.fewest_words)
+        picked, lasts = starts[is_picked], starts[np.roll(is_picked, -1)]
+        order = picked.argsort()
+        return picked[order], lasts[order]
 
 
 def _overlaps(sets: list[set], first: int, end: int) -> np.ndarray:

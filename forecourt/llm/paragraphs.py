@@ -5,7 +5,8 @@ signatures, are linked if the exact Jaccard similarity of their shingles suffice
 each connected component are removed.
 
 A passage that was pasted into the middle of a line, or across short ones, leaves no two lines similar. So excerpts
-that their own words single out are paragraphs too (closed syncmers; Edgar, 2021). They match only when equal.
+that their own words single out are paragraphs too (closed syncmers; Edgar, 2021). They match only when equal,
+and each match is then extended word by word to the edges of its passage.
 
 Lines of any length are compared. But a short one, such as a heading, also recurs where nothing was copied, so it goes
 only as part of a run of repeated text that is as long as an excerpt or is the whole document.
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.documents import WORD, by_id, document, text_bytes
-from forecourt.llm.minhash import MinHash
+from forecourt.llm.minhash import PARAGRAPH_COLUMNS, MinHash
 from forecourt.llm.spans import cut_out, excerpts
 from forecourt.llm.staging import stage
 from forecourt.llm.tasks import explode_texts, scan_groups
@@ -40,7 +41,7 @@ def duplicate_paragraphs(docs: DataFrame, minhash: MinHash = MINHASH) -> DataFra
     `keep_id` and `keep_start` name its component by the paragraph that stays, the first by id and place. A short
     line is listed only if it goes, or stays in place of one that goes.
     """
-    found = _duplicates(minhash, _texts(docs))
+    found = _duplicates(minhash, _texts(docs)).where("is_paragraph")
     return found.select("document.doc_id", "start", "end", "keep_id", "keep_start", "kept")
 
 
@@ -51,8 +52,9 @@ def remove_duplicate_paragraphs(docs: DataFrame, minhash: MinHash = MINHASH) ->
     lists the documents in which they stay. Repeated rows are one document, and each gets the same result.
     """
     texts, goes = _texts(docs), ~F.col("kept")
-    n_duplicates = F.size(F.collect_set(F.struct("start", "end"))).cast("bigint").alias("n_duplicates")
-    spans = F.collect_set(F.when(goes, F.struct("start", "end"))).alias("spans")
+    span = F.struct("start", "end")
+    n_duplicates = F.size(F.collect_set(F.when(F.col("is_paragraph"), span))).cast("bigint").alias("n_duplicates")
+    spans = F.collect_set(F.when(goes, span)).alias("spans")
     keep_ids = F.sort_array(F.collect_set(F.when(goes, F.col("keep_id")))).alias("keep_ids")
     found = _duplicates(minhash, texts).groupBy("document").agg(n_duplicates, spans, keep_ids)
     return cut_out(texts, found).selectExpr(
@@ -70,28 +72,65 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _duplicates(minhash: MinHash, texts: DataFrame) -> DataFrame:
-    """The paragraphs that go, and those that are `kept` in their place."""
-    matches = stage(_matches(minhash, texts))
-    gone = stage(_in_long_runs(minhash, matches.where("NOT kept")).select("document", "start", "end", "first", "kept"))
+    """The paragraphs and edges of passages that go, and the paragraphs that are `kept` in their place."""
+    matches = stage(_matches(minhash, texts)).withColumn("is_paragraph", F.lit(True))
+    edges = _edges(minhash, texts, matches).withColumn("is_paragraph", F.lit(False))
+    repeats = matches.where("NOT kept").select(edges.columns).union(edges)
+    gone = stage(_in_long_runs(minhash, repeats).select("document", "start", "end", "first", "kept", "is_paragraph"))
     short_firsts = gone.where(F.col("first.n_words") < minhash.fewest_words).select("first").distinct()
     holder = F.struct("first.doc_id", "first.content")
-    short_kept = short_firsts.select(holder, "first.start", "first.end", "first", F.lit(True))
+    short_kept = short_firsts.select(holder, "first.start", "first.end", "first", F.lit(True), F.lit(True))
     long_kept = matches.where(F.col("kept") & (F.col("n_words") >= minhash.fewest_words)).select(gone.columns)
     found = gone.union(short_kept).union(long_kept)
     return found.withColumns({"keep_id": F.col("first.doc_id"), "keep_start": F.col("first.start")})
 
 
+def _edges(minhash: MinHash, texts: DataFrame, matches: DataFrame) -> DataFrame:
+    """The repeated windows that lie beside the outermost matched excerpts of a passage, one for each further word.
+
+    They are compared around all occurrences of such an excerpt, since the first may hold only a part of the passage.
+    """
+    seeds, in_order = matches.where("before + after > 0"), Window.partitionBy("document").orderBy("word")
+
+    def is_open(neighbour: Column) -> Column:
+        is_apart = F.abs(neighbour.over(in_order) - F.col("word")) > minhash.fewest_words
+        return F.col("is_periodic") | F.coalesce(is_apart, F.lit(True))
+
+    sides = {"leftward": is_open(F.lag("word")), "rightward": is_open(F.lead("word"))}
+    outermost = seeds.where("NOT kept").withColumns(sides).where("leftward OR rightward")
+    to_extend = stage(outermost.groupBy("root").agg(*(F.max(side).alias(side) for side in sides)))
+    leftward, rightward = ((F.col(side) | F.col("is_periodic")).cast("int") for side in sides)
+    start = (F.col("start") - leftward * F.col("before")).alias("start")
+    end = (F.col("end") + rightward * F.col("after")).alias("end")
+    word = F.greatest(F.col("word") - leftward * minhash.context_words, F.lit(0)).alias("word")
+    contexts = lookup(seeds, to_extend, ["root"], "inner").select("document", "text_words", start, end, word)
+    bounds = F.min("start").alias("start"), F.max("end").alias("end"), F.min("word").alias("word")
+    merged = _in_runs(contexts, F.col("start"), F.col("end")).groupBy("document", "text_words", "run").agg(*bounds)
+    wanted = merged.selectExpr("document", "start", "end", "struct(document, start, word, text_words) AS context")
+
+    windows = explode_texts(excerpts(texts, wanted), minhash.windows, "start int, end int, word int, root binary")
+    places = "context.start + start AS start", "context.start + end AS end", "context.word + word AS word"
+    sizes = f"{minhash.fewest_words} AS n_words", "context.text_words"
+    compared = _with_firsts(stage(windows.selectExpr("root", "context.document", *places, *sizes)))
+    return compared.where(~_is_in_first_copy(minhash))
+
+
 def _in_long_runs(minhash: MinHash, repeats: DataFrame) -> DataFrame:
     """The `repeats` that, with those they adjoin or overlap, make up `fewest_words` or a whole document."""
-    in_order, end = Window.partitionBy("document").orderBy("word"), F.col("word") + F.col("n_words")
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = repeats.withColumn("opens", F.col("word") > reached).withColumn("run", F.count_if("opens").over(in_order))
-    run = Window.partitionBy("document", "run")
-    measured = runs.withColumn("run_words", F.max(end).over(run) - F.min("word").over(run))
+    run, end = Window.partitionBy("document", "run"), F.col("word") + F.col("n_words")
+    run_words = F.max(end).over(run) - F.min("word").over(run)
+    measured = _in_runs(repeats, F.col("word"), end).withColumn("run_words", run_words)
     is_long = F.col("run_words") >= F.least(F.lit(minhash.fewest_words), "text_words")
     return measured.where((F.col("n_words") >= minhash.fewest_words) | (is_long & ~_is_in_first_copy(minhash)))
 
 
+def _in_runs(spans: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Give the same `run` to the `spans` of a document that touch or overlap."""
+    in_order = Window.partitionBy("document").orderBy(start)
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return spans.withColumn("opens", start > reached).withColumn("run", F.count_if("opens").over(in_order))
+
+
 def _is_in_first_copy(minhash: MinHash) -> Column:
     """Periodic text overlaps its own repeats. Its first `fewest_words` are the copy that stays."""
     is_at_home = F.col("document") == F.struct("first.doc_id", "first.content")
@@ -100,8 +139,7 @@ def _is_in_first_copy(minhash: MinHash) -> Column:
 
 def _matches(minhash: MinHash, texts: DataFrame) -> DataFrame:
     """Each paragraph that is equal or linked to another, with the `root` and the `first` of its component."""
-    returns = "start int, end int, word int, n_words int, text_words int, digest binary, bands array<bigint>"
-    paragraphs = stage(explode_texts(on_all_cores(texts), minhash.paragraphs, returns))
+    paragraphs = stage(explode_texts(on_all_cores(texts), minhash.paragraphs, PARAGRAPH_COLUMNS))
     linked = _components(minhash, texts, paragraphs.where("size(bands) > 0"))
     # A short key finds the paragraphs that may have a duplicate; their whole digests then decide.
     key = F.xxhash64("digest").alias("key")
