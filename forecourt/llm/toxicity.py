@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import changes, offsets_of, owners_of
+from forecourt.llm.arrays import changes, offsets_of, owners_of, sums
 from forecourt.llm.documents import doc_id, text
 from forecourt.llm.staging import stage
 from forecourt.llm.tasks import per_text
@@ -20,7 +20,6 @@ from forecourt.llm.training import labelled_sample, minimise
 from forecourt.llm.words import Words
 from forecourt.operators.sizing import on_all_cores
 
-_HASH_BITS = 31
 _IS_IN_TERM = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]"
 _STEPS, _RATE, _BATCH_ROWS = 500, 0.1, 1024
@@ -30,13 +29,15 @@ _STEPS, _RATE, _BATCH_ROWS = 500, 0.1, 1024
 class Training:
     """How a model is fitted.
 
-    It learns from at most `sample_rows` labelled documents, whole. It keeps the `most_terms` terms that are the
-    most strongly tied to the label, and only those whose G statistic reaches `least_evidence`. Together these
-    bound what the fitting machine holds. The penalties are per unit of weight and of squared vector length.
+    It learns from at most `sample_rows` labelled documents, whole, and hashes all their terms into a table of
+    2 ** `table_bits` rows. Together these bound what the fitting machine holds. A term whose G statistic reaches
+    `least_evidence` has the value 1. The other terms of a document share a length of 1, so that they can be learned,
+    alone or in pairs, but their sheer number can't serve to memorise it. The penalties are per unit of weight and
+    of squared vector length.
     """
 
     sample_rows: int = 50_000
-    most_terms: int = 2_000
+    table_bits: int = 18
     least_evidence: float = 7.0
     factors: int = 4
     weight_penalty: float = 0.05
@@ -48,11 +49,11 @@ TRAINING = Training()
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A `bias`, and for each of the ascending term hashes in `terms` a row of `table`: its weight, then its vector."""
+    """A `bias`, and for each term hash a row of `table` (its weight, then its vector) and whether it `is_telling`."""
 
     bias: float
-    terms: np.ndarray
     table: np.ndarray
+    is_telling: np.ndarray
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per document its `doc_id` and a `score` from 0 to 1. A text without known terms scores by the bias alone."""
@@ -60,8 +61,9 @@ class ToxicityModel:
         return texts.select("doc_id", per_text(self._scores, "double", _valid_text()).alias("score"))
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        offsets, terms = _terms(texts, among=self.terms)
-        return pa.array(_forward(self.bias, self.table[self.terms.searchsorted(terms)], offsets)[0])
+        offsets, terms = _terms(texts, len(self.table))
+        rows = self.table.take(terms, axis=0) * _values(self.is_telling[terms], offsets)
+        return pa.array(_forward(self.bias, rows, offsets)[0])
 
 
 def fit_toxicity_model(
@@ -69,52 +71,49 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks 0 or 1. Only their texts are inputs.
 
-    Without examples of both kinds no term is kept, and every text gets the smoothed share of label 1.
+    Without examples of both kinds nothing is learned, and every text gets the smoothed share of label 1.
     """
     sample = on_all_cores(labelled_sample(docs, labels, label, training.sample_rows))
-    listed = per_text(lambda texts: pa.ListArray.from_arrays(*_terms(texts)), "array<int>", _valid_text())
-    examples = stage(sample.select("lot", "label", listed.alias("terms")))
-    terms = _telling_terms(examples, training)
-    kept = F.expr(f"filter(terms, term -> term IN ({', '.join(map(str, [-1, *terms]))})) AS terms")
-    rows = examples.select("lot", "label", kept).orderBy("lot", "terms").limit(training.sample_rows).toArrow()
+    size = 1 << training.table_bits
+    listed = per_text(lambda texts: pa.ListArray.from_arrays(*_terms(texts, size)), "array<int>", _valid_text())
+    rows = stage(sample.select("lot", "label", listed.alias("terms"))).orderBy("lot", "terms").toArrow()
     offsets = offsets_of(pc.list_value_length(rows["terms"]).to_numpy())
-    features = terms.searchsorted(pc.list_flatten(rows["terms"]).to_numpy())
-    bias, table = _fitted(offsets, features, rows["label"].to_numpy(), len(terms), training)
-    return ToxicityModel(bias, terms, table)
+    terms, marks = pc.list_flatten(rows["terms"]).to_numpy(), rows["label"].to_numpy()
+    is_telling = _evidence(offsets, terms, marks, size) >= training.least_evidence
+    is_seen, table = np.bincount(terms, minlength=size) > 0, np.zeros((size, 1 + training.factors), np.float32)
+    features = (is_seen.cumsum(dtype=np.int32) - 1)[terms]
+    bias, table[is_seen] = _fitted(offsets, features, marks, is_telling[is_seen], training)
+    return ToxicityModel(bias, table, is_telling)
 
 
 def _valid_text() -> Column:
     return F.make_valid_utf8(text())
 
 
-def _terms(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _terms(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Offsets that divide the hashes among the texts, and the hash of each distinct run of letters and digits."""
     words = Words(pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_SEPARATORS, " ")), _IS_IN_TERM.take)
-    hashes = (words.hashes >> np.uint64(64 - _HASH_BITS)).view(np.int64)
-    keys = owners_of(words.offsets) << _HASH_BITS | hashes
-    keys = np.sort(keys if among is None else pc.filter(keys, pc.is_in(hashes, pa.array(among, pa.int64()))))
-    owners, terms = np.divmod(keys[changes(keys)], 1 << _HASH_BITS)
+    keys = np.sort(owners_of(words.offsets) * size + (words.hashes % np.uint64(size)).view(np.int64))
+    owners, terms = np.divmod(keys[changes(keys)], size)
     return owners.searchsorted(np.arange(len(texts) + 1)).astype(np.int32), terms.astype(np.int32)
 
 
-def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
-    def log_likelihood(ones: Column, rows: Column) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / rows)).otherwise(0.0) for part in (ones, rows - ones))
+def _evidence(offsets: np.ndarray, terms: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+    """The G statistic of each term hash against the label."""
 
-    tally = F.count_if(F.col("label") == 1).alias("ones"), F.count("*").alias("rows")
-    all_ones, all_rows = map(F.lit, examples.agg(*tally).first())
-    ones, rows = F.col("ones"), F.col("rows")
-    apart = log_likelihood(ones, rows) + log_likelihood(all_ones - ones, all_rows - rows)
-    best = (
-        examples.select("label", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(*tally)
-        .withColumn("evidence", 2 * (apart - log_likelihood(all_ones, all_rows)))
-        .where(F.col("evidence") >= training.least_evidence)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(training.most_terms)
-    )
-    return np.sort(best.toArrow()["term"].to_numpy())
+    def log_likelihood(ones: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return sum(part * np.log(np.maximum(part, 1) / np.maximum(rows, 1)) for part in (ones, rows - ones))
+
+    rows = np.bincount(terms, minlength=size)
+    ones = np.bincount(terms[np.repeat(labels == 1, np.diff(offsets))], minlength=size)
+    apart = log_likelihood(ones, rows) + log_likelihood(labels.sum() - ones, len(labels) - rows)
+    return 2 * (apart - log_likelihood(labels.sum(), len(labels)))
+
+
+def _values(is_telling: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A column of the value that each term has in its document."""
+    shares = np.maximum(sums(~is_telling, offsets - offsets[0]), 1) ** -0.5
+    return np.where(is_telling, 1, np.repeat(shares, np.diff(offsets)))[:, None]
 
 
 def _totals(values: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
@@ -130,21 +129,23 @@ def _forward(bias: float, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.nda
 
 
 def _fitted(
-    offsets: np.ndarray, features: np.ndarray, labels: np.ndarray, n_terms: int, training: Training
+    offsets: np.ndarray, features: np.ndarray, labels: np.ndarray, is_telling: np.ndarray, training: Training
 ) -> tuple[float, np.ndarray]:
     """The bias and table of least penalised log loss."""
+    n_terms = len(is_telling)
     shape, n_batches = (n_terms, 1 + training.factors), -(-len(labels) // _BATCH_ROWS)
     prior = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
-    if not n_terms:
+    if not n_terms or labels.min() == labels.max():
         return prior, np.zeros(shape)
 
     def gradient(parameters: np.ndarray, step: int) -> np.ndarray:
         first, end = (len(labels) * (step % n_batches + side) // n_batches for side in (0, 1))
         table, used = parameters[1:].reshape(shape), features[offsets[first] : offsets[end]]
-        rows, owners = table[used], owners_of(offsets[first : end + 1])
+        values = _values(is_telling[used], offsets[first : end + 1])
+        rows, owners = table.take(used, axis=0) * values, owners_of(offsets[first : end + 1])
         scores, vectors = _forward(parameters[0], rows, offsets[first : end + 1])
         errors = (scores - labels[first:end]) * n_batches
-        slopes = np.column_stack([np.ones(len(used)), vectors[owners] - rows[:, 1:]]) * errors[owners, None]
+        slopes = np.column_stack([np.ones(len(used)), vectors[owners] - rows[:, 1:]]) * (errors[owners, None] * values)
         penalty = [training.weight_penalty * np.sign(table[:, 0]), 2 * training.vector_penalty * table[:, 1:]]
         return np.append(errors.sum(), _totals(slopes, used, n_terms) + np.column_stack(penalty))
 

@@ -36,6 +36,14 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_separate(spark):
     assert all((scores[n] >= 0.7) == (mentions[n] in toxic) for n in range(700, 900))
 
 
+def test_pairs_are_learned_whose_words_are_equally_common_in_both_classes(spark):
+    pairs = ["grubby elves", "grubby gnomes", "lanky gnomes", "lanky elves"]
+    docs = documents(spark, [(n, f"{prose(n, 12)} {pairs[n % 4]}") for n in range(1400)])
+    labels = few_rows(spark, [(n, n % 2) for n in range(1200)], LABELS)
+    scores = dict(tuples(fit_toxicity_model(docs, labels).score(docs)))
+    assert all((scores[n] >= 0.7) == n % 2 for n in range(1200, 1400))
+
+
 def test_held_out_documents_are_ranked_well_and_clean_ones_left_alone(spark):
     folder = sample_tables("sf0.1")
     rows = dicts(queries.toxicity_scores(spark, folder))
