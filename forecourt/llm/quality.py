@@ -16,6 +16,7 @@ from forecourt.llm.arrays import changes, offsets_of, owners_of, ranges, split_a
 from forecourt.llm.documents import doc_id, text
 from forecourt.llm.line_crf import LineCrf
 from forecourt.llm.memory import use_small_batches
+from forecourt.llm.staging import stage
 from forecourt.llm.tasks import explode_texts, per_text
 from forecourt.llm.training import labelled_sample
 from forecourt.llm.words import Words, combined_hash, sliding_hash, sort_hashes
@@ -40,7 +41,6 @@ UNTRAINED = LineCrf(np.array(list(_PRIOR_WEIGHTS.values())), np.eye(2))
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "content_words")
 _MEASURES = f"struct<{', '.join(f'{name}: bigint' for name in _COUNTS)}, boilerplate_lines: array<bigint>>"
-_LINES_PER_EXAMPLE = 8
 
 
 @dataclass(frozen=True)
@@ -58,17 +58,24 @@ class Rules:
 RULES = Rules()
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_rows: int = 5_000) -> LineCrf:
+def fit_line_model(
+    docs: DataFrame, labels: DataFrame, label: str = "quality", sample_rows: int = 5_000, most_lines: int = 250_000
+) -> LineCrf:
     """Learn to label lines from up to `sample_rows` documents that `labels` marks good (1) or bad (0).
 
-    The middle lines of each document take its label, except that where the prior weights already blame some lines
-    of a bad document, its others count as content. Such runs are spliced in hash order, so that the model sees
-    content give way to boilerplate and back. Without examples of both kinds it stays UNTRAINED.
+    All lines of each document take its label, except that where the prior weights already blame some lines of a bad
+    document, its others count as content. The documents are spliced in hash order, so that the model sees content
+    give way to boilerplate and back. Without examples of both kinds it stays UNTRAINED.
+
+    `most_lines` bounds what the fitting machine holds: the sample ends with the document that reaches so many lines.
     """
     sample = on_all_cores(labelled_sample(docs, labels, label, sample_rows))
     texts = sample.select("lot", "label", F.make_valid_utf8("text").alias("text"))
-    examples = explode_texts(texts, _middle_lines, "place int, features array<double>")
-    lines = examples.orderBy("lot", "place", "features").limit(sample_rows * _LINES_PER_EXAMPLE).toArrow()
+    examples = stage(explode_texts(texts, _all_lines, "place int, features array<double>"))
+    sizes = examples.groupBy("lot").count().toArrow().sort_by("lot")
+    has_room = offsets_of(sizes["count"].to_numpy())[:-1] < most_lines
+    last_lot = int(sizes["lot"].to_numpy()[has_room].max(initial=-1))
+    lines = examples.where(F.col("lot") <= last_lot).orderBy("lot", "place", "features").toArrow()
     if len(lines["label"].unique()) < 2:
         return UNTRAINED
     features = pc.list_flatten(lines["features"]).to_numpy().reshape(len(lines), -1)
@@ -110,12 +117,9 @@ def _measures(model: LineCrf) -> Column:
     return per_text(lambda texts: _Lines(texts).measures(model), _MEASURES, F.make_valid_utf8(text()))
 
 
-def _middle_lines(texts: pa.Array) -> tuple:
+def _all_lines(texts: pa.Array) -> tuple:
     lines = _Lines(texts)
-    counts = np.diff(lines.offsets)
-    taken = np.minimum(counts, _LINES_PER_EXAMPLE)
-    features = lines.features()[ranges(lines.offsets[:-1] + (counts - taken) // 2, taken)]
-    return owners_of(offsets_of(taken)), ranges(0, taken), list(features)
+    return owners_of(lines.offsets), ranges(0, np.diff(lines.offsets)), list(lines.features())
 
 
 class _Lines:

@@ -81,6 +81,17 @@ def test_held_out_labels_are_matched_and_the_share_of_content_decides(spark, sam
     assert tuples(keep_good(pages, model)) == tuples(pages.where("doc_id = 8"))
 
 
+@pytest.mark.concurrent
+def test_headers_and_footers_are_learned_from_and_the_bound_leaves_documents_whole(spark):
+    bodies = [prose(n, 240, line_words=20) for n in range(40)]
+    rows = [(n, f"{menu(n, 9)}\n{body}\n{menu(-n, 9)}" if n % 4 else body) for n, body in enumerate(bodies)]
+    docs = documents(spark, rows)
+    labels = few_rows(spark, [(n, int(n % 4 == 0)) for n in range(40)], "doc_id bigint, quality int")
+    found = tuples(assess(docs, fit_line_model(docs, labels)), "doc_id", "boilerplate_lines")
+    assert found == [(n, [0, 13] if n % 4 else []) for n in range(40)]
+    assert fit_line_model(docs, labels, most_lines=12) is UNTRAINED
+
+
 @pytest.mark.concurrent
 @pytest.mark.parametrize("labels", [[], [(6, 1), (7, None), (None, 0), (1, 0)]])
 def test_without_lines_of_both_kinds_nothing_is_learned(spark, labels):
