@@ -52,3 +52,7 @@ def detail_pages(spark):
 def test_ingest_parses_all_pages_in_small_batches(lake):
     batch = ingest.ingest(lake, listing_pages(lake.spark), detail_pages(lake.spark), "first")
     assert sorted(tuples(batch, "link", "price_raw")) == PRICED
+
+
+def test_listing_the_links_parses_all_pages_in_small_batches(lake):
+    assert sorted(tuples(handover.list_links(lake, listing_pages(lake.spark)), "link", "price_raw")) == PRICED
