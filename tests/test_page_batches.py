@@ -56,3 +56,8 @@ def test_ingest_parses_all_pages_in_small_batches(lake):
 
 def test_listing_the_links_parses_all_pages_in_small_batches(lake):
     assert sorted(tuples(handover.list_links(lake, listing_pages(lake.spark)), "link", "price_raw")) == PRICED
+
+
+def test_a_replay_parses_all_pages_in_small_batches(lake):
+    changes = ingest.replay(lake, listing_pages(lake.spark), detail_pages(lake.spark))
+    assert sorted(tuples(changes, "link", "price_raw")) == PRICED
