@@ -1,9 +1,13 @@
 """However many pages a task reads, the parser gets a few megabytes of them at a time. The pages are made up."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
 from forecourt.jobs import handover, ingest
 from forecourt.jobs.lake import Lake
+from forecourt.operators.batches import BATCH_BYTES_SETTING
 from tests.odd_tables import detail_page, result_page
 from tests.support import at, frame, link, price_text, raw, tuples
 
@@ -11,6 +15,7 @@ NAMES = [f"car-{n}" for n in range(60)]
 PRICED = sorted((link(name), price_text(400)) for name in NAMES)
 PADDING = f"<!-- {'x' * 100_000} -->"
 MOST_BATCH_BYTES = 3 << 20
+MOST_OBJECT_BYTES = 8 << 20
 
 
 @pytest.fixture
@@ -31,6 +36,32 @@ def lake(spark, tmp_path, monkeypatch) -> Lake:
     return Lake(spark.newSession(), str(tmp_path))
 
 
+@pytest.fixture
+def frugal_lake(spark, tmp_path, monkeypatch) -> Lake:
+    """A lake in a new session, in which one task parses all pages and fails if its Python objects pile up."""
+    frames = type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def traced(batches):
+        # A worker's first Arrow array imports pandas, which is no part of what the parser holds.
+        pa.array([0])
+        tracemalloc.start()
+        try:
+            yield from batches
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        if peak > MOST_OBJECT_BYTES:
+            raise MemoryError(f"The parser held {peak} bytes.")
+
+    def in_one_task(rows, function, schema):
+        # The pages are received before tracing starts, so only what the parser makes of them counts.
+        return map_in_arrow(rows.coalesce(1), lambda batches: traced(function(list(batches))), schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", in_one_task)
+    return Lake(spark.newSession(), str(tmp_path))
+
+
 def landed(spark, table, pages):
     answer = {"fetched_at": at(hours=1), "http_status": 200}
     return frame(spark, table, [page | answer | {"html": PADDING + page["html"]} for page in pages])
@@ -61,3 +92,13 @@ def test_listing_the_links_parses_all_pages_in_small_batches(lake):
 def test_a_replay_parses_all_pages_in_small_batches(lake):
     changes = ingest.replay(lake, listing_pages(lake.spark), detail_pages(lake.spark))
     assert sorted(tuples(changes, "link", "price_raw")) == PRICED
+
+
+def test_listing_the_links_holds_few_parsed_ads_even_in_large_batches(frugal_lake):
+    frugal_lake.spark.conf.set(BATCH_BYTES_SETTING, "64m")
+    shown, own = [(name, price_text(400)) for name in NAMES], [(f"own-{n}", price_text(n + 1)) for n in range(1000)]
+    answer = {"page_num": 1, "fetched_at": at(hours=1), "http_status": 200}
+    pages = (answer | {"scan_id": n, "html": result_page([*shown, ad])} for n, ad in enumerate(own))
+    listed = handover.list_links(frugal_lake, frame(frugal_lake.spark, "listing_pages", pages))
+    expected = [(*ad, 0) for ad in PRICED] + [(link(name), price, n) for n, (name, price) in enumerate(own)]
+    assert sorted(tuples(listed, "link", "price_raw", "scan_id")) == sorted(expected)
