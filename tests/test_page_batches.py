@@ -102,3 +102,10 @@ def test_listing_the_links_holds_few_parsed_ads_even_in_large_batches(frugal_lak
     listed = handover.list_links(frugal_lake, frame(frugal_lake.spark, "listing_pages", pages))
     expected = [(*ad, 0) for ad in PRICED] + [(link(name), price, n) for n, (name, price) in enumerate(own)]
     assert sorted(tuples(listed, "link", "price_raw", "scan_id")) == sorted(expected)
+
+
+def test_a_replay_does_not_keep_the_long_tags_of_pages_it_has_parsed(frugal_lake):
+    photo = "concat('<img src=\"data:image/png;base64,', fetch_id, repeat('A', 300000), '\">', html) AS html"
+    fetches = detail_pages(frugal_lake.spark).selectExpr("* EXCEPT (html)", photo)
+    changes = ingest.replay(frugal_lake, listing_pages(frugal_lake.spark), fetches)
+    assert sorted(tuples(changes, "link", "price_raw")) == PRICED
