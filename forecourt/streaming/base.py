stream_listing_spells: shuffle each sighting's link once

Symptom: The job shuffled about ten times as many bytes as its input holds.
Evidence: On 20 MB of ads, links crossed three shuffles (57 MB to drop copies, 58 MB to lay out the log by day, 53 MB to group them) before 29 MB of periods, although later slices look up only ad ids in that log.
Fix: The log keeps only ad ids, and one shuffle by link both drops copies and finds the periods. Hot links are dealt out over several tasks, and the ids are never broadcast. Existing jobs resume with the same results.
Effect: at 1 GB of input CPU 352 -> 317 s, shuffle 2.09 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.58 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1314 -> 933 s, shuffle 12.79 -> 5.66 GB, spill 0.13 -> 0.06 GB, read 3.68 -> 3.49 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 353 -> 345 s, shuffle 1.90 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.54 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -68,16 +68,21 @@ def slice_number(label: str) -> int:
     return int(label.rpartition("-")[2])
 
 
-def append_unseen(log: LogTable, rows: DataFrame, identity: Sequence[str], label: str) -> DataFrame:
+def append_unseen(
+    log: LogTable, rows: DataFrame, identity: Sequence[str], label: str, *, ids_only: bool = False
+) -> DataFrame:
     """Append the `rows` that `log` doesn't hold yet, once each, and return them.
 
     Rows equal in `identity` are copies and so share their day; of a log kept by day, only those days are read.
+    A log of `ids_only` just tells whether a row is known. Copies within `rows` may stay in it, which spares a shuffle.
     """
     if not log.has(label):
-        unseen = rows.select(log.schema.names).distinct()
+        offered = rows.select(log.schema.names)
+        unseen = offered if ids_only else offered.distinct()
         if log.exists():
             same_days = log.read(distinct_dates(rows, log.day) if log.day else None)
             seen = narrowed(same_days, rows, identity) if is_small(rows) else same_days
-            unseen = unseen.join(seen, list(identity), "left_anti")
+            # Bare ids take so little room on disk that Spark would broadcast millions of them.
+            unseen = unseen.join(seen.hint("merge") if ids_only else seen, list(identity), "left_anti")
         log.append(unseen, label)
     return log.written(label)

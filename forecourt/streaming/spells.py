@@ -5,22 +5,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from forecourt.functions.dates import days
+from forecourt.operators.skew import HotKeys
 from forecourt.schemas import AD, DATE, LONG, TEXT, TIME, schema_of
 from forecourt.streaming.base import StreamJob, append_unseen
 from forecourt.workspace import materialize
 
 LONGEST_ABSENCE_DAYS = 10
 
+_ORDER = ["seen_at", *AD]
 _SPELL = schema_of(first_seen_at=TIME, last_seen_at=TIME, sightings=LONG)
 
 
 class ListingSpells(StreamJob):
-    """Keeps each link's spells. A longer absence starts a new one, and a late sighting may join two."""
+    """Keeps each link's spells. A longer absence starts a new one, and a late sighting may join two.
+
+    `sightings` serves to recognise the ads that have been counted, so it holds only their ids.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        sighting = schema_of(scan_id=LONG, pos=LONG, link=TEXT, seen_at=TIME, day=DATE)
-        self.sightings = self._log_table("sightings", sighting, "day")
+        self.sightings = self._log_table("sightings", schema_of(scan_id=LONG, pos=LONG, day=DATE), "day")
         self.spells = self._keyed_table("spells", schema_of(link=TEXT, spells=ArrayType(_SPELL)), "link")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -29,15 +33,19 @@ class ListingSpells(StreamJob):
     def absorb(self, rows: DataFrame, label: str) -> None:
         if self.spells.has(label):
             return
-        fresh = append_unseen(self.sightings, rows, AD, label)
-        # No spell can end within so short a stretch, so even a promoted link comes down to one period in each.
-        stretch = F.floor(F.unix_date("day") / LONGEST_ABSENCE_DAYS)
-        period = F.struct(F.min("seen_at"), F.max("seen_at"), F.count("*")).cast(_SPELL)
-        periods = fresh.groupBy("link", stretch).agg(period.alias("period")).select("link", "period.*")
+        # Splitting a link costs next to nothing here, so its pieces need no least size.
+        hot = HotKeys.find(rows, ["link"], _ORDER, fewest_chunk_rows=1)
+        if hot and hot.has_hot_copies:
+            rows = materialize(rows.distinct())
+        unseen = append_unseen(self.sightings, rows, AD, label, ids_only=True)
         if not self.spells.exists():
-            self.spells.replace(_joined_up(periods), label)
+            # Nothing has been counted yet, so every row is fresh.
+            self.spells.replace(_joined_up(_periods(rows, hot)), label)
             return
-        touched = self.spells.read().join(materialize(fresh.select("link").distinct()), "link", "left_semi")
+        # The ids are many more than their size on disk suggests, so they must not be broadcast.
+        fresh = rows.join(unseen.hint("merge"), [rows[key].eqNullSafe(unseen[key]) for key in AD], "left_semi")
+        periods = materialize(_periods(fresh, hot))
+        touched = self.spells.read().join(materialize(periods.select("link").distinct()), "link", "left_semi")
         periods = periods.unionByName(touched.select("link", F.inline("spells")))
         self.spells.upsert(materialize(_joined_up(periods)), label)
 
@@ -46,6 +54,29 @@ class ListingSpells(StreamJob):
         return self.spells.read().select("link", F.inline("spells"))
 
 
+def _periods(sightings: DataFrame, hot: HotKeys | None) -> DataFrame:
+    """One period per link and stretch of days too short for a spell to end in it; several if the link is `hot`."""
+    # Links share a long prefix. With their hash in front, the sort compares numbers instead.
+    slot = F.xxhash64("link")
+    if hot:
+        # A hot link is dealt out by ad, which keeps copies together.
+        piece = F.pmod(F.xxhash64(*AD), (hot.most_cuts + 1) * hot.stride)
+        slot = F.xxhash64("link", F.when(hot.may_be_hot(), piece))
+    stretch = F.floor(F.unix_date(F.to_date("seen_at")) / LONGEST_ABSENCE_DAYS)
+    # Added after the shuffle, these columns don't travel through it.
+    rows = sightings.repartition(slot).withColumns({"slot": slot, "stretch": stretch})
+    in_time = Window.partitionBy("slot", "link", "stretch").orderBy(*_ORDER)
+    so_far = rows.select(
+        "link",
+        F.first("seen_at").over(in_time.rowsBetween(Window.unboundedPreceding, 0)).alias("first_seen_at"),
+        F.col("seen_at").alias("last_seen_at"),
+        # Copies share a rank, so they count once.
+        F.dense_rank().over(in_time).alias("sightings"),
+        F.lead("link").over(in_time).alias("next"),
+    )
+    return so_far.where("next IS NULL").drop("next")
+
+
 def _joined_up(periods: DataFrame) -> DataFrame:
     """One row per link with its `spells`: the periods merged wherever no long absence lies between."""
     in_time = Window.partitionBy("link").orderBy("first_seen_at")

@@ -1,6 +1,7 @@
 """Properties of physical plans that decide whether a query survives large inputs."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
@@ -8,7 +9,8 @@ from forecourt.crawl.changes import classify
 from forecourt.crawl.pages import detail_fields
 from forecourt.operators.skew import HotKeys
 from forecourt.plans import cleaning, crawl, marts
-from tests.support import frame, plan_of, shuffled_rows, tuples
+from forecourt.streaming.spells import ListingSpells
+from tests.support import at, frame, link, plan_of, shuffled_rows, tuples
 
 pytestmark = pytest.mark.concurrent
 
@@ -73,3 +75,45 @@ def test_the_cuts_of_a_hot_key_never_leave_the_generated_code_of_their_join(sess
     final_plan = plan_of(cut).split("Initial Plan")[0]
     steps = final_plan[: final_plan.index("BroadcastQueryStage")].splitlines()
     assert len({re.search(r"\*\(\d+\)", step)[0] for step in steps if "_cuts" in step or "Join" in step}) == 1
+
+
+def absorbed_spells(spark, folder, positions, label="slice-0") -> ListingSpells:
+    """The job after a slice with one link's ads at `positions`. Its tables remember the writers they were given."""
+    ads = ({"scan_id": 1, "pos": pos, "seen_at": at(minutes=pos), "link": link("promoted")} for pos in positions)
+    job = ListingSpells(spark, str(folder))
+    for table in (job.sightings, job.spells):
+        table._folder = Mock(wraps=table._folder)
+    job.absorb(job.prepare(frame(spark, "scanned_ads", ads)), label)
+    return job
+
+
+def last_written(table):
+    return table._folder.write.call_args.args[0]._df
+
+
+def test_spells_shuffle_links_once_with_the_sightings_and_once_with_the_periods(spark, tmp_path):
+    job = absorbed_spells(spark, tmp_path, range(20))
+    assert "link" not in plan_of(last_written(job.sightings))
+    assert shuffles(plan_of(last_written(job.spells))) == 2
+
+
+def test_the_ids_of_counted_sightings_are_not_broadcast(spark, tmp_path):
+    absorbed_spells(spark, tmp_path, range(20))
+    job = absorbed_spells(spark, tmp_path, range(10, 30), "slice-1")
+    assert "Broadcast" not in plan_of(last_written(job.sightings))
+    assert tuples(job.result(), "sightings") == [(30,)]
+
+
+@pytest.mark.parametrize("size", ["as_large", "as_huge"])
+def test_a_promoted_link_is_counted_in_pieces(sessions, tmp_path, size):
+    job = absorbed_spells(sessions[size], tmp_path, [*range(450)] * 2)
+    periods, sightings = sorted(shuffled_rows(last_written(job.spells)))
+    assert 10 < periods < 450 and sightings == 900
+    assert tuples(job.result()) == [(link("promoted"), at(minutes=0), at(minutes=449), 450)]
+
+
+def test_very_many_copies_of_a_sighting_never_gather_in_one_task(sessions, tmp_path):
+    job = absorbed_spells(sessions["as_large"], tmp_path, [0] * 2_000)
+    for table in (job.sightings, job.spells):
+        assert max(shuffled_rows(last_written(table))) <= job.spark.sparkContext.defaultParallelism
+    assert tuples(job.result(), "sightings") == [(1,)]
