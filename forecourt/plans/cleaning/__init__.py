parse_listings: type rows before shuffling them to drop copies

Symptom: The query shuffled over three times as many bytes as its input holds.
Evidence: On 54 MB of raw listings, its one shuffle moved 173 MB, including whole addresses and number texts that typing cuts down right afterwards.
Fix: Rows are typed where they are read, so only the narrower typed columns are shuffled. Each task still drops its own copies before the shuffle.
Effect: at 1 GB of input CPU 328 -> 304 s, shuffle 1.74 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 1227 -> 979 s, shuffle 10.45 -> 7.72 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.80 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 255 -> 286 s, shuffle 1.74 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -22,7 +22,8 @@ def bronze_file_guards(spark: SparkSession, folder: str) -> DataFrame:
 def parse_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct raw row in the ten typed columns, valid or not."""
     raw = Inputs(spark, folder).read("bronze_listings").select("row_id", *RAW_FIELDS)
-    return listings.typed_listings(without_copies(raw, ["row_id"]))
+    # Typed rows are narrower than raw ones, so they are the ones to shuffle.
+    return without_copies(listings.typed_listings(raw), ["row_id"])
 
 
 def clean_listings(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,10 +11,11 @@ from forecourt.crawl.pages import AD_SELECTORS, detail_fields, page_ads
 from forecourt.functions.markup import ElementFinder
 from forecourt.functions.numbers import price_amount, tolerant_number, whole_number
 from forecourt.functions.text import folded, plain_words, province
+from forecourt.plans.cleaning import parse_listings
 from forecourt.sources.literals import few_rows
 from tests.brute_force import tree
 from tests.odd_tables import NO_BREAK
-from tests.support import frame, link, tuples
+from tests.support import frame, link, raw, tuples, write_tables
 
 DECOMPOSED = unicodedata.normalize("NFD", "Yến Lụa")
 
@@ -50,6 +51,19 @@ def test_text_is_read_as_stated(spark, name):
     assert dict(tuples(few_rows(spark, zip(expected), "text string").select("text", read("text")))) == expected
 
 
+@pytest.mark.concurrent
+def test_each_row_id_is_typed_once_however_empty_or_repeated_its_row(spark, tmp_path):
+    blank = raw(3, title="", price_raw="", address="", mileage="", model_year="")
+    rows = [raw(1), raw(1, title="same id"), {"row_id": 2}, blank, raw(4) | {"row_id": None}] * 2
+    typed = parse_listings(spark, write_tables(tmp_path, bronze_listings=rows))
+    assert tuples(typed, "row_id", "title", "price", "km_driven", "year", "location") == [
+        (1, "car a", 400_000_000, 50_000, 2020, "Vân Trầm"),
+        (3, "", None, 0, None, ""),
+        (2, None, None, 0, None, None),
+        (None, "car a", 400_000_000, 50_000, 2020, "Vân Trầm"),
+    ]
+
+
 @pytest.mark.concurrent
 def test_a_price_is_found_through_any_markup_but_not_in_decoys(spark):
     expected = {

@@ -36,6 +36,12 @@ def test_copies_are_dropped_before_the_shuffle(sessions, odd_folder):
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan, re.DOTALL)
 
 
+def test_listings_are_typed_before_their_one_shuffle(sessions, odd_folder):
+    plan = plan_of(cleaning.parse_listings(sessions["as_large"], odd_folder))
+    assert shuffles(plan) == plan.count("FileScan") == 1
+    assert not re.search("address|price_raw|mileage|model_year", plan[: plan.index("Exchange")])
+
+
 def test_many_pages_are_parsed_where_they_are_read(spark):
     assert shuffles(plan_of(detail_fields(spark.range(10**12).selectExpr("string(id) AS html")))) == 0
 
